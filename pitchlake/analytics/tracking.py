@@ -1,0 +1,262 @@
+"""Space and pressure, from tracking frames and the freeze frames of shots.
+
+A frame holds at most 22 players and arrives as one row, so its geometry is worked out inside that row and
+its players are never shuffled one by one. Players without a believable location are ignored, and a flag that
+is not stated is false.
+"""
+
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
+
+from pitchlake.analytics.facts import HAS_END, HAS_START, in_match_order, measures, unique_events
+from pitchlake.functions.events import GOALKEEPER_POSITION
+from pitchlake.functions.pitch import BOUNDS, GOAL_Y, LENGTH, POST_Y, Bounds, goal_angle, goal_distance
+from pitchlake.functions.shapes import hull_area, nearest_share
+from pitchlake.operators.ordered import with_lookback
+
+FRAME = ["match_id", "event_id"]
+BACK_LINE = 4
+
+_FRAME_KEY = ("string(match_id) AS match_id", "event_uuid AS event_id")
+_IS_DEFENDER = "p.teammate IS NOT TRUE AND p.keeper IS NOT TRUE AND p.actor IS NOT TRUE"
+
+
+def _visible(frames: DataFrame, bounds: Bounds, condition: str = "true") -> DataFrame:
+    """Each frame's key and those ``players`` that meet a SQL condition on the entry ``p``, in list order."""
+    players = f"filter(freeze_frame, p -> {condition} AND {bounds.accepts('p.location')})"
+    return frames.selectExpr(*_FRAME_KEY, f"coalesce({players}, array()) AS players")
+
+
+def _distance(entry: str, x: str, y: str) -> str:
+    return f"sqrt(pow({entry}.location[0] - {x}, 2) + pow({entry}.location[1] - {y}, 2))"
+
+
+def proximity(frames: DataFrame, radius: int = 5, bounds: Bounds = BOUNDS) -> DataFrame:
+    """For each frame with an actor: the nearest opponent, and how many are within ``radius`` yards."""
+    opponents = "filter(players, (p, n) -> n != actor_slot AND p.teammate IS NOT TRUE)"
+    return (
+        _visible(frames, bounds, "(p.actor OR p.teammate IS NOT TRUE)")
+        .selectExpr("*", "int(array_position(players.actor, true)) - 1 AS actor_slot")
+        .selectExpr("*", *(f"get(players, actor_slot).location[{n}] AS actor_{a}" for n, a in enumerate("xy")))
+        .selectExpr("*", f"transform({opponents}, p -> {_distance('p', 'actor_x', 'actor_y')}) AS distances")
+        .selectExpr(
+            *FRAME,
+            "actor_x",
+            "actor_y",
+            "bigint(size(distances)) AS opponents",
+            "array_min(distances) AS nearest_opponent",
+            f"bigint(size(filter(distances, d -> d <= {radius}))) AS `opponents_within_{radius}`",
+        )
+        .dropDuplicates(FRAME)
+        .where("actor_x IS NOT NULL")
+    )
+
+
+def completion_by_space(facts: DataFrame, frames: DataFrame, tight: float = 2, close: float = 5) -> DataFrame:
+    """Each team's pass completion by how many yards the nearest opponent was from the passer."""
+    passes = unique_events(facts.where("is_pass AND team_id IS NOT NULL"), "team_id", "is_completed_pass")
+    band = f"""CASE WHEN nearest_opponent <= {tight} THEN 'tight'
+                    WHEN nearest_opponent <= {close} THEN 'close'
+                    ELSE 'free' END AS space_band"""
+    return (
+        passes.join(proximity(frames).where("nearest_opponent IS NOT NULL"), FRAME)
+        .groupBy("team_id", F.expr(band))
+        .agg(F.count("*").alias("passes"), *measures("completed_passes"))
+        .selectExpr("*", "completed_passes / passes AS completion_rate")
+    )
+
+
+def line_breaking_passes(facts: DataFrame, frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """For each completed forward pass with a frame: the defenders it took out, and whether the last too."""
+    forward = facts.where(f"is_completed_pass AND {HAS_START} AND {HAS_END} AND end_x > start_x")
+    depths = _visible(frames, bounds, _IS_DEFENDER).selectExpr(
+        *FRAME, "transform(players, p -> p.location[0]) AS defender_xs"
+    )
+    return (
+        unique_events(forward, "team_id", "player_id", "start_x", "end_x")
+        .join(depths.dropDuplicates(FRAME), FRAME)
+        .selectExpr(
+            *FRAME,
+            "team_id",
+            "player_id",
+            "bigint(size(defender_xs)) AS defenders_seen",
+            "bigint(size(filter(defender_xs, x -> start_x < x AND x < end_x))) AS bypassed",
+            "array_max(defender_xs) AS last_line_x",
+            "(start_x < array_max(defender_xs) AND array_max(defender_xs) < end_x) IS TRUE AS breaks_last_line",
+        )
+    )
+
+
+def _back_line_gaps(frames: DataFrame, bounds: Bounds) -> DataFrame:
+    """For each frame that shows a whole back line: its ``gaps``, from one touchline to the other."""
+    by_depth = "sort_array(transform(players, (p, n) -> struct(-p.location[0], n AS slot, p.location AS at)))"
+    across = f"transform(slice({by_depth}, 1, {BACK_LINE}), d -> struct(d.at[1] AS y, d.slot, d.at[0] AS x))"
+    coordinates = (f"get(line, {n}).{axis} AS {axis}{n}" for n in range(BACK_LINE) for axis in "xy")
+    gaps = ", ".join(
+        f"""struct({n} AS gap_number, x{n} - x{n - 1} AS gap_dx, y{n} - y{n - 1} AS gap_dy,
+                   sqrt(pow(x{n} - x{n - 1}, 2) + pow(y{n} - y{n - 1}, 2)) AS gap_width,
+                   (x{n} + x{n - 1}) / 2 AS mid_x, (y{n} + y{n - 1}) / 2 AS mid_y)"""
+        for n in range(1, BACK_LINE)
+    )
+    return (
+        _visible(frames, bounds, _IS_DEFENDER)
+        .selectExpr(*FRAME, f"sort_array({across}) AS line")
+        .selectExpr(*FRAME, *coordinates)
+        .dropDuplicates(FRAME)
+        .where(f"x{BACK_LINE - 1} IS NOT NULL")
+        .selectExpr(*FRAME, f"array({gaps}) AS gaps")
+    )
+
+
+def defensive_line_gaps(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """The gaps between neighbours in the back line, which is the four deepest outfield opponents."""
+    return _back_line_gaps(frames, bounds).selectExpr(*FRAME, "inline(gaps)")
+
+
+def gap_vector_index(
+    facts: DataFrame, frames: DataFrame, danger_yards: float = 30, bounds: Bounds = BOUNDS
+) -> DataFrame:
+    """How the back line's gaps changed from each tracked event of an attack to the next.
+
+    Only events of the team in possession are compared, because a frame is seen from the acting team's side.
+    Each gap's change in width is weighted by ``exp(-distance to goal / danger_yards)``. The index is the sum
+    of these per second, counting at least one second: positive while the line comes apart where it matters,
+    negative while it recovers. ``vector_shift`` is how far the gap vectors moved, which also shows a line
+    that staggers without widening. ``weak_gap`` is the gap with the greatest weighted opening, if any opened,
+    and ``weak_x`` and ``weak_y`` are its middle.
+    """
+    attack = ("period", "possession_id", "team_id")
+    events = unique_events(facts.where("team_id = possession_team_id"), "index", "clock", *attack)
+    tracked = events.join(_back_line_gaps(frames, bounds), FRAME)
+
+    def previous(window: WindowSpec) -> dict:
+        return {"before": F.lag(F.struct("event_id", "clock", "gaps")).over(window)}
+
+    weight = f"exp(-sqrt(pow({LENGTH} - now.mid_x, 2) + pow({GOAL_Y} - now.mid_y, 2)) / {danger_yards})"
+    changes = f"""zip_with(before.gaps, gaps, (was, now) -> struct(
+        (now.gap_width - was.gap_width) * {weight} AS danger,
+        now AS gap,
+        now.gap_width - was.gap_width AS growth,
+        sqrt(pow(now.gap_dx - was.gap_dx, 2) + pow(now.gap_dy - was.gap_dy, 2)) AS shift))"""
+    total = "aggregate(changes, 0D, (total, c) -> total + {})".format
+    return (
+        with_lookback(tracked, in_match_order(*attack), 1, previous)
+        .where("before IS NOT NULL")
+        .selectExpr("*", f"{changes} AS changes", "clock - before.clock AS elapsed_seconds")
+        .selectExpr("*", "array_max(filter(changes, c -> c.danger > 0)).gap AS weakest")
+        .selectExpr(
+            *FRAME,
+            "before.event_id AS previous_event_id",
+            "team_id",
+            "possession_id",
+            "elapsed_seconds",
+            "array_max(gaps.gap_width) AS widest_gap",
+            f"{total('greatest(c.growth, 0)')} AS opened",
+            f"{total('greatest(-c.growth, 0)')} AS closed",
+            f"{total('c.shift')} AS vector_shift",
+            f"{total('c.danger')} / greatest(elapsed_seconds, 1) AS gap_vector_index",
+            "weakest.gap_number AS weak_gap",
+            "weakest.mid_x AS weak_x",
+            "weakest.mid_y AS weak_y",
+        )
+    )
+
+
+def _coordinates(players: str) -> list[str]:
+    return [f"transform({players}, p -> p.location[{n}]) AS {axis}s" for n, axis in enumerate("xy")]
+
+
+def team_shape(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """The centre, extent and covered area of each side's visible outfield players in each frame."""
+    sides = _visible(frames, bounds, "p.keeper IS NOT TRUE").selectExpr(
+        *FRAME,
+        """stack(2, 'own', filter(players, p -> p.teammate),
+                    'opponent', filter(players, p -> p.teammate IS NOT TRUE)) AS (side, members)""",
+    )
+    return (
+        sides.where("size(members) > 0")
+        .selectExpr(*FRAME, "side", *_coordinates("members"))
+        .withColumn("hull_area", hull_area("xs", "ys"))
+        .selectExpr(
+            *FRAME,
+            "side",
+            "bigint(size(xs)) AS players",
+            *(f"aggregate({a}s, 0D, (total, v) -> total + v) / size({a}s) AS centre_{a}" for a in "xy"),
+            "array_max(xs) - array_min(xs) AS depth",
+            "array_max(ys) - array_min(ys) AS width",
+            "hull_area",
+        )
+        .dropDuplicates([*FRAME, "side"])
+    )
+
+
+def space_control(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """For each frame that shows both sides: the share of the pitch that is nearest to the acting team."""
+    return (
+        _visible(frames, bounds)
+        .selectExpr(*FRAME, *_coordinates("players"), "transform(players, p -> p.teammate IS TRUE) AS is_own")
+        .dropDuplicates(FRAME)
+        .where("array_contains(is_own, true) AND array_contains(is_own, false)")
+        .select(
+            *FRAME,
+            F.expr("bigint(size(array_remove(is_own, false))) AS own_players"),
+            F.expr("bigint(size(array_remove(is_own, true))) AS opponents"),
+            nearest_share("xs", "ys", "is_own").alias("own_share"),
+        )
+    )
+
+
+def camera_coverage(frames: DataFrame) -> DataFrame:
+    """Per match, the area that the tracking camera saw, by the shoelace formula, and the players it caught."""
+    is_polygon = "size(v) >= 6 AND size(v) % 2 = 0 AND forall(v, value -> value IS NOT NULL)"
+    twice_area = """aggregate(sequence(0, size(v) - 2, 2), 0D,
+        (total, n) -> total + (v[n] * v[(n + 3) % size(v)] - v[(n + 2) % size(v)] * v[n + 1]))"""
+    return (
+        frames.selectExpr(*_FRAME_KEY, "visible_area AS v", "coalesce(array_size(freeze_frame.actor), 0) AS seen")
+        .selectExpr(*FRAME, f"if({is_polygon}, abs({twice_area}) / 2, NULL) AS area", "seen")
+        .dropDuplicates(FRAME)
+        .groupBy("match_id")
+        .agg(
+            F.expr("count(*) AS frame_count"),
+            F.expr("count(area) AS usable_frames"),
+            *(F.expr(f"{statistic}(area) AS {statistic}_area") for statistic in ("mean", "min", "max")),
+            F.expr("mean(seen) AS mean_players"),
+        )
+    )
+
+
+def with_shot_geometry(facts: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """The shots that have a location, with their view of the goal. Copies of a shot stay."""
+    x, y = "p.location[0]", "p.location[1]"
+    corners = [("start_x", "start_y"), (LENGTH, POST_Y[0]), (LENGTH, POST_Y[1])]
+    sides = ", ".join(
+        f"({bx} - {ax}) * ({y} - {ay}) - ({by} - {ay}) * ({x} - {ax})"
+        for (ax, ay), (bx, by) in zip(corners, corners[1:] + corners[:1], strict=True)
+    )
+    # A point in the triangle is on the same side of all its edges. The box settles a flat triangle.
+    in_cone = f"""(least({sides}) >= 0 OR greatest({sides}) <= 0)
+        AND {x} >= least(start_x, {LENGTH}) AND {x} <= greatest(start_x, {LENGTH})
+        AND {y} >= least(start_y, {POST_Y[0]}) AND {y} <= greatest(start_y, {POST_Y[1]})"""
+    is_keeper = f"p.position.id <=> {GOALKEEPER_POSITION}"
+    opponents = f"filter(shot_frame, p -> NOT p.teammate AND {bounds.accepts('p.location')})"
+    blockers = f"filter(opponents, p -> NOT {is_keeper} AND {in_cone})"
+    keepers = f"transform(filter(opponents, p -> {is_keeper}), p -> {_distance('p', 'start_x', 'start_y')})"
+    return (
+        facts.where(f"is_shot AND {HAS_START}")
+        .selectExpr("*", f"if(size(shot_frame) > 0, {opponents}, NULL) AS opponents")
+        .withColumns(
+            {
+                "goal_distance": goal_distance("start_x", "start_y"),
+                "goal_angle": goal_angle("start_x", "start_y"),
+                "defenders_in_cone": F.expr(f"bigint(array_size({blockers}))"),
+                "keeper_distance": F.expr(f"get({keepers}, 0)"),
+            }
+        )
+        .drop("opponents")
+    )
+
+
+def shot_geometry(facts: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    """Each shot's distance and angle to goal, the defenders between it and the posts, and the keeper."""
+    view = ("goal_distance", "goal_angle", "defenders_in_cone", "keeper_distance")
+    return unique_events(with_shot_geometry(facts, bounds), *view)

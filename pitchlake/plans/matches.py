@@ -1,0 +1,48 @@
+"""Match records come in versions, and corrections in series. This module settles which one counts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchlake.functions.text import iso_date
+from pitchlake.operators.keyed import attach, first_per_key
+
+SEASON = ("competition_id", "season_id")
+LISTING = ("match_id", *SEASON)
+
+
+def match_versions(matches: DataFrame) -> DataFrame:
+    """Nested match records as flat, typed rows."""
+    return matches.selectExpr(
+        "string(match_id) AS match_id",
+        "try_cast(competition.competition_id AS INT) AS competition_id",
+        "try_cast(season.season_id AS INT) AS season_id",
+        "match_date",
+        "home_team.home_team_id",
+        "away_team.away_team_id",
+        "home_score",
+        "away_score",
+        "match_status_360 <=> 'available' AS has_published_frames",
+        "last_updated",
+    ).withColumn("match_date", iso_date("match_date"))
+
+
+def latest_matches(matches: DataFrame) -> DataFrame:
+    """One flat row per match, from its most recently updated record."""
+    versions = match_versions(matches)
+    fields = [name for name in versions.columns if name not in ("match_id", "last_updated")]
+    return versions.groupBy("match_id").agg(
+        *(F.expr(f"max_by({name}, last_updated) AS {name}") for name in fields)
+    )
+
+
+def with_listing(rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add ``competition_id`` and ``season_id``, once per listing. Unlisted matches are left out."""
+    keyed = rows.withColumn("match_id", F.expr("string(match_id)"))
+    return attach(keyed, listings.select(*LISTING), ["match_id"])
+
+
+def last_corrections(corrections: DataFrame, key: Sequence[str] = ("match_id", "id")) -> DataFrame:
+    """The correction in force for each record: the last received, and of those the highest numbered."""
+    return first_per_key(corrections, key, [F.desc("received_at"), F.desc("correction_id")])
