@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchlake.analytics.facts import HAS_END, HAS_START, unique_events
 from pitchlake.functions.pitch import planar_distance
 from pitchlake.operators.keyed import stack
-from pitchlake.plans.matches import SEASON, with_listing
+from pitchlake.sources.versions import SEASON, with_listing
 
 
 def distinct_players(facts: DataFrame, listings: DataFrame, sketch_bits: int = 15) -> DataFrame:

@@ -10,7 +10,7 @@ from pitchlake.analytics.facts import measures, unique_events
 from pitchlake.analytics.teams import TEAM_MATCH, TEAM_SEASON
 from pitchlake.functions.pitch import enters_final_third, in_penalty_box
 from pitchlake.operators import graphs
-from pitchlake.plans.matches import with_listing
+from pitchlake.sources.versions import with_listing
 
 LINKING_PASS = "is_completed_pass AND team_id IS NOT NULL AND player_id IS NOT NULL AND recipient_id IS NOT NULL"
 

@@ -9,7 +9,7 @@ from pitchlake.functions.pitch import enters_final_third, in_penalty_box, planar
 from pitchlake.functions.text import clock_seconds
 from pitchlake.operators.keyed import attach
 from pitchlake.operators.ordered import Ordering, Running, with_lookback, with_running
-from pitchlake.plans.matches import SEASON, with_listing
+from pitchlake.sources.versions import SEASON, with_listing
 
 APPEARANCE = ("match_id", "player_id")
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.analytics import estimates, passing, players, possessions, teams, tracking
 from pitchlake.analytics.facts import read_facts
 from pitchlake.analytics.threat import ThreatModel
-from pitchlake.plans.matches import latest_matches
 from pitchlake.sources.feed_tables import read_table
+from pitchlake.sources.versions import latest_matches
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:

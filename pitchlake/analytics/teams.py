@@ -8,7 +8,7 @@ from pitchlake.functions.events import PRESSURE
 from pitchlake.functions.pitch import FINAL_THIRD_X, ZONES, Grid, planar_distance
 from pitchlake.operators.keyed import attach
 from pitchlake.operators.ordered import Ordering, Running, exact_median, with_lookback, with_running
-from pitchlake.plans.matches import SEASON, with_listing
+from pitchlake.sources.versions import SEASON, with_listing
 
 TEAM_MATCH = ("match_id", "team_id")
 TEAM_SEASON = (*SEASON, "team_id")

@@ -67,6 +67,7 @@ class ThreatModel:
         return spark.createDataFrame(pa.table({"cell_x": cell_x, "cell_y": cell_y, **counts, "xt": self.threat}))
 
     def threat_at(self, x: str, y: str) -> Column:
+        """The threat of the cell that holds a point. The grid is part of the plan, so this needs no join."""
         values = F.expr(f"array({', '.join(f'{value!r}D' for value in self.threat.tolist())})")
         return F.get(values, self.grid.cell(x, y))
 

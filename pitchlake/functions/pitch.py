@@ -63,12 +63,15 @@ class Grid:
 
     @property
     def size(self) -> int:
+        """The number of cells."""
         return self.columns * self.rows
 
     def column(self, x: str) -> Column:
+        """The column that holds ``x``, counted from 0 at the own goal line."""
         return _strip(x, self.columns, LENGTH)
 
     def row(self, y: str) -> Column:
+        """The row that holds ``y``, counted from 0."""
         return _strip(y, self.rows, WIDTH)
 
     def cell(self, x: str, y: str) -> Column:

@@ -35,6 +35,7 @@ def _by_length(*lists: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def hull_areas(xs: pa.Array, ys: pa.Array) -> pa.Array:
+    """``hull_area`` for one batch of rows."""
     areas = np.zeros(len(xs))
     for rows, x, y in _by_length(xs, ys):
         points = np.sort(x + 1j * y, axis=1)
@@ -65,6 +66,7 @@ def _swept_area(points: np.ndarray) -> np.ndarray:
 
 
 def nearest_shares(xs: pa.Array, ys: pa.Array, is_own: pa.Array) -> pa.Array:
+    """``nearest_share`` for one batch of rows: the Voronoi cells of the own points, added up."""
     areas = np.zeros(len(xs))
     for rows, x, y, own in _by_length(xs, ys, is_own):
         points, slots = x + 1j * y, np.arange(x.shape[1])

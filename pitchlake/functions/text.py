@@ -15,6 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as a SQL string, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def iso_date(text: str) -> Column:
     """The date, if the column ``text`` is a real one written as yyyy-MM-dd."""
     return F.expr(rf"if({text} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d\z', try_cast({text} AS DATE), NULL)")

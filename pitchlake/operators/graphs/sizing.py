@@ -55,4 +55,5 @@ def solve_by_size(
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
+    """Each ``graph`` and ``node`` that is an end of some edge."""
     return edges.selectExpr("graph", "explode(array(src, dst)) AS node").distinct()

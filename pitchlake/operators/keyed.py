@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.text import quoted
 
+# The most that a job sends to every executor. It measures its rows with ``total_bytes`` first.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a value takes in a broadcast hash table, at most, beyond its own text.
+_BYTES_PER_VALUE = 32
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row of each key by ``order``. Null is a key value like any other.
@@ -17,6 +23,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``ValueError`` if two rows agree in ``keys``, nulls equal."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()
+    if repeated is not None:
+        raise ValueError(f"More than one row has the key {repeated.asDict()}")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a lookup on ``keys``, with nulls equal.
 
@@ -29,6 +42,17 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def total_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: a bound on the memory that a broadcast of these columns takes."""
+    lengths = " + ".join(f"coalesce(octet_length(string({quoted(name)})), 0)" for name in columns)
+    return F.expr(f"sum({lengths} + {_BYTES_PER_VALUE * len(columns)})")
+
+
+def fits_broadcast(size_bytes: int) -> bool:
+    """Whether rows of these ``total_bytes`` may be broadcast."""
+    return size_bytes <= MAX_BROADCAST_BYTES
+
+
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of all inputs, matched by column name, with null for what an input lacks."""
     for other in others:

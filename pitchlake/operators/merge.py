@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import quoted
+from pitchlake.operators.keyed import attach
 
 
 def merge_rows(
@@ -15,22 +15,31 @@ def merge_rows(
     keep: Sequence[str] = (),
     version: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of a table after an upsert. Both inputs have the same columns and one row per key.
+    """The rows of a table after an upsert, one per key. Both inputs have the same columns.
 
     An incoming row replaces the whole stored row of its key, nulls equal, except for the columns ``keep``.
     With ``version`` it does so only if it is not older by those columns, null being the oldest, so the
-    order of deliveries does not matter.
+    order of deliveries does not matter. A key that an interrupted move left in two partitions ends up in one.
     """
-    wins = "new._present"
-    if version:
-        old, new = (", ".join(f"{side}.{quoted(name)}" for name in version) for side in ("old", "new"))
-        wins += f" AND (old._present IS NULL OR struct({new}) >= struct({old}))"
-
-    def merged(name: str) -> str:
-        take_new, column = "old._present IS NULL" if name in keep else wins, quoted(name)
-        return f"if({take_new}, new.{column}, old.{column}) AS {column}"
-
-    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in map(quoted, keys)))
-    old_rows = stored.selectExpr("*", "true AS _present").alias("old")
-    new_rows = incoming.selectExpr("*", "true AS _present").alias("new")
-    return old_rows.join(new_rows, same_key, "full").selectExpr(*map(merged, stored.columns))
+    candidates = stored.selectExpr("*", "false AS _is_new").unionByName(incoming.selectExpr("*", "true AS _is_new"))
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, [*version, "_is_new"]))
+    replaces_next = F.col("_is_new") & F.lead("_is_new").over(best_first).isNotNull()
+    kept = {name: F.when(replaces_next, F.lead(name).over(best_first)).otherwise(F.col(name)) for name in keep}
+    placed = candidates.withColumns({**kept, "_place": F.row_number().over(best_first)})
+    return placed.where("_place = 1").drop("_place", "_is_new")
+
+
+def merge_few_rows(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    keep: Sequence[str] = (),
+    version: Sequence[str] = (),
+) -> DataFrame:
+    """``merge_rows`` for incoming keys that were measured to fit a broadcast.
+
+    The stored rows that the delivery does not name bypass the merge, unsorted and unshuffled.
+    """
+    named = F.broadcast(incoming.select(*keys))
+    merged = merge_rows(attach(stored, named, keys, "left_semi"), incoming, keys, keep, version)
+    return attach(stored, named, keys, "left_anti").unionByName(merged)

@@ -1,9 +1,18 @@
 """Growing nested schemas as a feed gains fields."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 
+class Widened(NamedTuple):
+    """A merged ``schema``, and the paths of the fields whose types were in conflict."""
+
+    schema: StructType
+    conflicts: list[str]
+
+
 def nullable(data_type: DataType) -> DataType:
     """The type as Parquet gives it back: null is allowed everywhere."""
     if isinstance(data_type, StructType):
@@ -15,10 +24,10 @@ def nullable(data_type: DataType) -> DataType:
     return data_type
 
 
-def widen(known: StructType, incoming: StructType) -> tuple[StructType, list[str]]:
+def widen(known: StructType, incoming: StructType) -> Widened:
     """``known`` followed by the fields that only ``incoming`` has, at any depth and inside lists.
 
-    Also returns the paths where the two disagree about a type. There, ``known`` stands.
+    Where the two disagree about a type, ``known`` stands.
     """
     conflicts = []
 
@@ -36,7 +45,7 @@ def widen(known: StructType, incoming: StructType) -> tuple[StructType, list[str
             conflicts.append(path[1:])
         return old
 
-    return merge(nullable(known), nullable(incoming), ""), conflicts
+    return Widened(merge(nullable(known), nullable(incoming), ""), conflicts)
 
 
 def with_fields(rows: DataFrame, required: StructType) -> DataFrame:
@@ -44,4 +53,4 @@ def with_fields(rows: DataFrame, required: StructType) -> DataFrame:
     grown, conflicts = widen(rows.schema, required)
     if not conflicts and grown == nullable(rows.schema):
         return rows
-    return rows.to(widen(required, rows.schema)[0])
+    return rows.to(widen(required, rows.schema).schema)

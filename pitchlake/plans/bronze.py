@@ -1,55 +1,55 @@
 """Loading a raw folder into four bronze tables, each partitioned by competition.
 
-All competitions of a load share each scan and each write. Files are read twice: as text, to learn which are
-sound and what fields they hold, and then as multi-line JSON under the resulting schema.
-
-A load replaces the partitions of its competitions, so it can be repeated. It keeps no state but the tables,
-so a load that stopped is finished by running it again.
+All competitions of a load share each scan and each write. A load replaces the partitions of its
+competitions, so it can be repeated. It keeps no state but the tables, so a load that stopped is finished by
+running it again.
 """
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from pitchlake.functions.text import iso_date, whole_number
-from pitchlake.operators.keyed import attach, stack
-from pitchlake.operators.schema import widen
+from pitchlake.operators.keyed import stack
 from pitchlake.plans import quarantine
-from pitchlake.plans.matches import LISTING
-from pitchlake.runtime import checkpoint, run_jobs
-from pitchlake.sources.field_discovery import record_schema, shape_of_files
-from pitchlake.sources.raw_folder import SEASON_FOLDER, RawFolder, competition_of, with_file_status
-from pitchlake.sources.schemas import FEED_FILES, FEEDS, MATCH_FILE
-from pitchlake.sources.warehouse import Table, Warehouse
+from pitchlake.plans.bronze_feeds import FeedDelivery
+from pitchlake.plans.bronze_matches import load_matches
+from pitchlake.plans.bronze_tables import MATCHES_TABLE, competitions_in, of_competitions
+from pitchlake.runtime import run_jobs
+from pitchlake.sources.raw_folder import RawFolder
+from pitchlake.sources.schemas import FEEDS
+from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MATCHES_TABLE = "bronze_matches"
-TABLE_OF_FEED = {feed: f"bronze_{feed}" for feed in FEEDS}
-BRONZE_TABLES = (MATCHES_TABLE, *TABLE_OF_FEED.values())
-
-# Up to this many matches, only their own files are opened. A larger load scans the whole feed folders.
-MAX_NAMED_MATCHES = 20_000
-
-_ADDED_COLUMNS = (*LISTING, "_file_name", "_file_path", "_load_dt", "_load_dttm")
-
 
-@dataclass
+@dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``quarantine.set_aside_at(warehouse, loaded_at)`` lists the input it rejected."""
+    """What a load did.
+
+    Attributes:
+        loaded: Competitions whose season files were read.
+        skipped: Competitions that kept their stored matches.
+        without_season_files: Competitions of which nothing was loaded.
+        feeds_without_files: Feeds whose table was left as it was.
+        mistyped_fields: Fields in which a value of another type was stored as null.
+        set_aside: Number of rejected inputs by reason. ``quarantine.set_aside_at`` lists them.
+    """
 
     loaded_at: datetime
-    loaded: list[int] = field(default_factory=list)
-    skipped: list[int] = field(default_factory=list)
-    without_season_files: list[int] = field(default_factory=list)
-    feeds_without_files: list[str] = field(default_factory=list)
-    mistyped_fields: list[str] = field(default_factory=list)
+    loaded: list[int]
+    skipped: list[int]
+    without_season_files: list[int]
+    feeds_without_files: list[str]
+    mistyped_fields: list[str]
+    set_aside: dict[str, int]
+
+    @property
+    def competitions(self) -> list[int]:
+        """The competitions whose feeds were loaded."""
+        return sorted([*self.loaded, *self.skipped])
 
 
 def load_bronze(
@@ -59,149 +59,41 @@ def load_bronze(
     *,
     force: bool = False,
     feeds: Sequence[str] = FEEDS,
+    discover_fields: bool = True,
     loaded_at: datetime | None = None,
 ) -> LoadReport:
     """Load the season files of ``competitions``, by default all, and the ``feeds`` of the matches they list.
 
     A competition that already has stored matches keeps them unless ``force`` is set; its feeds are loaded
     afresh either way. A competition without season files, or without files of a feed, is left as it is.
+    Tables gain every field that any file has, unless ``discover_fields`` is off.
     """
     if unknown := set(feeds) - set(FEEDS):
         raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {FEEDS}")
-    raw, report = RawFolder(warehouse.spark, raw_folder), LoadReport(loaded_at or datetime.now(UTC))
-    competitions = set(raw.season_folders().values() if competitions is None else competitions)
-    matches = warehouse.table(MATCHES_TABLE)
+    raw, loaded_at = RawFolder(warehouse.spark, raw_folder), loaded_at or datetime.now(UTC)
+    wanted = set(raw.season_folders().values() if competitions is None else competitions)
 
-    if not force and matches.exists():
-        report.skipped = _competitions_in(_of_competitions(matches.read(), competitions))
-    rejected = [_load_matches(raw, matches, competitions - set(report.skipped), report)]
-    listed = {*report.loaded, *report.skipped}
-    report.without_season_files = sorted(competitions - listed)
+    table = warehouse.table(MATCHES_TABLE)
+    skipped = competitions_in(of_competitions(table.read(), wanted)) if table.exists() and not force else []
+    matches = load_matches(warehouse, raw, wanted - set(skipped), loaded_at)
+    listed = {*matches.competitions, *skipped}
 
-    jobs = []
+    rejected, stores = matches.rejected, {}
     if listed and feeds:
-        delivery = _FeedDelivery(raw, feeds, _of_competitions(matches.read(), listed))
-        rejected.append(delivery.rejected())
-        report.feeds_without_files = [feed for feed in feeds if feed not in delivery.competitions]
-        jobs = [partial(delivery.load, feed, warehouse, report) for feed in delivery.competitions]
-    jobs.append(lambda: quarantine.set_aside(warehouse, stack(*rejected), report.loaded_at))
-    run_jobs(warehouse.spark, jobs)
+        delivery = FeedDelivery(raw, feeds, of_competitions(table.read(), listed), discover_fields)
+        rejected = stack(rejected, delivery.rejected())
+        stores = {feed: partial(delivery.store, feed, warehouse, loaded_at) for feed in delivery.feeds_with_files}
+    jobs = [partial(quarantine.set_aside, warehouse, rejected, loaded_at), *stores.values()]
+    set_aside, *mistyped = run_jobs(warehouse.spark, jobs)
+
+    report = LoadReport(
+        loaded_at=loaded_at,
+        loaded=matches.competitions,
+        skipped=skipped,
+        without_season_files=sorted(wanted - listed),
+        feeds_without_files=[feed for feed in feeds if feed not in stores],
+        mistyped_fields=list(chain(*mistyped)),
+        set_aside=set_aside,
+    )
     log.info("%s", report)
     return report
-
-
-def stored_feeds(warehouse: Warehouse, competitions: Iterable[int] | None = None) -> dict[str, DataFrame]:
-    """The bronze rows of each feed that has a table, for all competitions or just some."""
-    tables = {feed: warehouse.table(name) for feed, name in TABLE_OF_FEED.items()}
-    feeds = {feed: table.read() for feed, table in tables.items() if table.exists()}
-    if competitions is None:
-        return feeds
-    competitions = list(competitions)
-    return {feed: _of_competitions(rows, competitions) for feed, rows in feeds.items()}
-
-
-def flat_matches(records: DataFrame, *also: str) -> DataFrame:
-    """Nested match records as flat, typed rows. A date or score that cannot be read is null."""
-    return records.select(
-        F.expr("string(match_id) AS match_id"),
-        iso_date("match_date").alias("match_date"),
-        "kick_off",
-        *(whole_number(score).alias(score) for score in ("home_score", "away_score")),
-        F.expr("try_cast(competition.competition_id AS INT) AS competition_id"),
-        "competition.competition_name",
-        "competition.country_name",
-        F.expr("try_cast(season.season_id AS INT) AS season_id"),
-        "season.season_name",
-        *(f"{side}_team.{side}_team_{part}" for side in ("home", "away") for part in ("id", "name")),
-        "match_status",
-        "match_status_360",
-        *also,
-    )
-
-
-def with_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """Add the load's date and time; in a stream, leave ``loaded_at`` out to get each batch's own."""
-    time = F.lit(loaded_at) if loaded_at else F.current_timestamp()
-    return rows.withColumns({"_load_dt": time.cast("date"), "_load_dttm": time})
-
-
-def expected_files(matches: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """``feed`` and ``file_path`` of each file that the distinct ``match_id`` values should have."""
-    known = matches.select("match_id").dropna().distinct()
-    pairs = known.withColumn("feed", F.explode(F.lit(list(feeds))))
-    return pairs.selectExpr("*", "concat(feed, '/', match_id, '.json') AS file_path")
-
-
-def _of_competitions(rows: DataFrame, competitions: Iterable[int]) -> DataFrame:
-    return rows.where(F.col("competition_id").isin(list(competitions)))
-
-
-def _competitions_in(rows: DataFrame) -> list[int]:
-    return sorted(rows.agg(F.collect_set("competition_id")).first()[0])
-
-
-def _load_matches(raw: RawFolder, table: Table, competitions: set[int], report: LoadReport) -> DataFrame:
-    """Store the matches of those ``competitions`` that have season files, and return what was rejected."""
-    folders = raw.season_folders(competitions)
-    judged = with_file_status(raw.texts(folders)).withColumn("competition_id", competition_of("file_path"))
-    if not folders and table.exists():
-        return quarantine.rejected_files(judged)
-    judged = checkpoint(judged.select("feed", "file_path", "competition_id", "status"))
-    report.loaded = _competitions_in(judged)
-
-    sound = judged.where("status = 'ok'").selectExpr("file_path", "competition_id AS filed_under")
-    records = attach(raw.records(folders, MATCH_FILE), sound, ["file_path"])
-    belongs = "coalesce(record.competition.competition_id = filed_under, false)"
-    rows = flat_matches(records.where(belongs).select("record.*", "*"), "_file_name", "_file_path")
-    table.replace_partitions(with_load_time(rows, report.loaded_at), report.loaded)
-
-    misfiled = records.where(f"NOT {belongs}").selectExpr(
-        f"'{SEASON_FOLDER}' AS feed", "file_path", "'misfiled' AS reason", "to_json(record) AS record"
-    )
-    return stack(quarantine.rejected_files(judged), quarantine.empty_files(raw.listing(folders)), misfiled)
-
-
-class _FeedDelivery:
-    """The feed files of some listed matches, after the first of the two passes over them."""
-
-    def __init__(self, raw: RawFolder, feeds: Sequence[str], matches: DataFrame):
-        self._raw, self._feeds = raw, feeds
-        self._listings = matches.where(F.col("match_id").rlike(r"^\d+\z")).select(*LISTING).distinct()
-        named = self._listings.select("match_id").take(MAX_NAMED_MATCHES + 1)
-        is_few = len(named) <= MAX_NAMED_MATCHES
-        self._file_names = {f"{match.match_id}.json" for match in named} if is_few else None
-
-        findings = checkpoint(self._inspect(raw.texts(feeds, self._file_names)))
-        self._files = attach(findings.drop("shape"), self._listings, ["match_id"])
-        per_feed = stack(self._files, findings.where("file_path IS NULL")).groupBy("feed")
-        found = per_feed.agg(F.collect_set("competition_id"), F.max("shape")).collect()
-        self.competitions = {feed: competitions for feed, competitions, _ in found if competitions}
-        self._shapes = {feed: shape for feed, _, shape in found}
-
-    @staticmethod
-    def _inspect(texts: DataFrame) -> DataFrame:
-        """From one scan: a row per file with its status, and a row per feed with its files' shape."""
-        twice = with_file_status(texts).selectExpr("*", "explode(array(true, false)) AS for_feed")
-        per_file = (F.expr(f"if(for_feed, NULL, {name}) AS {name}") for name in ("file_path", "match_id", "status"))
-        sound_content = F.expr("if(for_feed AND status = 'ok', content, '[]')")
-        return twice.groupBy("feed", *per_file).agg(shape_of_files(sound_content).alias("shape"))
-
-    def rejected(self) -> DataFrame:
-        expected = expected_files(self._listings, self._feeds)
-        unseen = attach(expected, self._files.select("file_path"), ["file_path"], "left_anti")
-        empty = quarantine.empty_files(self._raw.with_sizes(unseen))
-        return stack(quarantine.rejected_files(self._files), empty)
-
-    def load(self, feed: str, warehouse: Warehouse, report: LoadReport) -> None:
-        table = warehouse.table(TABLE_OF_FEED[feed])
-        known = widen(table.read().schema, FEED_FILES[feed])[0] if table.exists() else FEED_FILES[feed]
-        schema, conflicts = widen(known, record_schema(self._shapes[feed], known))
-        if conflicts:
-            log.warning("In %s, values of another type read as null in: %s", feed, ", ".join(conflicts))
-            report.mistyped_fields += [f"{feed}.{path}" for path in conflicts]
-
-        in_files = StructType([column for column in schema if column.name.lower() not in _ADDED_COLUMNS])
-        sound = self._files.where(f"feed = '{feed}' AND status = 'ok'").select("file_path", *LISTING)
-        records = attach(self._raw.records([feed], in_files, self._file_names), sound, ["file_path"])
-        rows = records.select("record.*", *LISTING, "_file_name", "_file_path")
-        table.replace_partitions(with_load_time(rows, report.loaded_at), self.competitions[feed])

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pitchlake.plans.bronze import LoadReport, load_bronze, stored_feeds
+from pitchlake.plans.bronze import LoadReport, load_bronze
+from pitchlake.plans.bronze_tables import stored_feeds
 from pitchlake.plans.gold import refresh_gold, store_event_facts
 from pitchlake.plans.silver import RefreshReport, refresh_silver
 from pitchlake.sources.warehouse import Warehouse
@@ -11,8 +12,11 @@ from pitchlake.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RunReport:
+    """What a run did in each layer. ``gold`` names the tables that it refreshed."""
+
     bronze: LoadReport
     silver: RefreshReport
+    gold: list[str]
 
 
 def load_all(
@@ -28,9 +32,10 @@ def load_all(
     Only the bronze partitions of ``competitions``, by default all, are refined. Running it again adds no row
     and changes only load times.
     """
-    loaded = load_bronze(warehouse, raw_folder, competitions, force=force)
-    feeds = stored_feeds(warehouse, [*loaded.loaded, *loaded.skipped])
-    refreshed = refresh_silver(warehouse, feeds, loaded_at=loaded.loaded_at)
-    if gold and "events" in feeds:
-        refresh_gold(warehouse, changed_since=store_event_facts(warehouse, feeds["events"], loaded.loaded_at))
-    return RunReport(loaded, refreshed)
+    bronze = load_bronze(warehouse, raw_folder, competitions, force=force)
+    feeds = stored_feeds(warehouse, bronze.competitions)
+    silver = refresh_silver(warehouse, feeds, loaded_at=bronze.loaded_at)
+    if not gold or "events" not in feeds:
+        return RunReport(bronze, silver, [])
+    store_event_facts(warehouse, feeds["events"], bronze.loaded_at)
+    return RunReport(bronze, silver, refresh_gold(warehouse, changed_since=bronze.loaded_at))

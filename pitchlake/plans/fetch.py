@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.text import STRICT_JSON, json_record_count
 from pitchlake.operators.keyed import attach
-from pitchlake.plans.bronze import expected_files
-from pitchlake.plans.matches import SEASON
+from pitchlake.plans.bronze_tables import competitions_in, of_competitions
 from pitchlake.sources import schemas
-from pitchlake.sources.raw_folder import SEASON_FOLDER, RawFolder
+from pitchlake.sources.raw_folder import SEASON_FOLDER, RawFolder, expected_files
+from pitchlake.sources.versions import SEASON
 
 _ATTEMPT_STATUS = """
     CASE WHEN NOT force_refresh AND existing_bytes > 0 THEN 'skipped'
@@ -34,8 +34,8 @@ def catalog_seasons(catalog: DataFrame, competitions: Iterable[int] | None = Non
     if competitions is None:
         return seasons
     wanted = set(competitions)
-    seasons = seasons.where(F.col("competition_id").isin(list(wanted)))
-    if unknown := wanted - set(seasons.agg(F.collect_set("competition_id")).first()[0]):
+    seasons = of_competitions(seasons, wanted)
+    if unknown := wanted - set(competitions_in(seasons)):
         raise ValueError(f"The catalogue has no competition {', '.join(map(str, sorted(unknown)))}")
     return seasons
 

@@ -1,17 +1,19 @@
 """The gold tables: per-match analytics, kept in step with a stored table of cleaned events."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.analytics import passing, possessions, teams
+from pitchlake.analytics import passing, players, possessions, teams, tracking
 from pitchlake.analytics.facts import event_facts
 from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, with_audit_columns
-from pitchlake.operators.keyed import first_per_key
+from pitchlake.operators.keyed import first_per_key, stack
+from pitchlake.plans.bronze_tables import LOAD_TIME, TABLE_OF_FEED
 from pitchlake.plans.silver_tables import EVENT_KEY, conform_events
 from pitchlake.runtime import checkpoint, run_jobs
 from pitchlake.sources.layout import BY_MATCH
@@ -20,11 +22,26 @@ from pitchlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 FACTS_TABLE = "silver_event_facts"
+_LINEUPS, _FRAMES = TABLE_OF_FEED["lineups"], TABLE_OF_FEED["three_sixty"]
+_WRITTEN_AT = {FACTS_TABLE: UPDATED_AT, _LINEUPS: LOAD_TIME, _FRAMES: LOAD_TIME}
+
+
+@dataclass(frozen=True)
+class GoldTable:
+    """``build`` takes the rows of the tables ``inputs``. Its rows for a match depend on that match alone."""
+
+    build: Callable[..., DataFrame]
+    inputs: tuple[str, ...] = (FACTS_TABLE,)
+
+
 GOLD_TABLES = {
-    "gold_match_kpis": teams.match_kpis,
-    "gold_passing_edges": passing.network_edges,
-    "gold_passing_nodes": passing.network_nodes,
-    "gold_possessions": possessions.possession_sequences,
+    "gold_match_kpis": GoldTable(teams.match_kpis),
+    "gold_passing_edges": GoldTable(passing.network_edges),
+    "gold_passing_nodes": GoldTable(passing.network_nodes),
+    "gold_possessions": GoldTable(possessions.possession_sequences),
+    "gold_player_kpis": GoldTable(players.player_match_kpis, (FACTS_TABLE, _LINEUPS)),
+    "gold_line_breaks": GoldTable(tracking.line_breaking_passes, (FACTS_TABLE, _FRAMES)),
+    "gold_gap_vectors": GoldTable(tracking.gap_vector_index, (FACTS_TABLE, _FRAMES)),
 }
 
 
@@ -43,29 +60,37 @@ def store_event_facts(warehouse: Warehouse, events: DataFrame, loaded_at: dateti
 
 def refresh_gold(
     warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_TABLES), changed_since: datetime | None = None
-) -> None:
-    """Build ``tables`` from the stored event facts.
+) -> list[str]:
+    """Build those of ``tables`` whose inputs are stored, and return their names.
 
-    With ``changed_since``, only matches with an event written at or after that time are recomputed. All their
-    gold rows are replaced, so those that no longer apply disappear. A table without rows is built whole.
+    With ``changed_since``, only matches with an input row written at or after that time are recomputed. All
+    their gold rows are replaced, so those that no longer apply disappear. A table without rows is built whole.
     """
-    facts = warehouse.table(FACTS_TABLE)
-    everything = facts.read()
-    if changed_since is None:
-        matches, changed = everything.select("match_id").distinct(), everything
-    else:
-        matches = checkpoint(everything.where(F.col(UPDATED_AT) >= changed_since).select("match_id").distinct())
-        changed = facts.read_groups(matches)
+    stored = {name for name in _WRITTEN_AT if warehouse.table(name).exists()}
+    due = [name for name in tables if stored.issuperset(GOLD_TABLES[name].inputs)]
+    if not due:
+        return []
+    everything = {source: warehouse.read(source) for name in due for source in GOLD_TABLES[name].inputs}
+    matches, changed = _matches_written(everything, changed_since), everything
+    if changed_since:
+        matches = checkpoint(matches)
+        changed = {source: warehouse.table(source).read_groups(matches) for source in everything}
 
     def refresh(name: str) -> None:
-        table = warehouse.table(name, BY_MATCH)
+        gold, table = GOLD_TABLES[name], warehouse.table(name, BY_MATCH)
         if table.exists() and not table.read().isEmpty():
-            table.replace_groups(GOLD_TABLES[name](changed), matches)
+            table.replace_groups(gold.build(*(changed[source] for source in gold.inputs)), matches)
         else:
-            table.replace_partitions(GOLD_TABLES[name](everything))
+            table.replace_partitions(gold.build(*(everything[source] for source in gold.inputs)))
         log.info("Refreshed %s", name)
 
-    run_jobs(warehouse.spark, [partial(refresh, name) for name in tables])
+    run_jobs(warehouse.spark, [partial(refresh, name) for name in due])
+    return due
+
+
+def _matches_written(inputs: dict[str, DataFrame], since: datetime | None) -> DataFrame:
+    writes = stack(*(rows.selectExpr("match_id", f"{_WRITTEN_AT[name]} AS written") for name, rows in inputs.items()))
+    return (writes.where(F.col("written") >= since) if since else writes).select("match_id").distinct()
 
 
 def match_overview(warehouse: Warehouse) -> DataFrame:

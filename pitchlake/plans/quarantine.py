@@ -1,16 +1,20 @@
 """The table of input that was set aside: files that cannot be loaded, and misfiled match records."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.schema import with_fields
+from pitchlake.runtime import checkpoint
 from pitchlake.sources.layout import Layout
 from pitchlake.sources.raw_folder import REJECTED_STATUSES
 from pitchlake.sources.schemas import TEXT, record
 from pitchlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 _ENTRY = record(feed=TEXT, file_path=TEXT, reason=TEXT, record=TEXT)
 
@@ -27,10 +31,19 @@ def empty_files(sized: DataFrame) -> DataFrame:
     )
 
 
-def set_aside(warehouse: Warehouse, entries: DataFrame, seen_at: datetime) -> None:
-    """Record ``entries``. One that is known already only gets a later ``last_seen_at``. No file is moved."""
-    rows = with_fields(entries, _ENTRY).distinct().withColumn("last_seen_at", F.lit(seen_at))
-    warehouse.table(QUARANTINE, Layout(["reason"])).upsert(rows, _ENTRY.names, known_unique=True)
+def set_aside(warehouse: Warehouse, entries: DataFrame, seen_at: datetime) -> dict[str, int]:
+    """Record ``entries`` and return their number by reason. No file is moved.
+
+    An entry that is known already only gets a later ``last_seen_at``.
+    """
+    rows = checkpoint(with_fields(entries, _ENTRY).distinct().withColumn("last_seen_at", F.lit(seen_at)))
+    counts = dict(sorted(rows.groupBy("reason").count().collect()))
+    table = warehouse.table(QUARANTINE, Layout(["reason"]))
+    if counts:
+        log.warning("Set aside in %s: %s", table.path, counts)
+    if counts or not table.exists():
+        table.upsert(rows, _ENTRY.names, known_unique=True)
+    return counts
 
 
 def set_aside_at(warehouse: Warehouse, seen_at: datetime) -> DataFrame:

@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, clean, without_audit_columns
 from pitchlake.plans import fetch, gold, silver
 from pitchlake.plans.inventory import rows_by_competition
-from pitchlake.plans.matches import last_corrections, latest_matches, with_listing
 from pitchlake.plans.silver_tables import SILVER_TABLES
 from pitchlake.sources.feed_tables import read_delivery, read_table
+from pitchlake.sources.layout import Layout
+from pitchlake.sources.versions import (
+    SEASON,
+    earliest_matches,
+    last_corrections,
+    latest_matches,
+    relisted_matches,
+    with_listing,
+)
 from pitchlake.sources.warehouse import Warehouse
 
 _FEED_SOURCES = {"events": "raw_events", "lineups": "raw_lineups", "three_sixty": "raw_frames"}
@@ -144,6 +152,17 @@ def silver_upsert_mapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_audit_columns(marked).drop("visible_area")
 
 
+def silver_upsert_relisted_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each match's events lie once those of relisted matches have moved to their new partitions."""
+    warehouse, name = Warehouse.scratch(spark), "silver_base_events"
+    events, matches = read_delivery(spark, data_dir, "raw_events"), read_table(spark, data_dir, "raw_matches")
+    first_listed = with_listing(events, earliest_matches(matches))
+    silver.refresh_silver(warehouse, {"events": first_listed}, [name], layout=Layout(SEASON))
+    move = silver.refresh_silver(warehouse, {"events": with_listing(events, relisted_matches(matches))}, [name])
+    was_moved = F.bool_or(F.col(UPDATED_AT) == move.loaded_at).alias("was_moved")
+    return warehouse.read(name).groupBy(*SEASON, "match_id").agg(F.count("*").alias("row_count"), was_moved)
+
+
 def silver_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that corrections of an event's type leave behind in the typed silver tables."""
     events, corrections = (read_table(spark, data_dir, name) for name in ("raw_events", "event_corrections"))

@@ -11,22 +11,23 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchlake.functions.pitch import BOUNDS, Bounds
 from pitchlake.operators.cleaning import INSERTED_AT, with_audit_columns
-from pitchlake.operators.keyed import attach
-from pitchlake.plans.matches import last_corrections
+from pitchlake.operators.keyed import attach, require_unique
 from pitchlake.plans.silver_tables import SILVER_TABLES, table_of_type, tracked_players
 from pitchlake.runtime import run_jobs
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
-from pitchlake.sources.warehouse import Warehouse, require_unique
+from pitchlake.sources.versions import last_corrections
+from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RefreshReport:
+    """The tables that a refresh wrote, those it skipped for lack of their feed, and its time stamp."""
+
     refreshed: list[str]
     without_feed: list[str]
     loaded_at: datetime

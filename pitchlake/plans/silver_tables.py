@@ -224,6 +224,8 @@ def tracking_frames(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
 
 @dataclass(frozen=True)
 class SilverTable:
+    """The bronze ``feed`` that a table comes from, its ``key``, and how its rows are built."""
+
     feed: str
     key: Sequence[str]
     build: Callable[[DataFrame, Bounds], DataFrame]

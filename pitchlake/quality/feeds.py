@@ -7,7 +7,7 @@ from pitchlake.analytics.facts import event_facts, in_match_order, unique_events
 from pitchlake.functions.pitch import BOUNDS, Bounds
 from pitchlake.operators.keyed import attach, stack
 from pitchlake.operators.ordered import Running, with_running
-from pitchlake.plans.matches import LISTING, latest_matches, match_versions
+from pitchlake.sources.versions import LISTING, latest_matches, match_versions
 
 
 def coordinate_bounds_report(events: DataFrame, frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:

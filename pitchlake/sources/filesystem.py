@@ -19,8 +19,13 @@ class Folder:
         return self._new_path(f"{self.uri}/{name}")
 
     def has(self, name: str = "") -> bool:
+        """Whether a file or folder exists."""
         return self._fs.exists(self._path(name))
 
+    def size_bytes(self, name: str = "") -> int:
+        """The size of a file, or of all files under a folder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._path(name)).getLength() if self.has(name) else 0
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a small folder, sorted; none if it does not exist."""
         if not self.has(name):
@@ -35,6 +40,7 @@ class Folder:
         return entries.next().getPath().getName() if entries.hasNext() else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

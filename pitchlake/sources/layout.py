@@ -12,6 +12,9 @@ from pitchlake.functions.text import quoted
 # What Spark calls the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The values of a layout's columns that name one folder.
+Partition = tuple
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -33,6 +36,7 @@ class Layout:
 
     @property
     def block_columns(self) -> list[str]:
+        """The column that ``place`` adds, if any."""
         return [f"{self.block_by}_block"] if self.block_by else []
 
     @property
@@ -59,7 +63,12 @@ BY_COMPETITION_AND_MATCH = Layout(["competition_id"], block_by="match_id")
 BY_MATCH = Layout(block_by="match_id")
 
 
-def partition_folder(columns: Sequence[str], values: Sequence) -> str:
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
+    """The partitions that ``rows`` fall into: one tuple for each folder, however many rows there are."""
+    return set(map(tuple, rows.select(*columns).distinct().collect()))
+
+
+def partition_folder(columns: Sequence[str], values: Partition) -> str:
     """The relative folder of one partition. Values must be plain, so none can lead out of the table."""
     levels = []
     for column, value in zip(columns, values, strict=True):
@@ -70,7 +79,7 @@ def partition_folder(columns: Sequence[str], values: Sequence) -> str:
     return "/".join(levels)
 
 
-def in_partitions(columns: Sequence[str], partitions: Iterable[Sequence]) -> Column:
+def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """Whether a row lies in one of ``partitions``. Spark answers this from folder names alone."""
     folders = sorted({f"'{partition_folder(columns, values)}'" for values in partitions})
     if not folders or not columns:

@@ -6,7 +6,7 @@
 A sound file is exactly one JSON array of objects, on one line or many.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.functions.text import STRICT_JSON, json_record_count
+from pitchlake.functions.text import STRICT_JSON, json_record_count, literal
 from pitchlake.sources.filesystem import Folder, task_filesystem
 from pitchlake.sources.schemas import FEEDS
 
@@ -35,6 +35,13 @@ def competition_of(file_path: str) -> Column:
     return F.expr(f"try_cast(regexp_extract({file_path}, r'{_SEASON_PATH}', 1) AS INT)")
 
 
+def expected_files(matches: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """``feed`` and ``file_path`` of each file that the distinct ``match_id`` values should have."""
+    known = matches.select("match_id").dropna().distinct()
+    pairs = known.withColumn("feed", F.explode(F.lit(list(feeds))))
+    return pairs.selectExpr("*", "concat(feed, '/', match_id, '.json') AS file_path")
+
+
 def with_file_status(files: DataFrame) -> DataFrame:
     """Judge files by ``file_path`` and ``content``: misnamed, empty, malformed, no_records or ok.
 
@@ -68,6 +75,7 @@ class RawFolder:
         self.root = self._folder.uri
 
     def has(self, folder: str) -> bool:
+        """Whether a folder such as ``events`` exists."""
         return self._folder.has(folder)
 
     def season_folders(self, competitions: Iterable[int] | None = None) -> dict[str, int]:
@@ -137,7 +145,7 @@ def _only(rows: DataFrame, file_names: Collection[str] | None) -> DataFrame:
         return rows
     if not file_names:
         return rows.where("false")
-    return rows.where(f"_metadata.file_name IN ({', '.join(map(repr, file_names))})")
+    return rows.where(f"_metadata.file_name IN ({', '.join(map(literal, file_names))})")
 
 
 def _with_lineage(rows: DataFrame, content: str = "*") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import iso_date
-from pitchlake.operators.keyed import attach, first_per_key
+from pitchlake.operators.keyed import attach, first_per_key, stack
 
 SEASON = ("competition_id", "season_id")
 LISTING = ("match_id", *SEASON)
@@ -30,10 +30,29 @@ def match_versions(matches: DataFrame) -> DataFrame:
 
 def latest_matches(matches: DataFrame) -> DataFrame:
     """One flat row per match, from its most recently updated record."""
+    return _one_version(matches, "max_by")
+
+
+def earliest_matches(matches: DataFrame) -> DataFrame:
+    """One flat row per match, as it was first published."""
+    return _one_version(matches, "min_by")
+
+
+def _one_version(matches: DataFrame, choose: str) -> DataFrame:
     versions = match_versions(matches)
     fields = [name for name in versions.columns if name not in ("match_id", "last_updated")]
-    return versions.groupBy("match_id").agg(
-        *(F.expr(f"max_by({name}, last_updated) AS {name}") for name in fields)
+    return versions.groupBy("match_id").agg(*(F.expr(f"{choose}({name}, last_updated) AS {name}") for name in fields))
+
+
+def relisted_matches(matches: DataFrame) -> DataFrame:
+    """The latest listing of each match that was first published under another competition or season."""
+    listing = f"struct({', '.join(SEASON)})"
+    return (
+        match_versions(matches)
+        .groupBy("match_id")
+        .agg(F.expr(f"min_by({listing}, last_updated) AS was"), F.expr(f"max_by({listing}, last_updated) AS now"))
+        .where("now != was")
+        .select("match_id", "now.*")
     )
 
 
@@ -46,3 +65,9 @@ def with_listing(rows: DataFrame, listings: DataFrame) -> DataFrame:
 def last_corrections(corrections: DataFrame, key: Sequence[str] = ("match_id", "id")) -> DataFrame:
     """The correction in force for each record: the last received, and of those the highest numbered."""
     return first_per_key(corrections, key, [F.desc("received_at"), F.desc("correction_id")])
+
+
+def current_events(events: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each event once: its last correction or else its first delivery, which has a null ``correction_id``."""
+    newest = [F.isnull("correction_id"), F.desc("received_at"), F.desc("correction_id")]
+    return first_per_key(stack(events, corrections), ["match_id", "id"], newest)

@@ -1,229 +1,16 @@
-"""Partitioned Parquet tables that can be reloaded, upserted and widened any number of times.
+"""The destination of every job: a folder of tables."""
 
-Every change is one dynamic partition overwrite. Spark stages the new files and swaps them in only when all
-tasks have succeeded, so a job that fails or is stopped while writing leaves the table as it was. The swap
-itself is not atomic across partitions, and a table takes one writer at a time.
-"""
-
-import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict
+from typing import Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from pitchlake.functions.text import quoted
-from pitchlake.operators.keyed import attach
-from pitchlake.operators.merge import merge_rows
-from pitchlake.operators.schema import nullable, widen
 from pitchlake.runtime import scratch_folder
+from pitchlake.sources.catalog import create_namespace
 from pitchlake.sources.filesystem import Folder
-from pitchlake.sources.layout import BY_COMPETITION, Layout, in_partitions, partition_folder
-
-_DEFINITIONS = "_schema"
-_STREAM_LOG = "_spark_metadata"
-_STRAY_ROWS = "The delivery holds rows outside the partitions it replaces"
-
-
-class Table:
-    """A folder of partitioned Parquet files, with its schema and layout noted beside them.
-
-    The note lets readers skip merging the footers of all files, and keeps an empty table readable.
-    ``layout`` applies when the first write creates the table. With ``catalog_name``, every write also
-    registers the table in Spark's catalog.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, layout: Layout = BY_COMPETITION, catalog_name: str | None = None
-    ):
-        self.spark = spark
-        self.layout = layout
-        self.catalog_name = catalog_name
-        self._folder = Folder(spark, path)
-        self.path = self._folder.uri
-        self._schema: StructType | None = None
-        self._revision = 0
-
-    def exists(self) -> bool:
-        self._load_definition()
-        return self._schema is not None
-
-    def read(self) -> DataFrame:
-        """All rows. Those stored before the table gained a field read null there."""
-        return self._scan().drop(*self.layout.block_columns)
-
-    def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The rows that agree with some row of ``groups``, read only from partitions that can hold them."""
-        stored = self._scan()
-        if fixed := self.layout.fixed_by(groups.columns):
-            placed = self.layout.place(groups) if self.layout.block_by in groups.columns else groups
-            stored = stored.where(in_partitions(fixed, _distinct(placed, fixed)))
-        return attach(stored, groups, groups.columns, "left_semi").drop(*self.layout.block_columns)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and leave the files of all others alone.
-
-        A partition is a value, or a tuple if the layout has several columns. One that gets no rows ends up
-        empty, and a row of any other partition raises ``ValueError`` before anything changes. Without
-        ``partitions``, those that ``rows`` fall into are replaced.
-        """
-        self._load_definition()
-        if partitions is not None:
-            partitions = {value if isinstance(value, tuple) else (value,) for value in partitions}
-        self._overwrite(self.layout.place(rows), partitions)
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Put ``rows`` in the place of all stored rows that agree with some row of ``groups``.
-
-        The columns of ``groups`` must decide a row's partition.
-        """
-        stored, rows = self._align(rows)
-        touched = _distinct(self.layout.place(groups), self.layout.columns)
-        neighbours = stored.where(in_partitions(self.layout.columns, touched))
-        self._overwrite(attach(neighbours, groups, groups.columns, "left_anti").unionByName(rows), touched)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str] | Mapping[str, str],
-        *,
-        keep: Sequence[str] = (),
-        version: Sequence[str] = (),
-        known_unique: bool = False,
-    ) -> None:
-        """Update the rows whose key is stored and insert the others, creating the table if it is absent.
-
-        ``keys`` lists the key columns, or maps each to its name in ``rows``. Null keys are equal, and a row
-        may move to another partition. See ``merge_rows`` for ``keep`` and ``version``. A key that comes twice
-        raises ``ValueError`` before anything changes; ``known_unique`` spares rows that were just grouped by
-        the key that check. ``rows`` is read more than once, so checkpoint it if it is not repeatable.
-        """
-        if not isinstance(keys, (list, tuple, Mapping)) or not keys:
-            raise ValueError("keys must be a list of columns or a map from table columns to source columns")
-        if isinstance(keys, Mapping):
-            rows = rows.withColumnsRenamed({source: target for target, source in keys.items()})
-        keys = list(keys)
-        if not known_unique:
-            require_unique(rows, keys)
-        if not self.exists():
-            self._overwrite(self.layout.place(rows), None)
-            return
-        stored, rows = self._align(rows)
-        touched = self._touched_partitions(stored, rows, keys)
-        neighbours = stored.where(in_partitions(self.layout.columns, touched))
-        self._overwrite(merge_rows(neighbours, rows, keys, keep, version), touched)
-
-    def stream_appender(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once. The table then belongs to that stream alone."""
-        self._load_definition()
-        if not self._folder.has(_STREAM_LOG) and set(self._folder.names()) - {_DEFINITIONS}:
-            raise ValueError(f"{self.path} holds data that no stream wrote")
-        rows = self.layout.place(rows)
-        self._save_definition(self._widened(rows))
-        return rows.writeStream.format("parquet").partitionBy(*self.layout.columns).option("path", self.path)
-
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
-        return rows.selectExpr(*map(quoted, self._schema.names))
-
-    def _widened(self, rows: DataFrame) -> StructType:
-        schema, conflicts = widen(self._schema or rows.schema, rows.schema)
-        if conflicts:
-            raise ValueError(f"{self.path} holds another type in: {', '.join(conflicts)}")
-        return schema
-
-    def _align(self, rows: DataFrame) -> list[DataFrame]:
-        """The stored rows and ``rows``, both under the schema that the table has once it holds them all."""
-        sides = [self._scan(), self.layout.place(rows)]
-        schema = self._widened(sides[1])
-        return [side if nullable(side.schema) == schema else side.to(schema) for side in sides]
-
-    def _touched_partitions(self, stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> set[tuple]:
-        """The partitions that ``rows`` go to, and those that their keys move out of."""
-        columns, fixed = self.layout.columns, self.layout.fixed_by(keys)
-        touched = _distinct(rows, columns)
-        if fixed == columns:
-            return touched
-        reachable = {tuple(values[columns.index(column)] for column in fixed) for values in touched}
-        elsewhere = stored.where(in_partitions(fixed, reachable) & ~in_partitions(columns, touched))
-        if elsewhere.isEmpty():
-            return touched
-        return touched | _distinct(attach(elsewhere, rows.select(*keys), keys, "left_semi"), columns)
-
-    def _overwrite(self, rows: DataFrame, partitions: set[tuple] | None) -> None:
-        columns, schema = self.layout.columns, self._widened(rows)
-        witnesses = {}
-        if self._schema is None:
-            self._save_definition(schema)
-        elif self._folder.has(_STREAM_LOG):
-            raise ValueError(f"{self.path} belongs to a stream")
-        else:
-            folders = (partition_folder(columns, values) for values in partitions or ())
-            witnesses = {folder: self._folder.any_name(folder) for folder in folders}
-        if partitions is None or partitions:
-            self._write(rows, partitions)
-        self._save_definition(schema)
-        # Spark replaces only partitions that get rows; one that still has an old file got none. These are
-        # emptied last, so that a stop in between can repeat a moved row until the rerun but never lose it.
-        for folder, old_file in witnesses.items():
-            if old_file and self._folder.has(f"{folder}/{old_file}"):
-                rows.drop(*columns).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        if self.catalog_name:
-            self._register()
-
-    def _write(self, rows: DataFrame, partitions: set[tuple] | None) -> None:
-        columns = self.layout.columns
-        if partitions is not None:
-            allowed = F.when(in_partitions(columns, partitions), F.col(columns[0]))
-            rows = rows.withColumn(columns[0], allowed.otherwise(F.raise_error(_STRAY_ROWS)))
-        if partitions is None or len(partitions) > 1:
-            # Gathers small partitions into whole files, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *columns)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        try:
-            writer.parquet(self.path, mode="overwrite", partitionBy=columns)
-        except (PySparkException, Py4JJavaError) as failure:
-            if _STRAY_ROWS in str(failure):
-                raise ValueError(f"{_STRAY_ROWS} in {self.path}") from failure
-            raise
-
-    def _load_definition(self) -> None:
-        notes = [name for name in self._folder.names(_DEFINITIONS) if name.endswith(".json")]
-        if len(notes) > self._revision:
-            note = json.loads(self._folder.read_text(f"{_DEFINITIONS}/{notes[-1]}"))
-            self._schema, self.layout = StructType.fromJson(note["schema"]), Layout(**note["layout"])
-            self._revision = len(notes)
-
-    def _save_definition(self, schema: StructType) -> None:
-        if schema == self._schema:
-            return
-        if self._schema is None and self._folder.any_name() and not self._folder.has(_DEFINITIONS):
-            raise FileExistsError(f"{self.path} already holds files that are not a table of this library")
-        note = json.dumps({"layout": asdict(self.layout), "schema": schema.jsonValue()})
-        self._folder.create_text(f"{_DEFINITIONS}/{self._revision + 1:06d}.json", note)
-        self._schema, self._revision = schema, self._revision + 1
-
-    def _register(self) -> None:
-        """Describe the files to Spark's catalog as an external table, which never owns them."""
-        name = self.catalog_name
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog already has a table {name} that owns its data")
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(map(quoted, self.layout.columns))
-        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({self._schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({columns}) LOCATION '{location}'"
-        )
-        self.spark.catalog.recoverPartitions(name)
+from pitchlake.sources.layout import BY_COMPETITION, Layout
+from pitchlake.sources.table import Table
 
 
 class Warehouse:
@@ -235,33 +22,23 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
         self.namespace = namespace
+        self.root = Folder(spark, root).uri
         if namespace:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
+            create_namespace(spark, namespace, self.root)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, namespace: str | None = None) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Self:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"), namespace)
 
     def table(self, name: str, layout: Layout = BY_COMPETITION) -> Table:
+        """The table of this name. If it does not exist yet, its first write creates it with ``layout``."""
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A table name must be a single word, not {name!r}")
         catalog_name = f"{quoted(self.namespace)}.{name}" if self.namespace else None
         return Table(self.spark, f"{self.root}/{name}", layout, catalog_name)
 
     def read(self, name: str) -> DataFrame:
+        """All rows of a table."""
         return self.table(name).read()
-
-
-def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``ValueError`` if two rows agree in ``keys``, nulls equal."""
-    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()
-    if repeated is not None:
-        raise ValueError(f"More than one row has the key {repeated.asDict()}")
-
-
-def _distinct(rows: DataFrame, partition_columns: Sequence[str]) -> set[tuple]:
-    """One tuple for each partition folder, however many rows there are."""
-    return set(map(tuple, rows.select(*partition_columns).distinct().collect()))

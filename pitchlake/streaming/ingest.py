@@ -12,12 +12,12 @@ from pitchlake.functions.text import STRICT_JSON
 from pitchlake.operators.cleaning import INSERTED_AT, clean, with_audit_columns
 from pitchlake.operators.keyed import attach, first_per_key, stack
 from pitchlake.plans import quarantine
-from pitchlake.plans.bronze import MATCHES_TABLE, TABLE_OF_FEED, expected_files, with_load_time
-from pitchlake.plans.matches import LISTING, with_listing
+from pitchlake.plans.bronze_tables import FILE_COLUMNS, MATCHES_TABLE, TABLE_OF_FEED, with_load_time
 from pitchlake.plans.silver_tables import EVENT_KEY, EVENT_SPINE
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
-from pitchlake.sources.raw_folder import RawFolder, with_file_status
+from pitchlake.sources.raw_folder import RawFolder, expected_files, with_file_status
 from pitchlake.sources.schemas import FEED_FILES, FEEDS
+from pitchlake.sources.versions import LISTING, with_listing
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming.runner import for_each_batch, start
 
@@ -46,7 +46,7 @@ def start_bronze_feeds(
     streams = []
     for feed, judged in files.items():
         parsed = F.when(F.expr("status = 'ok'"), F.from_json("content", ArrayType(FEED_FILES[feed]), STRICT_JSON))
-        records = attach(judged, listings, ["match_id"]).select(F.inline(parsed), *LISTING, "_file_name", "_file_path")
+        records = attach(judged, listings, ["match_id"]).select(F.inline(parsed), *LISTING, *FILE_COLUMNS)
         appender = warehouse.table(TABLE_OF_FEED[feed]).stream_appender(with_load_time(records))
         streams.append(start(appender, warehouse, TABLE_OF_FEED[feed], every))
 

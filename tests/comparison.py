@@ -1,10 +1,9 @@
 """Comparing Spark results with DuckDB's."""
 
-import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from pitchlake.sources.schemas import FEED_TABLES
@@ -26,19 +25,22 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(actual.schema, expected.schema, strict=True):
         assert got.type.id == wanted.type.id, (got, wanted)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert got == wanted or all(map(_is_close, got, wanted)), f"{got} instead of {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            first = np.flatnonzero(~_agree(actual[name], expected[name]))[:1]
+            assert not first.size, f"{name}: {actual.take(first).to_pylist()} != {expected.take(first).to_pylist()}"
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def order(row: tuple) -> tuple[str, str]:
-        exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
-        return repr(exact), repr([round(v, 6) + 0.0 for v in row if isinstance(v, float)])
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=order)
+def _in_order(table: pa.Table) -> pa.Table:
+    exact = [f'"{field.name}"' for field in table.schema if not pa.types.is_floating(field.type)]
+    rounded = [f'round("{field.name}", 6)' for field in table.schema if pa.types.is_floating(field.type)]
+    with duckdb.connect() as database:
+        return pa.table(database.from_arrow(table).order(", ".join(exact + rounded)))
 
 
-def _is_close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        are_close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
+        return are_close | (got.is_null().to_numpy() & wanted.is_null().to_numpy())
+    return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist(), strict=True)], bool)
