@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions import events as ev
 from pitchlake.functions.pitch import BOUNDS, Bounds
 from pitchlake.operators.cleaning import null_out_of_bounds
+from pitchlake.operators.crowding import crowded_groups
 from pitchlake.operators.ordered import Ordering
 from pitchlake.sources.feed_tables import read_table
 
@@ -36,8 +37,6 @@ _MEASURES = {
     **{name: f"count_if({flag})" for name, flag in _COUNTED.items()},
 }
 
-_INDEXES_PER_BLOCK = 256
-
 
 def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataFrame:
     """One flat row per nested event. ``also`` adds SQL expressions over the nested fields.
@@ -103,9 +102,10 @@ def unique_events(facts: DataFrame, *columns: Column | str) -> DataFrame:
     return facts.select("match_id", "event_id", *wanted).distinct()
 
 
-def in_match_order(*within: str) -> Ordering:
-    """The order of play within a match, or within a part of one such as a possession."""
-    return Ordering(["match_id", *within], ["index", "event_id"], f"index div {_INDEXES_PER_BLOCK}")
+def in_match_order(facts: DataFrame, *within: str) -> Ordering:
+    """The order of play within a match, or within a part of one such as a possession, sized up in ``facts``."""
+    keys = ["match_id", *within]
+    return Ordering(keys, ["index", "event_id"], crowded_groups(facts, keys))
 
 
 def measures(*names: str) -> list[Column]:

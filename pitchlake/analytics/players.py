@@ -1,12 +1,13 @@
 """Players: who they are, where they played, for how long, and what they did."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import measure_inputs, measures, unique_events
 from pitchlake.functions.events import has_played, is_starter
 from pitchlake.functions.pitch import enters_final_third, in_penalty_box, planar_distance
 from pitchlake.functions.text import clock_seconds
+from pitchlake.operators.crowding import crowded_groups
 from pitchlake.operators.keyed import attach
 from pitchlake.operators.ordered import Ordering, Running, with_lookback, with_running
 from pitchlake.sources.versions import SEASON, with_listing
@@ -20,14 +21,15 @@ def _squad_entries(lineups: DataFrame) -> DataFrame:
     return entries.select("match_id", "team_id", "member.*").where("player_id IS NOT NULL")
 
 
+def _listed_players(lineups: DataFrame) -> DataFrame:
+    """The ids of ``_squad_entries``, without reading the rest of the entries."""
+    entries = lineups.selectExpr("string(match_id) AS match_id", "team_id", "explode(lineup.player_id) AS player_id")
+    return entries.where("player_id IS NOT NULL")
+
+
 def appearances(lineups: DataFrame) -> DataFrame:
     """One row per match and squad member, under the smallest team that lists them."""
-    return (
-        lineups.selectExpr("string(match_id) AS match_id", "team_id", "explode(lineup.player_id) AS player_id")
-        .where("player_id IS NOT NULL")
-        .groupBy(*APPEARANCE)
-        .agg(F.min("team_id").alias("team_id"))
-    )
+    return _listed_players(lineups).groupBy(*APPEARANCE).agg(F.min("team_id").alias("team_id"))
 
 
 def _appearances_with_spells(lineups: DataFrame) -> DataFrame:
@@ -195,9 +197,10 @@ def team_history(lineups: DataFrame, matches: DataFrame) -> DataFrame:
     dated = attach(appearances(lineups), dates, ["match_id"]).selectExpr(
         "player_id", "team_id", "match_date", "try_cast(match_id AS BIGINT) AS match_number"
     )
-    by_date = Ordering(["player_id"], ["match_date", "match_number"], "trunc(match_date, 'quarter')")
+    overlong_careers = crowded_groups(_listed_players(lineups), ["player_id"])
+    by_date = Ordering(["player_id"], ["match_date", "match_number"], overlong_careers)
 
-    def transfer(window: WindowSpec) -> dict:
+    def transfer(window: WindowSpec) -> dict[str, Column]:
         return {"begins": ~F.col("team_id").eqNullSafe(F.lag("team_id").over(window))}
 
     numbered = with_running(

@@ -1,57 +1,95 @@
 """What happens within a possession: its course, its passing patterns and who gets credit for it."""
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchlake.analytics.facts import in_match_order, measures, unique_events
+from pitchlake.analytics.facts import in_match_order, measure_inputs, measures, unique_events
 from pitchlake.analytics.passing import LINKING_PASS
-from pitchlake.operators.ordered import Running, with_lookback, with_running
+from pitchlake.operators.ordered import BLOCK, Running, with_blocks, with_lookback, with_running
 
 POSSESSION = ("match_id", "possession_id")
 
 
 def possession_sequences(facts: DataFrame) -> DataFrame:
-    """One row per possession: whose it was, how long it ran, how far it got and how it ended."""
-    details = ("possession_team_id", "team_id", "start_x", "event_type")
-    events = unique_events(facts, "index", "possession_id", *details, "clock", "is_pass", "is_shot", "is_goal")
-    # The result lists every event of a possession, so its steps have to meet in one row in any case.
-    grouped = events.groupBy(*POSSESSION).agg(
-        F.sort_array(F.collect_list(F.struct("index", "event_id", *details))).alias("steps"),
-        F.expr("count_if(is_pass) AS pass_count"),
-        F.expr("max(clock) - min(clock) AS duration_seconds"),
-        F.expr("bool_or(is_shot) AS has_shot"),
-        F.expr("bool_or(is_goal) AS has_goal"),
+    """One row per possession: whose it was, how long it ran, how far it got and how it ended.
+
+    Of an overlong possession, little more than its list of event types ever comes together in one row.
+    """
+    whole = (
+        _possession_parts(facts)
+        .groupBy(*POSSESSION)
+        .agg(
+            F.expr(f"sort_array(collect_list(struct({BLOCK}, holder, ends, event_types))) AS parts"),
+            F.expr("min(first_index) AS first_index"),
+            F.expr("max(last_index) AS last_index"),
+            F.expr("sum(event_count) AS event_count"),
+            F.expr("sum(passes) AS pass_count"),
+            F.expr("max(last_clock) - min(first_clock) AS duration_seconds"),
+            F.expr("sum(shots) > 0 AS has_shot"),
+            F.expr("sum(goals) > 0 AS has_goal"),
+        )
     )
     return (
-        grouped.selectExpr("*", "get(array_compact(steps.possession_team_id), 0) AS team_id")
-        .selectExpr("*", "filter(steps, s -> s.team_id = team_id AND s.start_x IS NOT NULL) AS own_steps")
+        whole.selectExpr("*", "get(array_compact(parts.holder), 0) AS team_id")
+        .selectExpr("*", "filter(flatten(parts.ends), e -> e.team = team_id) AS own_ends")
         .selectExpr(
             *POSSESSION,
             "team_id",
-            "element_at(steps, 1).index AS first_index",
-            "element_at(steps, -1).index AS last_index",
-            "bigint(size(steps)) AS event_count",
+            "first_index",
+            "last_index",
+            "event_count",
             "pass_count",
             "duration_seconds",
-            "try_element_at(own_steps, 1).start_x AS first_x",
-            "try_element_at(own_steps, -1).start_x AS last_x",
+            "try_element_at(own_ends, 1).first_x AS first_x",
+            "try_element_at(own_ends, -1).last_x AS last_x",
             "has_shot",
             "has_goal",
-            "array_compact(steps.event_type) AS event_types",
+            "flatten(parts.event_types) AS event_types",
         )
     )
 
 
+def _possession_parts(facts: DataFrame) -> DataFrame:
+    """A summary of each block of a possession. ``ends`` has the first and last x of each team that acted."""
+    ordering = in_match_order(facts, "possession_id")
+    step = ("possession_team_id", "team_id", "start_x", "event_type")
+    counts = ("event_count", "passes", "shots", "goals")
+    events = unique_events(ordering.gathered(facts), "possession_id", "index", "clock", *step, *measure_inputs(*counts))
+    parts = (
+        with_blocks(events, ordering)
+        .groupBy(*POSSESSION, BLOCK)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("index", "event_id", *step))).alias("steps"),
+            F.expr("min(index) AS first_index"),
+            F.expr("max(index) AS last_index"),
+            F.expr("min(clock) AS first_clock"),
+            F.expr("max(clock) AS last_clock"),
+            *measures(*counts),
+        )
+    )
+    by_team = """transform(array_distinct(steps.team_id),
+        team -> filter(steps, s -> s.team_id = team AND s.start_x IS NOT NULL))"""
+    ends = f"""transform(filter({by_team}, own -> size(own) > 0),
+        own -> struct(own[0].team_id AS team, own[0].start_x AS first_x, element_at(own, -1).start_x AS last_x))"""
+    return parts.selectExpr(
+        "* EXCEPT (steps)",
+        "get(array_compact(steps.possession_team_id), 0) AS holder",
+        "array_compact(steps.event_type) AS event_types",
+        f"{ends} AS ends",
+    )
+
+
 def pass_motifs(facts: DataFrame) -> DataFrame:
     """Each team's mix of three-pass chains, named by who touched the ball: ABAB, ABAC, ABCA, ABCB, ABCD."""
     # A pass that cannot be part of a chain keeps its place in the order, and so breaks the chain.
     link = f"if({LINKING_PASS} AND player_id != recipient_id, struct(team_id, player_id, recipient_id), NULL)"
-    passes = unique_events(facts.where("is_pass"), "index", "possession_id", f"{link} AS third")
+    ordering = in_match_order(facts, "possession_id")
+    passes = unique_events(ordering.gathered(facts.where("is_pass")), "index", "possession_id", f"{link} AS third")
 
-    def earlier(window: WindowSpec) -> dict:
+    def earlier(window: WindowSpec) -> dict[str, Column]:
         return {"first": F.lag("third", 2).over(window), "second": F.lag("third", 1).over(window)}
 
-    chains = with_lookback(passes, in_match_order("possession_id"), 2, earlier).where(
+    chains = with_lookback(passes, ordering, 2, earlier).where(
         """first.team_id = third.team_id AND second.team_id = third.team_id
            AND first.recipient_id = second.player_id AND second.recipient_id = third.player_id"""
     )
@@ -69,11 +107,12 @@ def pass_motifs(facts: DataFrame) -> DataFrame:
 
 def goal_assists(facts: DataFrame) -> DataFrame:
     """Completed passes marked as assists, each with its team's next goal in the same possession."""
-    relevant = facts.where("(is_assist AND is_completed_pass) OR (is_goal AND team_id IS NOT NULL)")
+    ordering = in_match_order(facts, "possession_id", "team_id")
+    relevant = ordering.gathered(facts.where("(is_assist AND is_completed_pass) OR (is_goal AND team_id IS NOT NULL)"))
     events = unique_events(relevant, "index", "possession_id", "team_id", "team_name", "player_id", "is_goal", "xg")
     next_goal = Running(F.min, "if(is_goal, struct(index, event_id, player_id, xg), NULL)", ahead=True)
     return (
-        with_running(events, in_match_order("possession_id", "team_id"), goal=next_goal)
+        with_running(events, ordering, goal=next_goal)
         .where("NOT is_goal")
         .selectExpr(
             "match_id",

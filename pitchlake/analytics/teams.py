@@ -1,11 +1,12 @@
 """Team performance: by match, by season, by game state and by zone."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import HAS_START, PLACE_IN_MATCH, in_match_order, measure_inputs, measures, unique_events
 from pitchlake.functions.events import PRESSURE
 from pitchlake.functions.pitch import FINAL_THIRD_X, ZONES, Grid, planar_distance
+from pitchlake.operators.crowding import crowded_groups
 from pitchlake.operators.keyed import attach
 from pitchlake.operators.ordered import Ordering, Running, exact_median, with_lookback, with_running
 from pitchlake.sources.versions import SEASON, with_listing
@@ -57,7 +58,7 @@ def shot_profile(facts: DataFrame, listings: DataFrame) -> DataFrame:
         *measures("goals", "xg"),
         F.avg("distance").alias("mean_distance"),
     )
-    medians = exact_median(shots, TEAM_SEASON, "distance", block="floor(distance)")
+    medians = exact_median(shots, TEAM_SEASON, "distance", crowded_groups(taken, ["team_id"]))
     return attach(totals, medians.withColumnRenamed("median", "median_distance"), TEAM_SEASON, "left")
 
 
@@ -93,11 +94,10 @@ def season_standings(matches: DataFrame) -> DataFrame:
 def rolling_form(facts: DataFrame, matches: DataFrame, last: int = 5) -> DataFrame:
     """Expected goals for and against in each match, beside their means over the ``last`` matches before."""
     shots = unique_events(facts.where("is_shot AND team_id IS NOT NULL"), "team_id", "xg")
-    played = matches.where("match_date IS NOT NULL AND home_team_id != away_team_id").join(
-        facts.select("match_id").distinct(), "match_id", "left_semi"
-    )
+    dated = matches.where("match_date IS NOT NULL AND home_team_id != away_team_id")
+    fixtures = dated.selectExpr("match_id", "match_date", "explode(array(home_team_id, away_team_id)) AS team_id")
     sides = (
-        played.selectExpr("match_id", "match_date", "explode(array(home_team_id, away_team_id)) AS team_id")
+        fixtures.join(facts.select("match_id").distinct(), "match_id", "left_semi")
         .join(shots.groupBy(*TEAM_MATCH).agg(*measures("xg")), list(TEAM_MATCH), "left")
         .selectExpr("team_id", "match_id", "match_date", "coalesce(xg, 0D) AS xg_for")
     )
@@ -109,7 +109,7 @@ def rolling_form(facts: DataFrame, matches: DataFrame, last: int = 5) -> DataFra
         }
     )
 
-    def form(window: WindowSpec) -> dict:
+    def form(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(-last, -1)
         return {
             "prior_matches": F.count("*").over(before),
@@ -117,16 +117,18 @@ def rolling_form(facts: DataFrame, matches: DataFrame, last: int = 5) -> DataFra
             "form_xg_against": F.avg("xg_against").over(before),
         }
 
-    by_date = Ordering(["team_id"], ["match_date", "match_number"], "trunc(match_date, 'month')")
+    by_date = Ordering(["team_id"], ["match_date", "match_number"], crowded_groups(fixtures, ["team_id"]))
     return with_lookback(sides, by_date, last, form).drop("match_number")
 
 
 def game_state_splits(facts: DataFrame) -> DataFrame:
     """How each team plays when leading, level or trailing. A goal changes the state only after itself."""
     totals = ("event_count", "passes", "completed_passes", "shots", "goals", "xg")
+    ordering = in_match_order(facts)
+    by_teams = ordering.gathered(facts.where("team_id IS NOT NULL"))
     events = with_running(
-        unique_events(facts.where("team_id IS NOT NULL"), "index", "team_id", *measure_inputs(*totals)),
-        in_match_order(),
+        unique_events(by_teams, "index", "team_id", *measure_inputs(*totals)),
+        ordering,
         match_goals=Running(F.sum, "bigint(is_goal)"),
         team_goals=Running(F.sum, "bigint(is_goal)", within=("team_id",)),
     )

@@ -5,7 +5,7 @@ its players are never shuffled one by one. Players without a believable location
 is not stated is false.
 """
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import HAS_END, HAS_START, in_match_order, measures, unique_events
@@ -129,7 +129,7 @@ def gap_vector_index(
     events = unique_events(facts.where("team_id = possession_team_id"), "index", "clock", *attack)
     tracked = events.join(_back_line_gaps(frames, bounds), FRAME)
 
-    def previous(window: WindowSpec) -> dict:
+    def previous(window: WindowSpec) -> dict[str, Column]:
         return {"before": F.lag(F.struct("event_id", "clock", "gaps")).over(window)}
 
     weight = f"exp(-sqrt(pow({LENGTH} - now.mid_x, 2) + pow({GOAL_Y} - now.mid_y, 2)) / {danger_yards})"
@@ -140,7 +140,7 @@ def gap_vector_index(
         sqrt(pow(now.gap_dx - was.gap_dx, 2) + pow(now.gap_dy - was.gap_dy, 2)) AS shift))"""
     total = "aggregate(changes, 0D, (total, c) -> total + {})".format
     return (
-        with_lookback(tracked, in_match_order(*attack), 1, previous)
+        with_lookback(tracked, in_match_order(facts, *attack), 1, previous)
         .where("before IS NOT NULL")
         .selectExpr("*", f"{changes} AS changes", "clock - before.clock AS elapsed_seconds")
         .selectExpr("*", "array_max(filter(changes, c -> c.danger > 0)).gap AS weakest")

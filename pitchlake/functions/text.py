@@ -40,15 +40,17 @@ def whole_number(value: str) -> Column:
 def json_record_count(content: str) -> Column:
     """The number of records, if the text is exactly one JSON array of objects.
 
-    Spark's parser takes a lone object for an array and ignores whatever follows the first value. Inside an
-    enclosing object, with one more field after it, the text gets neither favour. Records are checked for
+    Spark's parser takes a lone object for an array and ignores whatever follows the first value. As the only
+    element of a list, with one more field after that, the text gets neither favour. Records are checked for
     syntax only, and no field of theirs is built.
     """
-    enclosed = F.concat(F.lit('{"records":'), F.col(content), F.lit(',"reached_end":true}'))
-    parsed = F.from_json(enclosed, "records array<struct<>>, reached_end boolean", STRICT_JSON)
+    enclosed = F.concat(F.lit('{"found":['), F.col(content), F.lit('],"reached_end":true}'))
+    parsed = F.from_json(enclosed, "found array<array<struct<>>>, reached_end boolean", STRICT_JSON)
 
     def count(file: Column) -> Column:
-        return F.when(file.reached_end & F.forall(file.records, F.isnotnull), F.array_size(file.records))
+        records = F.get(file.found, 0)
+        is_sound = file.reached_end & (F.array_size(file.found) == 1) & F.forall(records, F.isnotnull)
+        return F.when(is_sound, F.array_size(records))
 
     # Binding the parsed value to a lambda variable keeps Spark from parsing once for each use.
     return F.get(F.transform(F.array(parsed), count), 0)

@@ -6,15 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.graphs.sizing import MAX_TASK_NODES, solve_by_size
+from pitchlake.operators.graphs.sizing import solve_by_size
 from pitchlake.operators.keyed import attach
 from pitchlake.runtime import checkpoint
 
 
-def triangles(edges: DataFrame, keys: Sequence[str], max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
+def triangles(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``degree``, ``triangles`` and ``clustering``, ignoring direction and weight."""
     columns = "degree bigint, triangles bigint"
-    counts = solve_by_size(edges, keys, _count_in_matrix, _count_by_joins, columns, max_task_nodes)
+    counts = solve_by_size(edges, keys, _count_in_matrix, _count_by_joins, columns)
     return counts.selectExpr("*", "coalesce(try_divide(2 * triangles, degree * (degree - 1)), 0D) AS clustering")
 
 

@@ -1,4 +1,4 @@
-"""Connected components, for graphs whose links mostly join nodes that are near each other in some order."""
+"""Connected components, fastest where links mostly join nodes that are near each other in their order."""
 
 from collections.abc import Iterator
 
@@ -9,43 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.keyed import attach
-from pitchlake.runtime import checkpoint
+from pitchlake.runtime import materialize
 
-_BLOCK_GROWTH = 16
-_MAX_BLOCK = 2**62
 
+def connected_components(links: DataFrame, max_task_links: int = 200_000) -> DataFrame:
+    """Each ``node`` that is linked to another, with the ``root`` of its component, which is its smallest node.
 
-def connected_components(links: DataFrame, block: int = 4096, max_task_links: int = 200_000) -> DataFrame:
-    """Each linked ``node`` with the ``root`` of its component, which is its smallest node.
+    ``src`` and ``dst`` are structs of plain values, none of them null. Links may repeat and their direction
+    does not matter.
 
-    ``src`` and ``dst`` are structs of a graph's key, a whole-number position and a tie-breaking id, none of
-    them null. Links may repeat and their direction does not matter.
-
-    Links are spread by ``block`` positions, and tasks join up at most ``max_task_links`` of them at a time.
-    A node that then has several roots shows that those roots belong together. These far fewer links are
-    solved in the same way with wider blocks, so neither a large graph nor a long chain needs one task, and
-    the number of passes does not follow the length of a chain as it does when labels creep along it.
+    Links are sorted across the cluster, and tasks join up at most ``max_task_links`` of them at a time. A node
+    that then has several roots shows that those roots belong together. These far fewer links are solved in
+    the same way, so neither a large graph nor a long chain needs one task, and the number of passes does not
+    follow the length of a chain as it does when labels creep along it.
     """
-    node = links.schema["src"].dataType
-    key, position, name = (f"src.{field}" for field in node.names)
-    ordered = links.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    near = ordered.repartition(key, F.expr(f"{position} div {block}")).sortWithinPartitions(key, position, name)
+    node = links.schema["src"].dataType.simpleString()
+    downwards = links.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(_stars, _regroup(batches, max_task_links))
 
-    stars = checkpoint(near.mapInArrow(contract, f"node {node.simpleString()}, local_root {node.simpleString()}"))
+    stars = materialize(downwards.sort("src", "dst").mapInArrow(join_up, f"node {node}, local_root {node}"))
     roots = stars.groupBy("node").agg(F.min("local_root").alias("root"), F.max("local_root").alias("last_root"))
-    disputed = checkpoint(roots.where("root != last_root"))
+    roots = materialize(roots.selectExpr("node", "root", "root != last_root AS is_disputed"))
+    disputed = roots.where("is_disputed")
     if disputed.isEmpty():
-        return stars.selectExpr("node", "local_root AS root").distinct()
+        return roots.select("node", "root")
 
     bridges = attach(stars, disputed, ["node"]).selectExpr("local_root AS src", "root AS dst").distinct()
-    merged = connected_components(bridges, min(block * _BLOCK_GROWTH, _MAX_BLOCK), max_task_links)
+    merged = connected_components(bridges, max_task_links)
     joined = attach(roots, merged.selectExpr("root AS final_root", "node AS root"), ["root"], "left")
     return joined.selectExpr("node", "coalesce(final_root, root) AS root")
 
 
+def smallest_connected(nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of some nodes numbered from 0, the smallest that the links ``src`` to ``dst`` connect it to."""
+    root = np.arange(nodes)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of ``size``, the last one possibly shorter."""
     held, rows = [], 0
@@ -68,11 +74,6 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     is_new[1:] = np.any([pc.not_equal(field[1:], field[:-1]) for field in ordered.flatten()], axis=0)
     number = np.empty(len(ends), np.int64)
     number[order] = np.cumsum(is_new) - 1
-    nodes, (a, b) = ordered.filter(is_new), number.reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    nodes = ordered.filter(is_new)
+    root = smallest_connected(len(nodes), *number.reshape(2, -1))
     return pa.record_batch({"node": nodes, "local_root": nodes.take(root)})

@@ -7,12 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.graphs.sizing import MAX_TASK_NODES, nodes_of, solve_by_size
+from pitchlake.operators.graphs.sizing import nodes_of, solve_by_size
 from pitchlake.operators.keyed import attach
 from pitchlake.runtime import checkpoint
 
 
-def communities(edges: DataFrame, keys: Sequence[str], max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
+def communities(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``community``, named by the smallest member. Direction is ignored.
 
     ``strength`` is the weight of the node's edges, and ``inside_strength`` of those within its community.
@@ -21,7 +21,7 @@ def communities(edges: DataFrame, keys: Sequence[str], max_task_nodes: int = MAX
     both end only when no merger of two communities would raise the modularity.
     """
     columns = "community bigint, community_size bigint, strength bigint, inside_strength bigint, modularity double"
-    return solve_by_size(edges, keys, _louvain, _merge_by_joins, columns, max_task_nodes)
+    return solve_by_size(edges, keys, _louvain, _merge_by_joins, columns)
 
 
 def _louvain(nodes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:

@@ -6,21 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.graphs.sizing import MAX_TASK_NODES, nodes_of, solve_by_size
+from pitchlake.operators.graphs.sizing import nodes_of, solve_by_size
 from pitchlake.operators.keyed import attach, stack
 from pitchlake.runtime import checkpoint
 
 _VISIT = ["graph", "origin", "node"]
 
 
-def path_centrality(edges: DataFrame, keys: Sequence[str], max_task_nodes: int = MAX_TASK_NODES) -> DataFrame:
+def path_centrality(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Measures of each ``node`` on shortest directed paths, every edge having length 1.
 
     ``reachable`` counts the other nodes that it reaches, and ``closeness`` is that number over the sum of
     the distances to them. ``betweenness`` sums its shares of the shortest paths between other nodes.
     """
     columns = "reachable bigint, closeness double, betweenness double"
-    return solve_by_size(edges, keys, _search_matrix, _search_by_joins, columns, max_task_nodes)
+    return solve_by_size(edges, keys, _search_matrix, _search_by_joins, columns)
 
 
 def _search_matrix(nodes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:

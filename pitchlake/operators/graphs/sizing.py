@@ -7,51 +7,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.keyed import attach
+from pitchlake.limits import MAX_GRAPH_NODES
+from pitchlake.operators.crowding import Step, by_group_size, groups_above
 from pitchlake.runtime import checkpoint
 
-# A graph of this many nodes is a matrix of 2 MB. A team has a few dozen players.
-MAX_TASK_NODES = 512
-
 MatrixSolver = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
 def solve_by_size(
-    edges: DataFrame,
-    keys: Sequence[str],
-    in_task: MatrixSolver,
-    by_joins: Callable[[DataFrame], DataFrame],
-    columns: str,
-    max_task_nodes: int,
+    edges: DataFrame, keys: Sequence[str], in_task: MatrixSolver, by_joins: Step, columns: str
 ) -> DataFrame:
     """One row per graph and ``node``, with the result ``columns``, given as DDL.
 
     Nearly all graphs are tiny, and iterating over them with joins would cost a shuffle for every step. So
-    each is counted, and if it has at most ``max_task_nodes`` nodes, ``in_task`` gets its sorted nodes and its
+    each is counted, and if it has at most ``MAX_GRAPH_NODES`` nodes, ``in_task`` gets its sorted nodes and its
     weight matrix. The edges of all larger graphs go to ``by_joins``, with their keys in one struct ``graph``.
     """
     edges = checkpoint(edges.select(*keys, "src", "dst", "weight"))
-    large = (
-        edges.selectExpr(*keys, "explode(array(src, dst)) AS node")
-        .groupBy(*keys)
-        .agg(F.count_distinct("node").alias("nodes"))
-        .where(f"nodes > {max_task_nodes}")
-        .select(*keys)
-    )
-    schema = f"{large.schema.toDDL()}, node bigint, {columns}"
+    ends = edges.selectExpr(*keys, "explode(array(src, dst)) AS node")
+    sizes = ends.groupBy(*keys).agg(F.count_distinct("node").alias("nodes"))
+    schema = f"{edges.select(*keys).schema.toDDL()}, node bigint, {columns}"
 
     def solve(graph: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([graph["src"].to_numpy(), graph["dst"].to_numpy()], return_inverse=True)
+        nodes, (src, dst) = np.unique([graph["src"].to_numpy(), graph["dst"].to_numpy()], return_inverse=True)
         weights = np.zeros((len(nodes), len(nodes)))
-        weights[ends[0], ends[1]] = graph["weight"].to_numpy()
+        weights[src, dst] = graph["weight"].to_numpy()
         names = {key: pa.repeat(graph[key][0], len(nodes)) for key in keys}
         return pa.table({**names, "node": nodes, **in_task(nodes, weights)})
 
-    if large.isEmpty():
-        return edges.groupBy(*keys).applyInArrow(solve, schema)
-    solved = attach(edges, large, keys, "left_anti").groupBy(*keys).applyInArrow(solve, schema)
-    rest = attach(edges, large, keys, "left_semi").select(F.struct(*keys).alias("graph"), "src", "dst", "weight")
-    return solved.unionByName(by_joins(checkpoint(rest)).selectExpr("graph.*", "* EXCEPT (graph)"))
+    def as_matrices(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).applyInArrow(solve, schema)
+
+    def across_cluster(large: DataFrame) -> DataFrame:
+        keyed = checkpoint(large.select(F.struct(*keys).alias("graph"), "src", "dst", "weight"))
+        return by_joins(keyed).selectExpr("graph.*", "* EXCEPT (graph)")
+
+    too_large = groups_above(sizes, "nodes", MAX_GRAPH_NODES.get(edges.sparkSession))
+    return by_group_size(edges, too_large, as_matrices, across_cluster)
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:

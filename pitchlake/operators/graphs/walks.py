@@ -7,18 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.graphs.sizing import MAX_TASK_NODES, nodes_of, solve_by_size
+from pitchlake.operators.graphs.sizing import nodes_of, solve_by_size
 from pitchlake.operators.keyed import attach, stack
 from pitchlake.runtime import checkpoint
 
 
-def pagerank(
-    edges: DataFrame,
-    keys: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_task_nodes: int = MAX_TASK_NODES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The long-run share of time that a random walk spends at each ``node`` of its graph.
 
     With probability ``damping`` the walk follows an edge, chosen by weight. Otherwise, and always from a
@@ -27,7 +21,7 @@ def pagerank(
     """
     in_task = partial(_solve, damping=damping)
     by_joins = partial(_iterate, damping=damping, tolerance=tolerance)
-    return solve_by_size(edges, keys, in_task, by_joins, "pagerank double", max_task_nodes)
+    return solve_by_size(edges, keys, in_task, by_joins, "pagerank double")
 
 
 def _solve(nodes: np.ndarray, weights: np.ndarray, damping: float) -> dict[str, np.ndarray]:

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.text import quoted
 
-# The most that a job sends to every executor. It measures its rows with ``total_bytes`` first.
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 # What a value takes in a broadcast hash table, at most, beyond its own text.
 _BYTES_PER_VALUE = 32
 
@@ -48,11 +45,6 @@ def total_bytes(columns: Sequence[str]) -> Column:
     return F.expr(f"sum({lengths} + {_BYTES_PER_VALUE * len(columns)})")
 
 
-def fits_broadcast(size_bytes: int) -> bool:
-    """Whether rows of these ``total_bytes`` may be broadcast."""
-    return size_bytes <= MAX_BROADCAST_BYTES
-
-
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     """All rows of all inputs, matched by column name, with null for what an input lacks."""
     for other in others:

@@ -1,8 +1,8 @@
 """Window computations over ordered groups that may be too large for one task.
 
-An ordinary window sends a whole group to one task. These operators cut each group into blocks of
-neighbouring rows, work on the blocks in parallel, and pass only a little of each block along the group.
-Their results equal those of the ordinary window.
+Ordinary groups go through an ordinary window. A crowded group is sorted across the cluster and cut into
+blocks of neighbouring rows; the blocks are worked on in parallel, and only a little of each is passed along
+the group. Both ways give the same result.
 """
 
 from collections import defaultdict
@@ -12,19 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitchlake.limits import MAX_GROUP_ROWS
+from pitchlake.operators.crowding import by_group_size
 from pitchlake.operators.keyed import stack
+from pitchlake.runtime import materialize
+
+BLOCK = "_block"
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``keys`` and put in a strict order by the columns ``order``.
 
-    ``block`` is a SQL expression that never decreases along that order, such as the month of a date.
+    ``crowded`` comes from ``crowded_groups``, by some or all of the keys.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: str
+    crowded: DataFrame | None
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled by group if none is crowded, so that one shuffle serves all steps within groups."""
+        return rows.repartition(*self.keys) if self.crowded is None else rows
 
 
 @dataclass(frozen=True)
@@ -41,34 +50,24 @@ class Running:
     within: tuple[str, ...] = ()
 
 
-def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
-    """Add running aggregates, which are null where there is nothing to aggregate yet.
+def with_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add ``BLOCK``: a number that never decreases along a group and cuts it into parts that fit in a task."""
+    return by_group_size(
+        rows,
+        ordering.crowded,
+        whole=lambda ordinary: ordinary.withColumn(BLOCK, F.lit(0).cast("bigint")),
+        spread=lambda crowded: _cut_into_blocks(crowded, ordering),
+    )
 
-    Each block gets one extra row that carries in the aggregate of all the blocks before it.
-    """
-    values = {name: F.expr(running.value) for name, running in columns.items()}
-    rows = rows.withColumns({"_block": F.expr(ordering.block), **values})
-    passes = defaultdict(dict)
-    # The widest scope goes first, because its shuffle serves the narrower ones too.
-    for name, running in sorted(columns.items(), key=lambda item: len(item[1].within)):
-        passes[(*ordering.keys, *running.within), running.ahead][name] = running.function(name)
-
-    def so_far(aggregates: Mapping[str, Column], scope: Sequence[str], *order: Column) -> dict[str, Column]:
-        window = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate.over(window) for name, aggregate in aggregates.items()}
-
-    carriers, local = [], []
-    for (scope, ahead), aggregates in passes.items():
-        direction = F.desc if ahead else F.asc
-        blocks = rows.groupBy(*scope, "_block").agg(*(part.alias(name) for name, part in aggregates.items()))
-        carried = so_far(aggregates, scope, direction("_block"))
-        carriers.append(blocks.withColumns({**carried, "_carrier": F.lit(True)}))
-        order = [F.desc("_carrier"), *map(direction, ordering.order)]
-        local.append(so_far(aggregates, [*scope, "_block"], *order))
-    result = stack(rows, *carriers)
-    for aggregates in local:
-        result = result.withColumns(aggregates)
-    return result.where("_carrier IS NULL").drop("_block", "_carrier")
+
+def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:
+    """Add running aggregates, which are null where there is nothing to aggregate yet."""
+    return by_group_size(
+        rows,
+        ordering.crowded,
+        whole=lambda ordinary: _running_in_window(ordinary, ordering, columns),
+        spread=lambda crowded: _running_in_blocks(crowded, ordering, columns),
+    )
 
 
 def with_lookback(
@@ -77,33 +76,88 @@ def with_lookback(
     """Add new window ``columns`` that look at most ``reach`` rows back, such as lags and trailing means.
 
     Only the first ``reach`` rows of a block can see out of it, and they see only the last ``reach`` rows
-    of other blocks. So these edges of the blocks are all that goes through a window over the whole group.
+    of other blocks. So these edges are all of a crowded group that goes through one window.
     """
-    in_block = Window.partitionBy(*ordering.keys, "_block").orderBy(*ordering.order)
     in_group = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
-    marked = rows.withColumn("_block", F.expr(ordering.block)).withColumns(
-        {
-            "_is_head": F.row_number().over(in_block) <= reach,
-            "_is_tail": F.lead(F.lit(False), reach, True).over(in_block),
-        }
-    )
-    inner = marked.withColumns(columns(in_block)).where("NOT _is_head")
-    heads = marked.where("_is_head OR _is_tail").withColumns(columns(in_group)).where("_is_head")
-    return inner.unionByName(heads).drop("_block", "_is_head", "_is_tail")
 
+    def by_blocks(crowded: DataFrame) -> DataFrame:
+        in_block = Window.partitionBy(*ordering.keys, BLOCK).orderBy(*ordering.order)
+        is_head, is_tail = F.row_number().over(in_block) <= reach, F.lead(F.lit(False), reach, True).over(in_block)
+        marked = _cut_into_blocks(crowded, ordering).withColumns({"_is_head": is_head, "_is_tail": is_tail})
+        inner = marked.withColumns(columns(in_block)).where("NOT _is_head")
+        heads = marked.where("_is_head OR _is_tail").withColumns(columns(in_group)).where("_is_head")
+        return inner.unionByName(heads).drop(BLOCK, "_is_head", "_is_tail")
+
+    return by_group_size(rows, ordering.crowded, lambda ordinary: ordinary.withColumns(columns(in_group)), by_blocks)
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block: str) -> DataFrame:
-    """One row per key with the ``median`` of its non-null values, without gathering them in one task.
 
-    ``block`` is a SQL expression that never decreases with the value. A value is one of the middle two
-    when no more than half of all values lie on either side of it.
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, crowded: DataFrame | None) -> DataFrame:
+    """One row per key that has non-null values, with their ``median``.
+
+    In a ``crowded`` group, a value is one of the middle two when no more than half lie on either side of it.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_ties"))
-    placed = with_running(
-        counts,
-        Ordering(keys, [value], block),
-        _below=Running(F.sum, "_ties"),
-        _above=Running(F.sum, "_ties", ahead=True),
-    )
-    middle = placed.where("abs(coalesce(_below, 0) - coalesce(_above, 0)) <= _ties")
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+    def in_one_task(ordinary: DataFrame) -> DataFrame:
+        return ordinary.groupBy(*keys).agg(F.median(value).alias("median"))
+
+    def by_counting(large: DataFrame) -> DataFrame:
+        counts = large.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
+        sides = {"_below": Running(F.sum, "_ties"), "_above": Running(F.sum, "_ties", ahead=True)}
+        placed = _running_in_blocks(counts, Ordering(keys, [value], crowded), sides)
+        middle = placed.where("abs(coalesce(_below, 0) - coalesce(_above, 0)) <= _ties")
+        return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+    return by_group_size(rows.where(F.isnotnull(value)), crowded, in_one_task, by_counting)
+
+
+def _cut_into_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """Spark samples where to split a sort, so the blocks are stored to be the same for every reader."""
+    block = F.expr(f"monotonically_increasing_id() div {MAX_GROUP_ROWS.get(rows.sparkSession)}")
+    return materialize(rows.sort(*ordering.keys, *ordering.order).withColumn(BLOCK, block))
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """The running aggregates that can share one sorted pass over the groups ``scope``."""
+
+    scope: tuple[str, ...]
+    direction: Callable[[str], Column]
+    aggregates: Mapping[str, Column]
+
+    def so_far(self, order: Sequence[Column], *within: str) -> dict[str, Column]:
+        """Each aggregate over the earlier rows of its scope that also agree in the columns ``within``."""
+        window = Window.partitionBy(*self.scope, *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate.over(window) for name, aggregate in self.aggregates.items()}
+
+
+def _sweeps(keys: Sequence[str], columns: Mapping[str, Running]) -> list[_Sweep]:
+    """The widest scope comes first, because its shuffle serves the narrower ones too."""
+    shared = defaultdict(dict)
+    for name, running in sorted(columns.items(), key=lambda item: len(item[1].within)):
+        shared[(*keys, *running.within), F.desc if running.ahead else F.asc][name] = running.function(name)
+    return [_Sweep(scope, direction, aggregates) for (scope, direction), aggregates in shared.items()]
+
+
+def _with_values(rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: F.expr(running.value) for name, running in columns.items()})
+
+
+def _running_in_window(rows: DataFrame, ordering: Ordering, columns: Mapping[str, Running]) -> DataFrame:
+    rows = _with_values(rows, columns)
+    for sweep in _sweeps(ordering.keys, columns):
+        rows = rows.withColumns(sweep.so_far([*map(sweep.direction, ordering.order)]))
+    return rows
+
+
+def _running_in_blocks(rows: DataFrame, ordering: Ordering, columns: Mapping[str, Running]) -> DataFrame:
+    """Each block gets one extra row in front that carries in the aggregate of all the blocks before it."""
+    rows, sweeps = _with_values(_cut_into_blocks(rows, ordering), columns), _sweeps(ordering.keys, columns)
+
+    def carriers(sweep: _Sweep) -> DataFrame:
+        totals = rows.groupBy(*sweep.scope, BLOCK).agg(*(total.alias(name) for name, total in sweep.aggregates.items()))
+        return totals.withColumns({**sweep.so_far([sweep.direction(BLOCK)]), "_is_carrier": F.lit(True)})
+
+    result = stack(rows, *map(carriers, sweeps))
+    for sweep in sweeps:
+        result = result.withColumns(sweep.so_far([F.desc("_is_carrier"), *map(sweep.direction, ordering.order)], BLOCK))
+    return result.where("_is_carrier IS NULL").drop(BLOCK, "_is_carrier")

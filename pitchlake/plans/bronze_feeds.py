@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.operators.keyed import attach, fits_broadcast, stack, total_bytes
+from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_NAMED_MATCHES
+from pitchlake.operators.keyed import attach, stack, total_bytes
 from pitchlake.operators.schema import widen
 from pitchlake.plans import quarantine
 from pitchlake.plans.bronze_tables import FILE_COLUMNS, LOAD_DATE, LOAD_TIME, TABLE_OF_FEED, with_load_time
@@ -25,9 +26,6 @@ from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this many matches, only their own files are opened. A larger load scans the whole feed folders.
-MAX_NAMED_MATCHES = 20_000
-
 _LISTED_FILE = ("file_path", *LISTING)
 _ADDED_COLUMNS = (*LISTING, *FILE_COLUMNS, LOAD_DATE, LOAD_TIME)
 
@@ -73,7 +71,7 @@ class FeedDelivery:
         They are not shuffled as long as the list of those files fits a broadcast.
         """
         sound = self._files.where((F.col("feed") == feed) & (F.col("status") == "ok")).select(*_LISTED_FILE)
-        if fits_broadcast(self._found[feed].listing_bytes):
+        if self._found[feed].listing_bytes <= MAX_BROADCAST_BYTES.get(self._raw.spark):
             sound = F.broadcast(sound)
         in_files = StructType([field for field in schema if field.name.lower() not in _ADDED_COLUMNS])
         records = attach(self._raw.records([feed], in_files, self._file_names), sound, ["file_path"])
@@ -94,8 +92,9 @@ class FeedDelivery:
 
 
 def _file_names_if_few(listings: DataFrame) -> set[str] | None:
-    named = listings.select("match_id").take(MAX_NAMED_MATCHES + 1)
-    return {f"{match.match_id}.json" for match in named} if len(named) <= MAX_NAMED_MATCHES else None
+    limit = MAX_NAMED_MATCHES.get(listings.sparkSession)
+    named = listings.select("match_id").take(limit + 1)
+    return {f"{match.match_id}.json" for match in named} if len(named) <= limit else None
 
 
 def _inspect(texts: DataFrame, discover_fields: bool) -> DataFrame:

@@ -34,11 +34,15 @@ def competitions_in(rows: DataFrame) -> list[int]:
     return sorted(rows.agg(F.collect_set("competition_id")).first()[0])
 
 
-def stored_feeds(warehouse: Warehouse, competitions: Iterable[int] | None = None) -> dict[str, DataFrame]:
-    """The bronze rows of each feed that has a table, for all competitions or just some."""
+def stored_feeds(
+    warehouse: Warehouse, competitions: Iterable[int] | None = None, loaded_since: datetime | None = None
+) -> dict[str, DataFrame]:
+    """The bronze rows of each feed that has a table: all, or those of some competitions or of recent loads."""
     competitions = None if competitions is None else list(competitions)
+    is_recent = F.col(LOAD_TIME) >= loaded_since if loaded_since else F.lit(True)
     tables = {feed: warehouse.table(name) for feed, name in TABLE_OF_FEED.items()}
-    return {feed: of_competitions(table.read(), competitions) for feed, table in tables.items() if table.exists()}
+    stored = {feed: table.read() for feed, table in tables.items() if table.exists()}
+    return {feed: of_competitions(rows, competitions).where(is_recent) for feed, rows in stored.items()}
 
 
 def stored_matches(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pitchlake.plans.bronze import LoadReport, load_bronze
 from pitchlake.plans.bronze_tables import stored_feeds
-from pitchlake.plans.gold import refresh_gold, store_event_facts
+from pitchlake.plans.gold import refresh_gold_from_bronze
 from pitchlake.plans.silver import RefreshReport, refresh_silver
 from pitchlake.sources.warehouse import Warehouse
 
@@ -33,9 +33,5 @@ def load_all(
     and changes only load times.
     """
     bronze = load_bronze(warehouse, raw_folder, competitions, force=force)
-    feeds = stored_feeds(warehouse, bronze.competitions)
-    silver = refresh_silver(warehouse, feeds, loaded_at=bronze.loaded_at)
-    if not gold or "events" not in feeds:
-        return RunReport(bronze, silver, [])
-    store_event_facts(warehouse, feeds["events"], bronze.loaded_at)
-    return RunReport(bronze, silver, refresh_gold(warehouse, changed_since=bronze.loaded_at))
+    silver = refresh_silver(warehouse, stored_feeds(warehouse, bronze.competitions), loaded_at=bronze.loaded_at)
+    return RunReport(bronze, silver, refresh_gold_from_bronze(warehouse, bronze.loaded_at) if gold else [])

@@ -13,7 +13,7 @@ from pitchlake.analytics import passing, players, possessions, teams, tracking
 from pitchlake.analytics.facts import event_facts
 from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, with_audit_columns
 from pitchlake.operators.keyed import first_per_key, stack
-from pitchlake.plans.bronze_tables import LOAD_TIME, TABLE_OF_FEED
+from pitchlake.plans.bronze_tables import LOAD_TIME, TABLE_OF_FEED, stored_feeds
 from pitchlake.plans.silver_tables import EVENT_KEY, conform_events
 from pitchlake.runtime import checkpoint, run_jobs
 from pitchlake.sources.layout import BY_MATCH
@@ -88,6 +88,14 @@ def refresh_gold(
     return due
 
 
+def refresh_gold_from_bronze(warehouse: Warehouse, loaded_since: datetime | None = None) -> list[str]:
+    """Bring gold up to date with all bronze rows, or with those loaded at or after ``loaded_since``."""
+    feeds = stored_feeds(warehouse, loaded_since=loaded_since)
+    if "events" in feeds:
+        store_event_facts(warehouse, feeds["events"])
+    return refresh_gold(warehouse, changed_since=loaded_since)
+
+
 def _matches_written(inputs: dict[str, DataFrame], since: datetime | None) -> DataFrame:
     writes = stack(*(rows.selectExpr("match_id", f"{_WRITTEN_AT[name]} AS written") for name, rows in inputs.items()))
     return (writes.where(F.col("written") >= since) if since else writes).select("match_id").distinct()

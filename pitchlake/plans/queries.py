@@ -12,27 +12,14 @@ from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, clean, without
 from pitchlake.plans import fetch, gold, silver
 from pitchlake.plans.inventory import rows_by_competition
 from pitchlake.plans.silver_tables import SILVER_TABLES
-from pitchlake.sources.feed_tables import read_delivery, read_table
+from pitchlake.sources.feed_tables import listed_delivery, read_delivery, read_table
 from pitchlake.sources.layout import Layout
-from pitchlake.sources.versions import (
-    SEASON,
-    earliest_matches,
-    last_corrections,
-    latest_matches,
-    relisted_matches,
-    with_listing,
-)
+from pitchlake.sources.versions import SEASON, earliest_matches, last_corrections, relisted_matches, with_listing
 from pitchlake.sources.warehouse import Warehouse
 
 _FEED_SOURCES = {"events": "raw_events", "lineups": "raw_lineups", "three_sixty": "raw_frames"}
 
 
-def listed_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A feed table in the shape of bronze: each row under the latest listing of its match."""
-    listings = latest_matches(read_table(spark, data_dir, "raw_matches"))
-    return with_listing(read_delivery(spark, data_dir, name), listings)
-
-
 def competition_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each competition's seasons, and which of them have no cached season file."""
     catalog, files = (read_table(spark, data_dir, name) for name in ("season_catalog", "landed_files"))

@@ -13,32 +13,36 @@ from pitchlake.sources.versions import LISTING, latest_matches, match_versions
 def coordinate_bounds_report(events: DataFrame, frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     """Per match and kind of point, how many are incomplete, out of bounds on either axis, or valid."""
     checks = {
-        "incomplete": "get(point, 0) IS NULL OR get(point, 1) IS NULL",
+        "points": "point IS NOT NULL",
+        "incomplete": "point IS NOT NULL AND (get(point, 0) IS NULL OR get(point, 1) IS NULL)",
         "bad_x": f"NOT {bounds.accepts_x('get(point, 0)')}",
         "bad_y": f"NOT {bounds.accepts_y('get(point, 1)')}",
         "valid": bounds.accepts("point"),
     }
-    event_points = events.selectExpr(
+    single = events.selectExpr(
         "match_id",
         "id",
-        """stack(5, 'start', array(location),
-                    'pass_end', array(pass.end_location),
-                    'shot_end', array(shot.end_location),
-                    'carry_end', array(carry.end_location),
-                    'shot_frame', shot.freeze_frame.location) AS (source, points)""",
+        """stack(4, 'start', location,
+                    'pass_end', pass.end_location,
+                    'shot_end', shot.end_location,
+                    'carry_end', carry.end_location) AS (source, point)""",
     )
-    frame_points = frames.selectExpr(
-        "match_id", "event_uuid AS id", "'frame' AS source", "freeze_frame.location AS points"
+    listed = stack(
+        events.selectExpr("match_id", "id", "'shot_frame' AS source", "shot.freeze_frame.location AS players"),
+        frames.selectExpr("match_id", "event_uuid AS id", "'frame' AS source", "freeze_frame.location AS players"),
+    )
+    # A frame's points are counted inside its row, so that removing copies shuffles frames and not players.
+    of_point = (f"int(({check}) IS TRUE) AS {name}" for name, check in checks.items())
+    of_list = (f"size(filter(players, point -> {check})) AS {name}" for name, check in checks.items())
+    counted = stack(
+        single.where("point IS NOT NULL").selectExpr("match_id", "id", "source", *of_point),
+        listed.where("players IS NOT NULL").selectExpr("match_id", "id", "source", *of_list),
     )
-    counts = (f"size(filter(points, point -> {check})) AS {name}" for name, check in checks.items())
     return (
-        stack(event_points, frame_points)
-        .withColumn("points", F.array_compact("points"))
-        .where("size(points) > 0")
-        .selectExpr("match_id", "id", "source", "size(points) AS points", *counts)
-        .distinct()
+        counted.distinct()
         .groupBy(F.expr("string(match_id) AS match_id"), "source")
-        .agg(*(F.sum(name).alias(name) for name in ("points", *checks)))
+        .agg(*(F.sum(name).alias(name) for name in checks))
+        .where("points > 0")
     )
 
 
@@ -79,9 +83,10 @@ def sequence_audit(events: DataFrame) -> DataFrame:
     An event is late if it arrived after one that follows it in the order of play.
     """
     event = ("match_id", F.expr("id AS event_id"), "index", "period", "minute", "second", "received_at")
+    ordering = in_match_order(events)
     compared = with_running(
-        events.groupBy(*event).agg(F.count("*").alias("copies")),
-        in_match_order(),
+        ordering.gathered(events).groupBy(*event).agg(F.count("*").alias("copies")),
+        ordering,
         following=Running(F.min, "struct(index, event_id, struct(period, minute, second) AS clock)", ahead=True),
         overtaken_at=Running(F.min, "received_at", ahead=True),
     )

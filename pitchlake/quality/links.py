@@ -1,9 +1,13 @@
 """The links that events make to others of their match through ``related_events``."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.graphs import connected_components
+from pitchlake.operators.crowding import by_group_size, crowded_groups
+from pitchlake.operators.graphs.components import connected_components, smallest_connected
 from pitchlake.operators.keyed import attach
 
 _MATCH = "string(match_id) AS match_id"
@@ -41,7 +45,30 @@ def related_event_links(events: DataFrame) -> DataFrame:
 
 
 def related_event_chains(events: DataFrame) -> DataFrame:
-    """Each event with the play that its links make it part of, named by that play's first event."""
+    """Each event with the play that its links make it part of, named by that play's first event.
+
+    Links stay within a match, so one shuffle by match settles all matches but the crowded ones.
+    """
+    return by_group_size(events, crowded_groups(events, ["match_id"]), _chains_by_match, _chains_by_joins)
+
+
+def _chains_by_match(events: DataFrame) -> DataFrame:
+    matches = events.selectExpr(_MATCH, "id", "index", "related_events").groupBy("match_id")
+    return matches.applyInArrow(_chains_of, "match_id string, event_id string, chain_id string, chain_size bigint")
+
+
+def _chains_of(match: pa.Table) -> pa.Table:
+    """Events are numbered in the order of play, so the smallest number of a chain is its first event."""
+    ids = match.sort_by([("index", "ascending"), ("id", "ascending")])["id"].unique()
+    related = match["related_events"].combine_chunks()
+    src = pc.index_in(match["id"], ids).take(pc.list_parent_indices(related))
+    dst = pc.index_in(related.flatten(), ids)
+    first = smallest_connected(len(ids), src.filter(dst.is_valid()).to_numpy(), dst.drop_null().to_numpy())
+    match_id, sizes = pa.repeat(match["match_id"][0], len(ids)), np.bincount(first)[first]
+    return pa.table({"match_id": match_id, "event_id": ids, "chain_id": ids.take(first), "chain_size": sizes})
+
+
+def _chains_by_joins(events: DataFrame) -> DataFrame:
     links = attach(_mentions(events), _targets(events), ["match_id", "related_id"]).selectExpr(
         "struct(match_id, index, event_id) AS src",
         "struct(match_id, related_index AS index, related_id AS event_id) AS dst",

@@ -53,6 +53,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` as Parquet: slower to begin, but compact, readable by column, and of a size Spark knows."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_jobs(spark: SparkSession, jobs: Iterable[Callable[[], object]], parallelism: int = 8) -> list:
     """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle.
 

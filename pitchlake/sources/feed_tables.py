@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.sources.schemas import FEED_TABLES
+from pitchlake.sources.versions import latest_matches, with_listing
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,9 @@ def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every field that any file of a feed table has, declared or not, and each row's ``_file_path``."""
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True)
     return rows.selectExpr("*", "_metadata.file_path AS _file_path")
+
+
+def listed_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A feed table in the shape of bronze: each row under the latest listing of its match."""
+    listings = latest_matches(read_table(spark, data_dir, "raw_matches"))
+    return with_listing(read_delivery(spark, data_dir, name), listings)

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pitchlake.functions.text import quoted
-from pitchlake.operators.keyed import attach, fits_broadcast, require_unique, total_bytes
+from pitchlake.limits import MAX_BROADCAST_BYTES
+from pitchlake.operators.keyed import attach, require_unique, total_bytes
 from pitchlake.operators.merge import merge_few_rows, merge_rows
 from pitchlake.operators.schema import nullable, widen
 from pitchlake.sources import catalog
@@ -34,7 +35,7 @@ _BROADCAST_PAYOFF = 8
 class Table:
     """A folder of partitioned Parquet files.
 
-    ``layout`` applies when the first write creates the table. With ``catalog_name``, every batch write also
+    ``layout`` applies when the first write creates the table. With ``catalog_name``, every write also
     registers the table in Spark's catalog.
     """
 
@@ -115,10 +116,10 @@ class Table:
         per_partition = rows.groupBy(*self.layout.columns).agg(total_bytes(keys)).collect()
         entered, key_bytes = {row[:-1] for row in per_partition}, sum(row[-1] for row in per_partition)
         left = self._partitions_left(stored, rows, keys, entered)
-        is_few = fits_broadcast(key_bytes) and self._holds_more_than(_BROADCAST_PAYOFF * key_bytes, entered | left)
-        merge = merge_few_rows if is_few else merge_rows
-        neighbours = stored.where(in_partitions(self.layout.columns, entered | left))
-        self._overwrite(merge(neighbours, rows, keys, keep, version), entered | left, may_empty=left)
+        touched = entered | left
+        merge = merge_few_rows if self._is_worth_broadcasting(key_bytes, touched) else merge_rows
+        neighbours = stored.where(in_partitions(self.layout.columns, touched))
+        self._overwrite(merge(neighbours, rows, keys, keep, version), touched, may_empty=left)
 
     def stream_appender(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The table then belongs to that stream alone."""
@@ -127,6 +128,7 @@ class Table:
             raise ValueError(f"{self.path} holds data that no stream wrote")
         rows = self.layout.place(rows)
         self._save_definition(self._widened(rows))
+        self._register()
         return rows.writeStream.format("parquet").partitionBy(*self.layout.columns).option("path", self.path)
 
     def _load_definition(self) -> None:
@@ -138,6 +140,10 @@ class Table:
             add_definition(self._folder, Definition(schema, self.layout))
             self._schema = schema
 
+    def _register(self) -> None:
+        if self.catalog_name:
+            catalog.register_table(self.spark, self.catalog_name, self.path, Definition(self._schema, self.layout))
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}")
@@ -170,9 +176,12 @@ class Table:
             return set()
         return partitions_of(attach(elsewhere, rows.select(*keys), keys, "left_semi"), columns)
 
-    def _holds_more_than(self, size_bytes: int, partitions: Set[Partition]) -> bool:
+    def _is_worth_broadcasting(self, key_bytes: int, partitions: Set[Partition]) -> bool:
+        """Whether a delivery's keys fit a broadcast and are small beside the files that they are merged into."""
+        if key_bytes > MAX_BROADCAST_BYTES.get(self.spark):
+            return False
         sizes = (self._folder.size_bytes(partition_folder(self.layout.columns, values)) for values in partitions)
-        return any(total > size_bytes for total in accumulate(sizes))
+        return any(total > _BROADCAST_PAYOFF * key_bytes for total in accumulate(sizes))
 
     def _overwrite(
         self, rows: DataFrame, partitions: Set[Partition] | None = None, may_empty: Set[Partition] = frozenset()
@@ -194,8 +203,7 @@ class Table:
         for folder, name in old_files.items():
             if self._folder.has(f"{folder}/{name}"):
                 rows.drop(*self.layout.columns).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        if self.catalog_name:
-            catalog.register_table(self.spark, self.catalog_name, self.path, Definition(schema, self.layout))
+        self._register()
 
     def _write(self, rows: DataFrame, partitions: Set[Partition] | None) -> None:
         columns = self.layout.columns
