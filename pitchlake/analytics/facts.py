@@ -22,7 +22,7 @@ HAS_END = "end_x IS NOT NULL AND end_y IS NOT NULL"
 # A value that sorts as events do within their match.
 PLACE_IN_MATCH = "struct(index, event_id)"
 
-# Counting measures over event facts: what each counts.
+# The flag of the events that each counting measure counts.
 _COUNTED = {
     "passes": "is_pass",
     "completed_passes": "is_completed_pass",
@@ -31,11 +31,6 @@ _COUNTED = {
     "goals": "is_goal",
     "defensive_actions": "is_defensive",
 }
-_MEASURES = {
-    "event_count": "count(*)",
-    "xg": "coalesce(sum(xg), 0D)",
-    **{name: f"count_if({flag})" for name, flag in _COUNTED.items()},
-}
 
 
 def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataFrame:
@@ -108,9 +103,17 @@ def in_match_order(facts: DataFrame, *within: str) -> Ordering:
     return Ordering(keys, ["index", "event_id"], crowded_groups(facts, keys))
 
 
-def measures(*names: str) -> list[Column]:
-    """Aggregates that mean the same in every report: ``event_count``, ``xg`` and counts of event kinds."""
-    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
+def measures(*names: str, only: str = "true") -> list[Column]:
+    """Aggregates that mean the same in every report: ``event_count``, ``xg`` and counts of event kinds.
+
+    They take the rows that meet the SQL condition ``only``.
+    """
+    formulas = {
+        "event_count": f"count_if({only})",
+        "xg": f"coalesce(sum(if({only}, xg, NULL)), 0D)",
+        **{name: f"count_if({flag} AND {only})" for name, flag in _COUNTED.items()},
+    }
+    return [F.expr(formulas[name]).alias(name) for name in names]
 
 
 def measure_inputs(*names: str) -> list[str]:

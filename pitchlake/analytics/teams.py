@@ -18,20 +18,13 @@ TEAM_SEASON = (*SEASON, "team_id")
 def match_kpis(facts: DataFrame) -> DataFrame:
     """Each team's passing, shooting, defending and share of possession time in each match."""
     totals = ("event_count", "passes", "completed_passes", "shots", "goals", "xg", "defensive_actions")
-    by_sides = (
-        unique_events(facts, "team_id", "possession_team_id", "duration", *measure_inputs(*totals))
-        .groupBy("match_id", F.expr("team_id AS acting"), F.expr("possession_team_id AS holding"))
-        .agg(*measures(*totals), F.sum("duration").alias("seconds"))
-    )
-    # Actions count for the team that acted, and time for the team that held the ball.
-    credited = by_sides.selectExpr("*", "stack(2, acting, true, holding, false) AS (team_id, acted)")
+    events = unique_events(facts, "team_id AS acting", "possession_team_id", "duration", *measure_inputs(*totals))
+    # An event's action counts for the team that acted, and its time for the team that held the ball.
+    credited = events.selectExpr("*", "stack(2, acting, true, possession_team_id, false) AS (team_id, acted)")
     teams = (
         credited.where("team_id IS NOT NULL")
         .groupBy(*TEAM_MATCH)
-        .agg(
-            *(F.expr(f"sum(if(acted, {name}, 0)) AS {name}") for name in totals),
-            F.expr("sum(if(acted, 0, seconds)) AS seconds"),
-        )
+        .agg(*measures(*totals, only="acted"), F.expr("sum(if(acted, 0, duration)) AS seconds"))
         .selectExpr("*", "try_divide(seconds, sum(seconds) OVER (PARTITION BY match_id)) AS possession_share")
     )
     return teams.where("event_count > 0").selectExpr(

@@ -8,12 +8,12 @@ those it builds on in a line such as ``-- uses: distinct_events, latest_matches`
 import re
 from pathlib import Path
 
-_COMMON = Path(__file__).parent / "sources"
+LIBRARY_SQL = tuple(sorted(Path(__file__).parent.glob("*/sql")))
 
 
-def sql_definitions(*packages: Path) -> dict[str, str]:
-    """The self-contained statement of every query in these package folders, by the query's name."""
-    shared_files = (file for package in (_COMMON, *packages) for file in package.glob("sql/shared/*.sql"))
+def sql_definitions(*folders: Path) -> dict[str, str]:
+    """Each statement in ``folders`` by its name, complete with the shared steps that it uses."""
+    shared_files = (file for folder in (*LIBRARY_SQL, *folders) for file in folder.glob("shared/*.sql"))
     shared = {file.stem: file.read_text() for file in shared_files}
 
     def steps_of(statement: str) -> dict[str, str]:
@@ -27,5 +27,4 @@ def sql_definitions(*packages: Path) -> dict[str, str]:
         steps = ",\n".join(f"{name} AS (\n{step})" for name, step in steps_of(statement).items())
         return f"WITH {steps}\nSELECT * FROM (\n{statement})" if steps else statement
 
-    files = (file for package in packages for file in sorted(package.glob("sql/*.sql")))
-    return {file.stem: complete(file.read_text()) for file in files}
+    return {file.stem: complete(file.read_text()) for folder in folders for file in sorted(folder.glob("*.sql"))}

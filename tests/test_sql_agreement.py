@@ -1,16 +1,13 @@
 """Every query that SQL can state returns what DuckDB returns."""
 
-from pathlib import Path
-
 import pytest
 
-import pitchlake
 from pitchlake.cli import REPORTS
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_GRAPH_NODES, MAX_GROUP_ROWS
-from pitchlake.sql_definitions import sql_definitions
+from pitchlake.sql_definitions import LIBRARY_SQL, sql_definitions
 from tests.comparison import assert_same_rows, run_sql
 
-STATEMENTS = sql_definitions(*(Path(pitchlake.__file__).parent / name for name in ("analytics", "plans", "quality")))
+STATEMENTS = sql_definitions(*LIBRARY_SQL)
 
 # The queries that have another plan for large groups, with a limit that some but not all odd groups exceed.
 SIZE_DEPENDENT = {
