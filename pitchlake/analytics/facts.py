@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions import events as ev
 from pitchlake.functions.pitch import BOUNDS, Bounds
-from pitchlake.operators.cleaning import null_out_of_bounds
 from pitchlake.operators.crowding import crowded_groups
 from pitchlake.operators.ordered import Ordering
 from pitchlake.sources.feed_tables import read_table
@@ -40,10 +39,12 @@ def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataF
     it is out of ``bounds``. ``clock`` is the match clock in seconds.
     """
     is_pass, is_carry, is_shot = (f"type.name <=> '{name}'" for name in (ev.PASS, ev.CARRY, ev.SHOT))
-    end = f"""CASE WHEN {is_pass} THEN pass.end_location
-                   WHEN {is_carry} THEN carry.end_location
-                   WHEN {is_shot} THEN shot.end_location END"""
-    facts = events.selectExpr(
+    ends = {is_pass: "pass.end_location", is_carry: "carry.end_location", is_shot: "shot.end_location"}
+    end_x, end_y = (
+        " ".join(f"WHEN {is_type} THEN {axis(point)}" for is_type, point in ends.items())
+        for axis in (bounds.x_of, bounds.y_of)
+    )
+    return events.selectExpr(
         "string(match_id) AS match_id",
         "id AS event_id",
         "index",
@@ -58,10 +59,10 @@ def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataF
         "play_pattern.name AS play_pattern",
         "under_pressure IS TRUE AS is_under_pressure",
         "greatest(duration, 0D) AS duration",
-        "get(location, 0) AS start_x",
-        "get(location, 1) AS start_y",
-        f"get({end}, 0) AS end_x",
-        f"get({end}, 1) AS end_y",
+        f"{bounds.x_of('location')} AS start_x",
+        f"{bounds.y_of('location')} AS start_y",
+        f"CASE {end_x} END AS end_x",
+        f"CASE {end_y} END AS end_y",
         f"{is_pass} AS is_pass",
         f"{is_pass} AND pass.outcome.name IS NULL AS is_completed_pass",
         f"{is_pass} AND pass.goal_assist <=> true AS is_assist",
@@ -80,7 +81,6 @@ def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataF
         f"(type.name IN {ev.DEFENSIVE_TYPES}) IS TRUE AS is_defensive",
         *also,
     )
-    return null_out_of_bounds(facts, bounds)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,73 +5,59 @@ from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import in_match_order, measure_inputs, measures, unique_events
 from pitchlake.analytics.passing import LINKING_PASS
-from pitchlake.operators.ordered import BLOCK, Running, with_blocks, with_lookback, with_running
+from pitchlake.operators.ordered import BLOCK, Ordering, Running, with_blocks, with_lookback, with_running
 
 POSSESSION = ("match_id", "possession_id")
 
+_COUNTS = ("event_count", "passes", "shots", "goals")
+
 
 def possession_sequences(facts: DataFrame) -> DataFrame:
     """One row per possession: whose it was, how long it ran, how far it got and how it ended.
 
-    Of an overlong possession, little more than its list of event types ever comes together in one row.
+    An overlong possession is summarised block by block, so that little more than its list of event types
+    ever comes together in one row.
     """
-    whole = (
-        _possession_parts(facts)
-        .groupBy(*POSSESSION)
-        .agg(
-            F.expr(f"sort_array(collect_list(struct({BLOCK}, holder, ends, event_types))) AS parts"),
-            F.expr("min(first_index) AS first_index"),
-            F.expr("max(last_index) AS last_index"),
-            F.expr("sum(event_count) AS event_count"),
-            F.expr("sum(passes) AS pass_count"),
-            F.expr("max(last_clock) - min(first_clock) AS duration_seconds"),
-            F.expr("sum(shots) > 0 AS has_shot"),
-            F.expr("sum(goals) > 0 AS has_goal"),
-        )
-    )
-    return (
-        whole.selectExpr("*", "get(array_compact(parts.holder), 0) AS team_id")
-        .selectExpr("*", "filter(flatten(parts.ends), e -> e.team = team_id) AS own_ends")
-        .selectExpr(
-            *POSSESSION,
-            "team_id",
-            "first_index",
-            "last_index",
-            "event_count",
-            "pass_count",
-            "duration_seconds",
-            "try_element_at(own_ends, 1).first_x AS first_x",
-            "try_element_at(own_ends, -1).last_x AS last_x",
-            "has_shot",
-            "has_goal",
-            "flatten(parts.event_types) AS event_types",
-        )
+    ordering = in_match_order(facts, "possession_id")
+    blocks = _summarise_blocks(facts, ordering)
+    summaries = blocks if ordering.crowded is None else _join_blocks(blocks)
+    return summaries.selectExpr("*", "filter(ends, e -> e.team = holder) AS own_ends").selectExpr(
+        *POSSESSION,
+        "holder AS team_id",
+        "first_index",
+        "last_index",
+        "event_count",
+        "passes AS pass_count",
+        "last_clock - first_clock AS duration_seconds",
+        "try_element_at(own_ends, 1).first_x AS first_x",
+        "try_element_at(own_ends, -1).last_x AS last_x",
+        "shots > 0 AS has_shot",
+        "goals > 0 AS has_goal",
+        "event_types",
     )
 
 
-def _possession_parts(facts: DataFrame) -> DataFrame:
-    """A summary of each block of a possession. ``ends`` has the first and last x of each team that acted."""
-    ordering = in_match_order(facts, "possession_id")
-    step = ("possession_team_id", "team_id", "start_x", "event_type")
-    counts = ("event_count", "passes", "shots", "goals")
-    events = unique_events(ordering.gathered(facts), "possession_id", "index", "clock", *step, *measure_inputs(*counts))
-    parts = (
-        with_blocks(events, ordering)
+def _summarise_blocks(facts: DataFrame, ordering: Ordering) -> DataFrame:
+    """A row per block of a possession. ``ends`` has the first and last x of each team that acted in it."""
+    details = ("possession_team_id", "team_id", "start_x", "event_type")
+    needed = ("possession_id", "index", "clock", *details, *measure_inputs(*_COUNTS))
+    blocks = (
+        with_blocks(unique_events(ordering.gathered(facts), *needed), ordering)
         .groupBy(*POSSESSION, BLOCK)
         .agg(
-            F.sort_array(F.collect_list(F.struct("index", "event_id", *step))).alias("steps"),
-            F.expr("min(index) AS first_index"),
-            F.expr("max(index) AS last_index"),
-            F.expr("min(clock) AS first_clock"),
-            F.expr("max(clock) AS last_clock"),
-            *measures(*counts),
+            F.sort_array(F.collect_list(F.struct(*ordering.order, *details))).alias("steps"),
+            F.min("index").alias("first_index"),
+            F.max("index").alias("last_index"),
+            F.min("clock").alias("first_clock"),
+            F.max("clock").alias("last_clock"),
+            *measures(*_COUNTS),
         )
     )
     by_team = """transform(array_distinct(steps.team_id),
         team -> filter(steps, s -> s.team_id = team AND s.start_x IS NOT NULL))"""
     ends = f"""transform(filter({by_team}, own -> size(own) > 0),
         own -> struct(own[0].team_id AS team, own[0].start_x AS first_x, element_at(own, -1).start_x AS last_x))"""
-    return parts.selectExpr(
+    return blocks.selectExpr(
         "* EXCEPT (steps)",
         "get(array_compact(steps.possession_team_id), 0) AS holder",
         "array_compact(steps.event_type) AS event_types",
@@ -79,6 +65,22 @@ def _possession_parts(facts: DataFrame) -> DataFrame:
     )
 
 
+def _join_blocks(blocks: DataFrame) -> DataFrame:
+    """The same summary for each whole possession."""
+    possessions = blocks.groupBy(*POSSESSION).agg(
+        F.sort_array(F.collect_list(F.struct(BLOCK, "holder", "ends", "event_types"))).alias("blocks"),
+        *(F.min(name).alias(name) for name in ("first_index", "first_clock")),
+        *(F.max(name).alias(name) for name in ("last_index", "last_clock")),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+    )
+    return possessions.selectExpr(
+        "* EXCEPT (blocks)",
+        "get(array_compact(blocks.holder), 0) AS holder",
+        "flatten(blocks.event_types) AS event_types",
+        "flatten(blocks.ends) AS ends",
+    )
+
+
 def pass_motifs(facts: DataFrame) -> DataFrame:
     """Each team's mix of three-pass chains, named by who touched the ball: ABAB, ABAC, ABCA, ABCB, ABCD."""
     # A pass that cannot be part of a chain keeps its place in the order, and so breaks the chain.

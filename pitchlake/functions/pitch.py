@@ -42,13 +42,21 @@ class Bounds:
         """SQL condition: the array ``point`` begins with an x and a y that are both within bounds."""
         return f"({self.accepts_x(f'get({point}, 0)')} AND {self.accepts_y(f'get({point}, 1)')})"
 
-    def clean_x(self, x: str) -> Column:
-        """The expression ``x``, or null where it is out of bounds."""
-        return F.expr(f"if({self.accepts_x(x)}, {x}, NULL)")
+    def clean_x(self, x: str) -> str:
+        """SQL: the expression ``x``, or null where it is out of bounds."""
+        return f"if({self.accepts_x(x)}, {x}, NULL)"
 
-    def clean_y(self, y: str) -> Column:
-        """The expression ``y``, or null where it is out of bounds."""
-        return F.expr(f"if({self.accepts_y(y)}, {y}, NULL)")
+    def clean_y(self, y: str) -> str:
+        """SQL: the expression ``y``, or null where it is out of bounds."""
+        return f"if({self.accepts_y(y)}, {y}, NULL)"
+
+    def x_of(self, point: str) -> str:
+        """SQL: the x of the array ``point``, or null where it is missing or out of bounds."""
+        return self.clean_x(f"get({point}, 0)")
+
+    def y_of(self, point: str) -> str:
+        """SQL: the y of the array ``point``, or null where it is missing or out of bounds."""
+        return self.clean_y(f"get({point}, 1)")
 
 
 BOUNDS = Bounds()

@@ -59,7 +59,7 @@ def null_out_of_bounds(rows: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     cleaners = {"_x": bounds.clean_x, "_y": bounds.clean_y}
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     return rows.withColumns(
-        {name: cleaners[name[-2:]](quoted(name)) for name in numbers if name[-2:] in cleaners}
+        {name: F.expr(cleaners[name[-2:]](quoted(name))) for name in numbers if name[-2:] in cleaners}
     )
 
 

@@ -2,27 +2,51 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_LAUNCH_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # HotSpot never compiles a larger method, and expressions over nested events can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("pitchlake").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("pitchlake").config(map={**_LAUNCH_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _fill_in(spark, _SQL_DEFAULTS)
+    return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use ``defaults`` for the settings that the session leaves open."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for setting in filled:
+            spark.conf.unset(setting)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    left_open = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in left_open:
+        spark.conf.set(setting, defaults[setting])
+    return left_open
 
 
 def shared_folder(spark: SparkSession) -> str:

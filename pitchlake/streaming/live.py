@@ -1,8 +1,8 @@
 """Live figures from streams of nested events, the same for any order and batching of the rows.
 
 Copies and late events can come days afterwards, so by default nothing is ever too late and every event's key
-stays in the state store; use the RocksDB store for that. Where a feed promises a longest delay, pass it as
-``lateness``, such as ``"7 days"``: older keys are then forgotten and rows later than that are dropped.
+stays in the state store. Where a feed promises a longest delay, pass it as ``lateness``, such as ``"7 days"``:
+the keys of older events are then forgotten and rows later than that are dropped.
 """
 
 from pyspark.sql import DataFrame

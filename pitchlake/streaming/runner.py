@@ -10,21 +10,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pitchlake.runtime import default_settings
 from pitchlake.sources.layout import BY_MATCH
 from pitchlake.sources.schemas import FEED_TABLES
 from pitchlake.sources.warehouse import Warehouse
 
+# State holds a key for every event, so it is kept off the heap, and a batch saves only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream of rows of that feed table."""
-    reader = spark.readStream.schema(FEED_TABLES[table])
+    """The Parquet files that arrive in or under ``folder``, as a stream of rows of that feed table."""
+    reader = spark.readStream.schema(FEED_TABLES[table]).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
     """Start or resume the stream of this ``name``."""
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
+    with default_settings(warehouse.spark, _STATE_STORE):
+        return timed.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
 
 
 def for_each_batch(
