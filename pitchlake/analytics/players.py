@@ -130,6 +130,14 @@ def player_match_kpis(facts: DataFrame, lineups: DataFrame) -> DataFrame:
     )
 
 
+def player_kpis(facts: DataFrame, lineups: DataFrame) -> DataFrame:
+    """``player_match_kpis`` with the minutes played and the main figures per 90 of them."""
+    minutes = player_minutes(lineups, facts).select(*APPEARANCE, "minutes_played")
+    rated = ("passes", "shots", "goals", "xg", "defensive_actions")
+    figures = player_match_kpis(facts, lineups).join(minutes, list(APPEARANCE))
+    return figures.selectExpr("*", *(f"try_divide(90 * {name}, minutes_played) AS {name}_per90" for name in rated))
+
+
 def season_per90(facts: DataFrame, lineups: DataFrame, listings: DataFrame) -> DataFrame:
     """Each player's season totals, over the matches that list them, and the same per 90 minutes played."""
     counts = ("passes", "shots", "goals")

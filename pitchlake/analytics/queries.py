@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.analytics import estimates, passing, players, possessions, teams, tracking
 from pitchlake.analytics.facts import read_facts
-from pitchlake.analytics.threat import ThreatModel
+from pitchlake.analytics.threat import ThreatModel, threat_by_player
 from pitchlake.sources.feed_tables import read_table
 from pitchlake.sources.versions import latest_matches
 
@@ -67,6 +67,11 @@ def expected_threat_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ThreatModel.fit(facts).value_moves(facts)
 
 
+def player_threat_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threat that each player's passes and carries added over a season."""
+    return threat_by_player(expected_threat_actions(spark, data_dir), _matches(spark, data_dir))
+
+
 def possession_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose each possession was, how long it ran, how far it got and how it ended."""
     return possessions.possession_sequences(read_facts(spark, data_dir))
@@ -117,6 +122,11 @@ def pressure_regains(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.pressure_regains(read_facts(spark, data_dir))
 
 
+def pressing_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many build-up passes each team allows for each challenge in a match."""
+    return teams.pressing_intensity(read_facts(spark, data_dir))
+
+
 def team_zone_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each team passes, carries, shoots and defends."""
     return teams.zone_heatmap(read_facts(spark, data_dir))
@@ -127,6 +137,11 @@ def player_match_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_match_kpis(read_facts(spark, data_dir), _lineups(spark, data_dir))
 
 
+def player_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each squad member's figures for each match, with minutes played and rates per 90."""
+    return players.player_kpis(read_facts(spark, data_dir), _lineups(spark, data_dir))
+
+
 def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that each squad member played in each match."""
     return players.player_minutes(_lineups(spark, data_dir), read_facts(spark, data_dir))

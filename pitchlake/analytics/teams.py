@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import HAS_START, PLACE_IN_MATCH, in_match_order, measure_inputs, measures, unique_events
-from pitchlake.functions.events import PRESSURE
-from pitchlake.functions.pitch import FINAL_THIRD_X, ZONES, Grid, planar_distance
+from pitchlake.functions.events import CHALLENGE_TYPES, PRESSURE
+from pitchlake.functions.pitch import FINAL_THIRD_X, LENGTH, ZONES, Grid, planar_distance
 from pitchlake.operators.crowding import crowded_groups
 from pitchlake.operators.keyed import attach
 from pitchlake.operators.ordered import Ordering, Running, exact_median, with_lookback, with_running
@@ -159,6 +159,25 @@ def pressure_regains(facts: DataFrame, within_seconds: int = 5) -> DataFrame:
     )
 
 
+def pressing_intensity(facts: DataFrame, build_up_yards: float = 72) -> DataFrame:
+    """The passes that a team lets its opponents play for each challenge it makes, known as PPDA. Low is intense.
+
+    Only play within ``build_up_yards`` of the opponents' goal line counts, by default three fifths of the pitch.
+    """
+    events = unique_events(
+        facts.where("team_id IS NOT NULL"),
+        "team_id",
+        f"is_pass AND start_x <= {build_up_yards} AS is_build_up",
+        f"event_type IN {CHALLENGE_TYPES} AND start_x >= {LENGTH - build_up_yards} AS is_challenge",
+    )
+    return (
+        events.groupBy(*TEAM_MATCH)
+        .agg(F.count_if("is_build_up").alias("own"), F.count_if("is_challenge").alias("challenges"))
+        .selectExpr(*TEAM_MATCH, "sum(own) OVER (PARTITION BY match_id) - own AS passes_allowed", "challenges")
+        .selectExpr("*", "try_divide(passes_allowed, challenges) AS passes_per_challenge")
+    )
+
+
 def zone_heatmap(facts: DataFrame, grid: Grid = ZONES) -> DataFrame:
     """Where each team passes, carries, shoots and defends, as counts and shares by zone."""
     action = """CASE WHEN is_pass THEN 'pass' WHEN is_carry THEN 'carry'

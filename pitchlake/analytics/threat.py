@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import HAS_END, HAS_START, unique_events
+from pitchlake.functions.events import CARRY, PASS
 from pitchlake.functions.pitch import Grid
+from pitchlake.sources.versions import SEASON, with_listing
 
 THREAT_GRID = Grid(16, 12)
 SUCCESSFUL_MOVE = f"(is_completed_pass OR is_carry) AND {HAS_START} AND {HAS_END}"
@@ -82,3 +84,17 @@ class ThreatModel:
             self.threat_at("end_x", "end_y").alias("xt_end"),
         )
         return moves.selectExpr("*", "xt_end - xt_start AS xt_added")
+
+
+def threat_by_player(valued_moves: DataFrame, listings: DataFrame) -> DataFrame:
+    """The threat that each player added over a season, by passing and by carrying, from ``value_moves``."""
+    return (
+        with_listing(valued_moves.where("player_id IS NOT NULL"), listings)
+        .groupBy(*SEASON, "player_id")
+        .agg(
+            F.expr("count(*) AS moves"),
+            F.expr(f"sum(if(event_type = '{PASS}', xt_added, 0)) AS xt_from_passes"),
+            F.expr(f"sum(if(event_type = '{CARRY}', xt_added, 0)) AS xt_from_carries"),
+            F.expr("sum(xt_added) AS xt_added"),
+        )
+    )

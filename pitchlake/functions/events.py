@@ -10,6 +10,7 @@ CARRY = "Carry"
 SHOT = "Shot"
 PRESSURE = "Pressure"
 DEFENSIVE_TYPES = ("50/50", "Block", "Clearance", "Duel", "Foul Committed", "Interception", "Pressure")
+CHALLENGE_TYPES = ("50/50", "Duel", "Foul Committed", "Interception")
 GOAL = "Goal"
 ON_TARGET_OUTCOMES = ("Post", "Goal", "Blocked", "Saved", "Saved To Post")
 COMPLETE = "Complete"

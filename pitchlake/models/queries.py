@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.analytics.facts import read_facts
-from pitchlake.models import chances, profiles
+from pitchlake.models import chances, evaluation, profiles
 
 
 def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,11 +11,21 @@ def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return chances.expected_goals(read_facts(spark, data_dir))
 
 
+def expected_goals_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted beside observed scoring rates, for training and held-out shots."""
+    return evaluation.calibration(expected_goals_model(spark, data_dir), "is_goal", "goal_probability")
+
+
 def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pass was to arrive."""
     return chances.pass_completion(read_facts(spark, data_dir))
 
 
+def passing_above_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's completed passes, set against how difficult their passes were."""
+    return evaluation.above_expectation(pass_completion_model(spark, data_dir), "is_complete", "completion_probability")
+
+
 def scoring_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each pass and carry, the chance that the possession goes on to a goal."""
     return chances.scoring_chance(read_facts(spark, data_dir))

@@ -39,7 +39,7 @@ GOLD_TABLES = {
     "gold_passing_edges": GoldTable(passing.network_edges),
     "gold_passing_nodes": GoldTable(passing.network_nodes),
     "gold_possessions": GoldTable(possessions.possession_sequences),
-    "gold_player_kpis": GoldTable(players.player_match_kpis, (FACTS_TABLE, _LINEUPS)),
+    "gold_player_kpis": GoldTable(players.player_kpis, (FACTS_TABLE, _LINEUPS)),
     "gold_line_breaks": GoldTable(tracking.line_breaking_passes, (FACTS_TABLE, _FRAMES)),
     "gold_gap_vectors": GoldTable(tracking.gap_vector_index, (FACTS_TABLE, _FRAMES)),
 }

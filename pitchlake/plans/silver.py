@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pitchlake.functions.pitch import BOUNDS, Bounds
 from pitchlake.operators.cleaning import INSERTED_AT, with_audit_columns
 from pitchlake.operators.keyed import attach, require_unique
+from pitchlake.plans.bronze_tables import stored_feeds
 from pitchlake.plans.silver_tables import SILVER_TABLES, table_of_type, tracked_players
 from pitchlake.runtime import run_jobs
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
@@ -35,7 +36,7 @@ class RefreshReport:
 
 def refresh_silver(
     warehouse: Warehouse,
-    feeds: Mapping[str, DataFrame],
+    feeds: Mapping[str, DataFrame] | None = None,
     tables: Iterable[str] = tuple(SILVER_TABLES),
     *,
     loaded_at: datetime | None = None,
@@ -46,10 +47,11 @@ def refresh_silver(
 ) -> RefreshReport:
     """Build ``tables`` from bronze rows and upsert each on its key, creating it if it is absent.
 
-    ``feeds`` maps ``events``, ``lineups`` and ``three_sixty`` to whole bronze tables or to just their new
-    rows. Tables of a feed that is not given are skipped and reported. An updated row keeps its first insert
-    time. ``check_keys`` reads each table back and raises ``ValueError`` if it holds a key twice.
+    ``feeds`` maps ``events``, ``lineups`` and ``three_sixty`` to the bronze rows to refine, by default all
+    that the warehouse holds. Tables of an absent feed are skipped and reported. An updated row keeps its first
+    insert time. ``check_keys`` reads each table back and raises ``ValueError`` if it holds a key twice.
     """
+    feeds = stored_feeds(warehouse) if feeds is None else feeds
     tables, loaded_at = list(tables), loaded_at or datetime.now(UTC)
 
     def refresh(name: str) -> None:

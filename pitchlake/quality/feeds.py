@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import event_facts, in_match_order, unique_events
+from pitchlake.functions.events import is_starter
 from pitchlake.functions.pitch import BOUNDS, Bounds
+from pitchlake.functions.text import clock_seconds
 from pitchlake.operators.keyed import attach, stack
 from pitchlake.operators.ordered import Running, with_running
 from pitchlake.sources.versions import LISTING, latest_matches, match_versions
@@ -106,6 +108,37 @@ def sequence_audit(events: DataFrame) -> DataFrame:
     )
 
 
+def lineup_audit(lineups: DataFrame) -> DataFrame:
+    """Per match and team, what makes minutes played unreliable: odd entries, starters, and faulty spells.
+
+    A sound lineup has eleven starters and none of the faults.
+    """
+    members = lineups.selectExpr("match_id", "team_id", "posexplode_outer(lineup) AS (entry, member)")
+    spells = members.selectExpr("*", "posexplode_outer(member.positions) AS (number, spell)").select(
+        "match_id",
+        "team_id",
+        "entry",
+        "number",
+        "member.player_id",
+        is_starter("member.positions").alias("is_starter"),
+        F.isnull("spell.to").alias("is_open"),
+        clock_seconds("spell.`from`").alias("start"),
+        clock_seconds("spell.`to`").alias("stop"),
+    )
+    begins_entry = "entry IS NOT NULL AND coalesce(number, 0) = 0"
+    figures = {
+        "entries": f"count_if({begins_entry})",
+        "entries_without_id": f"count_if({begins_entry} AND player_id IS NULL)",
+        "repeated_entries": f"count_if({begins_entry} AND player_id IS NOT NULL) - count(DISTINCT player_id)",
+        "starters": "count(DISTINCT if(is_starter, player_id, NULL))",
+        "spells": "count(number)",
+        "unreadable_spells": "count_if(number IS NOT NULL AND (start IS NULL OR (stop IS NULL AND NOT is_open)))",
+        "reversed_spells": "count_if(stop < start)",
+    }
+    squads = spells.distinct().groupBy(F.expr("string(match_id) AS match_id"), "team_id")
+    return squads.agg(*(F.expr(formula).alias(name) for name, formula in figures.items()))
+
+
 def score_reconciliation(matches: DataFrame, events: DataFrame) -> DataFrame:
     """Each match's published score beside the goals in its event feed, and whether the two agree."""
     facts = event_facts(events)

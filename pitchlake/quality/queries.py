@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.quality import feeds, files, links
+from pitchlake.quality import corrections, feeds, files, links
 from pitchlake.sources.feed_tables import read_table
 from pitchlake.sources.warehouse import Warehouse
 
@@ -34,6 +34,17 @@ def event_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.sequence_audit(read_table(spark, data_dir, "raw_events"))
 
 
+def lineup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lineup's starters, odd entries and faulty position spells."""
+    return feeds.lineup_audit(read_table(spark, data_dir, "raw_lineups"))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which aspects of events get corrected, how often and how late."""
+    events, corrected = (read_table(spark, data_dir, name) for name in ("raw_events", "event_corrections"))
+    return corrections.correction_impact(events, corrected)
+
+
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published score beside the goals in the event feed."""
     matches, events = (read_table(spark, data_dir, name) for name in ("raw_matches", "raw_events"))

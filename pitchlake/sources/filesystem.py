@@ -32,6 +32,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The entries of this folder whose names match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or ()]
+
     def any_name(self, name: str = "") -> str | None:
         """One entry of a folder of any size, if it exists and has one."""
         if not self.has(name):

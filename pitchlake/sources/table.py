@@ -1,17 +1,13 @@
 """Partitioned Parquet tables that can be reloaded, upserted and widened any number of times.
 
-Every change is one dynamic partition overwrite. Spark stages the new files and swaps them in only when all
-tasks have succeeded, so a job that fails or is stopped while writing leaves the table as it was. The swap
-itself is not atomic across partitions, and a table takes one writer at a time.
+Every change is one overwrite of whole partitions, so a job that is stopped loses no row. A table takes one
+writer at a time, and a reader can meet a moment in which only some partitions have changed.
 """
 
 from collections.abc import Iterable, Mapping, Sequence, Set
 from itertools import accumulate
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -24,9 +20,9 @@ from pitchlake.sources import catalog
 from pitchlake.sources.definition import DEFINITIONS_FOLDER, Definition, add_definition, read_definition
 from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.layout import BY_COMPETITION, Layout, Partition, in_partitions, partition_folder, partitions_of
+from pitchlake.sources.overwrite import finish_interrupted_swap, overwrite_partitions
 
 _STREAM_LOG = "_spark_metadata"
-_STRAY_ROWS = "The delivery holds rows outside the partitions it replaces"
 
 # Broadcasting a delivery's keys costs a second scan, which pays if the files are this many times larger.
 _BROADCAST_PAYOFF = 8
@@ -73,7 +69,7 @@ class Table:
         empty, and a row of any other partition raises ``ValueError`` before anything changes. Without
         ``partitions``, those that ``rows`` fall into are replaced.
         """
-        self._load_definition()
+        self._begin_change()
         if partitions is not None:
             partitions = {value if isinstance(value, tuple) else (value,) for value in partitions}
         self._overwrite(self.layout.place(rows), partitions, may_empty=partitions or set())
@@ -83,6 +79,7 @@ class Table:
 
         The columns of ``groups`` must decide a row's partition.
         """
+        self._begin_change()
         stored, rows = self._align(rows)
         touched = partitions_of(self.layout.place(groups), self.layout.columns)
         neighbours = stored.where(in_partitions(self.layout.columns, touched))
@@ -108,7 +105,8 @@ class Table:
         rows, keys = _under_table_keys(rows, keys)
         if not known_unique:
             require_unique(rows, keys)
-        if not self.exists():
+        self._begin_change()
+        if self._schema is None:
             self._overwrite(self.layout.place(rows))
             return
 
@@ -131,6 +129,12 @@ class Table:
         self._register()
         return rows.writeStream.format("parquet").partitionBy(*self.layout.columns).option("path", self.path)
 
+    def _begin_change(self) -> None:
+        if self._folder.has(_STREAM_LOG):
+            raise ValueError(f"{self.path} belongs to a stream")
+        if self.exists():
+            finish_interrupted_swap(self.spark, self._folder, Definition(self._schema, self.layout))
+
     def _load_definition(self) -> None:
         if definition := read_definition(self._folder):
             self._schema, self.layout = definition.schema, definition.layout
@@ -186,41 +190,14 @@ class Table:
     def _overwrite(
         self, rows: DataFrame, partitions: Set[Partition] | None = None, may_empty: Set[Partition] = frozenset()
     ) -> None:
-        """Write ``rows``, which must lie in ``partitions``, and empty those of ``may_empty`` that get none."""
-        if self._folder.has(_STREAM_LOG):
-            raise ValueError(f"{self.path} belongs to a stream")
+        """The table is created before its first files are written, but widened only once later ones are."""
         schema = self._widened(rows)
         if self._schema is None:
             self._save_definition(schema)
-        folders = (partition_folder(self.layout.columns, values) for values in may_empty)
-        old_files = {folder: name for folder in folders if (name := self._folder.any_name(folder))}
-
-        if partitions is None or partitions:
-            self._write(rows, partitions)
+        overwrite_partitions(rows, self._folder, self.layout.columns, partitions, may_empty)
         self._save_definition(schema)
-        # Spark replaces only partitions that get rows; one that still has an old file got none. These are
-        # emptied last, so that a stop in between can repeat a moved row until the rerun but never lose it.
-        for folder, name in old_files.items():
-            if self._folder.has(f"{folder}/{name}"):
-                rows.drop(*self.layout.columns).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
         self._register()
 
-    def _write(self, rows: DataFrame, partitions: Set[Partition] | None) -> None:
-        columns = self.layout.columns
-        if partitions is not None:
-            allowed = F.when(in_partitions(columns, partitions), F.col(columns[0]))
-            rows = rows.withColumn(columns[0], allowed.otherwise(F.raise_error(_STRAY_ROWS)))
-        if partitions is None or len(partitions) > 1:
-            # Gathers small partitions into whole files, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *columns)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        try:
-            writer.parquet(self.path, mode="overwrite", partitionBy=columns)
-        except (PySparkException, Py4JJavaError) as failure:
-            if _STRAY_ROWS in str(failure):
-                raise ValueError(f"{_STRAY_ROWS} in {self.path}") from failure
-            raise
-
 
 def _under_table_keys(rows: DataFrame, keys: Sequence[str] | Mapping[str, str]) -> tuple[DataFrame, list[str]]:
     """``rows`` with their key columns named as in the table, and those names."""

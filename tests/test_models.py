@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pitchlake.analytics.facts import read_facts
-from pitchlake.models import chances, profiles, queries
+from pitchlake.models import chances, evaluation, profiles, queries
 from pitchlake.models.logistic import LogisticModel
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.runtime import checkpoint
@@ -65,6 +65,22 @@ def test_labels_that_are_all_alike_give_a_smoothed_rate(spark):
     assert rows.select(LogisticModel.fit(rows, "won", {"a": "a"}).probability()).first()[0] == pytest.approx(0.25)
 
 
+@pytest.fixture
+def scored(spark):
+    rows = [(1, True, True, 0.5), (1, True, True, 0.5), (None, True, False, 0.5), (2, False, False, 0.2)]
+    return table(spark, "player_id int, is_holdout boolean, won boolean, p double", [*rows, (2, False, None, 0.9)])
+
+
+def test_calibration_sets_predicted_beside_observed_rates(scored):
+    expected = [(False, 0, 1, 0.2, 0, -math.log(0.8)), (True, 0.5, 3, 0.5, 2 / 3, math.log(2))]
+    assert values(evaluation.calibration(scored, "won", "p", bands=2)) == list(map(pytest.approx, expected))
+
+
+def test_players_are_judged_against_the_difficulty_of_their_attempts(scored):
+    expected = [(1, 2, 2, 1, 1, math.sqrt(2)), (2, 1, 0, 0.2, -0.2, -0.5)]
+    assert values(evaluation.above_expectation(scored, "won", "p")) == list(map(pytest.approx, expected))
+
+
 def distances_between(vectors):
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     np.fill_diagonal(distances, np.inf)

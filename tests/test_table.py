@@ -63,6 +63,19 @@ def test_a_write_that_fails_in_a_task_changes_nothing(stored, rows, files):
     assert values(stored.read()) == STORED
 
 
+def test_the_next_write_finishes_a_swap_that_was_cut_off_but_ignores_half_staged_files(stored, rows, tmp_path):
+    # What a killed application leaves: one partition taken away, and its replacement still staged.
+    folder = tmp_path / "warehouse" / "t"
+    for name, staged in {"whole": rows((2, "b", "swapped")), "half": rows((1, "a", "unfinished"))}.items():
+        staged.write.parquet(str(folder / f".spark-staging-{name}"), partitionBy="competition_id")
+    (folder / ".spark-staging-half/_SUCCESS").unlink()
+    (folder / "competition_id=2").rename(tmp_path / "taken_away")
+
+    stored.upsert(rows((2, "c", "new")), ["id"])
+    stored.upsert(rows((3, "d", "new")), ["id"])
+    assert values(stored.read()) == [*STORED[:3], (2, "b", "swapped"), (2, "c", "new"), (3, "d", "new")]
+
+
 def test_new_fields_at_any_depth_need_no_rewrite(spark, warehouse, files):
     warehouse.table("t").replace_partitions(spark.sql("SELECT 1 competition_id, array(struct(1 a)) items, 'x' gone"))
     earlier = files("competition_id=1")
