@@ -19,6 +19,7 @@ from pitchlake.models import queries as models
 from pitchlake.plans import fetch, inventory
 from pitchlake.plans import queries as plans
 from pitchlake.plans.bronze import LoadReport, load_bronze
+from pitchlake.plans.bronze_import import import_feed_tables
 from pitchlake.plans.bronze_tables import BRONZE_TABLES, stored_feeds
 from pitchlake.plans.end_to_end import RunReport, load_all
 from pitchlake.plans.gold import FACTS_TABLE, GOLD_TABLES, refresh_gold_from_bronze
@@ -67,6 +68,11 @@ def _bronze(spark: SparkSession, options: Namespace) -> LoadReport:
     )
 
 
+def _import_tables(spark: SparkSession, options: Namespace) -> list[str]:
+    """Load a folder of Parquet feed tables into the bronze tables."""
+    return import_feed_tables(_warehouse(spark, options), options.data)
+
+
 def _silver(spark: SparkSession, options: Namespace) -> RefreshReport:
     """Refresh the silver tables from bronze."""
     warehouse = _warehouse(spark, options)
@@ -133,6 +139,7 @@ _COMMANDS = {
     "plan-fetch": (_plan_fetch, ("--catalog", "--raw", "--competition", "--force", "--output")),
     "load": (_load, ("--raw", *_DESTINATION, "--competition", "--force", "--gold")),
     "bronze": (_bronze, ("--raw", *_DESTINATION, "--competition", "--force", "--feeds", "--declared-fields-only")),
+    "import-tables": (_import_tables, ("--data", *_DESTINATION)),
     "silver": (_silver, (*_DESTINATION, "--competition", "--since", "--check-keys")),
     "gold": (_gold, (*_DESTINATION, "--since")),
     "stream": (_stream, ("--raw", *_DESTINATION, "--feeds", "--every", "--files-per-batch", "--output")),

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, clean, without_audit_columns
 from pitchlake.plans import fetch, gold, silver
+from pitchlake.plans.bronze_import import import_feed_tables
 from pitchlake.plans.inventory import rows_by_competition
 from pitchlake.plans.silver_tables import SILVER_TABLES
-from pitchlake.sources.feed_tables import listed_delivery, read_delivery, read_table
+from pitchlake.sources.feed_tables import DELIVERY_OF_FEED, listed_delivery, read_delivery, read_table
 from pitchlake.sources.layout import Layout
 from pitchlake.sources.versions import SEASON, earliest_matches, last_corrections, relisted_matches, with_listing
 from pitchlake.sources.warehouse import Warehouse
 
-_FEED_SOURCES = {"events": "raw_events", "lineups": "raw_lineups", "three_sixty": "raw_frames"}
-
 
 def competition_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each competition's seasons, and which of them have no cached season file."""
@@ -49,7 +48,7 @@ def flatten_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _build_silver_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse, feed = Warehouse.scratch(spark), SILVER_TABLES[name].feed
-    silver.refresh_silver(warehouse, {feed: listed_delivery(spark, data_dir, _FEED_SOURCES[feed])}, [name])
+    silver.refresh_silver(warehouse, {feed: listed_delivery(spark, data_dir, DELIVERY_OF_FEED[feed])}, [name])
     return without_audit_columns(warehouse.read(name))
 
 
@@ -104,11 +103,11 @@ def silver_360_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create all ten silver tables, refresh them once more, check their keys and count their rows."""
+    """Create all ten silver tables from bronze, refresh them once more, check their keys and count their rows."""
     warehouse = Warehouse.scratch(spark)
-    feeds = {feed: listed_delivery(spark, data_dir, name) for feed, name in _FEED_SOURCES.items()}
-    silver.refresh_silver(warehouse, feeds)
-    silver.refresh_silver(warehouse, feeds, check_keys=True)
+    import_feed_tables(warehouse, data_dir)
+    silver.refresh_silver(warehouse)
+    silver.refresh_silver(warehouse, check_keys=True)
     return rows_by_competition(warehouse, SILVER_TABLES)
 
 

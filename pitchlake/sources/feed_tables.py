@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchlake.sources.schemas import FEED_TABLES
 from pitchlake.sources.versions import latest_matches, with_listing
 
+DELIVERY_OF_FEED = {"events": "raw_events", "lineups": "raw_lineups", "three_sixty": "raw_frames"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared fields of a feed table. No file is opened until the query runs."""

@@ -5,11 +5,15 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from pitchlake.analytics import teams
+from pitchlake.analytics.facts import event_facts
 from pitchlake.cli import REPORTS, main
 from pitchlake.operators.cleaning import without_audit_columns
+from pitchlake.plans.bronze_tables import stored_matches
 from pitchlake.plans.gold import GOLD_TABLES
 from pitchlake.plans.silver_tables import SILVER_TABLES
 from tests.builders import at, event, frame, goal, lineup, match, member, spell, values, write_files
+from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,6 +62,13 @@ def test_files_become_all_tables_and_a_second_run_changes_nothing(run, warehouse
     assert values(warehouse.read("silver_pass"), "_silver_updated_at > _silver_inserted_at") == [(True,)]
 
 
+def test_imported_tables_give_the_same_analytics_as_the_feed_tables(run, spark, warehouse, odd_data):
+    run("import-tables", "--data", odd_data, "--warehouse", warehouse.root)
+    events = event_facts(warehouse.read("bronze_events"))
+    from_warehouse = teams.shot_profile(events, stored_matches(warehouse))
+    assert_same_rows(from_warehouse.toArrow(), REPORTS["team_shot_profile"](spark, odd_data).toArrow())
+
+
 def test_the_inventory_counts_absent_tables_as_empty(run, tmp_path):
     run("inventory", "--warehouse", tmp_path / "new", "--output", tmp_path / "counts")
     assert {"table_name": "silver_pass", "row_count": 0} in pq.read_table(tmp_path / "counts").to_pylist()
