@@ -56,7 +56,7 @@ def refresh_silver(
 
     def refresh(name: str) -> None:
         definition, table = SILVER_TABLES[name], warehouse.table(name, layout)
-        rows = with_audit_columns(definition.build(feeds[definition.feed], bounds), name, loaded_at)
+        rows = with_audit_columns(definition.rows(feeds[definition.feed], bounds), name, loaded_at)
         table.upsert(rows, definition.key, keep=[INSERTED_AT], known_unique=True)
         if check_keys:
             require_unique(table.read(), definition.key)

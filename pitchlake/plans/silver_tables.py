@@ -5,10 +5,11 @@ times is filed under its smallest competition id and, within that, its greatest
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchlake.functions import events as ev
 from pitchlake.functions.pitch import BOUNDS, Bounds, enters_final_third, in_penalty_box, planar_distance
@@ -52,7 +53,7 @@ EVENT_SPINE = (
 )
 
 
-def _conform(feed: DataFrame, declared: schemas.StructType) -> DataFrame:
+def _conform(feed: DataFrame, declared: StructType) -> DataFrame:
     return with_fields(feed, schemas.record(declared, _file_path=schemas.TEXT))
 
 
@@ -68,12 +69,19 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], *preference: Column | str)
 
 @dataclass(frozen=True)
 class EventRows:
-    """Builds a table of events: the spine, then every field of the payloads, then derived columns."""
+    """Builds a table of events: the spine, then every field of the payloads, then derived columns.
+
+    Attributes:
+        types: The event types that the table holds; all of them if none is named.
+        payloads: SQL expressions for the structs to flatten.
+        unwanted: Flattened columns to leave out.
+        derived: Gives the columns to compute from the cleaned ones.
+    """
 
     types: Sequence[str] = ()
     payloads: Sequence[str] = ()
     unwanted: Sequence[str] = ()
-    derived: Callable[[], Mapping[str, Column]] = field(default=dict)
+    derived: Callable[[], Mapping[str, Column]] = dict
 
     def __call__(self, events: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
         events = conform_events(events)
@@ -112,16 +120,16 @@ def _carry_columns() -> dict[str, Column]:
 
 
 base_events = EventRows()
-passes = EventRows([ev.PASS], ["pass"], ["pass_end_z"], _pass_columns)
-ball_receipts = EventRows([ev.BALL_RECEIPT], ["ball_receipt AS receipt"], [], _receipt_columns)
-shots = EventRows([ev.SHOT], ["shot"], ["shot_freeze_frame"], _shot_columns)
-carries = EventRows([ev.CARRY], ["carry"], ["carry_end_z"], _carry_columns)
+passes = EventRows([ev.PASS], payloads=["pass"], unwanted=["pass_end_z"], derived=_pass_columns)
+ball_receipts = EventRows([ev.BALL_RECEIPT], payloads=["ball_receipt AS receipt"], derived=_receipt_columns)
+shots = EventRows([ev.SHOT], payloads=["shot"], unwanted=["shot_freeze_frame"], derived=_shot_columns)
+carries = EventRows([ev.CARRY], payloads=["carry"], unwanted=["carry_end_z"], derived=_carry_columns)
 defensive_actions = EventRows(
-    ev.DEFENSIVE_TYPES, ["duel", "interception", "clearance", "block", "fifty_fifty", "foul_committed"]
+    ev.DEFENSIVE_TYPES, payloads=["duel", "interception", "clearance", "block", "fifty_fifty", "foul_committed"]
 )
 
 
-def shot_freeze_frames(events: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+def shot_freeze_frames(events: DataFrame) -> DataFrame:
     """A row per named player around a shot, exactly as delivered: no bounds apply and no flag is filled.
 
     A shot without a frame keeps one row of nulls. Of a player listed twice, the first entry stays.
@@ -156,7 +164,7 @@ def _squad_members(lineups: DataFrame) -> DataFrame:
 _MEMBER = ("competition_id", "match_id", "team_id", "team_name", "member.player_id", "member.player_name")
 
 
-def match_lineups(lineups: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+def match_lineups(lineups: DataFrame) -> DataFrame:
     """A row per squad member. The starting position is that of the first spell, for substitutes too."""
     rows = _squad_members(lineups).select(
         *_MEMBER,
@@ -173,7 +181,7 @@ def match_lineups(lineups: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     return _one_per_key(rows, LINEUP_KEY, F.asc_nulls_last("team_id"), "slot").drop("slot")
 
 
-def position_spells(lineups: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+def position_spells(lineups: DataFrame) -> DataFrame:
     """A row per stretch in one position. Of spells that share a key, the first by the other columns stays."""
     spells = _squad_members(lineups).selectExpr(
         *_MEMBER, "member.jersey_number", "explode(member.positions) AS spell"
@@ -228,26 +236,33 @@ class SilverTable:
 
     feed: str
     key: Sequence[str]
-    build: Callable[[DataFrame, Bounds], DataFrame]
+    build: Callable[..., DataFrame]
+    takes_bounds: bool = False
+
+    def rows(self, feed: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+        """The table's rows for some rows of its bronze feed."""
+        return self.build(feed, bounds) if self.takes_bounds else self.build(feed)
 
 
+EVENT_TABLES = {
+    "silver_base_events": base_events,
+    "silver_pass": passes,
+    "silver_ball_receipt": ball_receipts,
+    "silver_shot": shots,
+    "silver_carry": carries,
+    "silver_defensive_action": defensive_actions,
+}
+
 SILVER_TABLES = {
-    "silver_base_events": SilverTable("events", EVENT_KEY, base_events),
-    "silver_pass": SilverTable("events", EVENT_KEY, passes),
-    "silver_ball_receipt": SilverTable("events", EVENT_KEY, ball_receipts),
-    "silver_shot": SilverTable("events", EVENT_KEY, shots),
+    **{name: SilverTable("events", EVENT_KEY, build, takes_bounds=True) for name, build in EVENT_TABLES.items()},
     "silver_shot_freeze_frame": SilverTable("events", FREEZE_FRAME_KEY, shot_freeze_frames),
-    "silver_carry": SilverTable("events", EVENT_KEY, carries),
-    "silver_defensive_action": SilverTable("events", EVENT_KEY, defensive_actions),
     "silver_match_lineups": SilverTable("lineups", LINEUP_KEY, match_lineups),
     "silver_match_player_positions": SilverTable("lineups", SPELL_KEY, position_spells),
-    "silver_360_frames": SilverTable("three_sixty", TRACKING_KEY, tracking_frames),
+    "silver_360_frames": SilverTable("three_sixty", TRACKING_KEY, tracking_frames, takes_bounds=True),
 }
 
-EVENT_TABLES = tuple(name for name, table in SILVER_TABLES.items() if table.key == EVENT_KEY)
-
 
 def table_of_type(event_type: str) -> Column:
     """The typed table that holds events of the type in this column, or null if none does."""
-    tables = {name: SILVER_TABLES[name].build.types for name in EVENT_TABLES}
-    return F.coalesce(*(F.when(F.col(event_type).isin(*types), name) for name, types in tables.items() if types))
+    typed = {name: rows.types for name, rows in EVENT_TABLES.items() if rows.types}
+    return F.coalesce(*(F.when(F.col(event_type).isin(*types), name) for name, types in typed.items()))

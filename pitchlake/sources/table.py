@@ -119,15 +119,19 @@ class Table:
         neighbours = stored.where(in_partitions(self.layout.columns, touched))
         self._overwrite(merge(neighbours, rows, keys, keep, version), touched, may_empty=left)
 
+    def declare(self, like: DataFrame) -> None:
+        """Create or widen the table to have the columns of ``like``, so that it can be read before rows come."""
+        self._load_definition()
+        self._save_definition(self._widened(self.layout.place(like)))
+        self._register()
+
     def stream_appender(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The table then belongs to that stream alone."""
-        self._load_definition()
         if not self._folder.has(_STREAM_LOG) and set(self._folder.names()) - {DEFINITIONS_FOLDER}:
             raise ValueError(f"{self.path} holds data that no stream wrote")
-        rows = self.layout.place(rows)
-        self._save_definition(self._widened(rows))
-        self._register()
-        return rows.writeStream.format("parquet").partitionBy(*self.layout.columns).option("path", self.path)
+        self.declare(rows)
+        writer = self.layout.place(rows).writeStream
+        return writer.format("parquet").partitionBy(*self.layout.columns).option("path", self.path)
 
     def _begin_change(self) -> None:
         if self._folder.has(_STREAM_LOG):

@@ -76,14 +76,13 @@ def start_silver_events(
     deliveries = stack(events, corrections.withColumnRenamed("received_at", "corrected_at"))
     flat = clean(with_listing(deliveries, listings).selectExpr(*EVENT_SPINE, *version))
 
+    def audited(rows: DataFrame) -> DataFrame:
+        return with_audit_columns(rows, SILVER_EVENTS, datetime.now(UTC))
+
     def upsert(target: Warehouse, batch: DataFrame) -> None:
         newest = first_per_key(batch, EVENT_KEY, [F.desc_nulls_last(name) for name in version])
-        target.table(SILVER_EVENTS, BY_COMPETITION_AND_MATCH).upsert(
-            with_audit_columns(newest, SILVER_EVENTS, datetime.now(UTC)),
-            EVENT_KEY,
-            keep=[INSERTED_AT],
-            version=version,
-            known_unique=True,
-        )
+        table = target.table(SILVER_EVENTS)
+        table.upsert(audited(newest), EVENT_KEY, keep=[INSERTED_AT], version=version, known_unique=True)
 
+    warehouse.table(SILVER_EVENTS, BY_COMPETITION_AND_MATCH).declare(audited(flat))
     return start(for_each_batch(flat, warehouse, upsert), warehouse, SILVER_EVENTS, every)

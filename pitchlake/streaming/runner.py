@@ -40,14 +40,14 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
 def for_each_batch(
     rows: DataFrame, warehouse: Warehouse, store: Callable[[Warehouse, DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``store`` for each batch. It may get a batch twice, and may read it many times."""
+    """A writer that calls ``store`` for each batch with rows. It may get one twice, and read it many times."""
 
     def on_batch(batch: DataFrame, _: int) -> None:
         batch.persist()
         try:
             # A full pass, so that every partition of a stateful stream commits its state.
-            batch.count()
-            store(Warehouse(batch.sparkSession, warehouse.root, warehouse.namespace), batch)
+            if batch.count():
+                store(Warehouse(batch.sparkSession, warehouse.root, warehouse.namespace), batch)
         finally:
             batch.unpersist()
 
@@ -62,6 +62,7 @@ def keep_current(
     def store(target: Warehouse, changed: DataFrame) -> None:
         target.table(name, BY_MATCH).upsert(changed, keys, known_unique=True)
 
+    warehouse.table(name, BY_MATCH).declare(figures)
     return start(for_each_batch(figures, warehouse, store).outputMode("update"), warehouse, name, every)
 
 

@@ -47,6 +47,12 @@ def test_the_scoreboard_counts_each_event_once_even_if_a_batch_is_replayed(deliv
     assert values(warehouse.read(live.MATCH_KPIS)) == [("1", 1, 2, 1, 1, 1, 1, 0.5, 9), ("1", 2, 1, 1, 1, 0, 0, 0, 3)]
 
 
+def test_a_live_table_can_be_read_before_anything_has_arrived(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    drain(live.start_match_kpis(warehouse, read_stream(spark, str(tmp_path / "inbox"), "raw_events")))
+    assert values(warehouse.read(live.MATCH_KPIS), "goals") == []
+
+
 @pytest.mark.parametrize("lateness", [None, "7 days"])
 def test_a_late_event_revises_its_possession(deliver, warehouse, lateness):
     start = partial(live.start_possessions, lateness=lateness)
