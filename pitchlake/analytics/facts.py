@@ -98,9 +98,8 @@ def unique_events(facts: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def in_match_order(facts: DataFrame, *within: str) -> Ordering:
-    """The order of play within a match, or within a part of one such as a possession, sized up in ``facts``."""
-    keys = ["match_id", *within]
-    return Ordering(keys, ["index", "event_id"], crowded_groups(facts, keys))
+    """The order of play within a match, or a part of one such as a possession. Counts the matches of ``facts``."""
+    return Ordering(["match_id", *within], ["index", "event_id"], crowded_groups(facts, ["match_id"]))
 
 
 def measures(*names: str, only: str = "true") -> list[Column]:

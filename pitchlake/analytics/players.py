@@ -33,7 +33,10 @@ def appearances(lineups: DataFrame) -> DataFrame:
 
 
 def _appearances_with_spells(lineups: DataFrame) -> DataFrame:
-    """``appearances`` with their distinct ``spells`` of readable clocks. ``stop`` is null in an open one."""
+    """``appearances`` with their distinct ``spells`` of readable clocks. ``stop`` is null in an open one.
+
+    Copies merge before the shuffle, so a set holds no more than the few spells that a lineup lists for a player.
+    """
     spells = (
         _squad_entries(lineups)
         .selectExpr(*APPEARANCE, "team_id", "inline_outer(positions)")
@@ -184,17 +187,15 @@ def player_dimension(lineups: DataFrame) -> DataFrame:
         .groupBy("player_id", "attribute", "value")
         .agg(F.count_distinct("match_id").alias("matches"))
     )
-    commonest = "min(if(attribute = '{}', struct(-matches, value), NULL)).value"
-    distinct_values = "count_if(attribute = '{}')"
-    matches = "sum(if(attribute = '{}', matches, 0))"
+    most_used = "min(struct(-matches, value))"
     figures = {
-        "player_name": commonest.format("name"),
-        "country_name": commonest.format("country"),
-        "spellings": distinct_values.format("name"),
-        "teams": distinct_values.format("team"),
-        "squad_matches": matches.format("squad"),
-        "played_matches": matches.format("played"),
-        "starts": matches.format("started"),
+        "player_name": f"({most_used} FILTER (WHERE attribute = 'name')).value",
+        "country_name": f"({most_used} FILTER (WHERE attribute = 'country')).value",
+        "spellings": "count_if(attribute = 'name')",
+        "teams": "count_if(attribute = 'team')",
+        "squad_matches": "sum(if(attribute = 'squad', matches, 0))",
+        "played_matches": "sum(if(attribute = 'played', matches, 0))",
+        "starts": "sum(if(attribute = 'started', matches, 0))",
     }
     return values.groupBy("player_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.analytics import estimates, passing, players, possessions, teams, tracking
+from pitchlake.analytics import defence, estimates, passing, players, possessions, shots, space, teams
 from pitchlake.analytics.facts import read_facts
 from pitchlake.analytics.threat import ThreatModel, threat_by_player
 from pitchlake.sources.feed_tables import read_table
@@ -174,47 +174,47 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How near the opponents were to the actor of each tracked event."""
-    return tracking.proximity(_frames(spark, data_dir))
+    return space.proximity(_frames(spark, data_dir))
 
 
 def pass_completion_by_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's pass completion by the room that the passer had."""
-    return tracking.completion_by_space(read_facts(spark, data_dir), _frames(spark, data_dir))
+    return space.completion_by_space(read_facts(spark, data_dir), _frames(spark, data_dir))
 
 
 def shot_frame_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shot's view of the goal."""
-    return tracking.shot_geometry(read_facts(spark, data_dir))
+    return shots.shot_geometry(read_facts(spark, data_dir))
 
 
 def line_breaking_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opponents that each completed forward pass took out of play."""
-    return tracking.line_breaking_passes(read_facts(spark, data_dir), _frames(spark, data_dir))
+    return defence.line_breaking_passes(read_facts(spark, data_dir), _frames(spark, data_dir))
 
 
 def defensive_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps between neighbours in the opponents' back line."""
-    return tracking.defensive_line_gaps(_frames(spark, data_dir))
+    return defence.defensive_line_gaps(_frames(spark, data_dir))
 
 
 def gap_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a back line's gaps open and close during an attack, and where it is coming apart."""
-    return tracking.gap_vector_index(read_facts(spark, data_dir), _frames(spark, data_dir))
+    return defence.gap_vector_index(read_facts(spark, data_dir), _frames(spark, data_dir))
 
 
 def frame_team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre, width, depth and area of each side in each tracking frame."""
-    return tracking.team_shape(_frames(spark, data_dir))
+    return space.team_shape(_frames(spark, data_dir))
 
 
 def frame_space_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the pitch that is nearest to the acting team in each tracking frame."""
-    return tracking.space_control(_frames(spark, data_dir))
+    return space.space_control(_frames(spark, data_dir))
 
 
 def visible_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the pitch, and how many players, the camera saw in each match."""
-    return tracking.camera_coverage(_frames(spark, data_dir))
+    return space.camera_coverage(_frames(spark, data_dir))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:

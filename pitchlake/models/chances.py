@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import HAS_END, HAS_START, PLACE_IN_MATCH, unique_events
-from pitchlake.analytics.tracking import with_shot_geometry
+from pitchlake.analytics.shots import shot_geometry
 from pitchlake.functions.pitch import GOAL_Y, LENGTH, goal_angle, goal_distance, in_penalty_box, planar_distance
 from pitchlake.models.logistic import fit_and_score
 from pitchlake.operators.keyed import attach
@@ -54,9 +54,8 @@ ATTACK_FEATURES = {
 
 def expected_goals(facts: DataFrame) -> DataFrame:
     """Every located shot with its chance of scoring. Shots of unknown outcome are scored but teach nothing."""
-    view = ("goal_distance", "goal_angle", "defenders_in_cone", "keeper_distance")
     label = "if(shot_outcome IS NULL, NULL, is_goal) AS is_goal"
-    shots = unique_events(with_shot_geometry(facts), *view, "shot_body_part", "is_under_pressure", label)
+    shots = shot_geometry(facts, "shot_body_part", "is_under_pressure", label)
     scored = fit_and_score(shots, "is_goal", SHOT_FEATURES, "goal_probability")
     return scored.select("match_id", "event_id", "is_holdout", "is_goal", "goal_probability")
 

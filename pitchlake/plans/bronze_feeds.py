@@ -83,7 +83,7 @@ class FeedDelivery:
         Returns the fields in which some value had another type than the table's, and so was stored as null.
         """
         table, found = warehouse.table(TABLE_OF_FEED[feed]), self._found[feed]
-        known = widen(table.read().schema, FEED_FILES[feed]).schema if table.exists() else FEED_FILES[feed]
+        known = widen(table.stored_fields(), FEED_FILES[feed]).schema
         schema, conflicts = widen(known, record_schema(found.shape, known))
         if conflicts:
             log.warning("In %s, values of another type read as null in: %s", feed, ", ".join(conflicts))

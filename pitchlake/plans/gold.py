@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.analytics import passing, players, possessions, teams, tracking
+from pitchlake.analytics import defence, passing, players, possessions, teams
 from pitchlake.analytics.facts import event_facts
 from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, with_audit_columns
 from pitchlake.operators.keyed import first_per_key, stack
@@ -40,8 +40,8 @@ GOLD_TABLES = {
     "gold_passing_nodes": GoldTable(passing.network_nodes),
     "gold_possessions": GoldTable(possessions.possession_sequences),
     "gold_player_kpis": GoldTable(players.player_kpis, (FACTS_TABLE, _LINEUPS)),
-    "gold_line_breaks": GoldTable(tracking.line_breaking_passes, (FACTS_TABLE, _FRAMES)),
-    "gold_gap_vectors": GoldTable(tracking.gap_vector_index, (FACTS_TABLE, _FRAMES)),
+    "gold_line_breaks": GoldTable(defence.line_breaking_passes, (FACTS_TABLE, _FRAMES)),
+    "gold_gap_vectors": GoldTable(defence.gap_vector_index, (FACTS_TABLE, _FRAMES)),
 }
 
 

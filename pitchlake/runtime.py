@@ -18,6 +18,8 @@ _LAUNCH_SETTINGS = {
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp type has no statistics, so a filter on load times could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # HotSpot never compiles a larger method, and expressions over nested events can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -57,6 +57,14 @@ class Layout:
         block = F.expr(f"int(pmod({number} div {self.ids_per_block}, {self.blocks}))")
         return rows.withColumn(self.block_columns[0], block)
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Placed rows, shuffled so that a small partition becomes one file and a large one gets many tasks."""
+        return rows.hint("rebalance", *self.columns)
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Placed rows with those of an id together, which compresses well and lets readers skip other ids."""
+        return rows.sortWithinPartitions(*self.columns, self.block_by) if self.block_by else rows
+
 
 BY_COMPETITION = Layout(["competition_id"])
 BY_COMPETITION_AND_MATCH = Layout(["competition_id"], block_by="match_id")

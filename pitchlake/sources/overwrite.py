@@ -5,7 +5,7 @@ stopped while writing leaves the folder as it was. The swap goes one partition a
 dies just then, the rest is still staged, and ``finish_interrupted_swap`` brings it in.
 """
 
-from collections.abc import Sequence, Set
+from collections.abc import Set
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.sources.definition import Definition
 from pitchlake.sources.filesystem import Folder
-from pitchlake.sources.layout import Partition, in_partitions, partition_folder
+from pitchlake.sources.layout import Layout, Partition, in_partitions, partition_folder
 
 _STRAY_ROWS = "The delivery holds rows outside the partitions it replaces"
 
@@ -27,7 +27,7 @@ _SWAPPED_IN = "_SWAPPED_IN"
 def overwrite_partitions(
     rows: DataFrame,
     table: Folder,
-    columns: Sequence[str],
+    layout: Layout,
     partitions: Set[Partition] | None = None,
     may_empty: Set[Partition] = frozenset(),
 ) -> None:
@@ -35,17 +35,17 @@ def overwrite_partitions(
 
     If ``partitions`` are given, a row of any other raises ``ValueError`` before anything changes.
     """
-    folders = (partition_folder(columns, values) for values in may_empty)
+    folders = (partition_folder(layout.columns, values) for values in may_empty)
     old_files = {folder: name for folder in folders if (name := table.any_name(folder))}
     if partitions is None:
-        _write(rows, table, columns)
+        _write(rows, table, layout)
     elif partitions:
-        _write_within(rows, table, columns, partitions)
+        _write_within(rows, table, layout, partitions)
     # Spark replaces only partitions that get rows; one that still has an old file got none. These are
     # emptied last, so that a stop in between can repeat a moved row until the rerun but never lose it.
     for folder, name in old_files.items():
         if table.has(f"{folder}/{name}"):
-            rows.drop(*columns).limit(0).write.parquet(f"{table.uri}/{folder}", mode="overwrite")
+            rows.drop(*layout.columns).limit(0).write.parquet(f"{table.uri}/{folder}", mode="overwrite")
 
 
 def finish_interrupted_swap(spark: SparkSession, table: Folder, definition: Definition) -> None:
@@ -53,22 +53,22 @@ def finish_interrupted_swap(spark: SparkSession, table: Folder, definition: Defi
     for staging in table.matching(_STAGING_FOLDERS):
         if table.has(f"{staging}/{_ALL_STAGED}") and not table.has(f"{staging}/{_SWAPPED_IN}"):
             staged = spark.read.schema(definition.schema).parquet(f"{table.uri}/{staging}")
-            _write(staged, table, definition.layout.columns)
+            _write(staged, table, definition.layout)
             table.create_text(f"{staging}/{_SWAPPED_IN}", "")
 
 
-def _write_within(rows: DataFrame, table: Folder, columns: Sequence[str], partitions: Set[Partition]) -> None:
+def _write_within(rows: DataFrame, table: Folder, layout: Layout, partitions: Set[Partition]) -> None:
     """Rows are checked on their way to the files, which spares a pass over them."""
-    checked = F.when(in_partitions(columns, partitions), F.col(columns[0])).otherwise(F.raise_error(_STRAY_ROWS))
+    outermost = layout.columns[0]
+    checked = F.when(in_partitions(layout.columns, partitions), F.col(outermost)).otherwise(F.raise_error(_STRAY_ROWS))
     try:
-        _write(rows.withColumn(columns[0], checked), table, columns, rebalance=len(partitions) > 1)
+        _write(rows.withColumn(outermost, checked), table, layout)
     except (PySparkException, Py4JJavaError) as failure:
         if _STRAY_ROWS in str(failure):
             raise ValueError(f"{_STRAY_ROWS} in {table.uri}") from failure
         raise
 
 
-def _write(rows: DataFrame, table: Folder, columns: Sequence[str], rebalance: bool = True) -> None:
-    """Rebalancing gathers small partitions into whole files, yet spreads a large one over many tasks."""
-    writer = (rows.hint("rebalance", *columns) if rebalance else rows).write
-    writer.option("partitionOverwriteMode", "dynamic").parquet(table.uri, mode="overwrite", partitionBy=list(columns))
+def _write(rows: DataFrame, table: Folder, layout: Layout) -> None:
+    writer = layout.in_file_order(rows).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table.uri, mode="overwrite", partitionBy=layout.columns)

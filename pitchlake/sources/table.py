@@ -50,6 +50,10 @@ class Table:
         self._load_definition()
         return self._schema is not None
 
+    def stored_fields(self) -> StructType:
+        """The table's fields, none if it does not exist. Unlike ``read``, this lists no data file."""
+        return self._schema if self.exists() else StructType()
+
     def read(self) -> DataFrame:
         """All rows. Those stored before the table gained a field read null there."""
         return self._scan().drop(*self.layout.block_columns)
@@ -67,12 +71,13 @@ class Table:
 
         A partition is a value, or a tuple if the layout has several columns. One that gets no rows ends up
         empty, and a row of any other partition raises ``ValueError`` before anything changes. Without
-        ``partitions``, those that ``rows`` fall into are replaced.
+        ``partitions``, those that ``rows`` fall into are replaced. The rows of a single partition are not shuffled.
         """
         self._begin_change()
         if partitions is not None:
             partitions = {value if isinstance(value, tuple) else (value,) for value in partitions}
-        self._overwrite(self.layout.place(rows), partitions, may_empty=partitions or set())
+        named = partitions or set()
+        self._overwrite(self.layout.place(rows), partitions, may_empty=named, balance=len(named) != 1)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that agree with some row of ``groups``.
@@ -192,13 +197,18 @@ class Table:
         return any(total > _BROADCAST_PAYOFF * key_bytes for total in accumulate(sizes))
 
     def _overwrite(
-        self, rows: DataFrame, partitions: Set[Partition] | None = None, may_empty: Set[Partition] = frozenset()
+        self,
+        rows: DataFrame,
+        partitions: Set[Partition] | None = None,
+        may_empty: Set[Partition] = frozenset(),
+        balance: bool = True,
     ) -> None:
         """The table is created before its first files are written, but widened only once later ones are."""
         schema = self._widened(rows)
         if self._schema is None:
             self._save_definition(schema)
-        overwrite_partitions(rows, self._folder, self.layout.columns, partitions, may_empty)
+        rows = self.layout.balanced(rows) if balance else rows
+        overwrite_partitions(rows, self._folder, self.layout, partitions, may_empty)
         self._save_definition(schema)
         self._register()
 

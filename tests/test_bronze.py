@@ -110,6 +110,24 @@ def test_a_value_of_the_wrong_type_costs_only_itself(loaded):
     assert report.mistyped_fields == ["events.minute"]
 
 
+def test_a_value_of_the_wrong_shape_costs_no_record(warehouse, tmp_path):
+    # The misshapen records are made up for the test.
+    misshapen = [
+        {"pass": "short"},
+        {"pass": [{"goal_assist": True}]},
+        {"location": {"x": 1}},
+        {"location": ["left", 1]},
+        {"location": [[1, 2], [3, 4]]},
+        {"shot": {"freeze_frame": [1, {"teammate": True}, {"teammate": False}]}},
+        {"shot": {"freeze_frame": [{"location": [{"x": 1}, {"y": 2}]}]}},
+    ]
+    files = {f"events/{n}.json": [{**fields, "id": "a"}, {"id": "b"}] for n, fields in enumerate(misshapen)}
+    files["matches/43/1.json"] = [match(n) for n in range(len(misshapen))]
+    load_bronze(warehouse, write_files(tmp_path / "raw", files))
+    expected = [(str(n), event_id) for n in range(len(misshapen)) for event_id in "ab"]
+    assert values(warehouse.read("bronze_events"), "match_id", "id") == expected
+
+
 def test_the_plan_for_large_loads_stores_the_same(warehouse, configure, tmp_path):
     configure(MAX_NAMED_MATCHES.setting, 1)
     configure(MAX_BROADCAST_BYTES.setting, 0)

@@ -4,20 +4,20 @@ import math
 
 import pytest
 
-from pitchlake.analytics import tracking
+from pitchlake.analytics import defence, shots, space
 from tests.builders import at, event, facts, feed, frame, values
 
 
 def test_proximity_is_measured_from_the_first_actor_with_a_believable_place(spark):
     players = [at(300, 0, actor=True), at(60, 40, actor=True), at(63, 44), at(60, 46, actor=True), None]
     frames = feed(spark, "raw_frames", frame(1, *players, at(60, 41, teammate=True)), frame(2, at(1, 1)), frame(3))
-    assert values(tracking.proximity(frames)) == [("1", "e1", 60, 40, 2, 5, 1)]
+    assert values(space.proximity(frames)) == [("1", "e1", 60, 40, 2, 5, 1)]
 
 
 def test_a_sides_shape_leaves_out_its_keeper(spark):
     own = [at(x, y, teammate=True) for x, y in [(0, 0), (40, 0), (0, 20), (8, 4)]]
     shown = frame(1, *own, at(5, 70, teammate=True, keeper=True), at(50, 10), at(70, 30), at(60, 20), at(60, 99), None)
-    assert values(tracking.team_shape(feed(spark, "raw_frames", shown, shown, frame(2)))) == [
+    assert values(space.team_shape(feed(spark, "raw_frames", shown, shown, frame(2)))) == [
         ("1", "e1", "opponent", 3, 60, 20, 20, 20, 0),
         ("1", "e1", "own", 4, 12, 6, 40, 20, 400),
     ]
@@ -26,19 +26,19 @@ def test_a_sides_shape_leaves_out_its_keeper(spark):
 def test_space_is_controlled_only_where_an_own_player_is_strictly_nearest(spark):
     own = at(10, 40, teammate=True)
     frames = [frame(1, own, own, at(50, 40), at(30, 99)), frame(2, own, at(10, 40)), frame(3, own)]
-    shares = tracking.space_control(feed(spark, "raw_frames", *frames, *frames))
+    shares = space.space_control(feed(spark, "raw_frames", *frames, *frames))
     assert values(shares) == [("1", "e1", 2, 1, pytest.approx(0.25)), ("1", "e2", 1, 1, 0)]
 
 
 def test_defenders_on_the_edge_of_a_shots_cone_are_in_it(spark):
     keeper = at(116, 40, teammate=False) | {"position": {"id": 1}}
     around = [at(110, 42, teammate=False), at(110, 42.1, teammate=False), at(110, 40), at(120, 5, teammate=False)]
-    shots = [
+    attempts = [
         event(1, "Shot", {"freeze_frame": [*around, keeper]}, location=[100, 40]),
         event(2, "Shot", {"freeze_frame": [*around, at(120, 30, teammate=False)]}, location=[120, 20]),
         event(3, "Shot", {"freeze_frame": []}),
     ]
-    views = tracking.shot_geometry(facts(spark, *shots))
+    views = shots.shot_geometry(facts(spark, *attempts))
     expected = [("e1", 1, 16), ("e2", 1, None), ("e3", None, None)]
     assert values(views, "event_id", "defenders_in_cone", "keeper_distance") == expected
 
@@ -48,7 +48,7 @@ def test_the_gap_index_is_positive_while_a_line_opens_and_negative_while_it_clos
     frames = [frame(0, *compact), frame(2, *stretched), frame(3, *compact), frame(4, *compact), frame(5, *stretched)]
     by_defender = event(3, "Pressure", team=2, possession_team={"id": 1})
     events = facts(spark, event(0), event(2), by_defender, event(4), event(5, possession=2))
-    scored = tracking.gap_vector_index(events, feed(spark, "raw_frames", *frames))
+    scored = defence.gap_vector_index(events, feed(spark, "raw_frames", *frames))
     ten_yards_in_two_seconds = 10 * math.exp(-1) / 2
     assert values(scored, "event_id", "previous_event_id", "opened", "closed", "weak_gap", "gap_vector_index") == [
         ("e2", "e0", 10, 0, 2, pytest.approx(ten_yards_in_two_seconds)),
