@@ -9,6 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.runtime import materialize
+
 # Whole matches are held out, because the events of one match are not independent.
 IS_HOLDOUT = "try_cast(match_id AS BIGINT) % 5 <=> 0"
 
@@ -28,22 +30,18 @@ class LogisticModel:
     def fit(cls, rows: DataFrame, label: str, features: Mapping[str, str], prior: float = 1.0) -> "LogisticModel":
         """Fit to the rows whose boolean ``label`` is known, with a normal prior of that variance on weights.
 
-        Reweighted least squares needs only a handful of passes over the rows. With nothing to tell apart,
-        the model predicts the smoothed share of true labels.
+        Reweighted least squares makes a handful of passes over the rows, so store them first. With nothing
+        to tell apart, the model predicts the smoothed share of true labels.
         """
         vector = array_to_vector(F.expr(f"array({', '.join(map(_number, features.values()))})"))
         training = rows.where(F.isnotnull(label)).select(F.expr(f"double({label}) AS label"), vector.alias("x"))
-        training.persist()
-        try:
-            size, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
-            if positives in (0, size):
-                return cls(features, math.log((positives + 1) / (size - positives + 1)), {})
-            # Spark scales the penalty by the rows' total weight, which is about the labels' total variance.
-            penalty = size / (prior * positives * (size - positives))
-            regression = GeneralizedLinearRegression(family="binomial", featuresCol="x", regParam=penalty, tol=1e-3)
-            fitted = regression.fit(training)
-        finally:
-            training.unpersist()
+        size, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
+        if positives in (0, size):
+            return cls(features, math.log((positives + 1) / (size - positives + 1)), {})
+        # Spark scales the penalty by the rows' total weight, which is about the labels' total variance.
+        penalty = size / (prior * positives * (size - positives))
+        regression = GeneralizedLinearRegression(family="binomial", featuresCol="x", regParam=penalty, tol=1e-3)
+        fitted = regression.fit(training)
         return cls(features, fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
 
     def probability(self) -> Column:
@@ -59,5 +57,5 @@ def _number(expression: str) -> str:
 
 def fit_and_score(rows: DataFrame, label: str, features: Mapping[str, str], name: str) -> DataFrame:
     """Add ``is_holdout`` and the probability ``name``, from a model that never saw a held-out match."""
-    rows = rows.withColumn("is_holdout", F.expr(IS_HOLDOUT))
+    rows = materialize(rows.withColumn("is_holdout", F.expr(IS_HOLDOUT)))
     return rows.withColumn(name, LogisticModel.fit(rows.where("NOT is_holdout"), label, features).probability())

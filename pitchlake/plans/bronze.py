@@ -16,7 +16,7 @@ from pitchlake.operators.keyed import stack
 from pitchlake.plans import quarantine
 from pitchlake.plans.bronze_feeds import FeedDelivery
 from pitchlake.plans.bronze_matches import load_matches
-from pitchlake.plans.bronze_tables import MATCHES_TABLE, competitions_in, of_competitions
+from pitchlake.plans.bronze_tables import MATCHES_TABLE, competitions_in
 from pitchlake.runtime import run_jobs
 from pitchlake.sources.raw_folder import RawFolder
 from pitchlake.sources.schemas import FEEDS
@@ -74,13 +74,15 @@ def load_bronze(
     wanted = set(raw.season_folders().values() if competitions is None else competitions)
 
     table = warehouse.table(MATCHES_TABLE)
-    skipped = competitions_in(of_competitions(table.read(), wanted)) if table.exists() and not force else []
+    skipped = competitions_in(table.read(wanted)) if table.exists() and not force else []
     matches = load_matches(warehouse, raw, wanted - set(skipped), loaded_at)
     listed = {*matches.competitions, *skipped}
 
     rejected, stores = matches.rejected, {}
     if listed and feeds:
-        delivery = FeedDelivery(raw, feeds, of_competitions(table.read(), listed), discover_fields)
+        delivery = FeedDelivery(
+            raw, feeds, table.read(listed), is_partial=competitions is not None, discover_fields=discover_fields
+        )
         rejected = stack(rejected, delivery.rejected())
         stores = {feed: partial(delivery.store, feed, warehouse, loaded_at) for feed in delivery.feeds_with_files}
     jobs = [partial(quarantine.set_aside, warehouse, rejected, loaded_at), *stores.values()]

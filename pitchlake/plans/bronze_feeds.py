@@ -7,6 +7,7 @@ JSON under the resulting schema.
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +34,26 @@ _ADDED_COLUMNS = (*LISTING, *FILE_COLUMNS, LOAD_DATE, LOAD_TIME)
 class FeedDelivery:
     """The feed files of some listed ``matches``. Creating it makes the first pass over them.
 
-    Without ``discover_fields`` that pass checks syntax only, which is faster, and records keep just the
-    fields that are declared or already stored.
+    ``is_partial`` says that the raw folder also serves other matches, so that it pays to name the files
+    instead of listing the feed folders. Without ``discover_fields`` the first pass checks syntax only, which
+    is faster, and records keep just the fields that are declared or already stored.
     """
 
-    def __init__(self, raw: RawFolder, feeds: Sequence[str], matches: DataFrame, discover_fields: bool = True):
+    def __init__(
+        self,
+        raw: RawFolder,
+        feeds: Sequence[str],
+        matches: DataFrame,
+        *,
+        is_partial: bool = False,
+        discover_fields: bool = True,
+    ):
         self._raw, self._feeds = raw, feeds
         self._listings = checkpoint(matches.where(F.col("match_id").rlike(r"^\d+\z")).select(*LISTING).distinct())
-        self._file_names = _file_names_if_few(self._listings)
+        is_few = is_partial and self._listings.count() <= MAX_NAMED_MATCHES.get(raw.spark)
+        self._paths = self._named_files() if is_few else {feed: [feed] for feed in feeds if raw.has(feed)}
 
-        inspected = _inspect(raw.texts(feeds, self._file_names), discover_fields)
+        inspected = _inspect(raw.texts(chain(*self._paths.values())), discover_fields)
         is_listed_file = "competition_id IS NOT NULL"
         listed = attach(inspected, self._listings, ["match_id"], "left")
         findings = checkpoint(listed.where(f"{is_listed_file} OR file_path IS NULL"))
@@ -74,7 +85,7 @@ class FeedDelivery:
         if self._found[feed].listing_bytes <= MAX_BROADCAST_BYTES.get(self._raw.spark):
             sound = F.broadcast(sound)
         in_files = StructType([field for field in schema if field.name.lower() not in _ADDED_COLUMNS])
-        records = attach(self._raw.records([feed], in_files, self._file_names), sound, ["file_path"])
+        records = attach(self._raw.records(self._paths[feed], in_files), sound, ["file_path"])
         return records.select("record.*", *LISTING, *FILE_COLUMNS)
 
     def store(self, feed: str, warehouse: Warehouse, loaded_at: datetime) -> list[str]:
@@ -90,11 +101,10 @@ class FeedDelivery:
         table.replace_partitions(with_load_time(self.records(feed, schema), loaded_at), found.competitions)
         return [f"{feed}.{path}" for path in conflicts]
 
-
-def _file_names_if_few(listings: DataFrame) -> set[str] | None:
-    limit = MAX_NAMED_MATCHES.get(listings.sparkSession)
-    named = listings.select("match_id").take(limit + 1)
-    return {f"{match.match_id}.json" for match in named} if len(named) <= limit else None
+    def _named_files(self) -> dict[str, list[str]]:
+        """Each feed's files that have content: no more than one for each of the few matches."""
+        present = self._raw.with_sizes(expected_files(self._listings, self._feeds)).where("size_bytes > 0")
+        return dict(present.groupBy("feed").agg(F.collect_list("file_path")).collect())
 
 
 def _inspect(texts: DataFrame, discover_fields: bool) -> DataFrame:

@@ -24,11 +24,6 @@ def with_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataFr
     return rows.withColumns({LOAD_DATE: time.cast("date"), LOAD_TIME: time})
 
 
-def of_competitions(rows: DataFrame, competitions: Iterable[int] | None) -> DataFrame:
-    """The rows of ``competitions``, or all rows for ``None``. Only their partitions are read."""
-    return rows if competitions is None else rows.where(F.col("competition_id").isin(list(competitions)))
-
-
 def competitions_in(rows: DataFrame) -> list[int]:
     """The distinct competitions of ``rows``, in order."""
     return sorted(rows.agg(F.collect_set("competition_id")).first()[0])
@@ -41,8 +36,7 @@ def stored_feeds(
     competitions = None if competitions is None else list(competitions)
     is_recent = F.col(LOAD_TIME) >= loaded_since if loaded_since else F.lit(True)
     tables = {feed: warehouse.table(name) for feed, name in TABLE_OF_FEED.items()}
-    stored = {feed: table.read() for feed, table in tables.items() if table.exists()}
-    return {feed: of_competitions(rows, competitions).where(is_recent) for feed, rows in stored.items()}
+    return {feed: table.read(competitions).where(is_recent) for feed, table in tables.items() if table.exists()}
 
 
 def stored_matches(warehouse: Warehouse) -> DataFrame:

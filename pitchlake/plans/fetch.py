@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.text import STRICT_JSON, json_record_count
 from pitchlake.operators.keyed import attach
-from pitchlake.plans.bronze_tables import competitions_in, of_competitions
+from pitchlake.plans.bronze_tables import competitions_in
 from pitchlake.sources import schemas
 from pitchlake.sources.raw_folder import SEASON_FOLDER, RawFolder, expected_files
 from pitchlake.sources.versions import SEASON
@@ -34,7 +34,7 @@ def catalog_seasons(catalog: DataFrame, competitions: Iterable[int] | None = Non
     if competitions is None:
         return seasons
     wanted = set(competitions)
-    seasons = of_competitions(seasons, wanted)
+    seasons = seasons.where(F.col("competition_id").isin(list(wanted)))
     if unknown := wanted - set(competitions_in(seasons)):
         raise ValueError(f"The catalogue has no competition {', '.join(map(str, sorted(unknown)))}")
     return seasons

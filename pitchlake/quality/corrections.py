@@ -29,7 +29,8 @@ def correction_impact(events: DataFrame, corrections: DataFrame) -> DataFrame:
     parts = (f"struct({', '.join(fields)}) AS {aspect}" for aspect, fields in ASPECTS.items())
     version = f"struct({', '.join(parts)}, received_at)"
     corrected = last_corrections(corrections).selectExpr(*key, f"{version} AS now")
-    compared = attach(corrected, events.selectExpr(*key, f"{version} AS was"), key, "left")
+    originals = attach(events, corrections.select(*key), key, "left_semi").selectExpr(*key, f"{version} AS was")
+    compared = attach(corrected, originals.distinct(), key, "left")
 
     differing = ", ".join(f"if(was.{aspect} != now.{aspect}, '{aspect}', NULL)" for aspect in ASPECTS)
     changes = compared.selectExpr(
@@ -37,13 +38,9 @@ def correction_impact(events: DataFrame, corrections: DataFrame) -> DataFrame:
         f"explode(if(was IS NULL, array('new_event'), array_compact(array({differing})))) AS aspect",
         "(unix_micros(now.received_at) - unix_micros(was.received_at)) / 3.6e9 AS delay_hours",
     )
-    return (
-        changes.distinct()
-        .groupBy("aspect")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("match_id").alias("match_count"),
-            F.avg("delay_hours").alias("mean_delay_hours"),
-            F.max("delay_hours").alias("max_delay_hours"),
-        )
+    return changes.groupBy("aspect").agg(
+        F.count("*").alias("event_count"),
+        F.count_distinct("match_id").alias("match_count"),
+        F.avg("delay_hours").alias("mean_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
     )

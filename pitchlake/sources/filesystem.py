@@ -33,8 +33,10 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
 
     def matching(self, pattern: str) -> list[str]:
-        """The entries of this folder whose names match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or ()]
+        """The paths under this folder that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = (entry.getPath().toString() for entry in self._fs.globStatus(self._path(pattern)) or ())
+        return ["/".join(path.split("/")[-depth:]) for path in found]
 
     def any_name(self, name: str = "") -> str | None:
         """One entry of a folder of any size, if it exists and has one."""

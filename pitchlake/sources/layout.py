@@ -1,7 +1,7 @@
 """How the rows of a stored table are spread over partition folders."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,14 @@ class Layout:
         fixed = [column for column in self.partition_by if column in keys]
         return fixed + (self.block_columns if self.block_by in keys else [])
 
+    def glob(self, columns: Sequence[str], partitions: Collection[Partition]) -> str:
+        """A pattern that matches at least the folders whose ``columns`` have one of these tuples of values."""
+        levels = {column: f"{column}=*" for column in self.columns}
+        for place, column in enumerate(columns):
+            names = sorted({partition_folder([column], (values[place],)) for values in partitions})
+            levels[column] = "{" + ",".join(names) + "}"
+        return "/".join(levels.values())
+
     def place(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all the columns that name their partition."""
         if not self.block_by:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.functions.text import STRICT_JSON, json_record_count, literal
+from pitchlake.functions.text import STRICT_JSON, json_record_count
 from pitchlake.sources.filesystem import Folder, task_filesystem
 from pitchlake.sources.schemas import FEEDS
 
@@ -84,12 +84,9 @@ class RawFolder:
         names = (name for name in self._folder.names(SEASON_FOLDER) if name.isascii() and name.isdigit())
         return {f"{SEASON_FOLDER}/{name}": int(name) for name in names if wanted is None or int(name) in wanted}
 
-    def texts(self, folders: Iterable[str], file_names: Collection[str] | None = None) -> DataFrame:
-        """``file_path`` and ``content`` of the JSON files in ``folders``. Spark skips files of 0 bytes."""
-        paths = [f"{self.root}/{folder}" for folder in folders if self.has(folder)]
-        if not paths:
-            return self.spark.sql("SELECT '' AS file_path, '' AS content WHERE false")
-        files = _only(self.spark.read.text(paths, wholetext=True, pathGlobFilter="*.json"), file_names)
+    def texts(self, paths: Iterable[str]) -> DataFrame:
+        """``file_path`` and ``content`` of the JSON files at or in ``paths``. Spark skips files of 0 bytes."""
+        files = self.spark.read.text(self._located(paths), wholetext=True, pathGlobFilter="*.json")
         return _with_lineage(files).selectExpr("file_path", "value AS content")
 
     def text_stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -100,16 +97,13 @@ class RawFolder:
         files = reader.text(f"{self.root}/{feed}", wholetext=True, pathGlobFilter="*.json")
         return _with_lineage(files).withColumnRenamed("value", "content")
 
-    def records(
-        self, folders: Iterable[str], schema: StructType, file_names: Collection[str] | None = None
-    ) -> DataFrame:
-        """A row per record of the JSON files in ``folders``: the struct ``record``, and its lineage.
+    def records(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        """A row per record of the JSON files at or in ``paths``: the struct ``record``, and its lineage.
 
         The parser is lenient, so keep only the rows of files that ``with_file_status`` found sound.
         """
         reader = self.spark.read.schema(schema).options(multiLine=True, pathGlobFilter="*.json", **STRICT_JSON)
-        rows = _only(reader.json([f"{self.root}/{folder}" for folder in folders]), file_names)
-        return _with_lineage(rows, "struct(*) AS record")
+        return _with_lineage(reader.json(self._located(paths)), "struct(*) AS record")
 
     def with_sizes(self, files: DataFrame) -> DataFrame:
         """Add ``size_bytes`` for each ``file_path``, null if it does not exist. No file is opened."""
@@ -138,14 +132,8 @@ class RawFolder:
 
         return self.spark.range(len(folders)).mapInArrow(list_folders, "file_path string, size_bytes bigint")
 
-
-def _only(rows: DataFrame, file_names: Collection[str] | None) -> DataFrame:
-    """Spark applies a filter on file names to the folder's listing, so other files are never opened."""
-    if file_names is None:
-        return rows
-    if not file_names:
-        return rows.where("false")
-    return rows.where(f"_metadata.file_name IN ({', '.join(map(literal, file_names))})")
+    def _located(self, paths: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{path}" for path in paths]
 
 
 def _with_lineage(rows: DataFrame, content: str = "*") -> DataFrame:

@@ -27,6 +27,9 @@ _STREAM_LOG = "_spark_metadata"
 # Broadcasting a delivery's keys costs a second scan, which pays if the files are this many times larger.
 _BROADCAST_PAYOFF = 8
 
+# For more partitions than this, Spark's parallel listing of the whole table is faster than finding each.
+_MAX_NAMED_PARTITIONS = 100
+
 
 class Table:
     """A folder of partitioned Parquet files.
@@ -54,16 +57,21 @@ class Table:
         """The table's fields, none if it does not exist. Unlike ``read``, this lists no data file."""
         return self._schema if self.exists() else StructType()
 
-    def read(self) -> DataFrame:
-        """All rows. Those stored before the table gained a field read null there."""
-        return self._scan().drop(*self.layout.block_columns)
+    def read(self, only: Iterable | None = None) -> DataFrame:
+        """All rows, or ``only`` those with these values in the outermost partition column.
+
+        Rows that were stored before the table gained a field read null there.
+        """
+        self._require_definition()
+        stored = self._scan() if only is None else self._scan(self.layout.columns[:1], {(value,) for value in only})
+        return stored.drop(*self.layout.block_columns)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The rows that agree with some row of ``groups``, read only from partitions that can hold them."""
-        stored = self._scan()
-        if fixed := self.layout.fixed_by(groups.columns):
-            placed = self.layout.place(groups) if self.layout.block_by in groups.columns else groups
-            stored = stored.where(in_partitions(fixed, partitions_of(placed, fixed)))
+        self._require_definition()
+        fixed = self.layout.fixed_by(groups.columns)
+        placed = self.layout.place(groups) if self.layout.block_by in groups.columns else groups
+        stored = self._scan(fixed, partitions_of(placed, fixed)) if fixed else self._scan()
         return attach(stored, groups, groups.columns, "left_semi").drop(*self.layout.block_columns)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
@@ -85,9 +93,9 @@ class Table:
         The columns of ``groups`` must decide a row's partition.
         """
         self._begin_change()
-        stored, rows = self._align(rows)
+        self._require_definition()
         touched = partitions_of(self.layout.place(groups), self.layout.columns)
-        neighbours = stored.where(in_partitions(self.layout.columns, touched))
+        neighbours, rows = self._aligned(self._scan(self.layout.columns, touched), self.layout.place(rows))
         staying = attach(neighbours, groups, groups.columns, "left_anti")
         self._overwrite(staying.unionByName(rows), touched, may_empty=touched)
 
@@ -113,16 +121,8 @@ class Table:
         self._begin_change()
         if self._schema is None:
             self._overwrite(self.layout.place(rows))
-            return
-
-        stored, rows = self._align(rows)
-        per_partition = rows.groupBy(*self.layout.columns).agg(total_bytes(keys)).collect()
-        entered, key_bytes = {row[:-1] for row in per_partition}, sum(row[-1] for row in per_partition)
-        left = self._partitions_left(stored, rows, keys, entered)
-        touched = entered | left
-        merge = merge_few_rows if self._is_worth_broadcasting(key_bytes, touched) else merge_rows
-        neighbours = stored.where(in_partitions(self.layout.columns, touched))
-        self._overwrite(merge(neighbours, rows, keys, keep, version), touched, may_empty=left)
+        else:
+            self._merge(self.layout.place(rows), keys, keep, version)
 
     def declare(self, like: DataFrame) -> None:
         """Create or widen the table to have the columns of ``like``, so that it can be read before rows come."""
@@ -148,6 +148,10 @@ class Table:
         if definition := read_definition(self._folder):
             self._schema, self.layout = definition.schema, definition.layout
 
+    def _require_definition(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}")
+
     def _save_definition(self, schema: StructType) -> None:
         if schema != self._schema:
             add_definition(self._folder, Definition(schema, self.layout))
@@ -157,11 +161,17 @@ class Table:
         if self.catalog_name:
             catalog.register_table(self.spark, self.catalog_name, self.path, Definition(self._schema, self.layout))
 
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}")
-        rows = self.spark.read.schema(self._schema).parquet(self.path)
-        return rows.selectExpr(*map(quoted, self._schema.names))
+    def _scan(self, columns: Sequence[str] = (), partitions: Set[Partition] = frozenset()) -> DataFrame:
+        """The rows whose partition ``columns`` have one of these tuples of values; all rows if none is named.
+
+        Spark lists every file under the folders it is given, so a few partitions are named one by one.
+        """
+        folders = [self.path]
+        if columns and len(partitions) <= _MAX_NAMED_PARTITIONS and not self._folder.has(_STREAM_LOG):
+            folders = [f"{self.path}/{name}" for name in self._folder.matching(self.layout.glob(columns, partitions))]
+        rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+        rows = rows.selectExpr(*map(quoted, self._schema.names))
+        return rows.where(in_partitions(columns, partitions)) if columns else rows
 
     def _widened(self, rows: DataFrame) -> StructType:
         """The schema that the table has once it also holds ``rows``."""
@@ -170,24 +180,27 @@ class Table:
             raise ValueError(f"{self.path} holds another type in: {', '.join(conflicts)}")
         return schema
 
-    def _align(self, rows: DataFrame) -> list[DataFrame]:
-        """The stored rows and ``rows``, both under the widened schema."""
-        stored, placed = self._scan(), self.layout.place(rows)
-        schema = self._widened(placed)
-        return [side if nullable(side.schema) == schema else side.to(schema) for side in (stored, placed)]
+    def _aligned(self, stored: DataFrame, rows: DataFrame) -> list[DataFrame]:
+        """``stored`` and ``rows``, both under the widened schema."""
+        schema = self._widened(rows)
+        return [side if nullable(side.schema) == schema else side.to(schema) for side in (stored, rows)]
 
-    def _partitions_left(
-        self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], entered: Set[Partition]
-    ) -> set[Partition]:
-        """The partitions, besides those that ``rows`` enter, that some of their keys move out of."""
+    def _merge(self, rows: DataFrame, keys: Sequence[str], keep: Sequence[str], version: Sequence[str]) -> None:
+        """Rewrite the partitions that the keys of ``rows`` enter, and any others that they leave."""
         columns, fixed = self.layout.columns, self.layout.fixed_by(keys)
-        if fixed == columns:
-            return set()
-        reachable = {tuple(values[columns.index(column)] for column in fixed) for values in entered}
-        elsewhere = stored.where(in_partitions(fixed, reachable) & ~in_partitions(columns, entered))
-        if elsewhere.isEmpty():
-            return set()
-        return partitions_of(attach(elsewhere, rows.select(*keys), keys, "left_semi"), columns)
+        per_partition = rows.groupBy(*columns).agg(total_bytes(keys)).collect()
+        entered, key_bytes = {row[:-1] for row in per_partition}, sum(row[-1] for row in per_partition)
+        reachable = {tuple(row[column] for column in fixed) for row in per_partition}
+        stored, rows = self._aligned(self._scan(fixed, reachable), rows)
+
+        elsewhere, left = stored.where(~in_partitions(columns, entered)), set()
+        if fixed != columns and not elsewhere.isEmpty():
+            left = partitions_of(attach(elsewhere, rows.select(*keys), keys, "left_semi"), columns)
+        touched = entered | left
+
+        merge = merge_few_rows if self._is_worth_broadcasting(key_bytes, touched) else merge_rows
+        merged = merge(stored.where(in_partitions(columns, touched)), rows, keys, keep, version)
+        self._overwrite(merged, touched, may_empty=left)
 
     def _is_worth_broadcasting(self, key_bytes: int, partitions: Set[Partition]) -> bool:
         """Whether a delivery's keys fit a broadcast and are small beside the files that they are merged into."""

@@ -132,7 +132,7 @@ def test_the_plan_for_large_loads_stores_the_same(warehouse, configure, tmp_path
     configure(MAX_NAMED_MATCHES.setting, 1)
     configure(MAX_BROADCAST_BYTES.setting, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    load_bronze(warehouse, write_files(tmp_path / "raw", FILES), discover_fields=False)
+    load_bronze(warehouse, write_files(tmp_path / "raw", FILES), [2, 43], discover_fields=False)
     assert values(inventory.bronze_by_match(warehouse)) == ROWS_BY_MATCH
     assert "Tags" not in warehouse.read("bronze_events").columns
 

@@ -9,7 +9,6 @@ from pitchlake.cli import REPORTS
 from pitchlake.limits import MAX_BROADCAST_BYTES
 from pitchlake.plans import silver_tables
 from pitchlake.plans.bronze_feeds import FeedDelivery
-from pitchlake.plans.bronze_tables import of_competitions
 from pitchlake.sources.feed_tables import listed_delivery
 from pitchlake.sources.raw_folder import RawFolder
 from pitchlake.sources.schemas import FEED_FILES
@@ -67,9 +66,11 @@ def test_an_analysis_reads_only_the_nested_fields_it_uses(spark, plan_of, small_
     assert "player:struct<id:bigint>" in plan and "location:array" not in plan
 
 
-def test_reading_a_competition_prunes_the_others(spark, plan_of, warehouse):
-    warehouse.table("t").replace_partitions(spark.sql("SELECT 43 competition_id, 1 v"))
-    assert re.search(r"PartitionFilters: \[[^]]* = 43", plan_of(of_competitions(warehouse.read("t"), [43])))
+def test_reading_some_competitions_does_not_even_list_the_files_of_others(spark, warehouse):
+    stored = warehouse.table("t")
+    stored.replace_partitions(table(spark, "competition_id int, v int", [(4, 1), (43, 2), (None, 3)]))
+    assert [file.split("/")[-2] for file in stored.read([4, 5]).inputFiles()] == ["competition_id=4"]
+    assert [stored.read(only).count() for only in ([None], [5], [])] == [1, 0, 0]
 
 
 def test_feed_records_get_their_listing_by_broadcast_only_while_it_is_small(spark, plan_of, configure, tmp_path):
