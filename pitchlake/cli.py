@@ -41,25 +41,25 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.namespace)
+def _warehouse(options: Namespace) -> Warehouse:
+    return Warehouse(get_session(options.master), options.warehouse, options.namespace)
 
 
-def _plan_fetch(spark: SparkSession, options: Namespace) -> DataFrame:
+def _plan_fetch(options: Namespace) -> DataFrame:
     """List which feed files of the catalogued seasons must be downloaded."""
-    return fetch.plan_fetch(fetch.read_catalog(spark, options.catalog), options.raw, options.competition, options.force)
+    catalog = fetch.read_catalog(get_session(options.master), options.catalog)
+    return fetch.plan_fetch(catalog, options.raw, options.competition, options.force)
 
 
-def _load(spark: SparkSession, options: Namespace) -> RunReport:
+def _load(options: Namespace) -> RunReport:
     """Take a raw folder through bronze and silver, and with --gold on to gold."""
-    warehouse = _warehouse(spark, options)
-    return load_all(warehouse, options.raw, options.competition, force=options.force, gold=options.gold)
+    return load_all(_warehouse(options), options.raw, options.competition, force=options.force, gold=options.gold)
 
 
-def _bronze(spark: SparkSession, options: Namespace) -> LoadReport:
+def _bronze(options: Namespace) -> LoadReport:
     """Load a raw folder into the bronze tables."""
     return load_bronze(
-        _warehouse(spark, options),
+        _warehouse(options),
         options.raw,
         options.competition,
         force=options.force,
@@ -68,44 +68,44 @@ def _bronze(spark: SparkSession, options: Namespace) -> LoadReport:
     )
 
 
-def _import_tables(spark: SparkSession, options: Namespace) -> list[str]:
+def _import_tables(options: Namespace) -> list[str]:
     """Load a folder of Parquet feed tables into the bronze tables."""
-    return import_feed_tables(_warehouse(spark, options), options.data)
+    return import_feed_tables(_warehouse(options), options.data)
 
 
-def _silver(spark: SparkSession, options: Namespace) -> RefreshReport:
+def _silver(options: Namespace) -> RefreshReport:
     """Refresh the silver tables from bronze."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     feeds = stored_feeds(warehouse, options.competition, options.since)
     return refresh_silver(warehouse, feeds, check_keys=options.check_keys)
 
 
-def _gold(spark: SparkSession, options: Namespace) -> list[str]:
+def _gold(options: Namespace) -> list[str]:
     """Refresh the gold tables from bronze."""
-    return refresh_gold_from_bronze(_warehouse(spark, options), options.since)
+    return refresh_gold_from_bronze(_warehouse(options), options.since)
 
 
-def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+def _stream(options: Namespace) -> DataFrame:
     """Append feed files to bronze as they land, for the matches that are listed at the start."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(options)
     load_bronze(warehouse, options.raw, force=True, feeds=())
     drain(*ingest.start_bronze_feeds(warehouse, options.raw, options.feeds, options.files_per_batch, options.every))
     ingest.set_aside_empty_files(warehouse, options.raw, options.feeds)
     return inventory.bronze_by_competition(warehouse)
 
 
-def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
+def _inventory(options: Namespace) -> DataFrame:
     """Count the rows of every table in a warehouse."""
     tables = (*BRONZE_TABLES, QUARANTINE, *SILVER_TABLES, FACTS_TABLE, *GOLD_TABLES)
-    return inventory.rows_by_table(Warehouse(spark, options.warehouse), tables).sort("table_name")
+    return inventory.rows_by_table(Warehouse(get_session(options.master), options.warehouse), tables).sort("table_name")
 
 
-def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+def _report(options: Namespace) -> DataFrame:
     """Run an analysis, model or audit over a folder of feed tables."""
-    return REPORTS[options.name](spark, options.data)
+    return REPORTS[options.name](get_session(options.master), options.data)
 
 
-def _list_reports(spark: SparkSession, options: Namespace) -> str:
+def _list_reports(options: Namespace) -> str:
     """List the reports and what each returns."""
     return "\n".join(f"{name}: {inspect.getdoc(report)}" for name, report in sorted(REPORTS.items()))
 
@@ -166,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pitchlake").setLevel(logging.INFO)
-    result = options.run(get_session(options.master), options)
+    result = options.run(options)
     if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):

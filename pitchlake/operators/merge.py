@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.keyed import attach
-
 
 def merge_rows(
     stored: DataFrame,
@@ -27,19 +25,3 @@ def merge_rows(
     kept = {name: F.when(replaces_next, F.lead(name).over(best_first)).otherwise(F.col(name)) for name in keep}
     placed = candidates.withColumns({**kept, "_place": F.row_number().over(best_first)})
     return placed.where("_place = 1").drop("_place", "_is_new")
-
-
-def merge_few_rows(
-    stored: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    keep: Sequence[str] = (),
-    version: Sequence[str] = (),
-) -> DataFrame:
-    """``merge_rows`` for incoming keys that were measured to fit a broadcast.
-
-    The stored rows that the delivery does not name bypass the merge, unsorted and unshuffled.
-    """
-    named = F.broadcast(incoming.select(*keys))
-    merged = merge_rows(attach(stored, named, keys, "left_semi"), incoming, keys, keep, version)
-    return attach(stored, named, keys, "left_anti").unionByName(merged)

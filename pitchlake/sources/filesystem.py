@@ -1,6 +1,7 @@
 """Small questions to whatever file system a path is on."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -22,9 +23,10 @@ class Folder:
         """Whether a file or folder exists."""
         return self._fs.exists(self._path(name))
 
-    def size_bytes(self, name: str = "") -> int:
-        """The size of a file, or of all files under a folder; 0 if it does not exist."""
-        return self._fs.getContentSummary(self._path(name)).getLength() if self.has(name) else 0
+    def usage(self, names: Iterable[str]) -> tuple[int, int]:
+        """The number of files under those of these folders that exist, and their total bytes."""
+        found = [self._fs.getContentSummary(self._path(name)) for name in names if self.has(name)]
+        return sum(folder.getFileCount() for folder in found), sum(folder.getLength() for folder in found)
 
     def names(self, name: str = "") -> list[str]:
         """The entries of a small folder, sorted; none if it does not exist."""

@@ -5,16 +5,17 @@ writer at a time, and a reader can meet a moment in which only some partitions h
 """
 
 from collections.abc import Iterable, Mapping, Sequence, Set
-from itertools import accumulate
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pitchlake.functions.text import quoted
 from pitchlake.limits import MAX_BROADCAST_BYTES
 from pitchlake.operators.keyed import attach, require_unique, total_bytes
-from pitchlake.operators.merge import merge_few_rows, merge_rows
+from pitchlake.operators.merge import merge_rows
 from pitchlake.operators.schema import nullable, widen
 from pitchlake.sources import catalog
 from pitchlake.sources.definition import DEFINITIONS_FOLDER, Definition, add_definition, read_definition
@@ -27,8 +28,12 @@ _STREAM_LOG = "_spark_metadata"
 # Broadcasting a delivery's keys costs a second scan, which pays if the files are this many times larger.
 _BROADCAST_PAYOFF = 8
 
-# For more partitions than this, Spark's parallel listing of the whole table is faster than finding each.
-_MAX_NAMED_PARTITIONS = 100
+# Such an upsert adds a small file to each partition. Once there are too many, a shuffle gathers them again.
+_SPARE_FILES_PER_PARTITION = 8
+_SMALL_FILE_BYTES = 8 * 2**20
+
+# The most partition folders that are looked up one by one.
+_MAX_NAMED_FOLDERS = 100
 
 
 class Table:
@@ -84,8 +89,8 @@ class Table:
         self._begin_change()
         if partitions is not None:
             partitions = {value if isinstance(value, tuple) else (value,) for value in partitions}
-        named = partitions or set()
-        self._overwrite(self.layout.place(rows), partitions, may_empty=named, balance=len(named) != 1)
+        named, placed = partitions or set(), self.layout.place(rows)
+        self._overwrite(placed if len(named) == 1 else self.layout.balanced(placed), partitions, may_empty=named)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that agree with some row of ``groups``.
@@ -97,7 +102,7 @@ class Table:
         touched = partitions_of(self.layout.place(groups), self.layout.columns)
         neighbours, rows = self._aligned(self._scan(self.layout.columns, touched), self.layout.place(rows))
         staying = attach(neighbours, groups, groups.columns, "left_anti")
-        self._overwrite(staying.unionByName(rows), touched, may_empty=touched)
+        self._overwrite(self.layout.balanced(staying.unionByName(rows)), touched, may_empty=touched)
 
     def upsert(
         self,
@@ -120,7 +125,7 @@ class Table:
             require_unique(rows, keys)
         self._begin_change()
         if self._schema is None:
-            self._overwrite(self.layout.place(rows))
+            self._overwrite(self.layout.balanced(self.layout.place(rows)))
         else:
             self._merge(self.layout.place(rows), keys, keep, version)
 
@@ -167,7 +172,7 @@ class Table:
         Spark lists every file under the folders it is given, so a few partitions are named one by one.
         """
         folders = [self.path]
-        if columns and len(partitions) <= _MAX_NAMED_PARTITIONS and not self._folder.has(_STREAM_LOG):
+        if columns and len(partitions) <= _MAX_NAMED_FOLDERS and not self._folder.has(_STREAM_LOG):
             folders = [f"{self.path}/{name}" for name in self._folder.matching(self.layout.glob(columns, partitions))]
         rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
         rows = rows.selectExpr(*map(quoted, self._schema.names))
@@ -198,29 +203,30 @@ class Table:
             left = partitions_of(attach(elsewhere, rows.select(*keys), keys, "left_semi"), columns)
         touched = entered | left
 
-        merge = merge_few_rows if self._is_worth_broadcasting(key_bytes, touched) else merge_rows
-        merged = merge(stored.where(in_partitions(columns, touched)), rows, keys, keep, version)
-        self._overwrite(merged, touched, may_empty=left)
+        neighbours = stored.where(in_partitions(columns, touched))
+        if key_bytes <= MAX_BROADCAST_BYTES.get(self.spark) and self._is_worth_copying(touched, key_bytes):
+            # The rows that the delivery does not name go from file to file without a shuffle.
+            named = F.broadcast(rows.select(*keys))
+            merged = merge_rows(attach(neighbours, named, keys, "left_semi"), rows, keys, keep, version)
+            result = attach(neighbours, named, keys, "left_anti").unionByName(self.layout.balanced(merged))
+        else:
+            result = self.layout.balanced(merge_rows(neighbours, rows, keys, keep, version))
+        self._overwrite(result, touched, may_empty=left)
 
-    def _is_worth_broadcasting(self, key_bytes: int, partitions: Set[Partition]) -> bool:
-        """Whether a delivery's keys fit a broadcast and are small beside the files that they are merged into."""
-        if key_bytes > MAX_BROADCAST_BYTES.get(self.spark):
-            return False
-        sizes = (self._folder.size_bytes(partition_folder(self.layout.columns, values)) for values in partitions)
-        return any(total > _BROADCAST_PAYOFF * key_bytes for total in accumulate(sizes))
+    def _is_worth_copying(self, partitions: Set[Partition], key_bytes: int) -> bool:
+        """Whether these partitions are large beside a delivery, and not yet split into too many small files."""
+        folders = [partition_folder(self.layout.columns, values) for values in islice(partitions, _MAX_NAMED_FOLDERS)]
+        files, size_bytes = self._folder.usage(folders)
+        tolerated_files = _SPARE_FILES_PER_PARTITION * len(folders) + size_bytes / _SMALL_FILE_BYTES
+        return size_bytes > _BROADCAST_PAYOFF * key_bytes and files < tolerated_files
 
     def _overwrite(
-        self,
-        rows: DataFrame,
-        partitions: Set[Partition] | None = None,
-        may_empty: Set[Partition] = frozenset(),
-        balance: bool = True,
+        self, rows: DataFrame, partitions: Set[Partition] | None = None, may_empty: Set[Partition] = frozenset()
     ) -> None:
         """The table is created before its first files are written, but widened only once later ones are."""
         schema = self._widened(rows)
         if self._schema is None:
             self._save_definition(schema)
-        rows = self.layout.balanced(rows) if balance else rows
         overwrite_partitions(rows, self._folder, self.layout, partitions, may_empty)
         self._save_definition(schema)
         self._register()

@@ -1,6 +1,7 @@
 """The whole load and the reports, as the command line runs them."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,3 +83,8 @@ def test_every_report_is_listed_with_a_description(run):
     described = dict(line.split(": ", 1) for line in run("reports").splitlines())
     assert set(described) == set(REPORTS)
     assert "None" not in described.values()
+
+
+def test_every_report_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/reports.md").read_text()
+    assert [name for name in REPORTS if f"`{name}`" not in catalogue] == []

@@ -1,5 +1,7 @@
-"""Every query that SQL can state returns what DuckDB returns."""
+"""Every query that SQL can state returns what DuckDB returns, and the others stand up to odd input."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchlake.cli import REPORTS
@@ -25,6 +27,28 @@ SIZE_DEPENDENT = {
     "team_shot_profile": (MAX_GROUP_ROWS, 5),
 }
 
+# The keys of the queries that SQL cannot state. Other modules test their values.
+KEYS_WITHOUT_SQL = {
+    "approx_distinct_players": ["level", "competition_id", "season_id"],
+    "approx_move_distance_quantiles": ["team_id", "event_type"],
+    "expected_goals_calibration": ["is_holdout", "band_start"],
+    "expected_goals_model": ["match_id", "event_id"],
+    "frame_space_control": ["match_id", "event_id"],
+    "frame_team_shape": ["match_id", "event_id", "side"],
+    "pass_completion_model": ["match_id", "event_id"],
+    "passing_above_expectation": ["player_id"],
+    "passing_network_communities": ["competition_id", "season_id", "team_id", "player_id"],
+    "passing_network_pagerank": ["competition_id", "season_id", "team_id", "player_id"],
+    "passing_network_path_centrality": ["match_id", "team_id", "player_id"],
+    "player_role_clusters": ["player_id"],
+    "scoring_chance_model": ["match_id", "event_id"],
+    "similar_players": ["player_id", "similarity_rank"],
+}
+
+
+def test_every_query_has_a_statement_or_a_key():
+    assert sorted([*STATEMENTS, *KEYS_WITHOUT_SQL]) == sorted(REPORTS)
+
 
 @pytest.mark.parametrize("data", ["small_data", "odd_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -43,7 +67,14 @@ def test_plan_for_large_groups_gives_the_same(spark, configure, odd_data, name):
     assert_same_rows(REPORTS[name](spark, odd_data).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", [*sorted(set(REPORTS) - set(STATEMENTS)), "gold_refresh", "expected_threat_actions"])
+@pytest.mark.parametrize("name", KEYS_WITHOUT_SQL)
+def test_odd_rows_give_each_key_once_and_only_finite_numbers(spark, odd_data, name):
+    result = REPORTS[name](spark, odd_data).toArrow()
+    assert 0 < len(result) == len(result.group_by(KEYS_WITHOUT_SQL[name]).aggregate([]))
+    assert all(np.isfinite(column).all() for column in result.columns if pa.types.is_floating(column.type))
+
+
+@pytest.mark.parametrize("name", [*KEYS_WITHOUT_SQL, "gold_refresh", "expected_threat_actions"])
 def test_tables_without_rows_give_no_rows(spark, empty_data, name):
     overall_rows = 1 if name == "approx_distinct_players" else 0
     assert len(REPORTS[name](spark, empty_data).collect()) == overall_rows

@@ -150,13 +150,22 @@ def test_an_upsert_rewrites_only_the_blocks_of_its_ids(warehouse, rows, files):
     assert values(warehouse.read("t")) == [(1, "14", "new"), (1, "3", "old"), (1, "odd", "old")]
 
 
-def test_replacing_groups_removes_their_rows_that_no_longer_apply(warehouse, rows):
+def test_small_upserts_do_not_pile_up_small_files(warehouse, rows, files):
+    fragmented = warehouse.table("t")
+    fragmented.replace_partitions(rows(*((1, str(number), "old") for number in range(40))).repartition(20, "id"), [1])
+    assert len(files()) > 10
+    fragmented.upsert(rows((1, "0", "new")), ["id"])
+    assert (len(files()), fragmented.read().count()) == (1, 40)
+
+
+def test_replacing_groups_removes_their_rows_that_no_longer_apply(warehouse, rows, files):
     grouped = warehouse.table("t", Layout(block_by="id", ids_per_block=10))
     grouped.replace_partitions(rows((1, "1", "x"), (1, "1", "y"), (1, "2", "x"), (1, "11", "x")))
     groups = rows((1, "1", None), (1, "11", None)).select("id")
     assert grouped.read_groups(groups).count() == 3
     grouped.replace_groups(rows((1, "1", "z")), groups)
     assert values(grouped.read()) == [(1, "1", "z"), (1, "2", "x")]
+    assert len(files("id_block=0")) == 1
 
 
 def test_a_folder_of_other_files_is_never_written_to(warehouse, rows, tmp_path):
