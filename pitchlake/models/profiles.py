@@ -33,14 +33,21 @@ def similar_players(profiles: DataFrame, count: int = 5, reach: float = 0.5) ->
 
 def player_roles(profiles: DataFrame, roles: int = 6, seed: int = 1) -> DataFrame:
     """Group players into ``roles`` by k-means, with each player's distance from the mean of their role."""
-    players = checkpoint(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if players.isEmpty():
-        assigned = players.withColumn("role_id", F.lit(0))
-    else:
-        assigned = KMeans(k=roles, seed=seed, tol=1e-3, predictionCol="role_id").fit(players).transform(players)
+    assigned = _with_roles(checkpoint(profiles), roles, seed)
     means = ", ".join(f"avg(profile[{zone}])" for zone in range(ZONES.size))
     one_per_role = F.broadcast(assigned.groupBy("role_id").agg(F.expr(f"array({means}) AS centre")))
     squares = "aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
     return assigned.join(one_per_role, "role_id").selectExpr(
         "player_id", "event_count", "role_id", f"sqrt({squares}) AS centre_distance"
     )
+
+
+def _with_roles(profiles: DataFrame, roles: int, seed: int) -> DataFrame:
+    """Spark's k-means fails unless it draws ``k`` different starting points, so equal profiles are one point."""
+    features = array_to_vector(F.col("profile"))
+    points = checkpoint(profiles.groupBy("profile").count())
+    k = min(roles, points.count())
+    if k < 2:
+        return profiles.withColumn("role_id", F.lit(0))
+    k_means = KMeans(k=k, initSteps=k - 1, seed=seed, tol=1e-3, weightCol="count", predictionCol="role_id")
+    return k_means.fit(points.withColumn("features", features)).transform(profiles.withColumn("features", features))

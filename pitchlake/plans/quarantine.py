@@ -19,9 +19,9 @@ QUARANTINE = "quarantine"
 _ENTRY = record(feed=TEXT, file_path=TEXT, reason=TEXT, record=TEXT)
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
+def rejected_files(checked: DataFrame) -> DataFrame:
     """Quarantine entries for those files whose ``status`` rules them out."""
-    return judged.where(f"status IN {REJECTED_STATUSES}").selectExpr("feed", "file_path", "status AS reason")
+    return checked.where(f"status IN {REJECTED_STATUSES}").selectExpr("feed", "file_path", "status AS reason")
 
 
 def empty_files(sized: DataFrame) -> DataFrame:

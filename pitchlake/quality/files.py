@@ -20,9 +20,9 @@ _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bo
 def validate_files(warehouse: Warehouse, files: DataFrame, checked_at: datetime | None = None) -> DataFrame:
     """The status of every file. Those that are misnamed, empty or malformed also go into quarantine."""
     columns = ("file_path", "feed", "match_id", "size_bytes", "status", "record_count")
-    judged = checkpoint(with_file_status(files).select(*columns))
-    quarantine.set_aside(warehouse, quarantine.rejected_files(judged), checked_at or datetime.now(UTC))
-    return judged
+    checked = checkpoint(with_file_status(files).select(*columns))
+    quarantine.set_aside(warehouse, quarantine.rejected_files(checked), checked_at or datetime.now(UTC))
+    return checked
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The links that events make to others of their match through ``related_events``."""
+"""The links that events make to others of their match through ``related_events``.
+
+Links stay within a match, so one shuffle by match settles all matches but crowded ones, which take joins.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +13,25 @@ from pitchlake.operators.crowding import by_group_size, crowded_groups
 from pitchlake.operators.graphs.components import connected_components, smallest_connected
 from pitchlake.operators.keyed import attach
 
-_MATCH = "string(match_id) AS match_id"
-
-
-def _mentions(events: DataFrame, *also: str) -> DataFrame:
-    listed = events.selectExpr(_MATCH, "id AS event_id", "index", *also, "explode(related_events) AS related_id")
-    return listed.where("related_id IS NOT NULL").distinct()
-
-
-def _targets(events: DataFrame, *also: str) -> DataFrame:
-    return events.selectExpr(_MATCH, "id AS related_id", "index AS related_index", *also).distinct()
+_MENTION = ("match_id", "event_id", "index", "event_type")
 
 
 def related_event_links(events: DataFrame) -> DataFrame:
     """Each distinct link, classed as ``self``, ``dangling``, ``mutual`` or ``one_way``.
 
-    The two directions of a link meet in one group, so no event's list is ever searched or copied.
+    The two directions of a link meet in one group, so no event's list is ever copied to its partners.
     """
-    pair = "PARTITION BY match_id, least(event_id, related_id), greatest(event_id, related_id)"
-    links = _mentions(events, "type.name AS event_type").selectExpr("*", f"count(*) OVER ({pair}) AS directions")
-    targets = _targets(events, "type.name AS related_type")
-    return attach(links, targets, ["match_id", "related_id"], "left").selectExpr(
+    crowded = crowded_groups(_linkable(events), ["match_id"])
+    links = by_group_size(_linkable(events), crowded, _resolve_by_match, _resolve_by_join)
+    directions = "count(*) OVER (PARTITION BY match_id, least(event_id, related_id), greatest(event_id, related_id))"
+    return links.selectExpr(
         "match_id",
         "event_id",
         "related_id",
-        """CASE WHEN event_id = related_id THEN 'self'
-                WHEN related_index IS NULL THEN 'dangling'
-                WHEN directions = 2 THEN 'mutual'
-                ELSE 'one_way' END AS link_status""",
+        f"""CASE WHEN event_id = related_id THEN 'self'
+                 WHEN related_index IS NULL THEN 'dangling'
+                 WHEN {directions} = 2 THEN 'mutual'
+                 ELSE 'one_way' END AS link_status""",
         "event_type",
         "related_type",
         "related_index - index AS index_gap",
@@ -45,23 +39,52 @@ def related_event_links(events: DataFrame) -> DataFrame:
 
 
 def related_event_chains(events: DataFrame) -> DataFrame:
-    """Each event with the play that its links make it part of, named by that play's first event.
+    """Each event with the play that its links make it part of, named by that play's first event."""
+    crowded = crowded_groups(_linkable(events), ["match_id"])
+    return by_group_size(_linkable(events), crowded, _chains_by_match, _chains_by_joins)
 
-    Links stay within a match, so one shuffle by match settles all matches but the crowded ones.
-    """
-    return by_group_size(events, crowded_groups(events, ["match_id"]), _chains_by_match, _chains_by_joins)
+
+def _linkable(events: DataFrame) -> DataFrame:
+    return events.selectExpr(
+        "string(match_id) AS match_id", "id AS event_id", "index", "type.name AS event_type", "related_events"
+    )
+
+
+def _resolve_by_match(events: DataFrame) -> DataFrame:
+    """Each distinct mention with its target. Every event also mentions itself, to meet those that name it."""
+    mentions = (
+        events.repartition("match_id")
+        .distinct()
+        .withColumn("lists_itself", F.expr("array_contains(related_events, event_id)"))
+        .withColumn("related_id", F.expr("explode(array_union(array(event_id), coalesce(related_events, array())))"))
+    )
+    of_target = "max(if(event_id = related_id, {}, NULL)) OVER (PARTITION BY match_id, related_id)"
+    return (
+        mentions.where("related_id IS NOT NULL")
+        .withColumn("related_index", F.expr(of_target.format("index")))
+        .withColumn("related_type", F.expr(of_target.format("event_type")))
+        .where("event_id != related_id OR lists_itself")
+        .drop("lists_itself", "related_events")
+    )
+
+
+def _resolve_by_join(events: DataFrame) -> DataFrame:
+    """The same as ``_resolve_by_match``, without bringing a match together."""
+    mentions = events.selectExpr(*_MENTION, "explode(related_events) AS related_id").where("related_id IS NOT NULL")
+    targets = events.select(*_MENTION).toDF("match_id", "related_id", "related_index", "related_type")
+    return attach(mentions.distinct(), targets.distinct(), ["match_id", "related_id"], "left")
 
 
 def _chains_by_match(events: DataFrame) -> DataFrame:
-    matches = events.selectExpr(_MATCH, "id", "index", "related_events").groupBy("match_id")
+    matches = events.drop("event_type").groupBy("match_id")
     return matches.applyInArrow(_chains_of, "match_id string, event_id string, chain_id string, chain_size bigint")
 
 
 def _chains_of(match: pa.Table) -> pa.Table:
     """Events are numbered in the order of play, so the smallest number of a chain is its first event."""
-    ids = match.sort_by([("index", "ascending"), ("id", "ascending")])["id"].unique()
+    ids = match.sort_by([("index", "ascending"), ("event_id", "ascending")])["event_id"].unique()
     related = match["related_events"].combine_chunks()
-    src = pc.index_in(match["id"], ids).take(pc.list_parent_indices(related))
+    src = pc.index_in(match["event_id"], ids).take(pc.list_parent_indices(related))
     dst = pc.index_in(related.flatten(), ids)
     first = smallest_connected(len(ids), src.filter(dst.is_valid()).to_numpy(), dst.drop_null().to_numpy())
     match_id, sizes = pa.repeat(match["match_id"][0], len(ids)), np.bincount(first)[first]
@@ -69,14 +92,15 @@ def _chains_of(match: pa.Table) -> pa.Table:
 
 
 def _chains_by_joins(events: DataFrame) -> DataFrame:
-    links = attach(_mentions(events), _targets(events), ["match_id", "related_id"]).selectExpr(
+    resolved = _resolve_by_join(events).where("related_index IS NOT NULL")
+    links = resolved.selectExpr(
         "struct(match_id, index, event_id) AS src",
         "struct(match_id, related_index AS index, related_id AS event_id) AS dst",
     )
     linked = connected_components(links).selectExpr("node.match_id", "node.event_id", "root.event_id AS chain_id")
     sizes = linked.groupBy("match_id", "chain_id").agg(F.count("*").alias("chain_size"))
     chained = attach(linked, sizes, ["match_id", "chain_id"])
-    every_event = events.selectExpr(_MATCH, "id AS event_id").distinct()
+    every_event = events.select("match_id", "event_id").distinct()
     return attach(every_event, chained, ["match_id", "event_id"], "left").selectExpr(
         "match_id", "event_id", "coalesce(chain_id, event_id) AS chain_id", "coalesce(chain_size, 1) AS chain_size"
     )

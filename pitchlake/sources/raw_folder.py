@@ -43,7 +43,7 @@ def expected_files(matches: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFram
 
 
 def with_file_status(files: DataFrame) -> DataFrame:
-    """Judge files by ``file_path`` and ``content``: misnamed, empty, malformed, no_records or ok.
+    """Classify files by ``file_path`` and ``content``: misnamed, empty, malformed, no_records or ok.
 
     Adds ``feed``, ``match_id``, ``size_bytes``, ``record_count`` and ``status``.
     """

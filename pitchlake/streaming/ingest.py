@@ -44,9 +44,9 @@ def start_bronze_feeds(
     listings = warehouse.read(MATCHES_TABLE).where("match_id IS NOT NULL").select(*LISTING).distinct()
 
     streams = []
-    for feed, judged in files.items():
+    for feed, checked in files.items():
         parsed = F.when(F.expr("status = 'ok'"), F.from_json("content", ArrayType(FEED_FILES[feed]), STRICT_JSON))
-        records = attach(judged, listings, ["match_id"]).select(F.inline(parsed), *LISTING, *FILE_COLUMNS)
+        records = attach(checked, listings, ["match_id"]).select(F.inline(parsed), *LISTING, *FILE_COLUMNS)
         appender = warehouse.table(TABLE_OF_FEED[feed]).stream_appender(with_load_time(records))
         streams.append(start(appender, warehouse, TABLE_OF_FEED[feed], every))
 

@@ -128,3 +128,12 @@ def test_roles_explain_much_of_how_profiles_differ(players):
     centres = np.array([vectors[roles == role].mean(axis=0) for role in roles])
     assert distances == pytest.approx(np.linalg.norm(vectors - centres, axis=1))
     assert np.sum(distances**2) <= 0.6 * np.sum((vectors - vectors.mean(axis=0)) ** 2)
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 6, 7])
+def test_equal_profiles_share_a_role_however_few_there_are(spark, distinct):
+    one_zone_each = [(player, 30, np.eye(24)[player % distinct].tolist()) for player in range(42)]
+    found = profiles.player_roles(table(spark, "player_id int, event_count int, profile array<double>", one_zone_each))
+    role_of_profile = set(values(found, f"player_id % {distinct}", "role_id"))
+    assert len(role_of_profile) == distinct
+    assert {role for _, role in role_of_profile} == set(range(min(distinct, 6)))

@@ -20,6 +20,7 @@ MOST_SHUFFLES = {
     "frame_proximity": 1,
     "goal_assists": 1,
     "possession_sequences": 1,
+    "related_event_links": 1,
     "shot_frame_geometry": 1,
     "event_sequence_audit": 2,
     "game_state_splits": 2,

@@ -22,6 +22,7 @@ SIZE_DEPENDENT = {
     "possession_pass_motifs": (MAX_GROUP_ROWS, 3),
     "possession_sequences": (MAX_GROUP_ROWS, 20),
     "related_event_chains": (MAX_GROUP_ROWS, 90),
+    "related_event_links": (MAX_GROUP_ROWS, 90),
     "silver_upsert_corrections": (MAX_BROADCAST_BYTES, 0),
     "team_rolling_form": (MAX_GROUP_ROWS, 2),
     "team_shot_profile": (MAX_GROUP_ROWS, 5),
