@@ -20,14 +20,14 @@ from pitchlake.plans import quarantine
 from pitchlake.plans.bronze_tables import FILE_COLUMNS, LOAD_DATE, LOAD_TIME, TABLE_OF_FEED, with_load_time
 from pitchlake.runtime import checkpoint
 from pitchlake.sources.field_discovery import record_schema, shape_of_files
-from pitchlake.sources.raw_folder import RawFolder, expected_files, with_file_status
+from pitchlake.sources.raw_folder import RawFolder, expected_files, with_file_status, with_lineage
 from pitchlake.sources.schemas import FEED_FILES
 from pitchlake.sources.versions import LISTING
 from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_LISTED_FILE = ("file_path", *LISTING)
+_LISTED_FILE = ("file_uri", *LISTING, *FILE_COLUMNS)
 _ADDED_COLUMNS = (*LISTING, *FILE_COLUMNS, LOAD_DATE, LOAD_TIME)
 
 
@@ -85,7 +85,7 @@ class FeedDelivery:
         if self._found[feed].listing_bytes <= MAX_BROADCAST_BYTES.get(self._raw.spark):
             sound = F.broadcast(sound)
         in_files = StructType([field for field in schema if field.name.lower() not in _ADDED_COLUMNS])
-        records = attach(self._raw.records(self._paths[feed], in_files), sound, ["file_path"])
+        records = attach(self._raw.records(self._paths[feed], in_files), sound, ["file_uri"])
         return records.select("record.*", *LISTING, *FILE_COLUMNS)
 
     def store(self, feed: str, warehouse: Warehouse, loaded_at: datetime) -> list[str]:
@@ -110,6 +110,6 @@ class FeedDelivery:
 def _inspect(texts: DataFrame, discover_fields: bool) -> DataFrame:
     """From one scan: a row per file with its ``status``, and per feed a row without a path with its ``shape``."""
     twice = with_file_status(texts).selectExpr("*", "explode(array(true, false)) AS for_feed")
-    per_file = (F.expr(f"if(for_feed, NULL, {name}) AS {name}") for name in ("file_path", "match_id", "status"))
+    per_file = (F.expr(f"if(for_feed, NULL, {name}) AS {name}") for name in ("file_uri", "match_id", "status"))
     sound_content = F.expr(f"if({discover_fields} AND for_feed AND status = 'ok', content, '[]')")
-    return twice.groupBy("feed", *per_file).agg(shape_of_files(sound_content).alias("shape"))
+    return with_lineage(twice.groupBy("feed", *per_file).agg(shape_of_files(sound_content).alias("shape")))

@@ -10,11 +10,12 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.functions.text import STRICT_JSON, json_record_count
+from pitchlake.runtime import default_settings
 from pitchlake.sources.filesystem import Folder, task_filesystem
 from pitchlake.sources.schemas import FEEDS
 
@@ -23,6 +24,10 @@ REJECTED_STATUSES = ("misnamed", "empty", "malformed")
 
 _SEASON_PATH = rf"^{SEASON_FOLDER}/(\d+)/[^/]+\.json\z"
 _FEED_PATH = rf"^(?:{'|'.join(FEEDS)})/(\d+)\.json\z"
+_FILE_URI = "_metadata.file_path AS file_uri"
+
+# By itself, Spark starts a task for every path that it has to look up.
+_PATHS_PER_TASK = 32
 
 
 def match_id_of(file_path: str) -> Column:
@@ -42,6 +47,18 @@ def expected_files(matches: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFram
     return pairs.selectExpr("*", "concat(feed, '/', match_id, '.json') AS file_path")
 
 
+def with_lineage(files: DataFrame) -> DataFrame:
+    """From ``file_uri``, add the full ``_file_path``, the ``_file_name`` and the relative ``file_path``."""
+    # Spark reports locations percent-encoded, and leaves a plus sign as it is.
+    decoded = "url_decode(replace(file_uri, '+', '%2B'))"
+    folder_above = "split_part(_file_path, '/', -2)"
+    return files.selectExpr("*", f"{decoded} AS _file_path").selectExpr(
+        "*",
+        "substring_index(_file_path, '/', -1) AS _file_name",
+        f"substring_index(_file_path, '/', if({folder_above} IN {FEEDS}, -2, -3)) AS file_path",
+    )
+
+
 def with_file_status(files: DataFrame) -> DataFrame:
     """Classify files by ``file_path`` and ``content``: misnamed, empty, malformed, no_records or ok.
 
@@ -67,7 +84,7 @@ def with_file_status(files: DataFrame) -> DataFrame:
 
 
 class RawFolder:
-    """Reads a raw folder. ``file_path`` columns are relative to it; ``_file_path`` is the full location."""
+    """Reads a raw folder. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -85,9 +102,9 @@ class RawFolder:
         return {f"{SEASON_FOLDER}/{name}": int(name) for name in names if wanted is None or int(name) in wanted}
 
     def texts(self, paths: Iterable[str]) -> DataFrame:
-        """``file_path`` and ``content`` of the JSON files at or in ``paths``. Spark skips files of 0 bytes."""
-        files = self.spark.read.text(self._located(paths), wholetext=True, pathGlobFilter="*.json")
-        return _with_lineage(files).selectExpr("file_path", "value AS content")
+        """``content`` and lineage of each JSON file at or in ``paths``. Spark skips files of 0 bytes."""
+        files = self._load(self.spark.read.format("text").option("wholetext", True), paths)
+        return with_lineage(files.selectExpr(_FILE_URI, "value AS content"))
 
     def text_stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """Each JSON file of a feed as it lands, with its ``content`` and lineage."""
@@ -95,15 +112,15 @@ class RawFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         files = reader.text(f"{self.root}/{feed}", wholetext=True, pathGlobFilter="*.json")
-        return _with_lineage(files).withColumnRenamed("value", "content")
+        return with_lineage(files.selectExpr(_FILE_URI, "value AS content"))
 
     def records(self, paths: Iterable[str], schema: StructType) -> DataFrame:
-        """A row per record of the JSON files at or in ``paths``: the struct ``record``, and its lineage.
+        """A row per record of the JSON files at or in ``paths``: the struct ``record``, and its ``file_uri``.
 
         The parser is lenient, so keep only the rows of files that ``with_file_status`` found sound.
         """
-        reader = self.spark.read.schema(schema).options(multiLine=True, pathGlobFilter="*.json", **STRICT_JSON)
-        return _with_lineage(reader.json(self._located(paths)), "struct(*) AS record")
+        reader = self.spark.read.format("json").schema(schema).options(multiLine=True, **STRICT_JSON)
+        return self._load(reader, paths).selectExpr(_FILE_URI, "struct(*) AS record")
 
     def with_sizes(self, files: DataFrame) -> DataFrame:
         """Add ``size_bytes`` for each ``file_path``, null if it does not exist. No file is opened."""
@@ -132,16 +149,8 @@ class RawFolder:
 
         return self.spark.range(len(folders)).mapInArrow(list_folders, "file_path string, size_bytes bigint")
 
-    def _located(self, paths: Iterable[str]) -> list[str]:
-        return [f"{self.root}/{path}" for path in paths]
-
-
-def _with_lineage(rows: DataFrame, content: str = "*") -> DataFrame:
-    # Spark reports locations percent-encoded, and leaves a plus sign as it is.
-    location = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    folder_above = "split_part(_file_path, '/', -2)"
-    return rows.selectExpr(content, f"{location} AS _file_path").selectExpr(
-        "*",
-        "substring_index(_file_path, '/', -1) AS _file_name",
-        f"substring_index(_file_path, '/', if({folder_above} IN {FEEDS}, -2, -3)) AS file_path",
-    )
+    def _load(self, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+        located = [f"{self.root}/{path}" for path in paths]
+        tasks = len(located) // _PATHS_PER_TASK + 1
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+            return reader.load(located, pathGlobFilter="*.json")
