@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 _LAUNCH_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
+    # Ten tables that are built side by side generate more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column more than doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -70,6 +70,19 @@ def test_imported_tables_give_the_same_analytics_as_the_feed_tables(run, spark,
     assert_same_rows(from_warehouse.toArrow(), REPORTS["team_shot_profile"](spark, odd_data).toArrow())
 
 
+def test_a_load_goes_on_without_the_tables_of_an_absent_feed(run, warehouse, tmp_path):
+    raw = write_files(tmp_path / "raw", {name: FILES[name] for name in ("matches/43/1.json", "lineups/1.json")})
+    report = json.loads(run("load", "--raw", raw, "--warehouse", warehouse.root))
+    assert report["silver"]["refreshed"] == ["silver_match_lineups", "silver_match_player_positions"]
+    assert "silver_360_frames" in report["silver"]["without_feed"]
+
+
+def test_streamed_bronze_tables_can_be_refined_like_any_other(run, warehouse, tmp_path):
+    run("stream", "--raw", write_files(tmp_path / "raw", FILES), "--warehouse", warehouse.root, "--feeds", "lineups")
+    run("silver", "--warehouse", warehouse.root, "--competition", 43)
+    assert values(warehouse.read("silver_match_lineups"), "player_id") == [(None,), (1,), (2,)]
+
+
 def test_the_inventory_counts_absent_tables_as_empty(run, tmp_path):
     run("inventory", "--warehouse", tmp_path / "new", "--output", tmp_path / "counts")
     assert {"table_name": "silver_pass", "row_count": 0} in pq.read_table(tmp_path / "counts").to_pylist()

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from pitchlake.runtime import materialize, run_jobs, shared_folder
+from pitchlake.runtime import default_settings, materialize, run_jobs, shared_folder
 
 
 def session(master, checkpoint_dir=None):
@@ -36,6 +36,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(chosen)
+    with default_settings(spark, {chosen: "77", left_open: "77"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == (before, "77")
+    assert spark.conf.get(left_open, None) is None
+
+
 @pytest.mark.parametrize("parallelism", [1, 4])
 def test_jobs_return_in_order_and_a_failure_is_raised(spark, parallelism):
     assert run_jobs(spark, [spark.range(size).count for size in (3, 1, 2)], parallelism) == [3, 1, 2]
