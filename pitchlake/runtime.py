@@ -82,10 +82,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``checkpoint`` as Parquet: slower to begin, but compact, readable by column, and of a size Spark knows."""
+    """``checkpoint`` as Parquet: slower to begin, but compact, readable by column, and of a size Spark knows.
+
+    The shuffle files that led to the rows are released as soon as these are stored.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
