@@ -5,31 +5,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchlake.llm.corpus.arrays import changes, group_offsets
+from pitchlake.llm.corpus.arrays import changes, group_offsets, owners
+from pitchlake.llm.corpus.documents import whole_text
 
 # Kernels need some dozens of bytes of memory for each byte of text, and run fastest while that stays in cache.
 BATCH_BYTES = 2**20
 
-
-def whole_text(text: Column | str = "text") -> Column:
-    """A text as every operator reads it: empty if null, with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
-def text_digest(text: Column | str = "text") -> Column:
-    """128 bits of SHA-256, which stand for a text in joins."""
-    return F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32))
-
-
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the documents' ``text``, and bring ``n_chars`` up to date if they have it."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+SPANS = "array<struct<start: int, end: int>>"
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +37,13 @@ def unpack(column: pa.ChunkedArray, dtype: np.dtype | type) -> tuple[np.ndarray,
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
+def span_lists(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Ordered spans of a whole batch as the ``SPANS`` of each text, counted from its own beginning."""
+    borders = np.searchsorted(starts, offsets)
+    own = [(places - offsets[owners(borders)]).astype(np.int32) for places in (starts, ends)]
+    return pa.ListArray.from_arrays(borders, pa.StructArray.from_arrays(own, ["start", "end"]))
+
+
 def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive slices of whole texts, each holding less than ``max_bytes`` before its last text."""
     _, offsets = text_bytes(texts)
@@ -59,13 +51,13 @@ def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[sl
         yield slice(start, stop)
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
-    """A column with the result of ``kernel``, which gets bounded batches of texts without nulls."""
+def per_text(kernel: Callable[..., pa.Array], result_type: str, *others: Column | str) -> Column:
+    """A column with the result of ``kernel``, which gets bounded batches of ``whole_text`` and of other columns."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in bounded_slices(texts):
-                yield kernel(texts[part])
+        for batch in batches:
+            for part in bounded_slices(batch.field(0)):
+                yield kernel(*batch[part].flatten())
 
     # Spark evaluates a deterministic function a second time for a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(whole_text().alias("text"), *others))

@@ -53,7 +53,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     too few words. Equal n-grams are recognised by 64-bit rolling hashes.
     """
     counts = [*_COUNTS, *(f"dup_{n}gram_chars" for n in rules.max_ngram_coverage)]
-    measures = per_text(partial(_measure, rules, counts), ", ".join(f"{name} bigint" for name in counts), "text")
+    measures = per_text(partial(_measure, rules, counts), ", ".join(f"{name} bigint" for name in counts))
     measured = docs.withColumn("n_words", measures).withColumns({name: F.col("n_words")[name] for name in counts})
 
     base = {

@@ -6,10 +6,18 @@ that the environment variable ``TOKENIZER_DIR`` names.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.llm.corpus.documents import whole_text
+from pitchlake.llm.dedup.jaccard import similar_documents
+from pitchlake.llm.dedup.lines import remove_similar_lines
+from pitchlake.llm.dedup.substrings import remove_repeated_passages
+from pitchlake.llm.dedup.suffixes import remove_earlier_strings
+from pitchlake.llm.privacy.extraction import find_personal_data
+from pitchlake.llm.privacy.mentions import KINDS
 from pitchlake.llm.quality import assess_quality
+from pitchlake.llm.search import quantised, top_inner_products
 from pitchlake.llm.tokens import byte_pairs
 from pitchlake.llm.tokens.counting import count_tokens
 from pitchlake.llm.tokens.packing import pack, token_pieces
@@ -63,3 +71,59 @@ def byte_pair_coding(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the seed rules found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat or nearly repeat an earlier line of the corpus."""
+    return remove_similar_lines(read_documents(spark, data_dir)).select("doc_id", "n_lines", "removed_lines", "text")
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier document has."""
+    return remove_earlier_strings(read_documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        (F.octet_length(whole_text()) - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur more than once."""
+    return remove_repeated_passages(read_documents(spark, data_dir), min_words=35).selectExpr(
+        "doc_id",
+        "n_words",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
+    grouped = similar_documents(read_documents(spark, data_dir), shingle_words=5, threshold=0.75)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest inner product."""
+    vectors = quantised(spark.read.parquet(f"{data_dir}/embeddings.parquet"), scale=256)
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.corpus.arrays import group_offsets, offsets_of
-from pitchlake.llm.corpus.texts import binaries, bounded_slices, text_bytes, whole_text
+from pitchlake.llm.corpus.documents import let, whole_text
+from pitchlake.llm.corpus.texts import binaries, bounded_slices, text_bytes
 from pitchlake.llm.tokens.splitter import Splitter, compile_splitter
 
 # While a word is merged, token ``id`` is the single character ``_FIRST_SYMBOL + id``. Symbols then sort by rank,
@@ -69,7 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
 
         return F.transform("documents", encoded)
 
-    return blocks.select(F.inline(_let(F.transform("words", lambda word: encode_word(word, vocabulary)), look_up)))
+    return blocks.select(F.inline(let(F.transform("words", lambda word: encode_word(word, vocabulary)), look_up)))
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
@@ -86,11 +87,11 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
         def merges(parts: Column) -> Column:
             return F.transform(parts, lambda part, place: merge_of(F.concat(part, F.get(parts, place + 1))))
 
-        return F.struct(symbols.alias("symbols"), F.array_min(_let(F.split(symbols, ""), merges)).alias("merge"))
+        return F.struct(symbols.alias("symbols"), F.array_min(let(F.split(symbols, ""), merges)).alias("merge"))
 
     def step(before: Column, _: Column) -> Column:
         merged, pair = F.substring(before["merge"], 1, 1), F.substring(before["merge"], 2, 2)
-        after = _let(F.replace(before["symbols"], pair, merged), state)
+        after = let(F.replace(before["symbols"], pair, merged), state)
         return F.when(before["merge"].isNull(), before).otherwise(after)
 
     single_bytes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_symbols[F.ascii(byte)])
@@ -111,7 +112,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     def concatenated(pieces: Column) -> Column:
         return F.when(~F.exists(pieces, F.isnull), F.array_join(pieces, "").cast("binary"))
 
-    return _let(F.transform(ids, lambda token: F.get(piece_of, token)), concatenated)
+    return let(F.transform(ids, lambda token: F.get(piece_of, token)), concatenated)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
@@ -136,11 +137,6 @@ def _literal(value: list, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), ddl)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, which Spark does not see to inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _halves(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
     """The ids of the two parts that merges of lower rank leave of a token."""
     own, parts = ranks[token], [bytes([byte]) for byte in token]

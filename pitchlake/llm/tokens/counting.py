@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.corpus.arrays import offsets_of, owners, prefix_scan, ranges, totals
-from pitchlake.llm.corpus.texts import per_text, text_bytes, whole_text
+from pitchlake.llm.corpus.documents import whole_text
+from pitchlake.llm.corpus.texts import per_text, text_bytes
 from pitchlake.llm.tokens.splitter import Splitter, compile_splitter
 from pitchlake.llm.tokens.transducer import START, MergeTransducer
 
@@ -32,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024, chunk_
     and input columns of the three names are replaced. ``chunk_bytes`` does not change any count.
     """
     counter = TokenCounter.compile(tokenizer_file, chunk_bytes)
-    sizes = {"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": per_text(counter.count, "long", "text")}
+    sizes = {"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": per_text(counter.count, "long")}
     return docs.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit)
 
 

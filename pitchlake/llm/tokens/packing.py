@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchlake.llm.corpus.arrays import offsets_of, owners, ranges
-from pitchlake.llm.corpus.texts import binaries, bounded_slices, whole_text
+from pitchlake.llm.corpus.documents import whole_text
+from pitchlake.llm.corpus.texts import binaries, bounded_slices
 from pitchlake.llm.tokens.packing_plan import Layout, plan_layouts
 from pitchlake.operators.keyed import attach
 from pitchlake.runtime import materialize

@@ -94,3 +94,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def precedence(doc_id: int | None) -> float:
     """A null id comes after all others."""
     return float("inf") if doc_id is None else doc_id
+
+
+def components(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
+    """For each of some numbered nodes, the smallest that the links connect it to."""
+    first = list(range(size))
+    for a, b in links:
+        kept, merged = sorted((first[a], first[b]))
+        if kept != merged:
+            first = [kept if node == merged else node for node in first]
+    return first
