@@ -20,9 +20,10 @@ from pitchlake.llm.corpus.documents import let, whole_text
 from pitchlake.llm.corpus.texts import binaries, bounded_slices, text_bytes
 from pitchlake.llm.tokens.splitter import Splitter, compile_splitter
 
-# While a word is merged, token ``id`` is the single character ``_FIRST_SYMBOL + id``. Symbols then sort by rank,
-# and Spark's ``replace`` merges all occurrences of a pair from left to right.
+# While a word is merged, token ``id`` is the four-byte character ``_FIRST_SYMBOL + id``. The word is then one flat
+# byte array, in which Spark's ``replace`` merges all occurrences of a pair from left to right.
 _FIRST_SYMBOL = 0x10000
+_SYMBOL_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -76,29 +77,31 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of one word, given as binary and not empty.
 
-    A fold over the array of its bytes: each step applies the merge of the lowest rank, until none is left.
+    A fold over its bytes: each step ranks all adjacent pairs and applies the lowest merge, until none is left.
     """
-    merge_of = _rank_map(vocabulary)
-    byte_ids = {piece[0]: token for token, piece in vocabulary.pieces.items() if len(piece) == 1}
-    byte_symbols = _literal([_symbols(byte_ids[byte]) for byte in range(256)], "array<string>")
-
-    # Spark copies the state of a fold at every step, so the parts travel in it as one string of symbols.
-    def state(symbols: Column) -> Column:
-        def merges(parts: Column) -> Column:
-            return F.transform(parts, lambda part, place: merge_of(F.concat(part, F.get(parts, place + 1))))
-
-        return F.struct(symbols.alias("symbols"), F.array_min(let(F.split(symbols, ""), merges)).alias("merge"))
-
-    def step(before: Column, _: Column) -> Column:
-        merged, pair = F.substring(before["merge"], 1, 1), F.substring(before["merge"], 2, 2)
-        after = let(F.replace(before["symbols"], pair, merged), state)
-        return F.when(before["merge"].isNull(), before).otherwise(after)
-
-    single_bytes = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: byte_symbols[F.ascii(byte)])
-    unmerged = F.struct(F.array_join(single_bytes, "").alias("symbols"), F.lit("").alias("merge"))
+    rank_of, ids = _rank_map(vocabulary), range(max(vocabulary.pieces) + 1)
+    symbol_of = _literal([_symbols(token) for token in ids], "array<string>")
+    pair_of = _literal([_symbols(*vocabulary.merges.get(token, ())) for token in ids], "array<string>")
+
+    def pairs(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(data), F.lit(_SYMBOL_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start, 2 * _SYMBOL_BYTES))
+
+    def ranked(symbols: Column) -> Column:
+        ranks = F.transform(let(symbols.cast("binary"), pairs), rank_of)
+        return F.struct(symbols.alias("symbols"), F.array_min(ranks).alias("best"))
+
+    def step(state: Column, _: Column) -> Column:
+        merged = F.replace(state["symbols"], pair_of[state["best"]], symbol_of[state["best"]])
+        return F.when(state["best"].isNull(), state).otherwise(let(merged, ranked))
+
+    byte_ids = {piece.decode("latin-1"): token for token, piece in vocabulary.pieces.items() if len(piece) == 1}
+    single_bytes = F.translate(F.decode(word, "ISO-8859-1"), "".join(byte_ids), _symbols(*byte_ids.values()))
+    # A single byte is merged from nothing, so the first step only ranks.
+    start = F.struct(single_bytes.alias("symbols"), F.lit(byte_ids[" "]).alias("best"))
     # Every merge shortens the word, and none applies twice.
     steps = F.array_repeat(F.lit(0), F.least(F.length(word), F.lit(len(vocabulary.merges) + 1)))
-    tokens = F.split(F.aggregate(steps, unmerged, step)["symbols"], "")
+    tokens = F.split(F.aggregate(steps, start, step)["symbols"], "")
     return F.transform(tokens, lambda symbol: F.ascii(symbol) - _FIRST_SYMBOL)
 
 
@@ -116,16 +119,16 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """Looks up two symbols; gives the symbol they merge to, followed by themselves, or null.
+    """Gives the rank of merging two symbols, which come as binary, or null.
 
     Spark searches a map from end to end, so the literal is an array of tiny maps that a hash chooses from.
     """
-    buckets = [{} for _ in range(len(vocabulary.merges) // 2 + 1)]
-    for merged, pair in vocabulary.merges.items():
-        key = _symbols(*pair)
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = _symbols(merged, *pair)
-    ranks = _literal(buckets, "array<map<string, string>>")
-    return lambda pair: F.get(ranks, (F.crc32(pair) % len(buckets)).cast("int"))[pair]
+    mask = 2 ** len(vocabulary.merges).bit_length() - 1
+    buckets = [{} for _ in range(mask + 1)]
+    for rank, pair in vocabulary.merges.items():
+        buckets[zlib.crc32(_symbols(*pair).encode()) & mask][_symbols(*pair)] = rank
+    ranks = _literal(buckets, "array<map<string, int>>").cast("array<map<binary, int>>")
+    return lambda pair: F.get(ranks, F.crc32(pair).bitwiseAND(mask).cast("int"))[pair]
 
 
 def _symbols(*ids: int) -> str:
