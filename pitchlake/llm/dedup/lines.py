@@ -7,14 +7,12 @@
 4. Of each connected group, only the first occurrence stays.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.corpus.documents import let, precedence, whole_text, with_results
 from pitchlake.llm.dedup.components import smallest_reachable, unsettled
+from pitchlake.llm.dedup.simhash import BLOCK_BITS, hamming_distance, simhashes
 from pitchlake.operators.keyed import attach
 from pitchlake.runtime import materialize
 
@@ -22,6 +20,9 @@ _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _IDENTITY = ["words_hash", "simhash"]
 
+# Letters, digits and accents. Naming a-z first spares most characters a look at the Unicode tables.
+_WORD = r"[a-z\p{L}\p{N}\p{M}]+"
+
 
 def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """The documents with only the first occurrence, by ``doc_id`` and line, of each group of similar lines.
@@ -63,34 +64,18 @@ def _lines() -> Column:
 
 
 def _words(line: Column | str) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}\p{M}]+"), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def _fingerprints(texts: DataFrame, blocks: int) -> DataFrame:
-    """The ``place``, ``words_hash`` and ``simhash`` of each line with a word.
+    """The ``place``, ``words_hash`` and ``simhash`` of each line with a word, on the partitioning of ``texts``.
 
-    Each distinct word votes once, or common words would give all long lines the same SimHash. The votes are
-    summed in generated code, two 32-bit counters to a long, on the partitioning that ``texts`` already has.
+    Each distinct word votes once, or common words would give all long lines the same SimHash.
     """
     lines = texts.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     words = lines.select(*_PLACE, _words("line").alias("words")).withColumn("words_hash", F.xxhash64("words"))
-    voters = words.select(*_PLACE, "words_hash", F.explode(F.array_distinct("words")).alias("word"))
-    voters = voters.withColumn("word", F.xxhash64("word"))
-    votes = voters.withColumns({f"vote_{block}": F.xxhash64("word", F.lit(block)) for block in range(blocks)})
-
-    counters = [
-        F.expr(f"sum(shiftright(vote_{block}, {bit}) & {2**32 + 1}) AS ones_{block}_{bit}")
-        for block in range(blocks)
-        for bit in range(16)
-    ]
-    counted = votes.groupBy(*_PLACE, "words_hash").agg(F.count("*").alias("voters"), *counters)
-
-    def majorities(block: int) -> Column:
-        halves = [f"ones_{block}_{bit} {half}" for bit in range(16) for half in (f"& {2**32 - 1}", ">> 32")]
-        return F.expr(" | ".join(f"shiftleft(int(2 * ({ones}) > voters), {bit})" for bit, ones in enumerate(halves)))
-
-    simhash = F.array(*map(majorities, range(blocks)))
-    return counted.select(F.struct(*_PLACE).alias("place"), "words_hash", simhash.alias("simhash"))
+    hashed = simhashes(words, [*_PLACE, "words_hash"], F.array_distinct("words"), blocks)
+    return hashed.select(F.struct(*_PLACE).alias("place"), *_IDENTITY)
 
 
 def _similar_lines(lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
@@ -106,9 +91,8 @@ def _similar_lines(lines: DataFrame, texts: DataFrame, min_similarity: float, bl
     spellings = materialize(_spellings(members, texts))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        differing = (F.col("simhash")[block].bitwiseXOR(F.col("other.simhash")[block]) for block in range(blocks))
-        distance = reduce(add, (F.bit_count(bits.cast("long").bitwiseAND(2**32 - 1)) for bits in differing))
-        near = pairs.where((F.col("line") != F.col("other.line")) & (distance <= 8 * blocks))
+        distance = hamming_distance(F.col("simhash"), F.col("other.simhash"), blocks)
+        near = pairs.where((F.col("line") != F.col("other.line")) & (distance <= blocks * BLOCK_BITS // 4))
         near = near.selectExpr("greatest(line, other.line) AS src", "least(line, other.line) AS dst").distinct()
         for end in ("src", "dst"):
             near = attach(near, spellings.toDF(end, f"{end}_words"), [end])
