@@ -3,12 +3,21 @@
 None of these raises on bad input, whatever the session's ANSI mode. What cannot be read is null.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchlake.functions.binding import let
+
 # Spark's JSON parser accepts these departures from the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON lets an object repeat a key, and the last value counts. Without this setting Spark's variants refuse that.
+REPEATED_JSON_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_END_MARK = f"end_{secrets.token_hex(16)}"
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier, whatever characters it holds."""
@@ -31,6 +40,13 @@ def clock_seconds(text: str) -> Column:
     return F.expr(rf"if({text} RLIKE r'^\d{{1,3}}:[0-5]\d\z', 60 * {minutes} + {seconds}, NULL)")
 
 
+def time_micros(text: str) -> Column:
+    """The microseconds of a time written exactly as HH:mm:ss.SSS, with hours from 00 to 23."""
+    hours, minutes, seconds = (f"try_cast(substr({text}, {place}, 2) AS BIGINT)" for place in (1, 4, 7))
+    micros = f"1000 * (1000 * (3600 * {hours} + 60 * {minutes} + {seconds}) + try_cast(right({text}, 3) AS BIGINT))"
+    return F.expr(rf"if({text} RLIKE r'^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{{3}}\z', {micros}, NULL)")
+
+
 def whole_number(value: str) -> Column:
     """A 32-bit whole number, given as a number or as digits in text."""
     as_json = F.to_json(F.col(value).cast("variant"))
@@ -40,17 +56,15 @@ def whole_number(value: str) -> Column:
 def json_record_count(content: str) -> Column:
     """The number of records, if the text is exactly one JSON array of objects.
 
-    Spark's parser takes a lone object for an array and ignores whatever follows the first value. As the only
-    element of a list, with one more field after that, the text gets neither favour. Records are checked for
-    syntax only, and no field of theirs is built.
+    Spark's parser takes a lone object for an array and ignores whatever follows the first value. So the text
+    is parsed as the first of exactly two elements of a list, the second being a mark that it cannot know and
+    so cannot forge. Records are checked for syntax only, and no field of theirs is built.
     """
-    enclosed = F.concat(F.lit('{"found":['), F.col(content), F.lit('],"reached_end":true}'))
-    parsed = F.from_json(enclosed, "found array<array<struct<>>>, reached_end boolean", STRICT_JSON)
+    enclosed = F.concat(F.lit("["), F.col(content), F.lit(f',[{{"{_END_MARK}":true}}]]'))
+    parsed = F.from_json(enclosed, f"array<array<struct<{_END_MARK}: boolean>>>", STRICT_JSON)
 
-    def count(file: Column) -> Column:
-        records = F.get(file.found, 0)
-        is_sound = file.reached_end & (F.array_size(file.found) == 1) & F.forall(records, F.isnotnull)
-        return F.when(is_sound, F.array_size(records))
+    def count(both: Column) -> Column:
+        records, reached_end = F.get(both, 0), F.get(F.get(both, 1), 0)[_END_MARK]
+        return F.when(reached_end & F.forall(records, F.isnotnull), F.array_size(records))
 
-    # Binding the parsed value to a lambda variable keeps Spark from parsing once for each use.
-    return F.get(F.transform(F.array(parsed), count), 0)
+    return let(parsed, count)

@@ -28,6 +28,3 @@ MAX_GRAPH_NODES = Limit("spark.pitchlake.maxGraphNodes", 512)
 
 # The most that a job sends to every executor, after measuring it.
 MAX_BROADCAST_BYTES = Limit("spark.pitchlake.maxBroadcastBytes", 64 * 2**20)
-
-# Up to this many matches, a load of chosen competitions names their files instead of reading whole feed folders.
-MAX_NAMED_MATCHES = Limit("spark.pitchlake.maxNamedMatches", 20_000)

@@ -10,14 +10,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
 
+from pitchlake.functions.text import REPEATED_JSON_KEYS
 from pitchlake.operators.keyed import stack
 from pitchlake.plans import quarantine
-from pitchlake.plans.bronze_feeds import FeedDelivery
+from pitchlake.plans.bronze_feeds import inspect_feeds
 from pitchlake.plans.bronze_matches import load_matches
 from pitchlake.plans.bronze_tables import MATCHES_TABLE, competitions_in
-from pitchlake.runtime import run_jobs
+from pitchlake.runtime import default_settings, run_jobs
 from pitchlake.sources.raw_folder import RawFolder
 from pitchlake.sources.schemas import FEEDS
 from pitchlake.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ class LoadReport:
         skipped: Competitions that kept their stored matches.
         without_season_files: Competitions of which nothing was loaded.
         feeds_without_files: Feeds whose table was left as it was.
-        mistyped_fields: Fields in which a value of another type was stored as null.
+        mistyped_fields: Fields with a value of another type. It was converted if that loses nothing, and otherwise
+            stored as null and set aside with its text.
         set_aside: Number of rejected inputs by reason. ``quarantine.set_aside_at`` lists them.
     """
 
@@ -66,7 +67,7 @@ def load_bronze(
 
     A competition that already has stored matches keeps them unless ``force`` is set; its feeds are loaded
     afresh either way. A competition without season files, or without files of a feed, is left as it is.
-    Tables gain every field that any file has, unless ``discover_fields`` is off.
+    Tables gain every field that any of these files has, unless ``discover_fields`` is off.
     """
     if unknown := set(feeds) - set(FEEDS):
         raise ValueError(f"Unknown feeds {sorted(unknown)}; choose from {FEEDS}")
@@ -75,26 +76,24 @@ def load_bronze(
 
     table = warehouse.table(MATCHES_TABLE)
     skipped = competitions_in(table.read(wanted)) if table.exists() and not force else []
-    matches = load_matches(warehouse, raw, wanted - set(skipped), loaded_at)
-    listed = {*matches.competitions, *skipped}
-
-    rejected, stores = matches.rejected, {}
-    if listed and feeds:
-        delivery = FeedDelivery(
-            raw, feeds, table.read(listed), is_partial=competitions is not None, discover_fields=discover_fields
-        )
-        rejected = stack(rejected, delivery.rejected())
-        stores = {feed: partial(delivery.store, feed, warehouse, loaded_at) for feed in delivery.feeds_with_files}
-    jobs = [partial(quarantine.set_aside, warehouse, rejected, loaded_at), *stores.values()]
-    set_aside, *mistyped = run_jobs(warehouse.spark, jobs)
+    with default_settings(warehouse.spark, REPEATED_JSON_KEYS):
+        matches = load_matches(warehouse, raw, wanted - set(skipped), loaded_at)
+        listed = {*matches.competitions, *skipped}
+        rejected, deliveries = [matches.rejected], []
+        if listed and feeds:
+            unreadable, deliveries = inspect_feeds(warehouse, raw, feeds, table.read(listed), discover_fields)
+            rejected += [unreadable, *(delivery.misfits() for delivery in deliveries if delivery.reader.mistyped)]
+        stores = (partial(delivery.store, loaded_at) for delivery in deliveries)
+        jobs = [partial(quarantine.set_aside, warehouse, stack(*rejected), loaded_at), *stores]
+        set_aside, *_ = run_jobs(warehouse.spark, jobs)
 
     report = LoadReport(
         loaded_at=loaded_at,
         loaded=matches.competitions,
         skipped=skipped,
         without_season_files=sorted(wanted - listed),
-        feeds_without_files=[feed for feed in feeds if feed not in stores],
-        mistyped_fields=list(chain(*mistyped)),
+        feeds_without_files=[feed for feed in feeds if all(delivery.feed != feed for delivery in deliveries)],
+        mistyped_fields=[f"{delivery.feed}.{path}" for delivery in deliveries for path in delivery.reader.mistyped],
         set_aside=set_aside,
     )
     log.info("%s", report)

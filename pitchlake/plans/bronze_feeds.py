@@ -1,115 +1,95 @@
 """The second step of a bronze load: the event, lineup and 360 files of listed matches, still nested.
 
-Files are read twice: as text, to learn which are sound and what fields they hold, and then as multi-line
-JSON under the resulting schema.
+Only the list of files is ever joined or shuffled. The files themselves are read twice: to learn which are sound
+and what fields they hold, and then as multi-line JSON under the resulting schema, by the task that stores them.
 """
 
-import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
-from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_NAMED_MATCHES
-from pitchlake.operators.keyed import attach, stack, total_bytes
 from pitchlake.operators.schema import widen
 from pitchlake.plans import quarantine
 from pitchlake.plans.bronze_tables import FILE_COLUMNS, LOAD_DATE, LOAD_TIME, TABLE_OF_FEED, with_load_time
 from pitchlake.runtime import checkpoint
-from pitchlake.sources.field_discovery import record_schema, shape_of_files
-from pitchlake.sources.raw_folder import RawFolder, expected_files, with_file_status, with_lineage
+from pitchlake.sources.field_discovery import FieldDiscovery, shape_of_files
+from pitchlake.sources.raw_folder import RawFolder, with_feed_files, with_file_status
+from pitchlake.sources.records import RecordReader
 from pitchlake.sources.schemas import FEED_FILES
-from pitchlake.sources.versions import LISTING
+from pitchlake.sources.table import Table
+from pitchlake.sources.versions import LISTING, SEASON
 from pitchlake.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-_LISTED_FILE = ("file_uri", *LISTING, *FILE_COLUMNS)
 _ADDED_COLUMNS = (*LISTING, *FILE_COLUMNS, LOAD_DATE, LOAD_TIME)
 
+# How much JSON a task stores: enough to be worth a file, and at most what makes a Parquet file of about 100 MB.
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 4 * 2**20, 2**30
+
 
+@dataclass(frozen=True)
 class FeedDelivery:
-    """The feed files of some listed ``matches``. Creating it makes the first pass over them.
+    """The sound ``files`` of one feed, once for each listing of their match and in the order of competitions."""
 
-    ``is_partial`` says that the raw folder also serves other matches, so that it pays to name the files
-    instead of listing the feed folders. Without ``discover_fields`` the first pass checks syntax only, which
-    is faster, and records keep just the fields that are declared or already stored.
-    """
+    feed: str
+    competitions: list[int]
+    files: DataFrame
+    reader: RecordReader
+    table: Table
+
+    def records(self) -> DataFrame:
+        """The records with their listing and lineage."""
+        return self.reader.records(self.files, *LISTING, *FILE_COLUMNS)
+
+    def misfits(self) -> DataFrame:
+        """Quarantine entries for the values that ``records`` could not convert to their field's type."""
+        return self.reader.misfits(self.files, "feed", "file_path").withColumn("reason", F.lit("mistyped"))
 
-    def __init__(
-        self,
-        raw: RawFolder,
-        feeds: Sequence[str],
-        matches: DataFrame,
-        *,
-        is_partial: bool = False,
-        discover_fields: bool = True,
-    ):
-        self._raw, self._feeds = raw, feeds
-        self._listings = checkpoint(matches.where(F.col("match_id").rlike(r"^\d+\z")).select(*LISTING).distinct())
-        is_few = is_partial and self._listings.count() <= MAX_NAMED_MATCHES.get(raw.spark)
-        self._paths = self._named_files() if is_few else {feed: [feed] for feed in feeds if raw.has(feed)}
-
-        inspected = _inspect(raw.texts(chain(*self._paths.values())), discover_fields)
-        is_listed_file = "competition_id IS NOT NULL"
-        listed = attach(inspected, self._listings, ["match_id"], "left")
-        findings = checkpoint(listed.where(f"{is_listed_file} OR file_path IS NULL"))
-        self._files = findings.where(is_listed_file)
-        per_feed = findings.groupBy("feed").agg(
-            F.collect_set("competition_id").alias("competitions"),
-            F.max(F.when(F.isnull("file_path"), F.col("shape"))).alias("shape"),
-            total_bytes(_LISTED_FILE).alias("listing_bytes"),
-        )
-        self._found = {found.feed: found for found in per_feed.collect() if found.competitions}
-
-    @property
-    def feeds_with_files(self) -> list[str]:
-        """The feeds in which some listed match has a file."""
-        return [feed for feed in self._feeds if feed in self._found]
-
-    def rejected(self) -> DataFrame:
-        """Quarantine entries for the files that are damaged, and for those of 0 bytes, which a scan skips."""
-        expected = expected_files(self._listings, self._feeds)
-        unseen = attach(expected, self._files.select("file_path"), ["file_path"], "left_anti")
-        return stack(quarantine.rejected_files(self._files), quarantine.empty_files(self._raw.with_sizes(unseen)))
-
-    def records(self, feed: str, schema: StructType) -> DataFrame:
-        """The records of a feed's sound files, once for each listing of their match.
-
-        They are not shuffled as long as the list of those files fits a broadcast.
-        """
-        sound = self._files.where((F.col("feed") == feed) & (F.col("status") == "ok")).select(*_LISTED_FILE)
-        if self._found[feed].listing_bytes <= MAX_BROADCAST_BYTES.get(self._raw.spark):
-            sound = F.broadcast(sound)
-        in_files = StructType([field for field in schema if field.name.lower() not in _ADDED_COLUMNS])
-        records = attach(self._raw.records(self._paths[feed], in_files), sound, ["file_uri"])
-        return records.select("record.*", *LISTING, *FILE_COLUMNS)
-
-    def store(self, feed: str, warehouse: Warehouse, loaded_at: datetime) -> list[str]:
-        """Replace the feed's rows in the competitions that have files of it.
-
-        Returns the fields in which some value had another type than the table's, and so was stored as null.
-        """
-        table, found = warehouse.table(TABLE_OF_FEED[feed]), self._found[feed]
-        known = widen(table.stored_fields(), FEED_FILES[feed]).schema
-        schema, conflicts = widen(known, record_schema(found.shape, known))
-        if conflicts:
-            log.warning("In %s, values of another type read as null in: %s", feed, ", ".join(conflicts))
-        table.replace_partitions(with_load_time(self.records(feed, schema), loaded_at), found.competitions)
-        return [f"{feed}.{path}" for path in conflicts]
-
-    def _named_files(self) -> dict[str, list[str]]:
-        """Each feed's files that have content: no more than one for each of the few matches."""
-        present = self._raw.with_sizes(expected_files(self._listings, self._feeds)).where("size_bytes > 0")
-        return dict(present.groupBy("feed").agg(F.collect_list("file_path")).collect())
+    def store(self, loaded_at: datetime) -> None:
+        """Replace the feed's rows in the competitions that have files of it."""
+        self.table.replace_partitions(with_load_time(self.records(), loaded_at), self.competitions, is_arranged=True)
+
+
+def inspect_feeds(
+    warehouse: Warehouse, raw: RawFolder, feeds: Sequence[str], matches: DataFrame, discover_fields: bool = True
+) -> tuple[DataFrame, list[FeedDelivery]]:
+    """Quarantine entries for the unreadable files of ``matches``, and a delivery for each feed that has files.
+
+    Without ``discover_fields`` only the syntax is checked, which is faster. Records then keep just the fields
+    that are declared or already stored, and a value of another type becomes null unreported.
+    """
+    listed = matches.where(F.col("match_id").rlike(r"^\d+\z")).groupBy("match_id")
+    expected = with_feed_files(listed.agg(F.collect_set(F.struct(*SEASON)).alias("listings")), feeds)
+    findings = checkpoint(_inspect(raw.texts(raw.spread(expected)), discover_fields))
+    files = findings.selectExpr("* EXCEPT (listings)", "inline_outer(listings)")
+    per_feed = files.groupBy("feed").agg(
+        F.expr("collect_set(if(size_bytes > 0, competition_id, NULL)) AS competitions"),
+        F.expr("max(if(file_path IS NULL, shape, NULL)) AS shape"),
+        F.expr("sum(size_bytes) AS size_bytes"),
+    )
+
+    def delivery(found: Row) -> FeedDelivery:
+        busy = min(raw.spark.sparkContext.defaultParallelism, found.size_bytes // _LEAST_TASK_BYTES)
+        tasks = max(busy, found.size_bytes // _MOST_TASK_BYTES + 1)
+        sound = files.where(f"feed = '{found.feed}' AND status = 'ok'").select("feed", "file_path", *LISTING)
+        texts = raw.texts(sound.repartitionByRange(tasks, "competition_id", "match_id"))
+        table = warehouse.table(TABLE_OF_FEED[found.feed])
+        fields = FieldDiscovery(texts, found.shape, widen(table.stored_fields(), FEED_FILES[found.feed]).schema)
+        in_files = StructType([field for field in fields.schema if field.name.lower() not in _ADDED_COLUMNS])
+        mistyped = [path for path in fields.mistyped if path[0].lower() not in _ADDED_COLUMNS]
+        return FeedDelivery(found.feed, found.competitions, texts, RecordReader(in_files, mistyped), table)
+
+    deliveries = [delivery(found) for found in sorted(per_feed.collect()) if found.competitions]
+    return quarantine.rejected_files(findings), deliveries
 
 
 def _inspect(texts: DataFrame, discover_fields: bool) -> DataFrame:
-    """From one scan: a row per file with its ``status``, and per feed a row without a path with its ``shape``."""
+    """From one reading: a row per file with its ``status``, and per feed a row without a path with its ``shape``."""
     twice = with_file_status(texts).selectExpr("*", "explode(array(true, false)) AS for_feed")
-    per_file = (F.expr(f"if(for_feed, NULL, {name}) AS {name}") for name in ("file_uri", "match_id", "status"))
+    facts = ("file_path", "match_id", "listings", "size_bytes", "status")
+    per_file = (F.expr(f"if(for_feed, NULL, {name}) AS {name}") for name in facts)
     sound_content = F.expr(f"if({discover_fields} AND for_feed AND status = 'ok', content, '[]')")
-    return with_lineage(twice.groupBy("feed", *per_file).agg(shape_of_files(sound_content).alias("shape")))
+    return twice.groupBy("feed", *per_file).agg(shape_of_files(sound_content).alias("shape"))

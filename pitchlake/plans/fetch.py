@@ -87,7 +87,7 @@ def plan_fetch(
     """
     raw = RawFolder(catalog.sparkSession, raw_folder)
     competitions = None if competitions is None else list(competitions)
-    matches = _listed_matches(raw.texts(raw.season_folders(competitions)), catalog_seasons(catalog, competitions))
+    matches = _listed_matches(raw.season_files(competitions), catalog_seasons(catalog, competitions))
     return raw.with_sizes(expected_files(matches)).selectExpr(
         "match_id",
         "feed",

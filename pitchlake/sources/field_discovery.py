@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -17,37 +17,78 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from pitchlake.runtime import checkpoint
+
+# The names that lead to a value inside a record, with None for the elements of a list.
+Path = tuple[str | None, ...]
+
 
 def shape_of_files(content: Column) -> Column:
     """Aggregate: one description of every field in the JSON texts ``content``, merged as Spark reads them."""
     return F.schema_of_variant_agg(F.try_parse_json(content))
 
 
-def record_schema(shape: str, known: StructType) -> StructType:
-    """The schema that holds the records of sound files, given their ``shape_of_files``.
+class FieldDiscovery:
+    """The ``schema`` that holds the records of some sound ``files``, and the paths of ``mistyped`` values.
 
-    A value that fits its type in ``known`` has that type. Otherwise a field of mixed types is text, and a
-    field that has only ever been null or empty is left out until a value shows what it is.
+    The schema is ``known`` followed by the new fields. A new field that has only ever been null or empty is left
+    out until a value shows what it is. One with plain values of mixed types is text. Where objects or lists are
+    mixed with other values, the ``shape`` of the files hides their fields, so that path is looked at again.
     """
-    ddl = re.sub(r"`[^`]*`|OBJECT<", lambda found: found[0] if found[0][0] == "`" else "STRUCT<", shape)
-    records = _storable(DataType.fromDDL(ddl), ArrayType(known), "")
-    return StructType() if records is None else records.elementType
-
-
-def _storable(seen: DataType, known: DataType | None, name: str) -> DataType | None:
-    if isinstance(seen, NullType):
-        return None
-    if isinstance(seen, VariantType) or isinstance(known, StringType):
-        return StringType()
-    if isinstance(seen, StructType):
-        types = {field.name: field.dataType for field in known} if isinstance(known, StructType) else {}
-        fields = {field.name: _storable(field.dataType, types.get(field.name), field.name) for field in seen}
-        return StructType([StructField(name, kind) for name, kind in fields.items() if kind is not None]) or None
-    if isinstance(seen, ArrayType):
-        element = _storable(seen.elementType, known.elementType if isinstance(known, ArrayType) else None, name)
-        return None if element is None else ArrayType(element)
-    if isinstance(seen, NumericType):
-        # Whole numbers come without a decimal point, so a new measure may turn out fractional later.
-        is_id = known is None and (name == "id" or name.endswith("_id"))
-        return seen if seen == LongType() and (is_id or known == seen) else DoubleType()
-    return seen
+
+    def __init__(self, files: DataFrame, shape: str, known: StructType):
+        self.mistyped: list[Path] = []
+        records = _elements(files.selectExpr("try_parse_json(content) AS value"))
+        self.schema: StructType = self._storable(_parse(shape).elementType, known, records, ())
+
+    def _storable(self, seen: DataType, known: DataType | None, values: DataFrame, path: Path) -> DataType | None:
+        if isinstance(seen, NullType) or isinstance(known, StringType):
+            return known
+        if isinstance(seen, VariantType):
+            return self._unmixed(known, values, path)
+        if isinstance(seen, StructType) and isinstance(known, StructType | None):
+            return self._with_members(seen, known or StructType(), values, path) or None
+        if isinstance(seen, ArrayType) and isinstance(known, ArrayType | None):
+            inner = values if "variant" not in seen.simpleString() else _elements(values)
+            element = self._storable(seen.elementType, known and known.elementType, inner, (*path, None))
+            return element and ArrayType(element)
+        if isinstance(seen, NumericType):
+            # Whole numbers come without a decimal point, so a new measure may turn out fractional later.
+            is_id = known is None and re.search(r"(^|_)id$", next(filter(None, reversed(path)), ""))
+            seen = seen if seen == LongType() and (is_id or known == seen) else DoubleType()
+        if known not in (None, seen):
+            self.mistyped.append(path)
+        return known or seen
+
+    def _with_members(self, seen: StructType, known: StructType, values: DataFrame, path: Path) -> StructType:
+        fields = {field.name.lower(): field for field in known}
+        for member in seen:
+            field = fields.get(member.name.lower())
+            inner = values if "variant" not in member.simpleString() else _member(values, member.name)
+            if kind := self._storable(member.dataType, field and field.dataType, inner, (*path, member.name)):
+                fields[member.name.lower()] = StructField((field or member).name, kind)
+        return StructType(list(fields.values()))
+
+    def _unmixed(self, known: DataType | None, values: DataFrame, path: Path) -> DataType | None:
+        """The type of the objects among mixed values, or else of the lists, unless ``known`` decides otherwise."""
+        for container, kind in ((StructType, "OBJECT"), (ArrayType, "ARRAY")):
+            if isinstance(known, container | None):
+                alike = checkpoint(values.where(F.schema_of_variant("value").startswith(kind)))
+                seen = _parse(alike.agg(F.schema_of_variant_agg("value")).first()[0])
+                if isinstance(seen, container) and (found := self._storable(seen, known, alike, path)):
+                    known = found
+        if known:
+            self.mistyped.append(path)
+        return known or StringType()
+
+
+def _parse(shape: str) -> DataType:
+    return DataType.fromDDL(re.sub(r"`[^`]*`|OBJECT<", lambda part: part[0] if part[0][0] == "`" else "STRUCT<", shape))
+
+
+def _elements(values: DataFrame) -> DataFrame:
+    return values.selectExpr("explode(try_cast(value AS array<variant>)) AS value")
+
+
+def _member(values: DataFrame, name: str) -> DataFrame:
+    return values.select(F.col("value").try_cast("map<string, variant>")[name].alias("value"))

@@ -3,15 +3,20 @@
 import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.text import quoted
+from pitchlake.functions.text import literal, quoted
 
 # What Spark calls the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The characters that Spark writes as %XX in a folder's name.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 # The values of a layout's columns that name one folder.
 Partition = tuple
 
@@ -27,8 +32,8 @@ class Layout:
 
     partition_by: Sequence[str] = ()
     block_by: str | None = None
-    ids_per_block: int = 100_000
-    blocks: int = 1024
+    ids_per_block: int = 1000
+    blocks: int = 16_384
 
     def __post_init__(self):
         if isinstance(self.partition_by, str) or not self.columns:
@@ -54,7 +59,7 @@ class Layout:
         levels = {column: f"{column}=*" for column in self.columns}
         for place, column in enumerate(columns):
             names = sorted({partition_folder([column], (values[place],)) for values in partitions})
-            levels[column] = "{" + ",".join(names) + "}"
+            levels[column] = "{" + ",".join(re.sub("[,}]", "?", name) for name in names) + "}"
         return "/".join(levels.values())
 
     def place(self, rows: DataFrame) -> DataFrame:
@@ -85,20 +90,29 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
 
 
 def partition_folder(columns: Sequence[str], values: Partition) -> str:
-    """The relative folder of one partition. Values must be plain, so none can lead out of the table."""
-    levels = []
-    for column, value in zip(columns, values, strict=True):
-        level = f"{column}={NULL_FOLDER if value is None else value}"
-        if isinstance(value, bool) or not re.fullmatch(r"\w+=[\w-]+", level, re.ASCII):
-            raise ValueError(f"Partitions must be whole numbers, dates or single words, not {level!r}")
-        levels.append(level)
-    return "/".join(levels)
+    """The relative folder of one partition. Values are escaped as Spark does it, so none can lead out of the table."""
+    escaped = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", _as_text(value)) for value in values)
+    return "/".join(f"{column}={value or NULL_FOLDER}" for column, value in zip(columns, escaped, strict=True))
+
+
+def partition_of_folder(folder: str) -> Partition:
+    """The values, as text, that ``partition_folder`` makes this folder of."""
+    values = (level.partition("=")[2] for level in folder.split("/"))
+    return tuple(None if value == NULL_FOLDER else unquote(value) for value in values)
 
 
 def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """Whether a row lies in one of ``partitions``. Spark answers this from folder names alone."""
-    folders = sorted({f"'{partition_folder(columns, values)}'" for values in partitions})
-    if not folders or not columns:
-        return F.lit(bool(folders))
-    levels = (f"'{column}=' || coalesce(string({quoted(column)}), '{NULL_FOLDER}')" for column in columns)
-    return F.expr(f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(folders)})")
+    texts = ([_as_text(value).replace("%", "%25").replace("/", "%2F") for value in values] for values in partitions)
+    names = sorted({literal("/".join(values)) for values in texts})
+    if not names or not columns:
+        return F.lit(bool(names))
+    levels = (f"replace(replace(coalesce(string({quoted(name)}), ''), '%', '%25'), '/', '%2F')" for name in columns)
+    return F.expr(f"concat_ws('/', {', '.join(levels)}) IN ({', '.join(names)})")
+
+
+def _as_text(value: object) -> str:
+    """A partition value as Spark spells it. Null and the empty text share a folder."""
+    if type(value) not in (int, str, date, type(None)):
+        raise ValueError(f"Partitions must be whole numbers, dates or text, not {value!r}")
+    return "" if value is None else str(value)

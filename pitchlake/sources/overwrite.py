@@ -2,7 +2,7 @@
 
 Spark stages the new files and swaps them in only when all tasks have succeeded, so a job that fails or is
 stopped while writing leaves the folder as it was. The swap goes one partition at a time. If the application
-dies just then, the rest is still staged, and ``finish_interrupted_swap`` brings it in.
+dies just then, the rest is still staged. Readers take it from there, and the next writer brings it in.
 """
 
 from collections.abc import Set
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.sources.definition import Definition
 from pitchlake.sources.filesystem import Folder
-from pitchlake.sources.layout import Layout, Partition, in_partitions, partition_folder
+from pitchlake.sources.layout import Layout, Partition, in_partitions, partition_folder, partition_of_folder
 
 _STRAY_ROWS = "The delivery holds rows outside the partitions it replaces"
 
@@ -48,13 +48,28 @@ def overwrite_partitions(
             rows.drop(*layout.columns).limit(0).write.parquet(f"{table.uri}/{folder}", mode="overwrite")
 
 
+def interrupted_swaps(table: Folder) -> list[str]:
+    """The staging folders of overwrites that had written all their files but not swapped them all in."""
+    staged = (marker.partition("/")[0] for marker in table.matching(f"{_STAGING_FOLDERS}/{_ALL_STAGED}"))
+    return [staging for staging in staged if not table.has(f"{staging}/{_SWAPPED_IN}")]
+
+
+def with_staged_partitions(stored: DataFrame, table: Folder, definition: Definition) -> DataFrame:
+    """The rows of a table as they will be once any interrupted swap is finished. Nothing is written."""
+    columns = definition.layout.columns
+    for staging in interrupted_swaps(table):
+        folders = table.matching(f"{staging}/{definition.layout.glob((), ())}")
+        replaced = in_partitions(columns, (partition_of_folder(folder.partition("/")[2]) for folder in folders))
+        staged = stored.sparkSession.read.schema(definition.schema).parquet(f"{table.uri}/{staging}")
+        stored = stored.where(~replaced).unionByName(staged)
+    return stored
+
+
 def finish_interrupted_swap(spark: SparkSession, table: Folder, definition: Definition) -> None:
     """Complete an overwrite that had staged all its files. Call it only while nothing else writes the table."""
-    for staging in table.matching(_STAGING_FOLDERS):
-        if table.has(f"{staging}/{_ALL_STAGED}") and not table.has(f"{staging}/{_SWAPPED_IN}"):
-            staged = spark.read.schema(definition.schema).parquet(f"{table.uri}/{staging}")
-            _write(staged, table, definition.layout)
-            table.create_text(f"{staging}/{_SWAPPED_IN}", "")
+    for staging in interrupted_swaps(table):
+        _write(spark.read.schema(definition.schema).parquet(f"{table.uri}/{staging}"), table, definition.layout)
+        table.create_text(f"{staging}/{_SWAPPED_IN}", "")
 
 
 def _write_within(rows: DataFrame, table: Folder, layout: Layout, partitions: Set[Partition]) -> None:

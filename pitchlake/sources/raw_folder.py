@@ -10,12 +10,11 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pitchlake.functions.text import STRICT_JSON, json_record_count
-from pitchlake.runtime import default_settings
+from pitchlake.functions.text import json_record_count
+from pitchlake.runtime import checkpoint
 from pitchlake.sources.filesystem import Folder, task_filesystem
 from pitchlake.sources.schemas import FEEDS
 
@@ -24,10 +23,9 @@ REJECTED_STATUSES = ("misnamed", "empty", "malformed")
 
 _SEASON_PATH = rf"^{SEASON_FOLDER}/(\d+)/[^/]+\.json\z"
 _FEED_PATH = rf"^(?:{'|'.join(FEEDS)})/(\d+)\.json\z"
-_FILE_URI = "_metadata.file_path AS file_uri"
 
-# By itself, Spark starts a task for every path that it has to look up.
-_PATHS_PER_TASK = 32
+_FILES_PER_TASK = 128
+_BATCH_BYTES = 8 * 2**20
 
 
 def match_id_of(file_path: str) -> Column:
@@ -42,21 +40,13 @@ def competition_of(file_path: str) -> Column:
 
 def expected_files(matches: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """``feed`` and ``file_path`` of each file that the distinct ``match_id`` values should have."""
-    known = matches.select("match_id").dropna().distinct()
-    pairs = known.withColumn("feed", F.explode(F.lit(list(feeds))))
-    return pairs.selectExpr("*", "concat(feed, '/', match_id, '.json') AS file_path")
+    return with_feed_files(matches.select("match_id").dropna().distinct(), feeds)
 
 
-def with_lineage(files: DataFrame) -> DataFrame:
-    """From ``file_uri``, add the full ``_file_path``, the ``_file_name`` and the relative ``file_path``."""
-    # Spark reports locations percent-encoded, and leaves a plus sign as it is.
-    decoded = "url_decode(replace(file_uri, '+', '%2B'))"
-    folder_above = "split_part(_file_path, '/', -2)"
-    return files.selectExpr("*", f"{decoded} AS _file_path").selectExpr(
-        "*",
-        "substring_index(_file_path, '/', -1) AS _file_name",
-        f"substring_index(_file_path, '/', if({folder_above} IN {FEEDS}, -2, -3)) AS file_path",
-    )
+def with_feed_files(matches: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """Each row once for each ``feed``, with the ``file_path`` of its match in that feed."""
+    pairs = matches.withColumn("feed", F.explode(F.lit(list(feeds))))
+    return pairs.selectExpr("*", "concat(feed, '/', match_id, '.json') AS file_path")
 
 
 def with_file_status(files: DataFrame) -> DataFrame:
@@ -101,10 +91,39 @@ class RawFolder:
         names = (name for name in self._folder.names(SEASON_FOLDER) if name.isascii() and name.isdigit())
         return {f"{SEASON_FOLDER}/{name}": int(name) for name in names if wanted is None or int(name) in wanted}
 
-    def texts(self, paths: Iterable[str]) -> DataFrame:
-        """``content`` and lineage of each JSON file at or in ``paths``. Spark skips files of 0 bytes."""
-        files = self._load(self.spark.read.format("text").option("wholetext", True), paths)
-        return with_lineage(files.selectExpr(_FILE_URI, "value AS content"))
+    def texts(self, files: DataFrame) -> DataFrame:
+        """Those ``files`` that exist under their ``file_path``, with their ``content`` and lineage.
+
+        Each task opens the files of its own rows. So no folder is listed, no list of paths is collected, and
+        no other file is touched. Unlike a scan, this also sees files of 0 bytes and names that begin with _.
+        """
+        root = self.root
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = task_filesystem(root)
+            for batch in batches:
+                found, size = {}, 0
+                for row, path in enumerate(batch["file_path"].to_pylist()):
+                    if filesystem.get_file_info(f"{base}/{path}").is_file:
+                        with filesystem.open_input_stream(f"{base}/{path}", compression=None) as file:
+                            found[row] = file.read()
+                        size += len(found[row])
+                    if found and (size >= _BATCH_BYTES or row == len(batch) - 1):
+                        yield batch.take(list(found)).append_column("content", pa.array(found.values(), pa.binary()))
+                        found, size = {}, 0
+
+        contents = files.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+        return self._with_lineage(contents.withColumn("content", F.col("content").cast("string")))
+
+    def spread(self, files: DataFrame) -> DataFrame:
+        """A list of files, stored and dealt out so that every core has some and no task has too many."""
+        files = checkpoint(files)
+        tasks = max(self.spark.sparkContext.defaultParallelism, files.count() // _FILES_PER_TASK)
+        return files.repartition(tasks, "file_path")
+
+    def season_files(self, competitions: Iterable[int] | None = None) -> DataFrame:
+        """``texts`` of the season files of ``competitions``, by default all."""
+        return self.texts(self.spread(self._listing(self.season_folders(competitions))))
 
     def text_stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """Each JSON file of a feed as it lands, with its ``content`` and lineage."""
@@ -112,15 +131,9 @@ class RawFolder:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         files = reader.text(f"{self.root}/{feed}", wholetext=True, pathGlobFilter="*.json")
-        return with_lineage(files.selectExpr(_FILE_URI, "value AS content"))
-
-    def records(self, paths: Iterable[str], schema: StructType) -> DataFrame:
-        """A row per record of the JSON files at or in ``paths``: the struct ``record``, and its ``file_uri``.
-
-        The parser is lenient, so keep only the rows of files that ``with_file_status`` found sound.
-        """
-        reader = self.spark.read.format("json").schema(schema).options(multiLine=True, **STRICT_JSON)
-        return self._load(reader, paths).selectExpr(_FILE_URI, "struct(*) AS record")
+        # Spark reports names percent-encoded, and leaves a plus sign as it is.
+        path = f"'{feed}/' || url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_path"
+        return self._with_lineage(files.selectExpr(path, "value AS content"))
 
     def with_sizes(self, files: DataFrame) -> DataFrame:
         """Add ``size_bytes`` for each ``file_path``, null if it does not exist. No file is opened."""
@@ -134,23 +147,19 @@ class RawFolder:
 
         return files.withColumn("size_bytes", size_of.asNondeterministic()("file_path"))
 
-    def listing(self, folders: Collection[str]) -> DataFrame:
-        """``file_path`` and ``size_bytes`` of the JSON files in ``folders``, those of 0 bytes included."""
+    def _listing(self, folders: Collection[str]) -> DataFrame:
+        """The ``file_path`` of each JSON file in ``folders``, which tasks list."""
         root, folders = self.root, list(folders)
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, base = task_filesystem(root)
             for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
                 entries = filesystem.get_file_info(FileSelector(f"{base}/{folder}"))
-                files = [entry for entry in entries if entry.is_file and entry.extension == "json"]
-                paths = pa.array([f"{folder}/{file.base_name}" for file in files], pa.string())
-                sizes = pa.array([file.size for file in files], pa.int64())
-                yield pa.record_batch({"file_path": paths, "size_bytes": sizes})
-
-        return self.spark.range(len(folders)).mapInArrow(list_folders, "file_path string, size_bytes bigint")
-
-    def _load(self, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
-        located = [f"{self.root}/{path}" for path in paths]
-        tasks = len(located) // _PATHS_PER_TASK + 1
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
-            return reader.load(located, pathGlobFilter="*.json")
+                paths = [f"{folder}/{entry.base_name}" for entry in entries if entry.extension == "json"]
+                yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+
+        return self.spark.range(len(folders)).mapInArrow(list_folders, "file_path string")
+
+    def _with_lineage(self, files: DataFrame) -> DataFrame:
+        location = F.concat(F.lit(f"{self.root}/"), "file_path")
+        return files.withColumns({"_file_name": F.substring_index("file_path", "/", -1), "_file_path": location})

@@ -17,11 +17,12 @@ from pitchlake.limits import MAX_BROADCAST_BYTES
 from pitchlake.operators.keyed import attach, require_unique, total_bytes
 from pitchlake.operators.merge import merge_rows
 from pitchlake.operators.schema import nullable, widen
+from pitchlake.runtime import checkpoint
 from pitchlake.sources import catalog
 from pitchlake.sources.definition import DEFINITIONS_FOLDER, Definition, add_definition, read_definition
 from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.layout import BY_COMPETITION, Layout, Partition, in_partitions, partition_folder, partitions_of
-from pitchlake.sources.overwrite import finish_interrupted_swap, overwrite_partitions
+from pitchlake.sources.overwrite import finish_interrupted_swap, overwrite_partitions, with_staged_partitions
 
 _STREAM_LOG = "_spark_metadata"
 
@@ -58,6 +59,11 @@ class Table:
         self._load_definition()
         return self._schema is not None
 
+    def stored_layout(self) -> Layout:
+        """The layout that the table has, or will have once it is created."""
+        self._load_definition()
+        return self.layout
+
     def stored_fields(self) -> StructType:
         """The table's fields, none if it does not exist. Unlike ``read``, this lists no data file."""
         return self._schema if self.exists() else StructType()
@@ -79,18 +85,22 @@ class Table:
         stored = self._scan(fixed, partitions_of(placed, fixed)) if fixed else self._scan()
         return attach(stored, groups, groups.columns, "left_semi").drop(*self.layout.block_columns)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable | None = None, *, is_arranged: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of ``partitions`` and leave the files of all others alone.
 
         A partition is a value, or a tuple if the layout has several columns. One that gets no rows ends up
         empty, and a row of any other partition raises ``ValueError`` before anything changes. Without
-        ``partitions``, those that ``rows`` fall into are replaced. The rows of a single partition are not shuffled.
+        ``partitions``, those that ``rows`` fall into are replaced. Rows are not shuffled if they are of a single
+        partition, or if ``is_arranged`` says that each task holds few partitions already.
         """
         self._begin_change()
         if partitions is not None:
             partitions = {value if isinstance(value, tuple) else (value,) for value in partitions}
         named, placed = partitions or set(), self.layout.place(rows)
-        self._overwrite(placed if len(named) == 1 else self.layout.balanced(placed), partitions, may_empty=named)
+        arranged = placed if is_arranged or len(named) == 1 else self.layout.balanced(placed)
+        self._overwrite(arranged, partitions, may_empty=named)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that agree with some row of ``groups``.
@@ -112,22 +122,26 @@ class Table:
         keep: Sequence[str] = (),
         version: Sequence[str] = (),
         known_unique: bool = False,
+        is_arranged: bool = False,
     ) -> None:
         """Update the rows whose key is stored and insert the others, creating the table if it is absent.
 
         ``keys`` lists the key columns, or maps each to its name in ``rows``. Null keys are equal, and a row
         may move to another partition. See ``merge_rows`` for ``keep`` and ``version``. A key that comes twice
         raises ``ValueError`` before anything changes; ``known_unique`` spares rows that were just grouped by
-        the key that check. ``rows`` is read more than once, so checkpoint it if it is not repeatable.
+        the key that check. ``is_arranged`` is as in ``replace_partitions``. ``rows`` is computed once.
         """
+        is_stored = rows.is_cached
         rows, keys = _under_table_keys(rows, keys)
+        self._begin_change()
+        is_read_once = self._schema is None and known_unique
+        rows = self.layout.place(rows if is_stored or is_read_once else checkpoint(rows))
         if not known_unique:
             require_unique(rows, keys)
-        self._begin_change()
         if self._schema is None:
-            self._overwrite(self.layout.balanced(self.layout.place(rows)))
+            self._overwrite(rows if is_arranged else self.layout.balanced(rows))
         else:
-            self._merge(self.layout.place(rows), keys, keep, version)
+            self._merge(rows, keys, keep, version)
 
     def declare(self, like: DataFrame) -> None:
         """Create or widen the table to have the columns of ``like``, so that it can be read before rows come."""
@@ -175,6 +189,7 @@ class Table:
         if columns and len(partitions) <= _MAX_NAMED_FOLDERS and not self._folder.has(_STREAM_LOG):
             folders = [f"{self.path}/{name}" for name in self._folder.matching(self.layout.glob(columns, partitions))]
         rows = self.spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
+        rows = with_staged_partitions(rows, self._folder, Definition(self._schema, self.layout))
         rows = rows.selectExpr(*map(quoted, self._schema.names))
         return rows.where(in_partitions(columns, partitions)) if columns else rows
 

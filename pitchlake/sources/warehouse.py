@@ -1,6 +1,7 @@
 """The destination of every job: a folder of tables."""
 
 import re
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,16 @@ class Warehouse:
     """Tables side by side under ``root``.
 
     With a ``namespace``, which is created if it is absent, they can also be queried in SQL as
-    ``<namespace>.<table>``.
+    ``<namespace>.<table>``. A correction rewrites the block of match ids that it falls into;
+    ``matches_per_block`` sets how many ids a block has in the tables that any job creates here.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str | None = None, matches_per_block: int | None = None
+    ):
         self.spark = spark
         self.namespace = namespace
+        self.matches_per_block = matches_per_block
         self.root = Folder(spark, root).uri
         if namespace:
             create_namespace(spark, namespace, self.root)
@@ -37,6 +42,7 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A table name must be a single word, not {name!r}")
         catalog_name = f"{quoted(self.namespace)}.{name}" if self.namespace else None
+        layout = replace(layout, ids_per_block=self.matches_per_block or layout.ids_per_block)
         return Table(self.spark, f"{self.root}/{name}", layout, catalog_name)
 
     def read(self, name: str) -> DataFrame:

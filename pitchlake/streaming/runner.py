@@ -47,7 +47,8 @@ def for_each_batch(
         try:
             # A full pass, so that every partition of a stateful stream commits its state.
             if batch.count():
-                store(Warehouse(batch.sparkSession, warehouse.root, warehouse.namespace), batch)
+                settings = warehouse.root, warehouse.namespace, warehouse.matches_per_block
+                store(Warehouse(batch.sparkSession, *settings), batch)
         finally:
             batch.unpersist()
 

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_NAMED_MATCHES
 from pitchlake.plans import inventory, quarantine
 from pitchlake.plans.bronze import load_bronze
 from pitchlake.plans.bronze_tables import stored_matches
@@ -61,7 +60,7 @@ def test_the_report_says_what_was_and_was_not_loaded(loaded):
     _, report = loaded
     assert (report.loaded, report.skipped, report.without_season_files) == ([2, 43], [], [7])
     assert report.feeds_without_files == ["three_sixty"]
-    assert report.set_aside == {"empty": 2, "malformed": 3, "misfiled": 1}
+    assert report.set_aside == {"empty": 2, "malformed": 3, "misfiled": 1, "mistyped": 1}
 
 
 def test_bad_input_is_set_aside_with_its_reason(loaded):
@@ -73,6 +72,7 @@ def test_bad_input_is_set_aside_with_its_reason(loaded):
         ("malformed", "lineups/2.json", None),
         ("malformed", "matches/43/cut.json", None),
         ("misfiled", "matches/43/1.json", True),
+        ("mistyped", "events/6.json", False),
     ]
 
 
@@ -128,15 +128,49 @@ def test_a_value_of_the_wrong_shape_costs_no_record(warehouse, tmp_path):
     assert values(warehouse.read("bronze_events"), "match_id", "id") == expected
 
 
-def test_the_plan_for_large_loads_stores_the_same(warehouse, configure, tmp_path):
-    configure(MAX_NAMED_MATCHES.setting, 1)
-    configure(MAX_BROADCAST_BYTES.setting, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_without_field_discovery_records_keep_their_declared_fields(warehouse, tmp_path):
     load_bronze(warehouse, write_files(tmp_path / "raw", FILES), [2, 43], discover_fields=False)
     assert values(inventory.bronze_by_match(warehouse)) == ROWS_BY_MATCH
     assert "Tags" not in warehouse.read("bronze_events").columns
 
 
+@pytest.mark.parametrize("competitions", [None, [43]])
+def test_an_unlisted_file_has_no_say_in_the_schema(warehouse, tmp_path, competitions):
+    files = {
+        "matches/43/_2.json": [match(1)],
+        "events/1.json": [{"id": "a", "pass": {"technique": {"name": "Lob"}}, "speed": 1.5, "tactics": {"shape": 442}}],
+        "events/999.json": [{"id": "b", "pass": "n/a", "speed": "fast", "tactics": 1, "intruder": True}],
+    }
+    report = load_bronze(warehouse, write_files(tmp_path / "raw", files), competitions)
+    events = warehouse.read("bronze_events")
+    assert values(events, "id", "pass.technique.name", "speed", "tactics.shape") == [("a", "Lob", 1.5, 442)]
+    assert "intruder" not in events.columns
+    assert (report.mistyped_fields, report.set_aside) == ([], {})
+
+
+def test_odd_values_are_converted_or_set_aside_and_cost_no_other_field(warehouse, tmp_path):
+    files = {
+        "matches/43/1.json": [match(1), match(2), match(3)],
+        "events/1.json": '[{"id": "x", "id": "a", "minute": "12", "index": 3.0, "off_camera": true}]',
+        "events/2.json": [{"id": "b", "pass": {"technique": {"name": "Lob"}}, "tags": [{"n": 1}, 2], "index": 4}],
+        "events/3.json": [{"id": "c", "location": ["1.5", 2]}, {"id": "d", "pass": "n/a", "index": 4.5}],
+    }
+    report = load_bronze(warehouse, write_files(tmp_path / "raw", files), loaded_at=KICK_OFF)
+    columns = ("id", "minute", "index", "off_camera", "pass.technique.name", "tags.n", "location")
+    assert values(warehouse.read("bronze_events"), *columns) == [
+        ("a", 12, 3, True, None, None, None),
+        ("b", None, 4, None, "Lob", [1, None], None),
+        ("c", None, None, None, None, None, [1.5, 2]),
+        ("d", None, None, None, None, None, None),
+    ]
+    assert report.mistyped_fields == [f"events.{name}" for name in ("index", "location[]", "minute", "pass", "tags[]")]
+    assert values(quarantine.set_aside_at(warehouse, KICK_OFF), "reason", "file_path", "record") == [
+        ("mistyped", "events/2.json", '{"position":0,"field":"tags","value":[{"n":1},2]}'),
+        ("mistyped", "events/3.json", '{"position":1,"field":"index","value":4.5}'),
+        ("mistyped", "events/3.json", '{"position":1,"field":"pass","value":"n/a"}'),
+    ]
+
+
 def test_a_reload_keeps_stored_matches_unless_forced_and_touches_no_other_competition(warehouse, tmp_path):
     first = {"matches/43/1.json": [match(1)], "matches/2/1.json": [match(6, competition=2)]}
     raw = write_files(tmp_path / "raw", {**first, "events/1.json": [{"id": "old"}], "events/6.json": [{"id": "other"}]})

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pitchlake.limits import MAX_BROADCAST_BYTES
-from pitchlake.sources.layout import Layout
+from pitchlake.sources.layout import Layout, partition_folder
 from pitchlake.sources.warehouse import Warehouse
 from tests.builders import data_files, table, values, write_files
 
@@ -63,7 +63,7 @@ def test_a_write_that_fails_in_a_task_changes_nothing(stored, rows, files):
     assert values(stored.read()) == STORED
 
 
-def test_the_next_write_finishes_a_swap_that_was_cut_off_but_ignores_half_staged_files(stored, rows, tmp_path):
+def test_reads_and_writes_finish_a_swap_that_was_cut_off_but_ignore_half_staged_files(stored, rows, tmp_path):
     # What a killed application leaves: one partition taken away, and its replacement still staged.
     folder = tmp_path / "warehouse" / "t"
     for name, staged in {"whole": rows((2, "b", "swapped")), "half": rows((1, "a", "unfinished"))}.items():
@@ -71,6 +71,8 @@ def test_the_next_write_finishes_a_swap_that_was_cut_off_but_ignores_half_staged
     (folder / ".spark-staging-half/_SUCCESS").unlink()
     (folder / "competition_id=2").rename(tmp_path / "taken_away")
 
+    assert values(stored.read()) == [*STORED[:3], (2, "b", "swapped")]
+    assert values(stored.read([2])) == [(2, "b", "swapped")]
     stored.upsert(rows((2, "c", "new")), ["id"])
     stored.upsert(rows((3, "d", "new")), ["id"])
     assert values(stored.read()) == [*STORED[:3], (2, "b", "swapped"), (2, "c", "new"), (3, "d", "new")]
@@ -178,8 +180,30 @@ def test_a_folder_of_other_files_is_never_written_to(warehouse, rows, tmp_path):
 def test_names_and_values_cannot_lead_out_of_the_warehouse(warehouse, rows):
     with pytest.raises(ValueError, match="single word"):
         warehouse.table("../t")
-    with pytest.raises(ValueError, match="single words"):
-        warehouse.table("t", Layout(["v"])).replace_partitions(rows(), ["../.."])
+    assert partition_folder(["v"], ("../..",)) == "v=..%2F.."
+
+
+def test_any_text_can_name_a_partition(warehouse, rows):
+    names = ["2019/2020", "2019%2F2020", "a=b, {c} [d]*?", "it's \\ \"so\"", "007", " ", "../.."]
+    by_text = warehouse.table("t", Layout(["v"]))
+    by_text.upsert(rows(*((1, str(n), name) for n, name in enumerate(names))), ["id", "v"])
+    by_text.upsert(rows(*((2, str(n), name) for n, name in enumerate(names) if n)), ["id", "v"])
+    assert values(by_text.read()) == [(2 if n else 1, str(n), name) for n, name in enumerate(names)]
+    by_text.upsert(rows((3, "0", names[2])), ["id"])
+    assert [values(by_text.read([name]), "id") for name in names[:3]] == [[], [("1",)], [("0",), ("2",)]]
+
+
+def test_the_source_of_a_merge_is_computed_once(spark, stored, rows):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    delivery = rows((3, "b", "moved"), (1, "z", "new"))
+    stored.upsert(delivery.mapInArrow(counted, delivery.schema), ["id"])
+    assert reads.value == 2
 
 
 def test_sql_sees_new_partitions_and_fields(spark, rows, tmp_path):
