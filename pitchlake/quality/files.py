@@ -1,21 +1,17 @@
 """Audits of raw files, given as rows of ``file_path``, ``content`` and ``modified_at``."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.text import REPEATED_JSON_KEYS, json_record_count
+from pitchlake.operators.json_fields import count_fields
 from pitchlake.plans import quarantine
-from pitchlake.runtime import checkpoint
+from pitchlake.runtime import checkpoint, default_settings
 from pitchlake.sources.raw_folder import with_file_status
 from pitchlake.sources.warehouse import Warehouse
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
 
 def validate_files(warehouse: Warehouse, files: DataFrame, checked_at: datetime | None = None) -> DataFrame:
     """The status of every file. Those that are misnamed, empty or malformed also go into quarantine."""
@@ -30,61 +26,17 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     A path that has several types besides null is a collision, which no single column type can hold.
     """
-    texts = files.where("endswith(file_path, '.json')").selectExpr(
-        "substring_index(file_path, '/', 1) AS feed", "modified_at", "content"
-    )
-    per_file = texts.mapInArrow(
-        _count_fields, "feed string, modified_at timestamp, field_path string, json_type string, found bigint"
+    sound = files.where(F.col("file_path").endswith(".json") & (json_record_count("content") > 0))
+    with default_settings(files.sparkSession, REPEATED_JSON_KEYS):
+        counts = count_fields(sound.withColumn("value", F.parse_json("content")), ["file_path", "modified_at"])
+    in_records = counts.where("path != '[]'").selectExpr(
+        "*", "substring_index(file_path, '/', 1) AS feed", "substr(path, length('[].') + 1) AS field_path"
     )
-    fields = per_file.groupBy("feed", "field_path", "json_type").agg(
+    fields = in_records.groupBy("feed", "field_path", "json_type").agg(
         F.expr("sum(found) AS value_count"),
-        F.expr("count(*) AS file_count"),
+        F.expr("count(DISTINCT file_path) AS file_count"),
         F.expr("min(modified_at) AS first_seen"),
         F.expr("max(modified_at) AS last_seen"),
     )
     collides = "count_if(json_type != 'null') OVER (PARTITION BY feed, field_path) > 1 AS has_collision"
     return fields.selectExpr("*", collides)
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        found = [
-            (number, *field)
-            for number, content in enumerate(files["content"])
-            for field in _fields_of(_records(content.as_py()))
-        ]
-        if found:
-            numbers, *columns = map(pa.array, zip(*found, strict=True))
-            origins = files.select(["feed", "modified_at"]).take(numbers)
-            names = [*origins.column_names, "field_path", "json_type", "found"]
-            yield pa.record_batch([*origins.columns, *columns], names)
-
-
-def _records(content: str) -> list[dict]:
-    """The records of a sound file, else none. Reading NaN and Infinity as integers rejects them."""
-    try:
-        records = json.loads(content, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return []
-    return records if type(records) is list and all(type(record) is dict for record in records) else []
-
-
-def _fields_of(records: list[dict]) -> Iterator[tuple[str, str, int]]:
-    """Path, JSON type and number of values, taking all the values of one path at a time."""
-    pending = _add_members({}, records, "")
-    while pending:
-        path = min(pending, key=len)
-        values = pending.pop(path)
-        kinds = Counter(map(type, values))
-        yield from ((path, _JSON_TYPES[kind], count) for kind, count in kinds.items())
-        if dict in kinds:
-            _add_members(pending, [value for value in values if type(value) is dict], f"{path}.")
-        if list in kinds:
-            items = (item for value in values if type(value) is list for item in value)
-            pending.setdefault(f"{path}[]", []).extend(items)
-
-
-def _add_members(pending: dict[str, list], objects: list[dict], prefix: str) -> dict[str, list]:
-    for name in set().union(*objects):
-        pending.setdefault(prefix + name, []).extend([each[name] for each in objects if name in each])
-    return pending
