@@ -5,14 +5,17 @@ the scan. It can also be stored, as the gold job does. It may hold copies of an
 them with ``unique_events`` once it has narrowed the rows and columns to what it needs.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions import events as ev
 from pitchlake.functions.pitch import BOUNDS, Bounds
+from pitchlake.functions.text import quoted
 from pitchlake.operators.crowding import crowded_groups
 from pitchlake.operators.ordered import Ordering
-from pitchlake.sources.feed_tables import read_table
+from pitchlake.sources.feed_tables import FeedTables, read_table
 
 # Conditions on event facts.
 HAS_START = "start_x IS NOT NULL AND start_y IS NOT NULL"
@@ -32,7 +35,15 @@ _COUNTED = {
 }
 
 
-def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataFrame:
+@dataclass(frozen=True)
+class FieldNames:
+    """What a provider calls a shot's expected goals and a pass's recipient, inside these payloads."""
+
+    xg: str = "xg"
+    recipient: str = "recipient"
+
+
+def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS, fields: FieldNames = FieldNames()) -> DataFrame:
     """One flat row per nested event. ``also`` adds SQL expressions over the nested fields.
 
     Flags are never null. A payload counts only in an event of its own type, and each coordinate is null if
@@ -66,7 +77,7 @@ def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataF
         f"{is_pass} AS is_pass",
         f"{is_pass} AND pass.outcome.name IS NULL AS is_completed_pass",
         f"{is_pass} AND pass.goal_assist <=> true AS is_assist",
-        f"if({is_pass}, pass.recipient.id, NULL) AS recipient_id",
+        f"if({is_pass}, pass.{quoted(fields.recipient)}.id, NULL) AS recipient_id",
         f"if({is_pass}, pass.height.name, NULL) AS pass_height",
         f"if({is_pass}, pass.body_part.name, NULL) AS pass_body_part",
         f"type.name <=> '{ev.BALL_RECEIPT}' AND ball_receipt.outcome.name IS NULL AS is_completed_receipt",
@@ -75,7 +86,7 @@ def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataF
         f"{is_shot} AND shot.outcome.name <=> '{ev.GOAL}' AS is_goal",
         f"{is_shot} AND (shot.outcome.name IN {ev.ON_TARGET_OUTCOMES}) IS TRUE AS is_on_target",
         f"if({is_shot}, shot.outcome.name, NULL) AS shot_outcome",
-        f"if({is_shot}, shot.xg, NULL) AS xg",
+        f"if({is_shot}, shot.{quoted(fields.xg)}, NULL) AS xg",
         f"if({is_shot}, shot.body_part.name, NULL) AS shot_body_part",
         f"if({is_shot}, shot.freeze_frame, NULL) AS shot_frame",
         f"(type.name IN {ev.DEFENSIVE_TYPES}) IS TRUE AS is_defensive",
@@ -83,9 +94,9 @@ def event_facts(events: DataFrame, *also: str, bounds: Bounds = BOUNDS) -> DataF
     )
 
 
-def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event facts of a folder of feed tables."""
-    return event_facts(read_table(spark, data_dir, "raw_events"))
+def read_facts(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The event facts of feed tables."""
+    return event_facts(read_table(spark, tables, "raw_events"))
 
 
 def unique_events(facts: DataFrame, *columns: Column | str) -> DataFrame:

@@ -14,6 +14,10 @@ from pitchlake.sources.versions import SEASON, with_listing
 
 APPEARANCE = ("match_id", "player_id")
 
+# SQL condition: the spell ``s`` of ``squad_spells`` holds the moment ``period``, ``clock``.
+SPELL_HOLDS_MOMENT = """(s.from_period < period OR (s.from_period = period AND s.start <= clock))
+    AND (s.stop IS NULL OR s.to_period > period OR (s.to_period = period AND s.stop > clock))"""
+
 
 def _squad_entries(lineups: DataFrame) -> DataFrame:
     """A row per lineup entry that names a player. Entries may repeat."""
@@ -32,10 +36,11 @@ def appearances(lineups: DataFrame) -> DataFrame:
     return _listed_players(lineups).groupBy(*APPEARANCE).agg(F.min("team_id").alias("team_id"))
 
 
-def _appearances_with_spells(lineups: DataFrame) -> DataFrame:
-    """``appearances`` with their distinct ``spells`` of readable clocks. ``stop`` is null in an open one.
+def squad_spells(lineups: DataFrame, *also_by: str) -> DataFrame:
+    """Per match and player, the ``smallest_team`` that lists them and their distinct ``spells`` of readable clocks.
 
-    Copies merge before the shuffle, so a set holds no more than the few spells that a lineup lists for a player.
+    ``stop`` is null in an open spell. Copies merge before the shuffle, so a set holds no more than the few spells
+    that a lineup lists for a player.
     """
     spells = (
         _squad_entries(lineups)
@@ -44,8 +49,8 @@ def _appearances_with_spells(lineups: DataFrame) -> DataFrame:
     )
     readable = "start IS NOT NULL AND (`to` IS NULL OR stop IS NOT NULL)"
     spell = "struct(start, stop, from_period, to_period, position_id)"
-    return spells.groupBy(*APPEARANCE).agg(
-        F.min("team_id").alias("team_id"), F.expr(f"collect_set(if({readable}, {spell}, NULL)) AS spells")
+    return spells.groupBy(*APPEARANCE, *also_by).agg(
+        F.min("team_id").alias("smallest_team"), F.expr(f"collect_set(if({readable}, {spell}, NULL)) AS spells")
     )
 
 
@@ -62,8 +67,8 @@ def player_minutes(lineups: DataFrame, facts: DataFrame) -> DataFrame:
                 greatest(so_far.reached, s.stop) AS reached),
             so_far -> so_far.seconds)"""
     return (
-        attach(_appearances_with_spells(lineups), ends, ["match_id"], "left")
-        .selectExpr(*APPEARANCE, "team_id", f"{covered} AS seconds_played")
+        attach(squad_spells(lineups), ends, ["match_id"], "left")
+        .selectExpr(*APPEARANCE, "smallest_team AS team_id", f"{covered} AS seconds_played")
         .selectExpr("*", "seconds_played / 60 AS minutes_played")
     )
 
@@ -73,13 +78,11 @@ def event_positions(facts: DataFrame, lineups: DataFrame) -> DataFrame:
 
     Of several spells that hold the moment, the one that began last counts, then the smallest position id.
     """
-    holding = """filter(spells, s ->
-        (s.from_period < period OR (s.from_period = period AND s.start <= clock))
-        AND (s.stop IS NULL OR s.to_period > period OR (s.to_period = period AND s.stop > clock)))"""
+    holding = f"filter(spells, s -> {SPELL_HOLDS_MOMENT})"
     precedence = "struct(-s.from_period, -s.start, s.position_id IS NULL, s.position_id AS position_id)"
     events = unique_events(facts.where("player_id IS NOT NULL"), "player_id", "period", "clock")
     return (
-        attach(events, _appearances_with_spells(lineups), APPEARANCE, "left")
+        attach(events, squad_spells(lineups), APPEARANCE, "left")
         .selectExpr("*", f"array_min(transform({holding}, s -> {precedence})) AS spell")
         .selectExpr(
             "match_id",

@@ -1,232 +1,237 @@
-"""The analytics over a folder of feed tables. Each takes ``(spark, data_dir)``."""
+"""The analytics over feed tables, from a folder or a warehouse. Each takes ``(spark, tables)``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.analytics import defence, estimates, passing, players, possessions, shots, space, teams
+from pitchlake.analytics import defence, estimates, impact, passing, players, possessions, shots, space, teams
 from pitchlake.analytics.facts import read_facts
 from pitchlake.analytics.threat import ThreatModel, threat_by_player
-from pitchlake.sources.feed_tables import read_table
+from pitchlake.sources.feed_tables import FeedTables, read_table
 from pitchlake.sources.versions import latest_matches
 
 
-def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_matches(read_table(spark, data_dir, "raw_matches"))
+def _matches(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    return latest_matches(read_table(spark, tables, "raw_matches"))
 
 
-def _lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_lineups")
+def _lineups(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    return read_table(spark, tables, "raw_lineups")
 
 
-def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_frames")
+def _frames(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    return read_table(spark, tables, "raw_frames")
 
 
-def team_pass_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_pass_summary(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's passes: attempted, completed, into the final third and into the box."""
-    return passing.team_pass_summary(read_facts(spark, data_dir))
+    return passing.team_pass_summary(read_facts(spark, tables))
 
 
-def passing_network_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_network_edges(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Who passed to whom, for each team in each match."""
-    return passing.network_edges(read_facts(spark, data_dir))
+    return passing.network_edges(read_facts(spark, tables))
 
 
-def passing_network_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_network_nodes(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each player's volume, partners and average place in a match's passing network."""
-    return passing.network_nodes(read_facts(spark, data_dir))
+    return passing.network_nodes(read_facts(spark, tables))
 
 
-def passing_network_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_network_pagerank(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How much of a team's passing flows through each player over a season."""
-    return passing.network_pagerank(read_facts(spark, data_dir), _matches(spark, data_dir))
+    return passing.network_pagerank(read_facts(spark, tables), _matches(spark, tables))
 
 
-def passing_network_path_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_network_path_centrality(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The players who connect a team, by closeness and betweenness."""
-    return passing.network_path_centrality(read_facts(spark, data_dir))
+    return passing.network_path_centrality(read_facts(spark, tables))
 
 
-def passing_network_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_network_triangles(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each player's passing triangles and how tightly their partners are linked."""
-    return passing.network_triangles(read_facts(spark, data_dir))
+    return passing.network_triangles(read_facts(spark, tables))
 
 
-def passing_network_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_network_communities(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The units of each team's season network that pass mostly among themselves."""
-    return passing.network_communities(read_facts(spark, data_dir), _matches(spark, data_dir))
+    return passing.network_communities(read_facts(spark, tables), _matches(spark, tables))
 
 
-def expected_threat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_threat_grid(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The chance of a goal within five actions from each cell of a 16 by 12 grid."""
-    return ThreatModel.fit(read_facts(spark, data_dir)).cells(spark)
+    return ThreatModel.fit(read_facts(spark, tables)).cells(spark)
 
 
-def expected_threat_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_threat_actions(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The threat that each completed pass and carry added."""
-    facts = read_facts(spark, data_dir)
+    facts = read_facts(spark, tables)
     return ThreatModel.fit(facts).value_moves(facts)
 
 
-def player_threat_added(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_threat_added(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The threat that each player's passes and carries added over a season."""
-    return threat_by_player(expected_threat_actions(spark, data_dir), _matches(spark, data_dir))
+    return threat_by_player(expected_threat_actions(spark, tables), _matches(spark, tables))
 
 
-def possession_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def possession_sequences(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Whose each possession was, how long it ran, how far it got and how it ended."""
-    return possessions.possession_sequences(read_facts(spark, data_dir))
+    return possessions.possession_sequences(read_facts(spark, tables))
 
 
-def possession_pass_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+def possession_pass_motifs(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's passing style, by the shapes of its three-pass chains."""
-    return possessions.pass_motifs(read_facts(spark, data_dir))
+    return possessions.pass_motifs(read_facts(spark, tables))
 
 
-def goal_assists(spark: SparkSession, data_dir: str) -> DataFrame:
+def goal_assists(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each assist with the goal that it led to."""
-    return possessions.goal_assists(read_facts(spark, data_dir))
+    return possessions.goal_assists(read_facts(spark, tables))
 
 
-def player_xg_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_xg_chain(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The expected goals of the attacks that each player helped to build."""
-    return possessions.xg_chain(read_facts(spark, data_dir))
+    return possessions.xg_chain(read_facts(spark, tables))
 
 
-def match_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_kpis(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's key figures for each match."""
-    return teams.match_kpis(read_facts(spark, data_dir))
+    return teams.match_kpis(read_facts(spark, tables))
 
 
-def team_shot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_shot_profile(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's shooting over a season."""
-    return teams.shot_profile(read_facts(spark, data_dir), _matches(spark, data_dir))
+    return teams.shot_profile(read_facts(spark, tables), _matches(spark, tables))
 
 
-def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_standings(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The league table of every competition and season."""
-    return teams.season_standings(_matches(spark, data_dir))
+    return teams.season_standings(_matches(spark, tables))
 
 
-def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_rolling_form(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's chances for and against in a match, beside its five matches before."""
-    return teams.rolling_form(read_facts(spark, data_dir), _matches(spark, data_dir))
+    return teams.rolling_form(read_facts(spark, tables), _matches(spark, tables))
 
 
-def game_state_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def game_state_splits(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How each team plays when leading, level or trailing."""
-    return teams.game_state_splits(read_facts(spark, data_dir))
+    return teams.game_state_splits(read_facts(spark, tables))
 
 
-def pressure_regains(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressure_regains(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How often a team's pressing wins the ball within five seconds."""
-    return teams.pressure_regains(read_facts(spark, data_dir))
+    return teams.pressure_regains(read_facts(spark, tables))
 
 
-def pressing_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressing_intensity(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How many build-up passes each team allows for each challenge in a match."""
-    return teams.pressing_intensity(read_facts(spark, data_dir))
+    return teams.pressing_intensity(read_facts(spark, tables))
 
 
-def team_zone_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_zone_heatmap(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Where each team passes, carries, shoots and defends."""
-    return teams.zone_heatmap(read_facts(spark, data_dir))
+    return teams.zone_heatmap(read_facts(spark, tables))
 
 
-def player_match_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_match_kpis(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each squad member's key figures for each match."""
-    return players.player_match_kpis(read_facts(spark, data_dir), _lineups(spark, data_dir))
+    return players.player_match_kpis(read_facts(spark, tables), _lineups(spark, tables))
 
 
-def player_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_kpis(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each squad member's figures for each match, with minutes played and rates per 90."""
-    return players.player_kpis(read_facts(spark, data_dir), _lineups(spark, data_dir))
+    return players.player_kpis(read_facts(spark, tables), _lineups(spark, tables))
 
 
-def player_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_minutes(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The minutes that each squad member played in each match."""
-    return players.player_minutes(_lineups(spark, data_dir), read_facts(spark, data_dir))
+    return players.player_minutes(_lineups(spark, tables), read_facts(spark, tables))
 
 
-def player_season_per90(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_per90(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each player's season totals and rates per 90 minutes."""
-    return players.season_per90(read_facts(spark, data_dir), _lineups(spark, data_dir), _matches(spark, data_dir))
+    return players.season_per90(read_facts(spark, tables), _lineups(spark, tables), _matches(spark, tables))
 
 
-def season_scorer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_on_pitch_impact(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The goals and chances that a team creates and concedes with each player on the pitch and off it."""
+    return impact.on_pitch_impact(read_facts(spark, tables), _lineups(spark, tables))
+
+
+def season_scorer_ranking(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The ten leading scorers of every season, with their expected goals."""
-    return players.scorer_ranking(read_facts(spark, data_dir), _matches(spark, data_dir))
+    return players.scorer_ranking(read_facts(spark, tables), _matches(spark, tables))
 
 
-def event_player_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_player_positions(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The position that each event's player held at that moment."""
-    return players.event_positions(read_facts(spark, data_dir), _lineups(spark, data_dir))
+    return players.event_positions(read_facts(spark, tables), _lineups(spark, tables))
 
 
-def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_dimension(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """One record per player, with a settled name and career counts."""
-    return players.player_dimension(_lineups(spark, data_dir))
+    return players.player_dimension(_lineups(spark, tables))
 
 
-def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_team_history(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each player's stints at teams, with the dates between which each applies."""
-    return players.team_history(_lineups(spark, data_dir), _matches(spark, data_dir))
+    return players.team_history(_lineups(spark, tables), _matches(spark, tables))
 
 
-def frame_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_proximity(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How near the opponents were to the actor of each tracked event."""
-    return space.proximity(_frames(spark, data_dir))
+    return space.proximity(_frames(spark, tables))
 
 
-def pass_completion_by_space(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_completion_by_space(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's pass completion by the room that the passer had."""
-    return space.completion_by_space(read_facts(spark, data_dir), _frames(spark, data_dir))
+    return space.completion_by_space(read_facts(spark, tables), _frames(spark, tables))
 
 
-def shot_frame_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def shot_frame_geometry(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each shot's view of the goal."""
-    return shots.shot_geometry(read_facts(spark, data_dir))
+    return shots.shot_geometry(read_facts(spark, tables))
 
 
-def line_breaking_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_breaking_passes(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The opponents that each completed forward pass took out of play."""
-    return defence.line_breaking_passes(read_facts(spark, data_dir), _frames(spark, data_dir))
+    return defence.line_breaking_passes(read_facts(spark, tables), _frames(spark, tables))
 
 
-def defensive_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def defensive_line_gaps(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The gaps between neighbours in the opponents' back line."""
-    return defence.defensive_line_gaps(_frames(spark, data_dir))
+    return defence.defensive_line_gaps(_frames(spark, tables))
 
 
-def gap_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_vector_index(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How a back line's gaps open and close during an attack, and where it is coming apart."""
-    return defence.gap_vector_index(read_facts(spark, data_dir), _frames(spark, data_dir))
+    return defence.gap_vector_index(read_facts(spark, tables), _frames(spark, tables))
 
 
-def frame_team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_team_shape(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The centre, width, depth and area of each side in each tracking frame."""
-    return space.team_shape(_frames(spark, data_dir))
+    return space.team_shape(_frames(spark, tables))
 
 
-def frame_space_control(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_space_control(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The share of the pitch that is nearest to the acting team in each tracking frame."""
-    return space.space_control(_frames(spark, data_dir))
+    return space.space_control(_frames(spark, tables))
 
 
-def visible_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def visible_area_coverage(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How much of the pitch, and how many players, the camera saw in each match."""
-    return space.camera_coverage(_frames(spark, data_dir))
+    return space.camera_coverage(_frames(spark, tables))
 
 
-def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_players(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Estimated numbers of players and matches per season, per competition and overall."""
-    return estimates.distinct_players(read_facts(spark, data_dir), _matches(spark, data_dir))
+    return estimates.distinct_players(read_facts(spark, tables), _matches(spark, tables))
 
 
-def approx_move_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_move_distance_quantiles(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each team's typical and extreme pass and carry lengths."""
-    return estimates.move_distance_quantiles(read_facts(spark, data_dir))
+    return estimates.move_distance_quantiles(read_facts(spark, tables))
 
 
-def approx_frequent_pass_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_pass_pairs(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The passer and recipient pairs that account for the most completed passes."""
-    return estimates.frequent_pass_pairs(read_facts(spark, data_dir))
+    return estimates.frequent_pass_pairs(read_facts(spark, tables))

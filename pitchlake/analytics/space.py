@@ -33,6 +33,13 @@ def proximity(frames: DataFrame, radius: int = 5, bounds: Bounds = BOUNDS) -> Da
     )
 
 
+def tracked_events(facts: DataFrame, frames: DataFrame) -> DataFrame:
+    """How many of each team's events in a match have a frame with anyone in it."""
+    filled = frames.where("size(freeze_frame) > 0").selectExpr(*FRAME_KEY)
+    events = unique_events(facts.where("team_id IS NOT NULL"), "team_id").join(filled, FRAME, "left_semi")
+    return events.groupBy("match_id", "team_id").agg(F.count("*").alias("tracked_events"))
+
+
 def completion_by_space(facts: DataFrame, frames: DataFrame, tight: float = 2, close: float = 5) -> DataFrame:
     """Each team's pass completion by how many yards the nearest opponent was from the passer."""
     passes = unique_events(facts.where("is_pass AND team_id IS NOT NULL"), "team_id", "is_completed_pass")

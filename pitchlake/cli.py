@@ -15,19 +15,30 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.analytics import queries as analytics
+from pitchlake.analytics.facts import FieldNames, read_facts
 from pitchlake.models import queries as models
 from pitchlake.plans import fetch, inventory
 from pitchlake.plans import queries as plans
 from pitchlake.plans.bronze import LoadReport, load_bronze
 from pitchlake.plans.bronze_import import import_feed_tables
-from pitchlake.plans.bronze_tables import BRONZE_TABLES, stored_feeds
+from pitchlake.plans.bronze_tables import BRONZE_TABLES, stored_feeds, stored_matches
 from pitchlake.plans.end_to_end import RunReport, load_all
-from pitchlake.plans.gold import FACTS_TABLE, GOLD_TABLES, refresh_gold_from_bronze
+from pitchlake.plans.gold import (
+    FEATURES_TABLE,
+    GOLD_TABLES,
+    TEAM_FIGURES,
+    GoldReport,
+    match_overview,
+    refresh_gold,
+    store_action_features,
+)
 from pitchlake.plans.quarantine import QUARANTINE
 from pitchlake.plans.silver import RefreshReport, refresh_silver
-from pitchlake.plans.silver_tables import SILVER_TABLES
+from pitchlake.plans.silver_tables import SILVER_TABLES, TEAM_SHEETS
+from pitchlake.plans.silver_views import as_feed_tables
 from pitchlake.quality import queries as quality
 from pitchlake.runtime import get_session
+from pitchlake.sources.feed_tables import read_table
 from pitchlake.sources.schemas import FEEDS
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming import ingest
@@ -42,7 +53,11 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(get_session(options.master), options.warehouse, options.namespace)
+    return Warehouse(get_session(options.master), options.warehouse, options.namespace, options.matches_per_block)
+
+
+def _fields(options: Namespace) -> FieldNames:
+    return FieldNames(options.xg_field, options.recipient_field)
 
 
 def _plan_fetch(options: Namespace) -> DataFrame:
@@ -53,7 +68,8 @@ def _plan_fetch(options: Namespace) -> DataFrame:
 
 def _load(options: Namespace) -> RunReport:
     """Take a raw folder through bronze and silver, and with --gold on to gold."""
-    return load_all(_warehouse(options), options.raw, options.competition, force=options.force, gold=options.gold)
+    settings = {"force": options.force, "gold": options.gold, "fields": _fields(options)}
+    return load_all(_warehouse(options), options.raw, options.competition, **settings)
 
 
 def _bronze(options: Namespace) -> LoadReport:
@@ -80,9 +96,18 @@ def _silver(options: Namespace) -> RefreshReport:
     return refresh_silver(warehouse, feeds, check_keys=options.check_keys)
 
 
-def _gold(options: Namespace) -> list[str]:
-    """Refresh the gold tables from bronze."""
-    return refresh_gold_from_bronze(_warehouse(options), options.since)
+def _gold(options: Namespace) -> GoldReport:
+    """Refresh the gold tables from silver."""
+    return refresh_gold(_warehouse(options), changed_since=options.since, fields=_fields(options))
+
+
+def _features(options: Namespace) -> list[str]:
+    """Rebuild the stored features of passes, carries and shots from silver."""
+    warehouse = _warehouse(options)
+    spark, tables = warehouse.spark, as_feed_tables(warehouse)
+    frames = read_table(spark, tables, "raw_frames")
+    store_action_features(warehouse, read_facts(spark, tables), frames, stored_matches(warehouse))
+    return [FEATURES_TABLE]
 
 
 def _stream(options: Namespace) -> DataFrame:
@@ -96,13 +121,24 @@ def _stream(options: Namespace) -> DataFrame:
 
 def _inventory(options: Namespace) -> DataFrame:
     """Count the rows of every table in a warehouse."""
-    tables = (*BRONZE_TABLES, QUARANTINE, *SILVER_TABLES, FACTS_TABLE, *GOLD_TABLES)
+    tables = (*BRONZE_TABLES, QUARANTINE, *SILVER_TABLES, TEAM_SHEETS, *GOLD_TABLES, FEATURES_TABLE)
     return inventory.rows_by_table(Warehouse(get_session(options.master), options.warehouse), tables).sort("table_name")
 
 
 def _report(options: Namespace) -> DataFrame:
-    """Run an analysis, model or audit over a folder of feed tables."""
-    return REPORTS[options.name](get_session(options.master), options.data)
+    """Run a report over a folder of feed tables, or an analysis or model over a warehouse's silver tables."""
+    spark, report = get_session(options.master), REPORTS[options.name]
+    if options.data:
+        return report(spark, options.data)
+    if report.__module__ not in (analytics.__name__, models.__name__):
+        raise SystemExit(f"{options.name} looks at feeds as they were delivered, so it needs --data")
+    return report(spark, as_feed_tables(Warehouse(spark, options.warehouse), _fields(options)))
+
+
+def _overview(options: Namespace) -> DataFrame:
+    """Show each team's matches from the stored gold tables."""
+    warehouse = Warehouse(get_session(options.master), options.warehouse)
+    return match_overview(warehouse, "competition_id", "passes", "shots", "goals", "xg", *TEAM_FIGURES)
 
 
 def _list_reports(options: Namespace) -> str:
@@ -122,29 +158,35 @@ _OPTIONS = {
     "--raw": {"required": True, "help": "folder where the JSON files land"},
     "--warehouse": {"required": True, "help": "folder of the tables"},
     "--namespace": {"help": "also register the tables for SQL under this namespace"},
+    "--matches-per-block": {"type": int, "help": "match ids per unit of rewrite in new tables; 1000 by default"},
+    "--xg-field": {"default": FieldNames.xg, "help": "the field of a stored shot that holds its expected goals"},
+    "--recipient-field": {"default": FieldNames.recipient, "help": "the field of a stored pass for its recipient"},
     "--competition": {"type": int, "action": "append", "help": "only this competition; can be repeated"},
     "--feeds": {"nargs": "*", "choices": FEEDS, "default": list(FEEDS), "help": "only these feeds"},
     "--force": {"action": "store_true", "help": "also redo what is already there"},
     "--gold": {"action": "store_true", "help": "also refresh the gold tables"},
     "--declared-fields-only": {"action": "store_true", "help": "do not search the files for new fields"},
     "--check-keys": {"action": "store_true", "help": "read each table back and fail if it holds a key twice"},
-    "--since": {"type": _instant, "help": "only bronze rows loaded at or after this ISO time, UTC by default"},
+    "--since": {"type": _instant, "help": "only input rows written at or after this ISO time, UTC by default"},
     "--every": {"help": "keep running with this pause, such as '30 seconds'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "the most files of a feed that one batch takes"},
     "--output": {"help": "write the result to this new Parquet folder"},
 }
 
-_DESTINATION = ("--warehouse", "--namespace")
+_DESTINATION = ("--warehouse", "--namespace", "--matches-per-block")
+_FIELDS = ("--xg-field", "--recipient-field")
 _COMMANDS = {
     "plan-fetch": (_plan_fetch, ("--catalog", "--raw", "--competition", "--force", "--output")),
-    "load": (_load, ("--raw", *_DESTINATION, "--competition", "--force", "--gold")),
+    "load": (_load, ("--raw", *_DESTINATION, "--competition", "--force", "--gold", *_FIELDS)),
     "bronze": (_bronze, ("--raw", *_DESTINATION, "--competition", "--force", "--feeds", "--declared-fields-only")),
     "import-tables": (_import_tables, ("--data", *_DESTINATION)),
     "silver": (_silver, (*_DESTINATION, "--competition", "--since", "--check-keys")),
-    "gold": (_gold, (*_DESTINATION, "--since")),
+    "gold": (_gold, (*_DESTINATION, "--since", *_FIELDS)),
+    "features": (_features, _DESTINATION),
     "stream": (_stream, ("--raw", *_DESTINATION, "--feeds", "--every", "--files-per-batch", "--output")),
     "inventory": (_inventory, ("--warehouse", "--output")),
-    "report": (_report, ("name", "--data", "--output")),
+    "overview": (_overview, ("--warehouse", "--output")),
+    "report": (_report, ("name", "--data|--warehouse", *_FIELDS, "--output")),
     "reports": (_list_reports, ()),
 }
 
@@ -157,7 +199,12 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            if option in _OPTIONS:
+                command.add_argument(option, **_OPTIONS[option])
+            else:
+                one_of = command.add_mutually_exclusive_group(required=True)
+                for choice in option.split("|"):
+                    one_of.add_argument(choice, help=_OPTIONS[choice]["help"])
     return parser
 
 

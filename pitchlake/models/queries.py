@@ -1,41 +1,42 @@
-"""The models over a folder of feed tables. Each takes ``(spark, data_dir)``."""
+"""The models over feed tables, from a folder or a warehouse. Each takes ``(spark, tables)``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.analytics.facts import read_facts
 from pitchlake.models import chances, evaluation, profiles
+from pitchlake.sources.feed_tables import FeedTables
 
 
-def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_goals_model(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """The chance that each shot becomes a goal."""
-    return chances.expected_goals(read_facts(spark, data_dir))
+    return chances.expected_goals(read_facts(spark, tables))
 
 
-def expected_goals_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_goals_calibration(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Predicted beside observed scoring rates, for training and held-out shots."""
-    return evaluation.calibration(expected_goals_model(spark, data_dir), "is_goal", "goal_probability")
+    return evaluation.calibration(expected_goals_model(spark, tables), "is_goal", "goal_probability")
 
 
-def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_completion_model(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """How likely each pass was to arrive."""
-    return chances.pass_completion(read_facts(spark, data_dir))
+    return chances.pass_completion(read_facts(spark, tables))
 
 
-def passing_above_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+def passing_above_expectation(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each player's completed passes, set against how difficult their passes were."""
-    return evaluation.above_expectation(pass_completion_model(spark, data_dir), "is_complete", "completion_probability")
+    return evaluation.above_expectation(pass_completion_model(spark, tables), "is_complete", "completion_probability")
 
 
-def scoring_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_chance_model(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """At each pass and carry, the chance that the possession goes on to a goal."""
-    return chances.scoring_chance(read_facts(spark, data_dir))
+    return chances.scoring_chance(read_facts(spark, tables))
 
 
-def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_players(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Each player's five closest matches by where on the pitch they act."""
-    return profiles.similar_players(profiles.zone_profiles(read_facts(spark, data_dir)))
+    return profiles.similar_players(profiles.zone_profiles(read_facts(spark, tables)))
 
 
-def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_role_clusters(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Players grouped into six roles by where on the pitch they act."""
-    return profiles.player_roles(profiles.zone_profiles(read_facts(spark, data_dir)))
+    return profiles.player_roles(profiles.zone_profiles(read_facts(spark, tables)))

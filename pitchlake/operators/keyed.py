@@ -20,6 +20,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def by_content(rows: DataFrame) -> Column:
+    """A last tie-break that depends on a row's values alone, so that the order of arrival never picks a winner."""
+    # The hash passes over nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, rows.columns))
+    return F.expr(f"xxhash64({values})")
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``ValueError`` if two rows agree in ``keys``, nulls equal."""
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()

@@ -3,20 +3,21 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pitchlake.analytics.facts import FieldNames
 from pitchlake.plans.bronze import LoadReport, load_bronze
 from pitchlake.plans.bronze_tables import stored_feeds
-from pitchlake.plans.gold import refresh_gold_from_bronze
+from pitchlake.plans.gold import GoldReport, refresh_gold
 from pitchlake.plans.silver import RefreshReport, refresh_silver
 from pitchlake.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did in each layer. ``gold`` names the tables that it refreshed."""
+    """What a run did in each layer."""
 
     bronze: LoadReport
     silver: RefreshReport
-    gold: list[str]
+    gold: GoldReport | None
 
 
 def load_all(
@@ -26,6 +27,7 @@ def load_all(
     *,
     force: bool = False,
     gold: bool = False,
+    fields: FieldNames = FieldNames(),
 ) -> RunReport:
     """Take raw JSON files through the bronze tables to the silver tables and, if asked, on to gold.
 
@@ -34,4 +36,5 @@ def load_all(
     """
     bronze = load_bronze(warehouse, raw_folder, competitions, force=force)
     silver = refresh_silver(warehouse, stored_feeds(warehouse, bronze.competitions), loaded_at=bronze.loaded_at)
-    return RunReport(bronze, silver, refresh_gold_from_bronze(warehouse, bronze.loaded_at) if gold else [])
+    figures = refresh_gold(warehouse, changed_since=silver.loaded_at, fields=fields) if gold else None
+    return RunReport(bronze, silver, figures)

@@ -1,114 +1,159 @@
-"""The gold tables: per-match analytics, kept in step with a stored table of cleaned events."""
+"""The gold tables: per-match analytics, built from the silver tables alone and kept in step with them."""
 
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.analytics import defence, passing, players, possessions, teams
-from pitchlake.analytics.facts import event_facts
-from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, with_audit_columns
-from pitchlake.operators.keyed import first_per_key, stack
-from pitchlake.plans.bronze_tables import LOAD_TIME, TABLE_OF_FEED, stored_feeds
-from pitchlake.plans.silver_tables import EVENT_KEY, conform_events
-from pitchlake.runtime import checkpoint, run_jobs
+from pitchlake.analytics import defence, passing, players, possessions, space, teams
+from pitchlake.analytics.facts import FieldNames, event_facts
+from pitchlake.analytics.features import action_features
+from pitchlake.operators.cleaning import UPDATED_AT
+from pitchlake.operators.keyed import stack
+from pitchlake.plans.silver_views import SOURCES, current_feeds, missing_fields, stored_silver
+from pitchlake.runtime import checkpoint, materialize, run_jobs
 from pitchlake.sources.layout import BY_MATCH
+from pitchlake.sources.schemas import FEED_TABLES
+from pitchlake.sources.versions import without_listing
 from pitchlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-FACTS_TABLE = "silver_event_facts"
-_LINEUPS, _FRAMES = TABLE_OF_FEED["lineups"], TABLE_OF_FEED["three_sixty"]
-_WRITTEN_AT = {FACTS_TABLE: UPDATED_AT, _LINEUPS: LOAD_TIME, _FRAMES: LOAD_TIME}
+FEATURES_TABLE = "gold_action_features"
 
 
 @dataclass(frozen=True)
 class GoldTable:
-    """``build`` takes the rows of the tables ``inputs``. Its rows for a match depend on that match alone."""
+    """``build`` takes the ``feeds``, with events as facts. Its rows for a match depend on that match alone."""
 
     build: Callable[..., DataFrame]
-    inputs: tuple[str, ...] = (FACTS_TABLE,)
+    feeds: tuple[str, ...] = ("events",)
+
+
+def _listed_match_kpis(facts: DataFrame) -> DataFrame:
+    listings = facts.groupBy("match_id").agg(F.min("competition_id").alias("competition_id"))
+    return teams.match_kpis(facts).join(listings, "match_id")
 
 
 GOLD_TABLES = {
-    "gold_match_kpis": GoldTable(teams.match_kpis),
+    "gold_match_kpis": GoldTable(_listed_match_kpis),
     "gold_passing_edges": GoldTable(passing.network_edges),
     "gold_passing_nodes": GoldTable(passing.network_nodes),
     "gold_possessions": GoldTable(possessions.possession_sequences),
-    "gold_player_kpis": GoldTable(players.player_kpis, (FACTS_TABLE, _LINEUPS)),
-    "gold_line_breaks": GoldTable(defence.line_breaking_passes, (FACTS_TABLE, _FRAMES)),
-    "gold_gap_vectors": GoldTable(defence.gap_vector_index, (FACTS_TABLE, _FRAMES)),
+    "gold_player_kpis": GoldTable(players.player_kpis, ("events", "lineups")),
+    "gold_tracked_events": GoldTable(space.tracked_events, ("events", "three_sixty")),
+    "gold_line_breaks": GoldTable(defence.line_breaking_passes, ("events", "three_sixty")),
+    "gold_gap_vectors": GoldTable(defence.gap_vector_index, ("events", "three_sixty")),
 }
 
+# The figures of ``match_overview`` that other tables add to the match indicators.
+TEAM_FIGURES = {
+    "network_edges": ("gold_passing_edges", "count(*)"),
+    "network_players": ("gold_passing_nodes", "count(*)"),
+    "possessions": ("gold_possessions", "count(*)"),
+    "squad_players": ("gold_player_kpis", "count(*)"),
+    "tracked_events": ("gold_tracked_events", "sum(tracked_events)"),
+    "bypassed": ("gold_line_breaks", "sum(bypassed)"),
+}
 
-def store_event_facts(warehouse: Warehouse, events: DataFrame, loaded_at: datetime | None = None) -> datetime:
-    """Clean nested events and upsert them into the table that gold is built from. Returns the load time.
 
-    Events of all types share this table, so a correction of the type leaves no stale row behind.
-    """
-    loaded_at = loaded_at or datetime.now(UTC)
-    facts = first_per_key(event_facts(conform_events(events)), EVENT_KEY, ["index"])
-    warehouse.table(FACTS_TABLE, BY_MATCH).upsert(
-        with_audit_columns(facts, FACTS_TABLE, loaded_at), EVENT_KEY, keep=[INSERTED_AT], known_unique=True
-    )
-    return loaded_at
+@dataclass(frozen=True)
+class GoldReport:
+    """The tables that a refresh wrote, and the named fields that no event has."""
+
+    refreshed: list[str]
+    missing_fields: list[str]
 
 
 def refresh_gold(
-    warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_TABLES), changed_since: datetime | None = None
-) -> list[str]:
-    """Build those of ``tables`` whose inputs are stored, and return their names.
+    warehouse: Warehouse,
+    tables: Iterable[str] = tuple(GOLD_TABLES),
+    changed_since: datetime | None = None,
+    fields: FieldNames = FieldNames(),
+) -> GoldReport:
+    """Build those of ``tables`` whose feeds silver holds.
+
+    With ``changed_since``, only matches with a silver row written at or after that time are recomputed, be it of
+    an event, a lineup or a frame. All their gold rows are replaced, so those that no longer apply disappear.
+    A table without rows is built whole.
+    """
+    silver = stored_silver(warehouse)
+    feeds = current_feeds(silver, fields)
+    due = [name for name in tables if set(feeds).issuperset(GOLD_TABLES[name].feeds)]
+    filled = [name for name in due if warehouse.table(name).exists() and not warehouse.read(name).isEmpty()]
+
+    if filled:
+        used = {source for name in filled for feed in GOLD_TABLES[name].feeds for source in SOURCES[feed]}
+        writes = stack(*(silver[source].select("match_id", UPDATED_AT) for source in used & set(silver)))
+        recent = writes.where(F.col(UPDATED_AT) >= changed_since) if changed_since else writes
+        matches = checkpoint(recent.select("match_id").distinct())
+        _build(warehouse, filled, stored_silver(warehouse, matches) if changed_since else silver, fields, matches)
+    if unfilled := [name for name in due if name not in filled]:
+        _build(warehouse, unfilled, silver, fields)
+    return GoldReport(due, missing_fields(silver, fields))
+
+
+def store_action_features(warehouse: Warehouse, facts: DataFrame, frames: DataFrame, matches: DataFrame) -> None:
+    """Store ``action_features`` in ``gold_action_features``.
+
+    A correction changes a player's record in all their later matches, so the table is always built whole.
+    """
+    table = warehouse.table(FEATURES_TABLE, BY_MATCH)
+    features = action_features(facts, frames, matches)
+    if table.exists():
+        every_match = table.read().select("match_id").union(facts.select("match_id")).distinct()
+        table.replace_groups(features, checkpoint(every_match))
+    else:
+        table.replace_partitions(features)
+
 
-    With ``changed_since``, only matches with an input row written at or after that time are recomputed. All
-    their gold rows are replaced, so those that no longer apply disappear. A table without rows is built whole.
+def match_overview(warehouse: Warehouse, *figures: str) -> DataFrame:
+    """From the stored gold tables, ``figures`` of each team in each match.
+
+    They are columns of the match indicators, or counts from other tables such as ``network_edges``, which are 0
+    if that table has nothing for the team or does not exist.
     """
-    stored = {name for name in _WRITTEN_AT if warehouse.table(name).exists()}
-    due = [name for name in tables if stored.issuperset(GOLD_TABLES[name].inputs)]
-    if not due:
-        return []
-    everything = {source: warehouse.read(source) for name in due for source in GOLD_TABLES[name].inputs}
-    matches, changed = _matches_written(everything, changed_since), everything
-    if changed_since:
-        matches = checkpoint(matches)
-        changed = {source: warehouse.table(source).read_groups(matches) for source in everything}
-
-    def refresh(name: str) -> None:
+    key, indicators = list(teams.TEAM_MATCH), warehouse.table("gold_match_kpis")
+    if indicators.exists():
+        overview = indicators.read()
+    else:
+        no_events = without_listing(warehouse.spark.createDataFrame([], FEED_TABLES["raw_events"]))
+        overview = _listed_match_kpis(event_facts(no_events, "competition_id"))
+    for figure in (figure for figure in figures if figure in TEAM_FIGURES):
+        name, total = TEAM_FIGURES[figure]
+        if warehouse.table(name).exists():
+            totals = warehouse.read(name).groupBy(key).agg(F.expr(total).alias(figure))
+            overview = overview.join(totals, key, "left").fillna(0, [figure])
+        else:
+            overview = overview.withColumn(figure, F.lit(0).cast("long"))
+    return overview.select(*key, *figures)
+
+
+def _build(
+    warehouse: Warehouse,
+    tables: list[str],
+    silver: dict[str, DataFrame],
+    fields: FieldNames,
+    replacing: DataFrame | None = None,
+) -> None:
+    """Each feed is put together once and stored, so that every table reads just the columns it needs."""
+    feeds = current_feeds(silver, fields)
+    feeds["events"] = event_facts(feeds["events"], "competition_id").drop("shot_frame")
+    used = list({feed for name in tables for feed in GOLD_TABLES[name].feeds})
+    stored = run_jobs(warehouse.spark, [partial(materialize, feeds[feed]) for feed in used])
+    feeds = dict(zip(used, stored, strict=True))
+
+    def store(name: str) -> None:
         gold, table = GOLD_TABLES[name], warehouse.table(name, BY_MATCH)
-        if table.exists() and not table.read().isEmpty():
-            table.replace_groups(gold.build(*(changed[source] for source in gold.inputs)), matches)
+        rows = gold.build(*(feeds[feed] for feed in gold.feeds))
+        if replacing is None:
+            table.replace_partitions(rows)
         else:
-            table.replace_partitions(gold.build(*(everything[source] for source in gold.inputs)))
+            table.replace_groups(rows, replacing)
         log.info("Refreshed %s", name)
 
-    run_jobs(warehouse.spark, [partial(refresh, name) for name in due])
-    return due
-
-
-def refresh_gold_from_bronze(warehouse: Warehouse, loaded_since: datetime | None = None) -> list[str]:
-    """Bring gold up to date with all bronze rows, or with those loaded at or after ``loaded_since``."""
-    feeds = stored_feeds(warehouse, loaded_since=loaded_since)
-    if "events" in feeds:
-        store_event_facts(warehouse, feeds["events"])
-    return refresh_gold(warehouse, changed_since=loaded_since)
-
-
-def _matches_written(inputs: dict[str, DataFrame], since: datetime | None) -> DataFrame:
-    writes = stack(*(rows.selectExpr("match_id", f"{_WRITTEN_AT[name]} AS written") for name, rows in inputs.items()))
-    return (writes.where(F.col("written") >= since) if since else writes).select("match_id").distinct()
-
-
-def match_overview(warehouse: Warehouse) -> DataFrame:
-    """From the stored gold tables, each team's main figures in a match and the size of its network."""
-    key = list(teams.TEAM_MATCH)
-    networks = (
-        warehouse.read("gold_passing_edges")
-        .selectExpr(*key, "stack(2, passer_id, true, recipient_id, false) AS (player_id, is_passer)")
-        .groupBy(key)
-        .agg(F.count_if("is_passer").alias("network_edges"), F.count_distinct("player_id").alias("network_players"))
-    )
-    figures = warehouse.read("gold_match_kpis").select(*key, "passes", "completed_passes", "shots", "goals")
-    return figures.join(networks, key, "left").fillna(0)
+    run_jobs(warehouse.spark, [partial(store, name) for name in tables])

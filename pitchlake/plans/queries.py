@@ -4,18 +4,32 @@ The builds write into a new warehouse in the session's shared folder, and return
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.analytics.facts import read_facts
+from pitchlake.analytics.teams import TEAM_MATCH
 from pitchlake.operators.cleaning import INSERTED_AT, UPDATED_AT, clean, without_audit_columns
+from pitchlake.operators.keyed import attach, first_per_key
 from pitchlake.plans import fetch, gold, silver
 from pitchlake.plans.bronze_import import import_feed_tables
 from pitchlake.plans.inventory import rows_by_competition
-from pitchlake.plans.silver_tables import SILVER_TABLES
-from pitchlake.sources.feed_tables import DELIVERY_OF_FEED, listed_delivery, read_delivery, read_table
+from pitchlake.plans.match_dimension import read_matches, upsert_matches
+from pitchlake.plans.silver_tables import EVENT_TABLES, LINEUP_KEY, SILVER_TABLES
+from pitchlake.sources.feed_tables import listed_delivery, read_delivery, read_table
 from pitchlake.sources.layout import Layout
-from pitchlake.sources.versions import SEASON, earliest_matches, last_corrections, relisted_matches, with_listing
+from pitchlake.sources.schemas import DELIVERY_OF_FEED
+from pitchlake.sources.versions import (
+    SEASON,
+    earliest_matches,
+    last_corrections,
+    latest_matches,
+    relisted_matches,
+    with_listing,
+    without_listing,
+)
 from pitchlake.sources.warehouse import Warehouse
 
 
@@ -155,11 +169,82 @@ def silver_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.stale_rows(events, corrections)
 
 
+def silver_upsert_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squad table, with each player's number of spells, after lineups were delivered again."""
+    warehouse, names = Warehouse.scratch(spark), ["silver_match_lineups", "silver_match_player_positions"]
+    silver.refresh_silver(warehouse, {"lineups": listed_delivery(spark, data_dir, "raw_lineups")}, names)
+    corrections = last_corrections(listed_delivery(spark, data_dir, "lineup_corrections"), TEAM_MATCH)
+    corrected = silver.refresh_silver(warehouse, {"lineups": corrections}, names)
+
+    is_corrected = F.col(UPDATED_AT) == corrected.loaded_at
+    squads, spells = (warehouse.read(name).withColumn("is_corrected", is_corrected) for name in names)
+    counts = spells.groupBy(*LINEUP_KEY).agg(F.count("*").alias("n"), F.count_if("is_corrected").alias("corrected"))
+    return attach(squads, counts, LINEUP_KEY, "left").selectExpr(
+        *("competition_id", *LINEUP_KEY, "team_id", "player_name", "jersey_number", "has_played", "is_corrected"),
+        "coalesce(n, 0) AS spells",
+        "coalesce(corrected, 0) AS corrected_spells",
+    )
+
+
+def match_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The match table after a load of each match's first record and an upsert of its later ones."""
+    warehouse, records = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_matches")
+    first = first_per_key(records, ["match_id"], ["last_updated"])
+    upsert_matches(warehouse, first)
+    updated_at = upsert_matches(warehouse, records.join(first, ["match_id", "last_updated"], "left_anti"))
+    return read_matches(warehouse).select(
+        *("match_id", "competition_id", "competition_name", "season_id", "season_name", "match_date"),
+        *("home_team_id", "away_team_id", "home_score", "away_score", "match_status"),
+        (F.col(UPDATED_AT) == updated_at).alias("was_updated"),
+    )
+
+
+def _store_events_of_all_matches(warehouse: Warehouse, events: DataFrame) -> datetime:
+    return silver.refresh_silver(warehouse, {"events": without_listing(events)}, EVENT_TABLES).loaded_at
+
+
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build match indicators and passing networks, then recompute just the matches that were corrected."""
-    warehouse, tables = Warehouse.scratch(spark), ["gold_match_kpis", "gold_passing_edges"]
-    gold.store_event_facts(warehouse, read_delivery(spark, data_dir, "raw_events"))
+    warehouse, tables = Warehouse.scratch(spark), ["gold_match_kpis", "gold_passing_edges", "gold_passing_nodes"]
+    _store_events_of_all_matches(warehouse, read_delivery(spark, data_dir, "raw_events"))
     gold.refresh_gold(warehouse, tables)
     corrections = last_corrections(read_delivery(spark, data_dir, "event_corrections"))
-    gold.refresh_gold(warehouse, tables, changed_since=gold.store_event_facts(warehouse, corrections))
-    return gold.match_overview(warehouse)
+    gold.refresh_gold(warehouse, tables, changed_since=_store_events_of_all_matches(warehouse, corrections))
+    figures = ("passes", "completed_passes", "shots", "goals", "network_edges", "network_players")
+    return gold.match_overview(warehouse, *figures)
+
+
+def gold_player_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the player figures, then recompute just the matches of which a lineup was delivered again."""
+    warehouse, name = Warehouse.scratch(spark), "gold_player_kpis"
+    _store_events_of_all_matches(warehouse, read_delivery(spark, data_dir, "raw_events"))
+    silver.store_team_sheets(warehouse, read_table(spark, data_dir, "raw_lineups"))
+    gold.refresh_gold(warehouse, [name])
+    corrections = last_corrections(read_table(spark, data_dir, "lineup_corrections"), TEAM_MATCH)
+    gold.refresh_gold(warehouse, [name], changed_since=silver.store_team_sheets(warehouse, corrections).loaded_at)
+    figures = ("minutes_played", "passes", "shots", "passes_per90", "shots_per90")
+    return warehouse.read(name).select(*LINEUP_KEY, "team_id", *figures)
+
+
+def silver_corrections_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's stored match figures after corrected events and frames were merged into silver alone."""
+    warehouse, tables = Warehouse.scratch(spark), ["gold_match_kpis", "gold_line_breaks"]
+    sources = ["silver_base_events", "silver_pass", "silver_shot", "silver_360_frames"]
+    delivered = partial(listed_delivery, spark, data_dir)
+    first = {"events": delivered("raw_events"), "three_sixty": delivered("raw_frames")}
+    corrections = {
+        "events": last_corrections(delivered("event_corrections")),
+        "three_sixty": last_corrections(delivered("frame_corrections"), ["match_id", "event_uuid"]),
+    }
+    for feeds in (first, corrections):
+        gold.refresh_gold(warehouse, tables, changed_since=silver.refresh_silver(warehouse, feeds, sources).loaded_at)
+    figures = ("passes", "shots", "goals", "xg", "bypassed")
+    return gold.match_overview(warehouse, "competition_id", *figures).select("competition_id", *TEAM_MATCH, *figures)
+
+
+def action_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored features of every pass, carry and shot: its situation and its player's earlier record."""
+    warehouse = Warehouse.scratch(spark)
+    frames, matches = (read_table(spark, data_dir, name) for name in ("raw_frames", "raw_matches"))
+    gold.store_action_features(warehouse, read_facts(spark, data_dir), frames, latest_matches(matches))
+    return warehouse.read(gold.FEATURES_TABLE)

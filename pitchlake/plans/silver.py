@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 
 from pitchlake.functions.pitch import BOUNDS, Bounds
 from pitchlake.operators.cleaning import INSERTED_AT, with_audit_columns
-from pitchlake.operators.keyed import attach, require_unique
+from pitchlake.operators.keyed import attach, by_content, first_per_key, require_unique
+from pitchlake.operators.schema import with_fields
 from pitchlake.plans.bronze_tables import stored_feeds
-from pitchlake.plans.silver_tables import SILVER_TABLES, table_of_type, tracked_players
+from pitchlake.plans.filing import file_once, irregular_matches
+from pitchlake.plans.silver_tables import SILVER_TABLES, TEAM_SHEETS, table_of_type, tracked_players
 from pitchlake.runtime import run_jobs
-from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
+from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, BY_MATCH, Layout
+from pitchlake.sources.schemas import LINEUP
 from pitchlake.sources.versions import last_corrections
 from pitchlake.sources.warehouse import Warehouse
 
@@ -53,16 +56,20 @@ def refresh_silver(
     """
     feeds = stored_feeds(warehouse) if feeds is None else feeds
     tables, loaded_at = list(tables), loaded_at or datetime.now(UTC)
+    due = [name for name in tables if SILVER_TABLES[name].feed in feeds]
+    used = list({SILVER_TABLES[name].feed for name in due})
+    counted = run_jobs(warehouse.spark, [partial(irregular_matches, feeds[feed]) for feed in used])
+    irregular = dict(zip(used, counted, strict=True))
 
     def refresh(name: str) -> None:
         definition, table = SILVER_TABLES[name], warehouse.table(name, layout)
-        rows = with_audit_columns(definition.rows(feeds[definition.feed], bounds), name, loaded_at)
-        table.upsert(rows, definition.key, keep=[INSERTED_AT], known_unique=True)
+        once = partial(file_once, layout=table.stored_layout(), irregular=irregular[definition.feed])
+        rows = with_audit_columns(definition.rows(feeds[definition.feed], bounds, once), name, loaded_at)
+        table.upsert(rows, definition.key, keep=[INSERTED_AT], known_unique=True, is_arranged=True)
         if check_keys:
             require_unique(table.read(), definition.key)
         log.info("Refreshed %s", name)
 
-    due = [name for name in tables if SILVER_TABLES[name].feed in feeds]
     skipped = [name for name in tables if name not in due]
     if skipped:
         log.warning("No feed for %s", ", ".join(skipped))
@@ -85,6 +92,19 @@ def apply_frame_corrections(
     return RefreshReport([name], [], loaded_at)
 
 
+def store_team_sheets(warehouse: Warehouse, lineups: DataFrame, loaded_at: datetime | None = None) -> RefreshReport:
+    """Upsert whole lineups, one row per match and team, into ``silver_team_sheets``.
+
+    The squad and position tables have a row per player and never lose one. A sheet replaces a team's lineup
+    entirely, also by an empty one, and gold takes it in place of what those tables had by then.
+    """
+    loaded_at, key = loaded_at or datetime.now(UTC), ["match_id", "team_id"]
+    sheets = with_fields(lineups, LINEUP).selectExpr("string(match_id) AS match_id", *LINEUP.names)
+    rows = with_audit_columns(first_per_key(sheets, key, [by_content(sheets)]), TEAM_SHEETS, loaded_at)
+    warehouse.table(TEAM_SHEETS, BY_MATCH).upsert(rows, key, keep=[INSERTED_AT], known_unique=True)
+    return RefreshReport([TEAM_SHEETS], [], loaded_at)
+
+
 def stale_rows(events: DataFrame, corrections: DataFrame) -> DataFrame:
     """Events that a correction moved out of a typed table, where an upsert leaves their old row behind."""
     before = events.selectExpr("match_id", "id", "type.name AS old_type")

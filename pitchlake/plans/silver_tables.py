@@ -1,7 +1,8 @@
 """What the ten silver tables hold. Each is built from one bronze feed and has one row per key.
 
 Bronze keeps repeated records, and keeps a match once for each listing. Here a match that is listed several
-times is filed under its smallest competition id and, within that, its greatest season id.
+times is filed under its smallest competition id and, within that, its greatest season id. If one load holds
+differing versions of a record, a hash of their values picks one, so that every run picks the same.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,16 +15,21 @@ from pyspark.sql.types import StructType
 from pitchlake.functions import events as ev
 from pitchlake.functions.pitch import BOUNDS, Bounds, enters_final_third, in_penalty_box, planar_distance
 from pitchlake.operators.cleaning import clean
-from pitchlake.operators.keyed import first_per_key
+from pitchlake.operators.keyed import by_content, first_per_key
 from pitchlake.operators.schema import with_fields
 from pitchlake.sources import schemas
 
+TEAM_SHEETS = "silver_team_sheets"
+
 EVENT_KEY = ("match_id", "event_id")
 FREEZE_FRAME_KEY = (*EVENT_KEY, "freeze_player_id")
 LINEUP_KEY = ("match_id", "player_id")
 SPELL_KEY = (*LINEUP_KEY, "position_id", "from_time", "from_period")
 TRACKING_KEY = (*EVENT_KEY, "player_track_id")
 
+# Keeps the first row of each key by some order, as ``first_per_key`` does.
+Once = Callable[[DataFrame, Sequence[str], Sequence[Column | str]], DataFrame]
+
 # The columns that every table of events begins with.
 EVENT_SPINE = (
     "competition_id",
@@ -63,8 +69,8 @@ def conform_events(events: DataFrame) -> DataFrame:
     return _conform(renamed, schemas.EVENT)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], *preference: Column | str) -> DataFrame:
-    return first_per_key(rows, key, [F.asc_nulls_last("competition_id"), *preference])
+def _preferring(rows: DataFrame, *preference: Column | str) -> list[Column | str]:
+    return [F.asc_nulls_last("competition_id"), *preference, by_content(rows)]
 
 
 @dataclass(frozen=True)
@@ -83,13 +89,13 @@ class EventRows:
     unwanted: Sequence[str] = ()
     derived: Callable[[], Mapping[str, Column]] = dict
 
-    def __call__(self, events: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    def __call__(self, events: DataFrame, bounds: Bounds = BOUNDS, once: Once = first_per_key) -> DataFrame:
         events = conform_events(events)
         if self.types:
             events = events.where(F.col("type.name").isin(*self.types))
         nested = events.selectExpr(*EVENT_SPINE, *self.payloads, "_file_path AS _bronze_file_path")
         flat = clean(nested, bounds).drop(*self.unwanted)
-        return _one_per_key(flat, EVENT_KEY, F.desc("season_id")).withColumns(dict(self.derived()))
+        return once(flat, EVENT_KEY, _preferring(flat, F.desc("season_id"))).withColumns(dict(self.derived()))
 
 
 def _pass_columns() -> dict[str, Column]:
@@ -129,7 +135,7 @@ defensive_actions = EventRows(
 )
 
 
-def shot_freeze_frames(events: DataFrame) -> DataFrame:
+def shot_freeze_frames(events: DataFrame, once: Once = first_per_key) -> DataFrame:
     """A row per named player around a shot, exactly as delivered: no bounds apply and no flag is filled.
 
     A shot without a frame keeps one row of nulls. Of a player listed twice, the first entry stays.
@@ -154,7 +160,7 @@ def shot_freeze_frames(events: DataFrame) -> DataFrame:
         "get(entry.location, 1) AS freeze_y",
         "slot",
     )
-    return _one_per_key(rows, FREEZE_FRAME_KEY, "slot").drop("slot")
+    return once(rows, FREEZE_FRAME_KEY, _preferring(rows, "slot")).drop("slot")
 
 
 def _squad_members(lineups: DataFrame) -> DataFrame:
@@ -164,7 +170,7 @@ def _squad_members(lineups: DataFrame) -> DataFrame:
 _MEMBER = ("competition_id", "match_id", "team_id", "team_name", "member.player_id", "member.player_name")
 
 
-def match_lineups(lineups: DataFrame) -> DataFrame:
+def match_lineups(lineups: DataFrame, once: Once = first_per_key) -> DataFrame:
     """A row per squad member. The starting position is that of the first spell, for substitutes too."""
     rows = _squad_members(lineups).select(
         *_MEMBER,
@@ -178,10 +184,10 @@ def match_lineups(lineups: DataFrame) -> DataFrame:
         "_file_path",
         "slot",
     )
-    return _one_per_key(rows, LINEUP_KEY, F.asc_nulls_last("team_id"), "slot").drop("slot")
+    return once(rows, LINEUP_KEY, _preferring(rows, F.asc_nulls_last("team_id"), "slot")).drop("slot")
 
 
-def position_spells(lineups: DataFrame) -> DataFrame:
+def position_spells(lineups: DataFrame, once: Once = first_per_key) -> DataFrame:
     """A row per stretch in one position. Of spells that share a key, the first by the other columns stays."""
     spells = _squad_members(lineups).selectExpr(
         *_MEMBER, "member.jersey_number", "explode(member.positions) AS spell"
@@ -198,19 +204,19 @@ def position_spells(lineups: DataFrame) -> DataFrame:
         "spell.end_reason",
     )
     others = [name for name in rows.columns if name not in SPELL_KEY]
-    return first_per_key(rows, SPELL_KEY, [F.asc_nulls_last(name) for name in others])
+    return once(rows, SPELL_KEY, [F.asc_nulls_last(name) for name in others])
 
 
-def tracked_players(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+def tracked_players(frames: DataFrame, bounds: Bounds = BOUNDS, once: Once = first_per_key) -> DataFrame:
     """A row per visible player, or one row of nulls for an empty frame, still keyed by ``event_uuid``.
 
     ``player_track_id`` is a place in the frame's list, not an identity. Repeats are removed while a frame is
     still one row, which shuffles a fraction of the data; the longest version covers every place.
     """
-    sized = _conform(frames, schemas.FRAME).selectExpr("*", "coalesce(array_size(freeze_frame), 0) AS seen")
-    unique = _one_per_key(
-        sized.selectExpr("*", "seen = 0 AS is_empty"), ["match_id", "event_uuid", "is_empty"], F.desc("seen")
-    )
+    needed = ("competition_id", "match_id", *schemas.FRAME.names, "_file_path")
+    sized = _conform(frames, schemas.FRAME).selectExpr(*needed, "coalesce(array_size(freeze_frame), 0) AS seen")
+    sized = sized.selectExpr("*", "seen = 0 AS is_empty")
+    unique = once(sized, ["match_id", "event_uuid", "is_empty"], _preferring(sized, F.desc("seen")))
     rows = unique.selectExpr("*", "posexplode_outer(freeze_frame) AS (slot, entry)").selectExpr(
         "competition_id",
         "match_id",
@@ -225,9 +231,9 @@ def tracked_players(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
     return clean(rows, bounds)
 
 
-def tracking_frames(frames: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+def tracking_frames(frames: DataFrame, bounds: Bounds = BOUNDS, once: Once = first_per_key) -> DataFrame:
     """``tracked_players`` under the key names of the other silver tables."""
-    return tracked_players(frames, bounds).withColumnRenamed("event_uuid", "event_id")
+    return tracked_players(frames, bounds, once).withColumnRenamed("event_uuid", "event_id")
 
 
 @dataclass(frozen=True)
@@ -239,9 +245,9 @@ class SilverTable:
     build: Callable[..., DataFrame]
     takes_bounds: bool = False
 
-    def rows(self, feed: DataFrame, bounds: Bounds = BOUNDS) -> DataFrame:
+    def rows(self, feed: DataFrame, bounds: Bounds = BOUNDS, once: Once = first_per_key) -> DataFrame:
         """The table's rows for some rows of its bronze feed."""
-        return self.build(feed, bounds) if self.takes_bounds else self.build(feed)
+        return self.build(feed, bounds, once) if self.takes_bounds else self.build(feed, once)
 
 
 EVENT_TABLES = {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.crowding import by_group_size, crowded_groups
 from pitchlake.operators.graphs.components import connected_components, smallest_connected
+from pitchlake.operators.grouped import map_groups
 from pitchlake.operators.keyed import attach
 
 _MENTION = ("match_id", "event_id", "index", "event_type")
@@ -76,19 +77,19 @@ def _resolve_by_join(events: DataFrame) -> DataFrame:
 
 
 def _chains_by_match(events: DataFrame) -> DataFrame:
-    matches = events.drop("event_type").groupBy("match_id")
-    return matches.applyInArrow(_chains_of, "match_id string, event_id string, chain_id string, chain_size bigint")
+    schema = "match_id string, event_id string, chain_id string, chain_size bigint"
+    return map_groups(events.drop("event_type"), ["match_id"], _chains_of, schema)
 
 
-def _chains_of(match: pa.Table) -> pa.Table:
+def _chains_of(match: pa.RecordBatch) -> pa.RecordBatch:
     """Events are numbered in the order of play, so the smallest number of a chain is its first event."""
     ids = match.sort_by([("index", "ascending"), ("event_id", "ascending")])["event_id"].unique()
-    related = match["related_events"].combine_chunks()
+    related = match["related_events"]
     src = pc.index_in(match["event_id"], ids).take(pc.list_parent_indices(related))
     dst = pc.index_in(related.flatten(), ids)
     first = smallest_connected(len(ids), src.filter(dst.is_valid()).to_numpy(), dst.drop_null().to_numpy())
     match_id, sizes = pa.repeat(match["match_id"][0], len(ids)), np.bincount(first)[first]
-    return pa.table({"match_id": match_id, "event_id": ids, "chain_id": ids.take(first), "chain_size": sizes})
+    return pa.record_batch({"match_id": match_id, "event_id": ids, "chain_id": ids.take(first), "chain_size": sizes})
 
 
 def _chains_by_joins(events: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.quality import corrections, feeds, files, links
+from pitchlake.quality import corrections, feeds, files, latency, links
 from pitchlake.sources.feed_tables import read_table
+from pitchlake.sources.versions import latest_matches
 from pitchlake.sources.warehouse import Warehouse
 
 
@@ -34,6 +35,12 @@ def event_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.sequence_audit(read_table(spark, data_dir, "raw_events"))
 
 
+def event_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each match's events took from the pitch to the feed."""
+    matches, events = (read_table(spark, data_dir, name) for name in ("raw_matches", "raw_events"))
+    return latency.feed_latency(events, latest_matches(matches))
+
+
 def lineup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lineup's starters, odd entries and faulty position spells."""
     return feeds.lineup_audit(read_table(spark, data_dir, "raw_lineups"))

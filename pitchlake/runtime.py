@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LAUNCH_SETTINGS = {
     "spark.checkpoint.compress": "true",
+    # Iterative jobs write a checkpoint at every step and need only the last.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Ten tables that are built side by side generate more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",

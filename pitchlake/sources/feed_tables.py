@@ -1,16 +1,23 @@
 """Feeds that were delivered as Parquet tables, one ``<name>.parquet`` each in a common folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.sources.schemas import FEED_TABLES
 from pitchlake.sources.versions import latest_matches, with_listing
 
-DELIVERY_OF_FEED = {"events": "raw_events", "lineups": "raw_lineups", "three_sixty": "raw_frames"}
+# Such a folder, or DataFrames of the same shape by name.
+FeedTables = str | Mapping[str, DataFrame]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame:
     """The declared fields of a feed table. No file is opened until the query runs."""
-    return spark.read.schema(FEED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    if not isinstance(tables, Mapping):
+        return spark.read.schema(FEED_TABLES[name]).parquet(f"{tables}/{name}.parquet")
+    if name not in tables:
+        raise FileNotFoundError(f"The report needs {name}, but there is only {', '.join(sorted(tables))}")
+    return tables[name]
 
 
 def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

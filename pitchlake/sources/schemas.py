@@ -133,6 +133,7 @@ FEED_FILES = {
 FEEDS = tuple(FEED_FILES)
 
 # Rows of the Parquet feed tables.
+DELIVERY_OF_FEED = {"events": "raw_events", "lineups": "raw_lineups", "three_sixty": "raw_frames"}
 DELIVERED = record(match_id=WHOLE, received_at=INSTANT)
 FEED_TABLES = {
     "season_catalog": SEASON,
@@ -142,6 +143,7 @@ FEED_TABLES = {
     "raw_frames": record(DELIVERED, FRAME),
     "event_corrections": record(DELIVERED, EVENT, correction_id=WHOLE),
     "frame_corrections": record(DELIVERED, FRAME, correction_id=WHOLE),
+    "lineup_corrections": record(DELIVERED, LINEUP, correction_id=WHOLE),
     "landed_files": record(file_path=TEXT, content=TEXT, modified_at=INSTANT),
     "fetch_log": record(
         attempt_id=WHOLE,

@@ -19,6 +19,7 @@ def match_versions(matches: DataFrame) -> DataFrame:
         "try_cast(competition.competition_id AS INT) AS competition_id",
         "try_cast(season.season_id AS INT) AS season_id",
         "match_date",
+        "kick_off",
         "home_team.home_team_id",
         "away_team.away_team_id",
         "home_score",
@@ -62,6 +63,12 @@ def with_listing(rows: DataFrame, listings: DataFrame) -> DataFrame:
     return attach(keyed, listings.select(*LISTING), ["match_id"])
 
 
+def without_listing(rows: DataFrame) -> DataFrame:
+    """All rows in the shape that ``with_listing`` gives, but under no competition or season."""
+    unknown = dict.fromkeys(SEASON, F.lit(None).cast("int"))
+    return rows.withColumns({"match_id": F.expr("string(match_id)"), **unknown})
+
+
 def last_corrections(corrections: DataFrame, key: Sequence[str] = ("match_id", "id")) -> DataFrame:
     """The correction in force for each record: the last received, and of those the highest numbered."""
     return first_per_key(corrections, key, [F.desc("received_at"), F.desc("correction_id")])

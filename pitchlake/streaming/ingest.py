@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from pitchlake.functions.text import STRICT_JSON
 from pitchlake.operators.cleaning import INSERTED_AT, clean, with_audit_columns
-from pitchlake.operators.keyed import attach, first_per_key, stack
+from pitchlake.operators.keyed import attach, by_content, first_per_key, stack
 from pitchlake.plans import quarantine
 from pitchlake.plans.bronze_tables import FILE_COLUMNS, MATCHES_TABLE, TABLE_OF_FEED, with_load_time
 from pitchlake.plans.silver_tables import EVENT_KEY, EVENT_SPINE
@@ -80,7 +80,7 @@ def start_silver_events(
         return with_audit_columns(rows, SILVER_EVENTS, datetime.now(UTC))
 
     def upsert(target: Warehouse, batch: DataFrame) -> None:
-        newest = first_per_key(batch, EVENT_KEY, [F.desc_nulls_last(name) for name in version])
+        newest = first_per_key(batch, EVENT_KEY, [*map(F.desc_nulls_last, version), by_content(batch)])
         table = target.table(SILVER_EVENTS)
         table.upsert(audited(newest), EVENT_KEY, keep=[INSERTED_AT], version=version, known_unique=True)
 

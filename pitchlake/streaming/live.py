@@ -5,6 +5,9 @@ stays in the state store. Where a feed promises a longest delay, pass it as ``la
 the keys of older events are then forgotten and rows later than that are dropped.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,7 @@ from pitchlake.analytics.facts import PLACE_IN_MATCH, event_facts, measure_input
 from pitchlake.analytics.possessions import POSSESSION
 from pitchlake.analytics.teams import TEAM_MATCH
 from pitchlake.operators.keyed import stack
+from pitchlake.operators.schema import nullable
 from pitchlake.plans.silver_tables import EVENT_KEY
 from pitchlake.sources.layout import BY_MATCH
 from pitchlake.sources.warehouse import Warehouse
@@ -24,9 +28,22 @@ ARRIVAL_WINDOWS = "live_arrival_windows"
 EVENT_FRAMES = "live_event_frames"
 
 
+def _combined(rows: DataFrame) -> DataFrame:
+    """The rows without the copies that lie in one Arrow batch, before any shuffle.
+
+    A stream's ``dropDuplicates`` has no such step, and would send every copy of an event to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, nullable(rows.schema))
+
+
 def _once(rows: DataFrame, lateness: str | None) -> DataFrame:
     """Drop copies. They agree in ``received_at``, which lets a watermark expire their keys."""
-    timed = rows.withWatermark("received_at", lateness) if lateness else rows
+    timed = _combined(rows).withWatermark("received_at", lateness) if lateness else _combined(rows)
     return timed.dropDuplicates([*EVENT_KEY, "received_at"])
 
 
@@ -54,7 +71,7 @@ def start_possessions(
     """
     facts = _facts_once(events, lateness, "possession_id", "index", "possession_team_id", "event_type", "is_pass")
     key = [*POSSESSION, "index"]
-    indexes = event_facts(events, "received_at").selectExpr(*key, "received_at", "true AS is_new_index")
+    indexes = _combined(event_facts(events, "received_at").selectExpr(*key, "received_at", "true AS is_new_index"))
     if lateness:
         indexes = indexes.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(key)
     else:

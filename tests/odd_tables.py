@@ -17,6 +17,8 @@ from pitchlake.sources.schemas import FEED_TABLES
 
 _TEAMS, _PLAYERS = (1, 1, 1, 2, 2, 2**40), (1, 2, 3, 4, 2**41)
 _NAMES = ("Ana", "ana", "Ana ", "Åsa", 'O\'Neil, "Jo"', "Νίκος", "")
+_FOLDER_NAMES = ("2019/2020", "a=b, {c}", "100%2F", "007", "..", "__HIVE_DEFAULT_PARTITION__", "long " * 90, "\t")
+_TIMES = ("00:00:00.000", "00:00:01.250", "00:47:59.999", "23:59:59.999")
 _CLOCKS = ("00:00", "00:00", "0:30", "01:00", "01:00", "45:00", "101:30", "1000:00", "12:60", "soon", "01:00\n")
 _TYPES = (*["Pass"] * 9, *["Shot"] * 4, "Carry", "Carry", "Pressure", "Pressure", "Ball Receipt*", "50/50", "pass")
 _XS = (-5.5, -5, 0, 7.5, 20, 60, 63, 65, 79.75, 80, 100, 102, 110, 115, 120, 120, 125, 125.5)
@@ -53,6 +55,8 @@ _POOLS = {
     "http_status": (200, 404, 500),
     "error_text": (None, None, "timed out"),
 }
+_POOLS |= dict.fromkeys(("timestamp", "kick_off"), (*_TIMES, *_TIMES, "24:00:00.000", "00:00:01", "00:00:01.000\n"))
+_POOLS |= dict.fromkeys(("competition_name", "season_name"), (*_NAMES, *_FOLDER_NAMES))
 _POOLS |= {"event_uuid": _POOLS["id"], "related_events": _POOLS["id"]}
 _BY_TYPE = {"bool": (True, False), "double": (-0.5, 0, 0.125, 0.5, 3), "int64": (0, 1, 2), "string": _NAMES}
 
@@ -66,6 +70,7 @@ _TABLES = {
     "raw_frames": (900, "event_uuid match_id", "received_at"),
     "event_corrections": (300, "correction_id", _EVENT_FILLED),
     "frame_corrections": (200, "correction_id", "event_uuid match_id received_at"),
+    "lineup_corrections": (25, "correction_id", "match_id team_id received_at"),
     "fetch_log": (200, "attempt_id", "run_id match_id feed force_refresh attempted_at"),
 }
 _SERIAL_NUMBERS = ("correction_id", "attempt_id")
@@ -80,6 +85,7 @@ _UNSOUND_FILES = {
     "lineups/9.json": '{"team_id": 1}',
     "lineups/10.json": '[{"team_id": 1}, 7]',
     "lineups/11.json": '[{"team_id": 1}] [{"team_id": 2}]',
+    "lineups/12.json": '[{"team_id": 1}]],"x":[1',
     "three_sixty/9.json": "<html>Not found</html>",
     "three_sixty/10.json": " \n",
     "matches/43/27_9.json": '[{"match_id": 77, "competition": {"competition_id": 43}}',

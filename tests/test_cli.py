@@ -6,11 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from pitchlake.analytics import teams
-from pitchlake.analytics.facts import event_facts
 from pitchlake.cli import REPORTS, main
 from pitchlake.operators.cleaning import without_audit_columns
-from pitchlake.plans.bronze_tables import stored_matches
 from pitchlake.plans.gold import GOLD_TABLES
 from pitchlake.plans.silver_tables import SILVER_TABLES
 from tests.builders import at, event, frame, goal, lineup, match, member, spell, values, write_files
@@ -49,7 +46,7 @@ def test_files_become_all_tables_and_a_second_run_changes_nothing(run, warehouse
         return {name: values(without_audit_columns(warehouse.read(name))) for name in (*SILVER_TABLES, *GOLD_TABLES)}
 
     report = json.loads(run("load", *raw, *destination, "--gold"))
-    assert (report["silver"]["refreshed"], report["gold"]) == (list(SILVER_TABLES), list(GOLD_TABLES))
+    assert (report["silver"]["refreshed"], report["gold"]["refreshed"]) == (list(SILVER_TABLES), list(GOLD_TABLES))
     first = content()
     assert all(first.values())
     assert values(warehouse.read("gold_player_kpis"), "player_id", "box_passes", "goals") == [(1, 1, 0), (2, 0, 1)]
@@ -62,12 +59,20 @@ def test_files_become_all_tables_and_a_second_run_changes_nothing(run, warehouse
     assert content() == first
     assert values(warehouse.read("silver_pass"), "_silver_updated_at > _silver_inserted_at") == [(True,)]
 
+    run("features", *destination)
+    features = values(warehouse.read("gold_action_features"), "event_id", "previous_type", "opponents_ahead")
+    assert features == [("e1", None, 4), ("e3", "Pass", None), ("e5", "Carry", None)]
+    assert "tracked_events" in run("overview", *destination)
 
-def test_imported_tables_give_the_same_analytics_as_the_feed_tables(run, spark, warehouse, odd_data):
+
+def test_reports_on_a_warehouse_equal_those_on_its_feed_tables(run, spark, warehouse, odd_data, tmp_path):
     run("import-tables", "--data", odd_data, "--warehouse", warehouse.root)
-    events = event_facts(warehouse.read("bronze_events"))
-    from_warehouse = teams.shot_profile(events, stored_matches(warehouse))
-    assert_same_rows(from_warehouse.toArrow(), REPORTS["team_shot_profile"](spark, odd_data).toArrow())
+    run("silver", "--warehouse", warehouse.root)
+    for name in ("team_shot_profile", "season_standings", "team_rolling_form", "passing_network_pagerank"):
+        run("report", name, "--warehouse", warehouse.root, "--output", tmp_path / name)
+        assert_same_rows(pq.read_table(tmp_path / name), REPORTS[name](spark, odd_data).toArrow())
+    with pytest.raises(SystemExit, match="needs --data"):
+        run("report", "lineup_audit", "--warehouse", warehouse.root)
 
 
 def test_a_load_goes_on_without_the_tables_of_an_absent_feed(run, warehouse, tmp_path):

@@ -1,29 +1,107 @@
-"""Keeping the gold tables in step with corrected events."""
+"""Building gold from the silver tables, and keeping it in step with their corrections."""
 
-from pitchlake.plans import gold
-from tests.builders import KICK_OFF, NEXT_DAY, data_files, event, feed, goal, values
+import pytest
+
+from pitchlake.analytics.facts import FieldNames
+from pitchlake.plans import gold, silver
+from pitchlake.plans.silver_views import current_feeds, stored_silver
+from pitchlake.sources.warehouse import Warehouse
+from tests.builders import (
+    KICK_OFF,
+    NEXT_DAY,
+    at,
+    bronze,
+    data_files,
+    event,
+    feed,
+    frame,
+    goal,
+    lineup,
+    member,
+    spell,
+    values,
+)
 
 TABLES = ["gold_match_kpis", "gold_passing_edges"]
-DISTANT_MATCH = 700_000
-
-
-def test_a_refresh_replaces_the_rows_of_corrected_matches_and_no_others(spark, warehouse, tmp_path):
-    passes = [event(1, "Pass", {"recipient": {"id": 2}}, match_id=match_id) for match_id in (1, 2, DISTANT_MATCH)]
-    gold.store_event_facts(warehouse, feed(spark, "raw_events", *passes, *passes), KICK_OFF)
-    assert gold.refresh_gold(warehouse, [*TABLES, "gold_player_kpis"]) == TABLES
-    distant_block = tmp_path / "warehouse/gold_passing_edges/match_id_block=7"
-    distant_files = data_files(distant_block)
-
-    gold.store_event_facts(warehouse, feed(spark, "raw_events", goal(1, team=5)), NEXT_DAY)
-    gold.refresh_gold(warehouse, TABLES, changed_since=NEXT_DAY)
-    assert values(gold.match_overview(warehouse), "match_id", "team_id", "passes", "goals", "network_edges") == [
-        ("1", 5, 0, 1, 0),
-        ("2", 1, 1, 0, 1),
-        (str(DISTANT_MATCH), 1, 1, 0, 1),
-    ]
+EVENT_TABLES = ["silver_base_events", "silver_pass", "silver_shot"]
+LINEUP_TABLES = ["silver_match_lineups", "silver_match_player_positions"]
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path), matches_per_block=2)
+
+
+@pytest.fixture
+def store_events(spark, warehouse):
+    def store(*events, tables=EVENT_TABLES, loaded_at=KICK_OFF):
+        silver.refresh_silver(warehouse, {"events": bronze(spark, "raw_events", *events)}, tables, loaded_at=loaded_at)
+
+    return store
+
+
+def test_a_correction_replaces_its_match_and_leaves_the_files_of_most_neighbours(warehouse, store_events, tmp_path):
+    passes = [event(1, "Pass", {"recipient": {"id": 2}}, match_id=match_id) for match_id in range(10)]
+    store_events(*passes, *passes)
+    assert gold.refresh_gold(warehouse, [*TABLES, "gold_player_kpis"]).refreshed == TABLES
+    before = {name: data_files(tmp_path / name) for name in ("silver_base_events", *TABLES)}
+
+    store_events(goal(1, team=5), loaded_at=NEXT_DAY)
+    for _ in range(2):
+        gold.refresh_gold(warehouse, TABLES, changed_since=NEXT_DAY)
+    overview = gold.match_overview(warehouse, "competition_id", "passes", "goals", "network_edges")
+    assert values(overview) == [(str(n), *((5, 43, 0, 1, 0) if n == 1 else (1, 43, 1, 0, 1))) for n in range(10)]
     assert warehouse.read("gold_passing_edges").where("match_id = '1'").isEmpty()
-    assert distant_files and data_files(distant_block) == distant_files
+    assert [(len(old), len(old - data_files(tmp_path / name))) for name, old in before.items()] == [(5, 1)] * 3
+
+
+def test_a_shot_corrected_in_its_own_table_becomes_a_goal(warehouse, store_events):
+    store_events(event(1, "Shot", {"outcome": {"name": "Saved"}, "xg": 0.25}))
+    gold.refresh_gold(warehouse, TABLES[:1])
+    store_events(goal(1), tables=["silver_shot"], loaded_at=NEXT_DAY)
+    gold.refresh_gold(warehouse, TABLES[:1], changed_since=NEXT_DAY)
+    assert values(gold.match_overview(warehouse, "goals", "xg", "tracked_events")) == [("1", 1, 1, 0.5, 0)]
+
+
+def test_a_frame_that_lost_players_changes_gold_by_itself(spark, warehouse, store_events):
+    store_events(*(event(index, "Pass", {"end_location": [100, 40]}) for index in (1, 2)))
+    crowded = [frame(index, at(70, 1), at(80, 1), at(90, 1)) for index in (1, 2)]
+    silver.refresh_silver(warehouse, {"three_sixty": bronze(spark, "raw_frames", *crowded)}, loaded_at=KICK_OFF)
+    gold.refresh_gold(warehouse, ["gold_line_breaks"])
+    assert values(warehouse.read("gold_line_breaks"), "bypassed") == [(3,), (3,)]
+
+    corrections = bronze(spark, "frame_corrections", frame(1, at(70, 1)), frame(2))
+    silver.apply_frame_corrections(warehouse, corrections, NEXT_DAY)
+    gold.refresh_gold(warehouse, ["gold_line_breaks"], changed_since=NEXT_DAY)
+    assert values(warehouse.read("gold_line_breaks"), "event_id", "bypassed") == [("e1", 1), ("e2", 0)]
+
+
+def test_players_and_spells_that_a_lineup_lost_count_nowhere(spark, warehouse):
+    def current():
+        lineups = current_feeds(stored_silver(warehouse))["lineups"]
+        return values(lineups, "team_id", "lineup.player_id", "flatten(array_compact(lineup.positions)).`from`")
+
+    first = [lineup(member(1, spell("00:00"), spell("10:00")), member(2)), lineup(member(3), team=2)]
+    for loaded_at, lineups in ((KICK_OFF, first), (NEXT_DAY, [lineup(member(1, spell("10:00")))])):
+        delivery = {"lineups": bronze(spark, "raw_lineups", *lineups)}
+        silver.refresh_silver(warehouse, delivery, LINEUP_TABLES, loaded_at=loaded_at)
+    assert warehouse.read("silver_match_lineups").count() == 3
+    assert current() == [(1, [1], ["10:00"]), (2, [3], [])]
+
+    silver.store_team_sheets(warehouse, feed(spark, "raw_lineups", lineup(team=2)))
+    assert current() == [(1, [1], ["10:00"]), (2, [], [])]
+
+
+def test_the_names_of_the_xg_and_recipient_fields_are_parameters(spark, warehouse):
+    events = bronze(spark, "raw_events", event(1), event(2, "Shot")).selectExpr(
+        "* EXCEPT (shot, pass)", "struct(0.4D AS provider_xg) AS shot", "struct(struct(7L AS id) AS receiver) AS pass"
+    )
+    silver.refresh_silver(warehouse, {"events": events}, EVENT_TABLES)
+    assert gold.refresh_gold(warehouse, TABLES).missing_fields == ["shot.xg", "pass.recipient"]
+    assert gold.refresh_gold(warehouse, TABLES, fields=FieldNames("provider_xg", "receiver")).missing_fields == []
+    assert values(gold.match_overview(warehouse, "xg", "network_edges")) == [("1", 1, 0.4, 1)]
 
 
 def test_without_events_there_is_nothing_to_build(warehouse):
-    assert gold.refresh_gold_from_bronze(warehouse) == []
+    assert gold.refresh_gold(warehouse).refreshed == []
+    assert gold.match_overview(warehouse, "goals", "possessions").isEmpty()

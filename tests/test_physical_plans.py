@@ -6,12 +6,14 @@ import pytest
 
 from pitchlake.analytics import queries as analytics
 from pitchlake.cli import REPORTS
-from pitchlake.limits import MAX_BROADCAST_BYTES
+from pitchlake.limits import MAX_GROUP_ROWS
 from pitchlake.plans import silver_tables
-from pitchlake.plans.bronze_feeds import FeedDelivery
-from pitchlake.sources.feed_tables import listed_delivery
+from pitchlake.plans.bronze_feeds import inspect_feeds
+from pitchlake.plans.silver import refresh_silver
+from pitchlake.sources.feed_tables import listed_delivery, read_delivery
 from pitchlake.sources.raw_folder import RawFolder
-from pitchlake.sources.schemas import FEED_FILES
+from pitchlake.sources.schemas import DELIVERY_OF_FEED
+from pitchlake.sources.versions import without_listing
 from tests.builders import table, write_files
 
 MOST_SHUFFLES = {
@@ -74,10 +76,29 @@ def test_reading_some_competitions_does_not_even_list_the_files_of_others(spark,
     assert [stored.read(only).count() for only in ([None], [5], [])] == [1, 0, 0]
 
 
-def test_feed_records_get_their_listing_by_broadcast_only_while_it_is_small(spark, plan_of, configure, tmp_path):
-    raw = RawFolder(spark, write_files(tmp_path, {"events/1.json": [{"id": "a"}]}))
-    listings = table(spark, "match_id string, competition_id int, season_id int", [("1", 43, 1)])
-    delivery = FeedDelivery(raw, ["events"], listings)
-    assert shuffles(plan_of(delivery.records("events", FEED_FILES["events"]))) == 0
-    configure(MAX_BROADCAST_BYTES.setting, 10)
-    assert "Broadcast" not in plan_of(delivery.records("events", FEED_FILES["events"]))
+def test_only_the_list_of_feed_files_is_shuffled_never_their_records(spark, plan_of, warehouse, tmp_path):
+    raw = RawFolder(spark, write_files(tmp_path / "raw", {f"events/{n}.json": [{"id": "a"}] for n in (1, 2)}))
+    listings = table(spark, "match_id string, competition_id int, season_id int", [("1", 43, 1), ("2", 2, 1)])
+    _, (delivery,) = inspect_feeds(warehouse, raw, ["events"], listings)
+    after_reading, _, before_reading = plan_of(delivery.records()).partition("MapInArrow")
+    assert shuffles(after_reading) == 0 and "Join" not in after_reading + before_reading
+
+
+@pytest.mark.parametrize("name", silver_tables.SILVER_TABLES)
+def test_a_new_silver_table_takes_one_shuffle_from_bronze(spark, plan_of, warehouse, small_data, monkeypatch, name):
+    written, feed = [], silver_tables.SILVER_TABLES[name].feed
+    monkeypatch.setattr("pitchlake.sources.table.overwrite_partitions", lambda rows, *_: written.append(rows))
+    refresh_silver(warehouse, {feed: without_listing(read_delivery(spark, small_data, DELIVERY_OF_FEED[feed]))}, [name])
+    plan = plan_of(*written)
+    assert shuffles(plan) == 1
+    assert name != "silver_360_frames" or plan.index("posexplode") < plan.index("Exchange")
+
+
+def test_a_crowded_match_is_written_by_many_tasks(spark, configure, warehouse):
+    configure(MAX_GROUP_ROWS.setting, 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    events = spark.range(20_000).selectExpr("'1' AS match_id", "md5(string(id)) AS id", "id AS index")
+    refresh_silver(warehouse, {"events": without_listing(events)}, ["silver_base_events"])
+    stored = warehouse.read("silver_base_events")
+    assert stored.count() == 20_000 and len(stored.inputFiles()) >= 8

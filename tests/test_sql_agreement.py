@@ -13,6 +13,8 @@ STATEMENTS = sql_definitions(*LIBRARY_SQL)
 
 # The queries that have another plan for large groups, with a limit that some but not all odd groups exceed.
 SIZE_DEPENDENT = {
+    "action_feature_store": (MAX_GROUP_ROWS, 90),
+    "event_feed_latency": (MAX_GROUP_ROWS, 90),
     "event_sequence_audit": (MAX_GROUP_ROWS, 90),
     "game_state_splits": (MAX_GROUP_ROWS, 90),
     "gap_vector_index": (MAX_GROUP_ROWS, 4),
@@ -23,6 +25,8 @@ SIZE_DEPENDENT = {
     "possession_sequences": (MAX_GROUP_ROWS, 20),
     "related_event_chains": (MAX_GROUP_ROWS, 90),
     "related_event_links": (MAX_GROUP_ROWS, 90),
+    "silver_360_frames": (MAX_GROUP_ROWS, 90),
+    "silver_base_events": (MAX_GROUP_ROWS, 90),
     "silver_upsert_corrections": (MAX_BROADCAST_BYTES, 0),
     "team_rolling_form": (MAX_GROUP_ROWS, 2),
     "team_shot_profile": (MAX_GROUP_ROWS, 5),
@@ -46,6 +50,8 @@ KEYS_WITHOUT_SQL = {
     "similar_players": ["player_id", "similarity_rank"],
 }
 
+STORED_IN_STEPS = ("gold_refresh", "gold_player_refresh", "silver_corrections_to_gold", "match_dimension_upsert")
+
 
 def test_every_query_has_a_statement_or_a_key():
     assert sorted([*STATEMENTS, *KEYS_WITHOUT_SQL]) == sorted(REPORTS)
@@ -75,7 +81,7 @@ def test_odd_rows_give_each_key_once_and_only_finite_numbers(spark, odd_data, na
     assert all(np.isfinite(column).all() for column in result.columns if pa.types.is_floating(column.type))
 
 
-@pytest.mark.parametrize("name", [*KEYS_WITHOUT_SQL, "gold_refresh", "expected_threat_actions"])
+@pytest.mark.parametrize("name", [*KEYS_WITHOUT_SQL, *STORED_IN_STEPS, "expected_threat_actions"])
 def test_tables_without_rows_give_no_rows(spark, empty_data, name):
     overall_rows = 1 if name == "approx_distinct_players" else 0
     assert len(REPORTS[name](spark, empty_data).collect()) == overall_rows
