@@ -48,8 +48,3 @@ def with_text(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Dat
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return rewritten.select(*(value.alias(name) for name, value in columns.items()))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, which Spark does not see to inside a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

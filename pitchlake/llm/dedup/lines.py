@@ -10,7 +10,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.corpus.documents import let, precedence, whole_text, with_results
+from pitchlake.functions.binding import let
+from pitchlake.llm.corpus.documents import precedence, whole_text, with_results
 from pitchlake.llm.dedup.components import smallest_reachable, unsettled
 from pitchlake.llm.dedup.simhash import BLOCK_BITS, hamming_distance, simhashes
 from pitchlake.operators.keyed import attach

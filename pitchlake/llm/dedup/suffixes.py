@@ -24,8 +24,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.binding import let
 from pitchlake.llm.corpus import arrays
-from pitchlake.llm.corpus.documents import digest_of, let, precedence, whole_text, with_results
+from pitchlake.llm.corpus.documents import digest_of, precedence, whole_text, with_results
 from pitchlake.llm.corpus.frequencies import count_repeats, frequencies
 from pitchlake.llm.corpus.shards import SHARD_BYTES, Shard, ShardedTexts
 from pitchlake.llm.corpus.texts import SPANS, binaries, span_lists, text_bytes, unpack
