@@ -1,35 +1,43 @@
 """Communities of high modularity: more weight inside them than the nodes' strengths would put there."""
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.operators.graphs.sizing import nodes_of, solve_by_size
-from pitchlake.operators.keyed import attach
-from pitchlake.runtime import checkpoint
+from pitchlake.operators.keyed import attach, stack
+from pitchlake.runtime import checkpoint, checkpoint_step
 
 
 def communities(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``node`` with its ``community``, named by the smallest member. Direction is ignored.
 
     ``strength`` is the weight of the node's edges, and ``inside_strength`` of those within its community.
-    ``modularity`` is that of the graph's whole division. Small graphs are divided by the Louvain method
-    (Blondel and others, 2008), large ones by merging neighbours in parallel. Neither involves chance, and
-    both end only when no merger of two communities would raise the modularity.
+    ``modularity`` is that of the graph's whole division.
+
+    All nodes start alone. In each step, every community picks the neighbour that it is tied to most, relative
+    to chance, and two that pick each other merge. Others that picked one of such a pair follow, provided that
+    they would still gain if everyone who picked that pair came along; so the many weak partners of a hub need
+    not join one per step. It ends when no merger of two communities would raise the modularity.
+
+    Equal ties are ranked by the exclusive or of their ends, which both ends see alike, so the best tie of a
+    graph is always picked from both sides. Matrices and joins take exactly the same steps.
     """
     columns = "community bigint, community_size bigint, strength bigint, inside_strength bigint, modularity double"
-    return solve_by_size(edges, keys, _louvain, _merge_by_joins, columns)
+    return solve_by_size(edges, keys, _merge_in_matrix, _merge_by_joins, columns)
 
 
-def _louvain(nodes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+def _merge_in_matrix(nodes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
     ties = weights + weights.T
-    label, between = np.arange(len(nodes)), ties
-    while (group := _move_nodes(between)).max() + 1 < len(between):
-        members = np.eye(group.max() + 1)[group]
-        label, between = group[label], members.T @ between @ members
+    label, names, between = np.arange(len(nodes)), nodes, ties
+    while True:
+        kept, group = np.unique(_matrix_mergers(names, between), return_inverse=True)
+        if len(kept) == len(names):
+            break
+        members = np.eye(len(kept))[group]
+        label, names, between = group[label], names[kept], members.T @ between @ members
     shares = between / ties.sum()
     first_member = np.unique(label, return_index=True)[1]
     return {
@@ -41,19 +49,17 @@ def _louvain(nodes: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def _move_nodes(ties: np.ndarray) -> np.ndarray:
-    """Move single nodes to the group where they add most modularity, until none gains by moving."""
-    size, strength = len(ties), ties.sum(axis=1)
-    group, total, has_moved = np.arange(size), strength.sum(), True
-    while has_moved:
-        has_moved = False
-        for node in range(size):
-            surplus = ties[node] * total - strength[node] * strength
-            surplus[node] = 0
-            gain = np.bincount(group, surplus, minlength=size)
-            if gain.max() - gain[group[node]] > 1e-12 * strength[node] * total:
-                group[node], has_moved = gain.argmax(), True
-    return np.unique(group, return_inverse=True)[1]
+def _matrix_mergers(names: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """For each community, the one whose name it has after this step."""
+    own, strength, total = np.arange(len(names)), between.sum(axis=1), between.sum()
+    lift = between * total / np.outer(strength, strength)
+    lift[own, own] = 0
+    pick = np.lexsort([~(names[:, None] ^ names), lift])[:, -1]
+    picks = lift[own, pick] > 1
+    is_paired = picks & (pick[pick] == own)
+    is_suitor, pair = picks & is_paired[pick], np.minimum(pick, pick[pick])
+    crowd = np.bincount(pair, strength * is_suitor, len(names))[pair]
+    return np.where(is_paired | is_suitor & (between[own, pick] * total > strength * (crowd - strength)), pair, own)
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -66,25 +72,18 @@ def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 
 
 def _summed(ties: DataFrame) -> DataFrame:
-    return checkpoint(ties.groupBy("graph", "src", "dst").agg(F.sum("weight").alias("weight")))
+    return checkpoint_step(ties.groupBy(ties.drop("weight").columns).agg(F.sum("weight").alias("weight")))
 
 
-def _mergers(between: DataFrame, step: int) -> DataFrame:
-    """Communities that join a neighbour in this step.
-
-    Each picks the neighbour that it is tied to most, relative to chance. Two that pick each other merge.
-    Others that picked one of such a pair follow, provided that they would still gain if everyone who picked
-    that pair came along. So the many weak partners of a hub need not join one per step.
-    """
+def _mergers(between: DataFrame) -> DataFrame:
+    """Each community, as ``node``, that takes part in a merger in this step, with its new name."""
     strengths = between.groupBy("graph", "src").agg(F.expr("double(sum(weight)) AS strength"))
     totals = strengths.groupBy("graph").agg(F.sum("strength").alias("total"))
     pairs = attach(between.where("src != dst"), attach(strengths, totals, ["graph"]), ["graph", "src"])
     pairs = attach(pairs, strengths.selectExpr("graph", "src AS dst", "strength AS other"), ["graph", "dst"])
-    # Both ends rank a tie alike, so the best tie of a graph is always picked from both sides.
-    rank = f"weight * total / (strength * other) AS lift, xxhash64(least(src, dst), greatest(src, dst), {step})"
-    picks = checkpoint(
+    picks = (
         pairs.groupBy("graph", "src", "strength", "total")
-        .agg(F.expr(f"max(struct({rank}, dst, weight)) AS best"))
+        .agg(F.expr("max(struct(weight * total / (strength * other) AS lift, ~(src ^ dst), dst, weight)) AS best"))
         .where("best.lift > 1")
         .select("graph", "src", "strength", "total", "best.dst", "best.weight")
     )
@@ -103,14 +102,13 @@ def _mergers(between: DataFrame, step: int) -> DataFrame:
 
 def _merge_by_joins(edges: DataFrame) -> DataFrame:
     ties = _summed(edges.selectExpr("graph", "weight", "stack(2, src, dst, dst, src) AS (src, dst)"))
-    labels, between = nodes_of(edges).selectExpr("*", "node AS community"), ties
-    for step in count():
-        mergers = checkpoint(_mergers(between, step))
-        if mergers.isEmpty():
-            break
-        labels = checkpoint(_relabel(labels, mergers, "community"))
-        between = _summed(_relabel(between, mergers, "src", "dst"))
-    return _describe(ties, labels)
+    # The ties between communities, and for each ``node`` a row without a tie, in which ``src`` is its community.
+    state = stack(ties, nodes_of(edges).selectExpr("*", "node AS src"))
+    while not (mergers := _mergers(state.where("node IS NULL")).persist()).isEmpty():
+        state = _summed(_relabel(state, mergers, "src", "dst"))
+        mergers.unpersist()
+    mergers.unpersist()
+    return _describe(ties, state.where("node IS NOT NULL").selectExpr("graph", "node", "src AS community"))
 
 
 def _describe(ties: DataFrame, labels: DataFrame) -> DataFrame:

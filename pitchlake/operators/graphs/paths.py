@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.graphs.sizing import nodes_of, solve_by_size
 from pitchlake.operators.keyed import attach, stack
-from pitchlake.runtime import checkpoint
+from pitchlake.runtime import checkpoint_step
 
 _VISIT = ["graph", "origin", "node"]
 
@@ -50,17 +50,17 @@ def _pass_along(visits: DataFrame, edges: DataFrame, start: str, end: str, value
 
 
 def _search_by_joins(edges: DataFrame) -> DataFrame:
-    levels = [checkpoint(nodes_of(edges).selectExpr("graph", "node AS origin", "node", "1D AS paths"))]
+    levels = [checkpoint_step(nodes_of(edges).selectExpr("graph", "node AS origin", "node", "1D AS paths"))]
     while not levels[-1].isEmpty():
         reached = _pass_along(levels[-1], edges, "src", "dst", "paths", "paths")
-        levels.append(checkpoint(attach(reached, stack(*levels).select(_VISIT), _VISIT, "left_anti")))
+        levels.append(checkpoint_step(attach(reached, stack(*levels).select(_VISIT), _VISIT, "left_anti")))
 
     credits = [levels[0].selectExpr("graph", "node", "bigint(NULL) AS distance", "0D AS dependency")]
     deeper = levels[-1].selectExpr("*", "0D AS dependency")
     for depth in range(len(levels) - 2, 0, -1):
         owed = _pass_along(deeper, edges, "dst", "src", "(1 + dependency) / paths", "per_path")
         visits = attach(levels[depth], owed, _VISIT, "left")
-        deeper = checkpoint(visits.selectExpr(*_VISIT, "paths", "paths * coalesce(per_path, 0) AS dependency"))
+        deeper = checkpoint_step(visits.selectExpr(*_VISIT, "paths", "paths * coalesce(per_path, 0) AS dependency"))
         credits.append(deeper.select("graph", "node", "dependency"))
         credits.append(deeper.selectExpr("graph", "origin AS node", f"{depth}L AS distance"))
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.limits import MAX_GRAPH_NODES
 from pitchlake.operators.crowding import Step, by_group_size, groups_above
+from pitchlake.operators.grouped import map_groups
 from pitchlake.runtime import checkpoint
 
 MatrixSolver = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
@@ -28,15 +29,15 @@ def solve_by_size(
     sizes = ends.groupBy(*keys).agg(F.count_distinct("node").alias("nodes"))
     schema = f"{edges.select(*keys).schema.toDDL()}, node bigint, {columns}"
 
-    def solve(graph: pa.Table) -> pa.Table:
+    def solve(graph: pa.RecordBatch) -> pa.RecordBatch:
         nodes, (src, dst) = np.unique([graph["src"].to_numpy(), graph["dst"].to_numpy()], return_inverse=True)
         weights = np.zeros((len(nodes), len(nodes)))
         weights[src, dst] = graph["weight"].to_numpy()
         names = {key: pa.repeat(graph[key][0], len(nodes)) for key in keys}
-        return pa.table({**names, "node": nodes, **in_task(nodes, weights)})
+        return pa.record_batch({**names, "node": nodes, **in_task(nodes, weights)})
 
     def as_matrices(small: DataFrame) -> DataFrame:
-        return small.groupBy(*keys).applyInArrow(solve, schema)
+        return map_groups(small, keys, solve, schema)
 
     def across_cluster(large: DataFrame) -> DataFrame:
         keyed = checkpoint(large.select(F.struct(*keys).alias("graph"), "src", "dst", "weight"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.graphs.sizing import nodes_of, solve_by_size
 from pitchlake.operators.keyed import attach, stack
-from pitchlake.runtime import checkpoint
+from pitchlake.runtime import checkpoint, checkpoint_step
 
 
 def pagerank(edges: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -45,7 +45,7 @@ def _iterate(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     while change >= tolerance:
         moves = attach(steps, _with_jumps(walked), ["graph", "node"])
         flows = moves.selectExpr("graph", "dst AS node", "chance * pagerank AS flow")
-        walked = checkpoint(
+        walked = checkpoint_step(
             stack(flows, walked.select("graph", "node", "inflow"))
             .groupBy("graph", "node")
             .agg(F.expr("sum(inflow) AS before"), F.expr("coalesce(sum(flow), 0D) AS inflow"))

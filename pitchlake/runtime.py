@@ -83,6 +83,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_step(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for the state of a loop. It also forgets Spark's estimate of the size.
+
+    Every join multiplies such estimates, and after some twenty steps they have so many digits that planning stalls.
+    """
+    spark, stored = rows.sparkSession, checkpoint(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """``checkpoint`` as Parquet: slower to begin, but compact, readable by column, and of a size Spark knows.
 

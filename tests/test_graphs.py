@@ -61,9 +61,7 @@ def shortest_paths(weights, start, end):
 
 
 def test_pagerank_is_where_a_random_walk_spends_its_time(edges):
-    # Little damping, so that the joins converge in a few steps.
-    ranks = graphs.pagerank(edges(GRAPHS), ["name"], damping=0.3, tolerance=1e-6)
-    assert_agrees(ranks, lambda weights, node: [walk(weights, 0.3)[node]], tolerance=1e-6)
+    assert_agrees(graphs.pagerank(edges(GRAPHS), ["name"]), lambda weights, node: [walk(weights, 0.85)[node]])
 
 
 def test_path_centrality_counts_every_shortest_path(edges):
@@ -104,6 +102,18 @@ def test_communities_recover_planted_units(edges):
     assert values(graphs.communities(edges({1: weights}), ["name"]).drop("name")) == expected
 
 
+def test_communities_are_the_same_as_matrices_and_as_joins(spark, configure):
+    random, close_call = Random(2), "124 131 244 257 261 362 467 569"
+    rows = [(0, *map(int, edge)) for edge in close_call.split()]
+    for name, size in enumerate([6] * 20 + [15, 30], start=1):
+        pairs = random.sample(list(permutations(range(-2, size - 2), 2)), 2 * size)
+        rows += [(name, *pair, random.choice([1, 1, 1, 2, 9])) for pair in pairs]
+    edges = table(spark, "name int, src bigint, dst bigint, weight bigint", rows)
+    as_matrices = values(graphs.communities(edges, ["name"]))
+    configure(MAX_GRAPH_NODES.setting, 1)
+    assert values(graphs.communities(edges, ["name"])) == [pytest.approx(row) for row in as_matrices]
+
+
 def test_components_are_whole_when_no_task_sees_more_than_a_piece(spark):
     chain = Random(1).sample(range(100), 100)
     star = [(299, leaf) for leaf in range(200, 260)]
