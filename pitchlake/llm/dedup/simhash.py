@@ -35,11 +35,14 @@ def simhashes(rows: DataFrame, keys: Sequence[str], features: Column, blocks: in
     )
     in_halves = [f"sum(({name} >> {8 * byte}) & {255 * _BOTH_HALVES})" for name, byte in product(in_bytes, range(4))]
     counters = F.array(*(F.array(*map(F.expr, in_halves[16 * block : 16 * (block + 1)])) for block in range(blocks)))
-    counted = lots.groupBy(*keys).agg(F.expr("sum(voters) div 2 AS half"), counters.alias("counters"))
-
-    # A fold, because the 32 comparisons of each block written out make a method too large for the JVM to compile.
-    two_bits = f"if(shiftright(pair, 32) > half, 2, 0) | if((pair & {2**32 - 1}) > half, 1, 0)"
-    majorities = f"transform(counters, block -> aggregate(block, 0, (bits, pair) -> (bits << 2) | {two_bits}))"
+    # With this bias, a counter reaches bit 30 of its half exactly if it holds a majority.
+    bias = F.expr(f"({2**30 - 1} - sum(voters) div 2) * {_BOTH_HALVES} AS bias")
+    counted = lots.groupBy(*keys).agg(bias, counters.alias("counters"))
+
+    # A fold, because the comparisons written out make a method too large for the JVM to compile.
+    gather = f"(bits, pair) -> shiftright(bits, 1) | ((pair + bias) & {_BOTH_HALVES << 30})"
+    join_halves = "bits -> int(shiftright(bits, 15) & 65535) | shiftleft(int(shiftright(bits, 47)), 16)"
+    majorities = f"transform(counters, block -> aggregate(block, 0L, {gather}, {join_halves}))"
     # The generator keeps the fold out of the aggregation, which would otherwise lose its generated code.
     return counted.selectExpr(*keys, f"explode(array({majorities})) AS simhash")
 
