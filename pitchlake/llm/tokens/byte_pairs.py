@@ -3,23 +3,20 @@
 import base64
 import json
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.binding import let
-from pitchlake.llm.corpus.arrays import group_offsets, offsets_of
 from pitchlake.llm.corpus.documents import whole_text
-from pitchlake.llm.corpus.texts import binaries, bounded_slices, text_bytes
-from pitchlake.llm.tokens.splitter import Splitter, compile_splitter
+from pitchlake.llm.tokens.splitter import compile_splitter
+from pitchlake.llm.tokens.word_blocks import Seams, word_blocks
 
 # While a word is merged, token ``id`` is the four-byte character ``_FIRST_SYMBOL + id``. The word is then one flat
 # byte array, in which Spark's ``replace`` merges all occurrences of a pair from left to right.
@@ -60,7 +57,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 32 * 2**2
     Other columns are left out.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    as_blocks = partial(_word_blocks, compile_splitter(), _joinable_bytes(vocabulary), block_bytes)
+    halves = ((vocabulary.pieces[left], vocabulary.pieces[right]) for left, right in vocabulary.merges.values())
+    as_blocks = partial(word_blocks, compile_splitter(), Seams.of(halves), block_bytes)
     blocks = docs.select("doc_id", whole_text().alias("text")).mapInArrow(
         as_blocks, f"words array<binary>, documents array<struct<doc_id {id_type}, word_numbers array<int>>>"
     )
@@ -150,29 +148,3 @@ def _halves(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
             raise ValueError(f"The token {token!r} is not merged from two tokens of lower rank")
         parts[place] += parts.pop(place + 1)
     return ranks[parts[0]], ranks[parts[1]]
-
-
-def _joinable_bytes(vocabulary: Vocabulary) -> np.ndarray:
-    """Whether some token holds the bytes ``a, b``, at ``a << 8 | b``. Between others, a word can be cut."""
-    joinable = np.zeros(2**16, bool)
-    joinable[[a << 8 | b for piece in vocabulary.pieces.values() for a, b in pairwise(piece)]] = True
-    return joinable
-
-
-def _word_blocks(
-    splitter: Splitter, joinable: np.ndarray, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        data, offsets = text_bytes(texts)
-        starts = splitter.word_starts(data, offsets)
-        starts[1:] |= ~joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        borders = group_offsets(starts)
-        return binaries(data, borders), np.diff(np.searchsorted(borders, offsets))
-
-    for block in (batch[part] for batch in batches for part in bounded_slices(batch["text"], block_bytes)):
-        words, counts = zip(*(split(block["text"][part]) for part in bounded_slices(block["text"])), strict=True)
-        numbered = pa.concat_arrays(words).dictionary_encode()
-        word_numbers = pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), numbered.indices)
-        documents = pa.StructArray.from_arrays([block["doc_id"], word_numbers], ["doc_id", "word_numbers"])
-        columns = {"words": numbered.dictionary, "documents": documents}
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(all_)], all_) for name, all_ in columns.items()})
