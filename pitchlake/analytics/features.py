@@ -42,7 +42,7 @@ def _situations(facts: DataFrame) -> DataFrame:
         team_goals=Running(F.sum, "bigint(is_goal)", within=("team_id",)),
     )
     in_possession = Ordering([*in_match.keys, "team_id", "possession_id"], in_match.order, in_match.crowded)
-    chained = with_lookback(scored, in_possession, 1, lambda window: {"previous_type": F.lag("event_type").over(window)})
+    chained = with_lookback(scored, in_possession, 1, lambda own: {"previous_type": F.lag("event_type").over(own)})
     return chained.withColumn("score_difference", F.expr("2 * coalesce(team_goals, 0) - coalesce(match_goals, 0)"))
 
 

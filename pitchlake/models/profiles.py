@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import HAS_START, unique_events
 from pitchlake.functions.pitch import ZONES
+from pitchlake.operators.neighbour_descent import approximate_neighbours
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.runtime import checkpoint
 
@@ -23,10 +24,10 @@ def zone_profiles(facts: DataFrame, min_events: int = 30) -> DataFrame:
     )
 
 
-def similar_players(profiles: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
-    """Each player's ``count`` closest matches. A ``reach`` of 1 is exact; see ``nearest_neighbours``."""
+def similar_players(profiles: DataFrame, count: int = 5, exact: bool = False) -> DataFrame:
+    """Each player's ``count`` closest matches. The ``exact`` search costs more per player the more there are."""
     points = profiles.selectExpr("player_id AS id", "profile AS vector")
-    return nearest_neighbours(points, count, reach).selectExpr(
+    return (nearest_neighbours if exact else approximate_neighbours)(points, count).selectExpr(
         "id AS player_id", "neighbour AS similar_player_id", "rank AS similarity_rank", "distance"
     )
 

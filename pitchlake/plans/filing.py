@@ -30,7 +30,9 @@ def file_once(
     """
 
     def by_block(regular: DataFrame) -> DataFrame:
-        return first_per_key(regular.repartition(*layout.columns), [*layout.columns, *key], order)
+        # As one value, because Spark drops a constant column from a window's keys and then shuffles again.
+        gathered = regular.withColumn("_folder", F.xxhash64(*layout.columns)).repartition("_folder")
+        return first_per_key(gathered, ["_folder", *key], order).drop("_folder")
 
     def by_key(others: DataFrame) -> DataFrame:
         return layout.balanced(first_per_key(others, key, order))

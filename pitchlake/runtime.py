@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ _SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# The folders that ``materialize`` has made inside the innermost running ``stores_its_result``.
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
@@ -101,9 +106,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(folder)
+    _working_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stores_its_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: ``materialize`` what ``job`` returns, and then remove the tables that it materialized on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        made: list[str] = []
+        outer = _working_tables.set(made)
+        try:
+            rows = job(*arguments, **options)
+        finally:
+            _working_tables.reset(outer)
+        result, spark = materialize(rows), rows.sparkSession
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
 def run_jobs(spark: SparkSession, jobs: Iterable[Callable[[], object]], parallelism: int = 8) -> list:
     """Submit independent Spark jobs together, so that one's last tasks do not leave the cluster idle.
 

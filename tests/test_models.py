@@ -8,6 +8,7 @@ import pytest
 from pitchlake.analytics.facts import read_facts
 from pitchlake.models import chances, evaluation, profiles, queries
 from pitchlake.models.logistic import LogisticModel
+from pitchlake.operators.neighbour_descent import approximate_neighbours
 from pitchlake.operators.neighbours import nearest_neighbours
 from pitchlake.runtime import checkpoint
 from tests.builders import event, facts, goal, table, values
@@ -114,6 +115,20 @@ def test_a_profile_is_the_share_of_a_players_located_events_in_each_zone(spark):
     assert values(found, "player_id", "event_count", "profile[0]", "profile[6]") == [(1, 4, 0.5, 0.25)]
 
 
+@pytest.mark.parametrize("size", [0, 1, 4, 3000])
+def test_the_descent_finds_nearly_all_neighbours_also_where_a_third_of_the_points_are_equal(spark, size):
+    vectors = np.random.default_rng(2).random((size, 8))
+    vectors[: size // 3] = 0.5
+    points = table(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
+    found = values(approximate_neighbours(points, 5), "id", "rank", "neighbour", "distance")
+
+    distances, k = distances_between(vectors), min(5, size - 1)
+    assert [row[:2] for row in found] == [(point, rank) for point in range(size) for rank in range(1, k + 1)]
+    assert [row[3] for row in found] == pytest.approx([distances[point, other] for point, _, other, _ in found])
+    in_order = np.sort(distances)
+    assert sum(distance <= in_order[point, k - 1] + 1e-12 for point, _, _, distance in found) >= 0.95 * len(found)
+
+
 def test_nearly_all_similar_players_are_among_the_five_nearest(players):
     found, vectors = players
     returned = np.array(values(profiles.similar_players(found), "player_id", "distance"))[:, 1].reshape(-1, 5)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from pitchlake.runtime import default_settings, materialize, run_jobs, shared_folder
+from pitchlake.runtime import default_settings, materialize, run_jobs, shared_folder, stores_its_result
 
 
 def session(master, checkpoint_dir=None):
@@ -36,6 +36,20 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_a_job_that_stores_its_result_removes_its_own_working_tables_and_no_others(spark):
+    working_files = []
+
+    @stores_its_result
+    def doubled(rows):
+        working = materialize(rows)
+        working_files.extend(working.inputFiles())
+        return working.union(rows)
+
+    given = materialize(spark.range(3))
+    assert (doubled(given).count(), given.count()) == (6, 3)
+    assert working_files and not any(Path(file.removeprefix("file:")).exists() for file in working_files)
+
+
 def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
     chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     before = spark.conf.get(chosen)
