@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.binding import let
-from pitchlake.llm.corpus.documents import precedence, whole_text, with_results
+from pitchlake.llm.corpus.documents import precedence, with_results
 from pitchlake.llm.dedup.components import smallest_reachable, unsettled
 from pitchlake.llm.dedup.simhash import BLOCK_BITS, hamming_distance, simhashes
 from pitchlake.operators.keyed import attach
@@ -19,7 +19,7 @@ from pitchlake.runtime import materialize
 
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_IDENTITY = ["words_hash", "simhash"]
+_IDENTITY = ["high_hash", "low_hash"]
 
 # Letters, digits and accents. Naming a-z first spares most characters a look at the Unicode tables.
 _WORD = r"[a-z\p{L}\p{N}\p{M}]+"
@@ -37,15 +37,14 @@ def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: i
     different texts under one id are ordered by their hash, and repeated rows are one document with one result.
     """
     keys = {"doc": precedence(), "version": F.xxhash64("text")}
-    texts = docs.select(*(value.alias(name) for name, value in keys.items()), whole_text().alias("text"))
-    texts = texts.dropDuplicates(_DOCUMENT)
-    occurrences = materialize(_fingerprints(texts, blocks))
-    lines = materialize(occurrences.groupBy(_IDENTITY).agg(F.min("place").alias("line"), F.count("*").alias("copies")))
+    texts = docs.select(*(value.alias(name) for name, value in keys.items()), "text")
+    occurrences = _occurrences(texts)
+    lines = materialize(_distinct_lines(occurrences, blocks))
 
     repeats = attach(occurrences, lines.where("copies > 1"), _IDENTITY).where("place != line").select("place")
     variants = _similar_lines(lines, texts, min_similarity, blocks).select("src")
     removed = repeats.union(variants).select("place.*").groupBy(_DOCUMENT)
-    removed = materialize(removed.agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
+    removed = materialize(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
 
     def rest(own: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed_lines")
@@ -68,15 +67,22 @@ def _words(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _fingerprints(texts: DataFrame, blocks: int) -> DataFrame:
-    """The ``place``, ``words_hash`` and ``simhash`` of each line with a word, on the partitioning of ``texts``.
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """The ``place`` and ``content`` of every line, and 128 bits of hashes that stand for the content."""
+    lines = texts.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_no", "content"))
+    hashes = (F.xxhash64(F.lit(name), "content").alias(name) for name in _IDENTITY)
+    return lines.select(F.struct(*_PLACE).alias("place"), "content", *hashes)
+
+
+def _distinct_lines(occurrences: DataFrame, blocks: int) -> DataFrame:
+    """Each distinct ``line`` with a word, named by its first place, with its ``copies`` and ``simhash``.
 
     Each distinct word votes once, or common words would give all long lines the same SimHash.
     """
-    lines = texts.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
-    words = lines.select(*_PLACE, _words("line").alias("words")).withColumn("words_hash", F.xxhash64("words"))
-    hashed = simhashes(words, [*_PLACE, "words_hash"], F.array_distinct("words"), blocks)
-    return hashed.select(F.struct(*_PLACE).alias("place"), *_IDENTITY)
+    summary = ("min(place) AS place", "count(*) AS copies", "first(content) AS content")
+    distinct = occurrences.groupBy(_IDENTITY).agg(*map(F.expr, summary)).select("*", "place.*")
+    hashed = simhashes(distinct, [*_IDENTITY, *_PLACE, "copies"], F.array_distinct(_words("content")), blocks)
+    return hashed.select(*_IDENTITY, F.struct(*_PLACE).alias("line"), "copies", "simhash")
 
 
 def _similar_lines(lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
@@ -125,8 +131,8 @@ def _spellings(members: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda line: F.struct(line.alias("line"), own[line["line_no"]].alias("content")))
 
     wanted = members.groupBy("line.doc", "line.version").agg(F.collect_set("line").alias("wanted"))
-    fetched = texts.join(wanted, _DOCUMENT).select(F.inline(let(_lines(), chosen)))
-    return fetched.select("line", spelled(F.col("content")).alias("words"))
+    fetched = attach(texts, wanted, _DOCUMENT).select(F.inline(let(_lines(), chosen)))
+    return fetched.select("line", spelled(F.col("content")).alias("words")).distinct()
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:

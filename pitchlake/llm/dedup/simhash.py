@@ -33,18 +33,20 @@ def simhashes(rows: DataFrame, keys: Sequence[str], features: Column, blocks: in
     lots = votes.groupBy(*keys, "lot").agg(
         F.count("*").alias("voters"), *(F.expr(total).alias(name) for name, total in in_bytes.items())
     )
-    in_halves = [f"sum(({name} >> {8 * byte}) & {255 * _BOTH_HALVES})" for name, byte in product(in_bytes, range(4))]
-    counters = F.array(*(F.array(*map(F.expr, in_halves[16 * block : 16 * (block + 1)])) for block in range(blocks)))
+    # A row per block, because the work for all of them written out makes a method too large for the JVM to compile.
+    names = list(in_bytes)
+    quarters = ", ".join(f"{block}, {', '.join(names[4 * block : 4 * block + 4])}" for block in range(blocks))
+    by_block = lots.selectExpr(*keys, "voters", f"stack({blocks}, {quarters}) AS (block, a, b, c, d)")
+
     # With this bias, a counter reaches bit 30 of its half exactly if it holds a majority.
-    bias = F.expr(f"({2**30 - 1} - sum(voters) div 2) * {_BOTH_HALVES} AS bias")
-    counted = lots.groupBy(*keys).agg(bias, counters.alias("counters"))
-
-    # A fold, because the comparisons written out make a method too large for the JVM to compile.
-    gather = f"(bits, pair) -> shiftright(bits, 1) | ((pair + bias) & {_BOTH_HALVES << 30})"
-    join_halves = "bits -> int(shiftright(bits, 15) & 65535) | shiftleft(int(shiftright(bits, 47)), 16)"
-    majorities = f"transform(counters, block -> aggregate(block, 0L, {gather}, {join_halves}))"
-    # The generator keeps the fold out of the aggregation, which would otherwise lose its generated code.
-    return counted.selectExpr(*keys, f"explode(array({majorities})) AS simhash")
+    bias = f"({2**30 - 1} - (sum(voters) >> 1)) * {_BOTH_HALVES}"
+    in_halves = (f"sum(({name} >> {8 * byte}) & {255 * _BOTH_HALVES})" for name, byte in product("abcd", range(4)))
+    pairs = (f"((({ones} + {bias}) & {_BOTH_HALVES << 30}) >> {30 - bit})" for bit, ones in enumerate(in_halves))
+    majorities = by_block.groupBy(*keys, "block").agg(F.expr(" | ".join(pairs)).alias("halves"))
+
+    joined = "int(halves & 65535) | shiftleft(int(shiftright(halves, 32)), 16)"
+    simhash = F.array(*(F.expr(f"max(if(block = {block}, {joined}, NULL))") for block in range(blocks)))
+    return majorities.groupBy(*keys).agg(simhash.alias("simhash"))
 
 
 def hamming_distance(a: Column, b: Column, blocks: int) -> Column:

@@ -3,7 +3,11 @@
 import random
 from itertools import combinations
 
-from pitchlake.llm.dedup.lines import _fingerprints, remove_similar_lines
+import numpy as np
+from pyspark.sql import functions as F
+
+from pitchlake.llm.dedup.lines import _distinct_lines, _occurrences, remove_similar_lines
+from pitchlake.llm.dedup.simhash import simhashes
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, in_order, prose, rows_of, with_clashes
 
 
@@ -45,11 +49,11 @@ def test_groups_equal_those_of_all_pairs_that_share_a_block(spark):
         words, turn = generator.choice(lines).split(), generator.choice([0, 0, 2, 4, 15])
         lines.append(edited(generator, " ".join(words[turn:] + words[:turn]), generator.randrange(2)))
     docs = documents(spark, enumerate(lines))
-    hashed = _fingerprints(docs.selectExpr("doc_id AS doc", "0 AS version", "text"), blocks=4)
-    simhashes = [row.simhash for row in sorted(hashed.collect())]
+    hashed = _distinct_lines(_occurrences(docs.selectExpr("doc_id AS doc", "0 AS version", "text")), blocks=4)
+    of_line = list(map({lines[row.line.doc]: row.simhash for row in hashed.collect()}.get, lines))
 
     def are_linked(m: int, n: int) -> bool:
-        differing = [((a ^ b) % 2**32).bit_count() for a, b in zip(simhashes[m], simhashes[n], strict=True)]
+        differing = [((a ^ b) % 2**32).bit_count() for a, b in zip(of_line[m], of_line[n], strict=True)]
         a, b = lines[m].split(), lines[n].split()
         return 0 in differing and sum(differing) <= 32 and 5 * edit_distance(a, b) <= max(len(a), len(b))
 
@@ -72,3 +76,14 @@ def test_long_lines_with_one_edit_are_found_and_unrelated_lines_stay(spark):
 def test_a_table_without_rows(spark):
     cleaned = remove_similar_lines(spark.range(0).selectExpr("id AS doc_id", "string(id) AS text"))
     assert cleaned.collect() == []
+
+
+def test_a_simhash_bit_is_the_majority_of_its_features_bits(spark):
+    sizes = [1, 2, 127, 128, 1000]
+    alone, together = [(-n, n, n) for n in range(1, 1001)], [(n, 1, n) for n in sizes]
+    rows = spark.createDataFrame(alone + together, "key int, a int, b int")
+    hashed = dict(simhashes(rows, ["key"], F.sequence("a", "b"), blocks=3).collect())
+    bits = {key: np.unpackbits(np.array(blocks, np.int32).view(np.uint8)) for key, blocks in hashed.items()}
+    for size in sizes:
+        assert (bits[size] == (np.mean([bits[-n] for n in range(1, size + 1)], axis=0) > 0.5)).all()
+    assert np.abs(np.corrcoef([bits[-n] for n in range(1, 1001)], rowvar=False) - np.eye(96)).max() < 0.2
