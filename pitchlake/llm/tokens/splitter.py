@@ -3,7 +3,6 @@
 import sys
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cache
 
 import numpy as np
 from tokenizers import Regex, normalizers
@@ -48,7 +47,6 @@ class Splitter:
         return starts
 
 
-@cache
 def compile_splitter() -> Splitter:
     """Tabulate the transducer and close its state maps under composition."""
     generators = [tuple(_step(state, kind)[0] for state in _State) for kind in _Kind]

@@ -2,6 +2,8 @@
 
 import random
 import string
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from pitchlake.llm.corpus.arrays import group_offsets, prefix_scan
@@ -20,6 +23,8 @@ from pitchlake.llm.tokens.counting import TokenCounter, count_tokens
 from pitchlake.llm.tokens.splitter import SPLIT_PATTERN, compile_splitter
 from tests.llm.corpora import documents, in_order, repetitive_corpus, rows_of, with_clashes
 
+SPLITTER = compile_splitter()
+
 
 @pytest.fixture(scope="module")
 def vocabulary() -> Vocabulary:
@@ -38,7 +43,7 @@ def rows() -> list:
 @given(st.lists(st.text("'stmdrvel aZé1½.!\n\t 😀", max_size=12), min_size=1, max_size=4))
 def test_the_splitter_finds_the_matches_of_the_pattern(texts):
     data, offsets = text_bytes(pa.array(texts))
-    words = binaries(data, group_offsets(compile_splitter().word_starts(data, offsets)))
+    words = binaries(data, group_offsets(SPLITTER.word_starts(data, offsets)))
     assert words.to_pylist() == [word.encode() for text in texts for word in regex.findall(SPLIT_PATTERN, text)]
 
 
@@ -66,6 +71,12 @@ def test_counts_do_not_depend_on_where_chunks_end(rows, chunk_bytes):
     assert TokenCounter.compile(path, chunk_bytes).count(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_counter_travels_to_executors_that_lack_the_library(tmp_path):
+    counter = cloudpickle.dumps(TokenCounter.compile(tokenizer_file("byte_bpe_50k.json"), 128))
+    load = "import pickle, sys; sys.modules['pitchlake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=counter, cwd=tmp_path, check=True)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TokenCounter.compile(tokenizer_file("word_bpe_49k.json"), 128)
