@@ -50,7 +50,8 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark):
     texts = [f"Please call +1 202 555 {n:04} today" for n in range(200)]
     texts += [f"Please call {number} today" for number in local]
     texts += [f"Hotline {number}" for number in [*local, "(555) 019-9999"]]
-    texts += ["We saw (555) 019-9999 there", "Invoice 2024-000123 is paid", *["Mail me@example.org"] * 50, "Mail 1234567"]
+    texts += ["We saw (555) 019-9999 there", "Invoice 2024-000123 is paid"]
+    texts += ["Mail me@example.org"] * 50 + ["Mail 1234567"]
     docs = documents(spark, enumerate(texts))
     first_step = {("phone", number) for number in local}
     assert discovered(find_personal_data(docs, Bootstrapping(max_iterations=1))) == first_step
