@@ -28,7 +28,7 @@ from pitchlake.llm.dedup.components import smallest_reachable, unsettled, with_c
 from pitchlake.llm.dedup.prefix_tree import spanning_links
 from pitchlake.operators.grouped import map_groups
 from pitchlake.operators.keyed import attach, first_per_key
-from pitchlake.runtime import materialize
+from pitchlake.runtime import materialize, stores_its_result
 
 TILE_SHINGLES = 500_000
 
@@ -77,6 +77,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.where(~may_repeat).union(first_per_key(kept.where(may_repeat), ["digest"], ["id"])).select("row.*")
 
 
+@stores_its_result
 def _group_texts(docs: DataFrame, width: int, threshold: float, shard_bytes: int, tile_shingles: int) -> DataFrame:
     """Each distinct text with the ``first`` of its component, by smallest document id."""
     if not 0 < threshold <= 1:
@@ -88,7 +89,7 @@ def _group_texts(docs: DataFrame, width: int, threshold: float, shard_bytes: int
 
     texts = with_component(sets.drop("shared"), "text_id", _link(sets.where("as_larger > 0"), exact, tile_shingles))
     firsts = texts.groupBy("component").agg(F.min(F.struct("first_id", "text_id")).alias("first"))
-    return materialize(attach(texts, firsts, ["component"]))
+    return attach(texts, firsts, ["component"])
 
 
 def _link(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pitchlake.llm.corpus.documents import precedence, with_results
 from pitchlake.llm.dedup.components import smallest_reachable, unsettled
 from pitchlake.llm.dedup.simhash import BLOCK_BITS, hamming_distance, simhashes
 from pitchlake.operators.keyed import attach
-from pitchlake.runtime import materialize
+from pitchlake.runtime import materialize, stores_its_result
 
 _DOCUMENT = ["doc", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
@@ -38,13 +38,7 @@ def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: i
     """
     keys = {"doc": precedence(), "version": F.xxhash64("text")}
     texts = docs.select(*(value.alias(name) for name, value in keys.items()), "text")
-    occurrences = _occurrences(texts)
-    lines = materialize(_distinct_lines(occurrences, blocks))
-
-    repeats = attach(occurrences, lines.where("copies > 1"), _IDENTITY).where("place != line").select("place")
-    variants = _similar_lines(lines, texts, min_similarity, blocks).select("src")
-    removed = repeats.union(variants).select("place.*").groupBy(_DOCUMENT)
-    removed = materialize(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
+    removed = _removed_lines(texts, min_similarity, blocks)
 
     def rest(own: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed_lines")
@@ -59,6 +53,17 @@ def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: i
     )
 
 
+@stores_its_result
+def _removed_lines(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
+    occurrences = _occurrences(texts)
+    lines = materialize(_distinct_lines(occurrences, blocks))
+
+    repeats = attach(occurrences, lines.where("copies > 1"), _IDENTITY).where("place != line").select("place")
+    variants = _similar_lines(lines, texts, min_similarity, blocks).select("src")
+    removed = repeats.union(variants).select("place.*").groupBy(_DOCUMENT)
+    return removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

@@ -20,7 +20,7 @@ from pitchlake.llm.corpus.shards import SHARD_BYTES, Shard, ShardedTexts
 from pitchlake.llm.corpus.texts import SPANS, per_text, span_lists, text_bytes
 from pitchlake.llm.corpus.words import Words
 from pitchlake.operators.keyed import attach
-from pitchlake.runtime import materialize
+from pitchlake.runtime import materialize, stores_its_result
 
 _VISIT = "shard long, place int, node long, edge_in long, edge_out long"
 _PASSAGE = "digest binary, start int, end int, spelling binary"
@@ -38,6 +38,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, shard_bytes:
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
+    marked = with_results(docs, _spans_by_text(docs, min_words, shard_bytes), digest=digest_of(whole_text()))
+    cut = per_text(partial(_cut, min_words), f"n_words long, removed {SPANS}, kept string", "removed")
+    results = {name: F.col("removed")[name] for name in ("n_words", "removed", "kept")}
+    return marked.withColumn("removed", cut).withColumns(results)
+
+
+@stores_its_result
+def _spans_by_text(docs: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    """The verified spans of each distinct text, which may overlap. A text with copies is one span."""
     shards = ShardedTexts.of(docs, shard_bytes)
     repeats = count_repeats(shards, lambda shard: Words.of(shard.texts).windows(min_words)[1])
     visits = materialize(shards.deliver(repeats, partial(_visits, min_words, shards.count), _VISIT))
@@ -47,10 +56,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, shard_bytes:
     verified = attach(passages, passages.groupBy("spelling").count().where("count > 1"), ["spelling"], "left_semi")
     copied = shards.rows.where("copies > 1").selectExpr("digest", "0 AS start", "n_bytes AS end")
     spans = verified.drop("spelling").union(copied).groupBy("digest").agg(F.collect_list(F.struct("start", "end")))
-    marked = with_results(docs, materialize(spans.toDF("digest", "removed")), digest=digest_of(whole_text()))
-    cut = per_text(partial(_cut, min_words), f"n_words long, removed {SPANS}, kept string", "removed")
-    results = {name: F.col("removed")[name] for name in ("n_words", "removed", "kept")}
-    return marked.withColumn("removed", cut).withColumns(results)
+    return spans.toDF("digest", "removed")
 
 
 def compact_paths(visits: DataFrame) -> DataFrame:

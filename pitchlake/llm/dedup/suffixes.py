@@ -32,7 +32,7 @@ from pitchlake.llm.corpus.shards import SHARD_BYTES, Shard, ShardedTexts
 from pitchlake.llm.corpus.texts import SPANS, binaries, span_lists, text_bytes, unpack
 from pitchlake.llm.dedup.sorted_runs import adjacent_lcps, as_strings, front_decode, front_encode, merge_runs
 from pitchlake.operators.keyed import stack
-from pitchlake.runtime import materialize
+from pitchlake.runtime import stores_its_result
 
 # Stands between texts. UTF-8 never uses this byte.
 _GAP = 0xFF
@@ -56,13 +56,8 @@ def remove_earlier_strings(
     """
     if not 2 <= min_bytes < 2**15:
         raise ValueError("min_bytes must be from 2 to 32,767")
-    shards = ShardedTexts.of(docs, shard_bytes)
-    sort = _SuffixSort(min_bytes, shards.count, max_seed_count)
-    repeats = count_repeats(shards, sort.seed_hashes)
-    partitions = shards.deliver(repeats, sort.send_runs, _RUN).groupBy("partition")
-    verdicts = partitions.applyInArrow(lambda runs: sort.judge(runs), _VERDICT)
-    found = shards.deliver(stack(repeats, verdicts), sort.spans, f"digest binary, first_id long, spans {SPANS}")
-    found = materialize(found).select("digest", F.struct("first_id", "spans").alias("removed"))
+    found = _spans_by_text(docs, min_bytes, shard_bytes, max_seed_count)
+    found = found.select("digest", F.struct("first_id", "spans").alias("removed"))
 
     size = F.octet_length(whole_text())
     is_later_copy = (precedence() > F.col("removed.first_id")) & (size >= min_bytes)
@@ -71,6 +66,17 @@ def remove_earlier_strings(
     return marked.withColumn("kept", let(whole_text().cast("binary"), lambda data: _without(data, F.col("removed"))))
 
 
+@stores_its_result
+def _spans_by_text(docs: DataFrame, min_bytes: int, shard_bytes: int, max_seed_count: int) -> DataFrame:
+    """What each distinct text loses under the smallest id that has it."""
+    shards = ShardedTexts.of(docs, shard_bytes)
+    sort = _SuffixSort(min_bytes, shards.count, max_seed_count)
+    repeats = count_repeats(shards, sort.seed_hashes)
+    partitions = shards.deliver(repeats, sort.send_runs, _RUN).groupBy("partition")
+    verdicts = partitions.applyInArrow(lambda runs: sort.answer(runs), _VERDICT)
+    return shards.deliver(stack(repeats, verdicts), sort.spans, f"digest binary, first_id long, spans {SPANS}")
+
+
 def _without(data: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
     parts = F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start).cast("string"))
@@ -129,7 +135,7 @@ class _SuffixSort:
             runs.append(pa.table(columns))
         return pa.concat_tables(runs) if runs else pa.table({})
 
-    def judge(self, runs: pa.Table) -> pa.Table:
+    def answer(self, runs: pa.Table) -> pa.Table:
         """Merge a partition's runs, and answer each with the windows that an earlier document has."""
         width, codec = self.window + self.reach, pa.Codec("zstd")
         lcps, borders = unpack(runs["lcps"], np.uint16)
