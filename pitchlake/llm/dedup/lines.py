@@ -24,6 +24,9 @@ _IDENTITY = ["high_hash", "low_hash"]
 # Letters, digits and accents. Naming a-z first spares most characters a look at the Unicode tables.
 _WORD = r"[a-z\p{L}\p{N}\p{M}]+"
 
+# How many words of two long lines are aligned at a time.
+_STRETCH = 1024
+
 
 def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """The documents with only the first occurrence, by ``doc_id`` and line, of each group of similar lines.
@@ -141,5 +144,12 @@ def _spellings(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - F.lit(min_similarity).cast("decimal(7, 6)")))
-    return F.call_function("levenshtein", a, b, allowed.cast("int")) >= 0
+    """Edit distance takes quadratic time, so for long lines an upper bound is tried first: the sum over stretches."""
+    longer = F.greatest(F.length(a), F.length(b))
+    allowed = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+
+    def add_stretch(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(F.substring(a, start, _STRETCH), F.substring(b, start, _STRETCH))
+
+    bound = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_STRETCH)), F.lit(0), add_stretch)
+    return (longer > _STRETCH) & (bound <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)

@@ -65,7 +65,7 @@ def test_groups_equal_those_of_all_pairs_that_share_a_block(spark):
 
 def test_long_lines_with_one_edit_are_found_and_unrelated_lines_stay(spark):
     generator = random.Random(13)
-    originals = [prose(generator, 300) for _ in range(99)] + [prose(generator, 8000)]
+    originals = [prose(generator, 300) for _ in range(99)] + [prose(generator, 200_000)]
     rows = [*enumerate(originals), *((100 + n, edited(generator, line, 1)) for n, line in enumerate(originals))]
     odd = [(-1, text) for text in ODD_TEXTS[:-1]]
     cleaned = remove_similar_lines(documents(spark, rows + odd))
