@@ -38,8 +38,7 @@ from pitchlake.plans.silver_tables import SILVER_TABLES, TEAM_SHEETS
 from pitchlake.plans.silver_views import as_feed_tables
 from pitchlake.quality import queries as quality
 from pitchlake.runtime import get_session
-from pitchlake.sources.feed_tables import read_table
-from pitchlake.sources.schemas import FEEDS
+from pitchlake.sources.schemas import FEED_TABLES, FEEDS
 from pitchlake.sources.warehouse import Warehouse
 from pitchlake.streaming import ingest
 from pitchlake.streaming.runner import drain
@@ -105,7 +104,7 @@ def _features(options: Namespace) -> list[str]:
     """Rebuild the stored features of passes, carries and shots from silver."""
     warehouse = _warehouse(options)
     spark, tables = warehouse.spark, as_feed_tables(warehouse)
-    frames = read_table(spark, tables, "raw_frames")
+    frames = tables.get("raw_frames", spark.createDataFrame([], FEED_TABLES["raw_frames"]))
     store_action_features(warehouse, read_facts(spark, tables), frames, stored_matches(warehouse))
     return [FEATURES_TABLE]
 
