@@ -47,17 +47,35 @@ def word_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """A row per block of ``doc_id`` and ``text``: its distinct ``words``, and ``documents`` of their numbers."""
     for block in (batch[part] for batch in batches for part in bounded_slices(batch["text"], block_bytes)):
-        texts = (text_bytes(block["text"][part]) for part in bounded_slices(block["text"]))
-        split = [_split_at(splitter.word_starts(data, offsets), data, offsets) for data, offsets in texts]
-        n_words = np.concatenate([words.value_lengths() for words in split])
-        numbered = pa.chunked_array(words.values for words in split).dictionary_encode().combine_chunks()
-
-        parts = seams.cut(numbered.dictionary)
-        distinct = parts.values.dictionary_encode()
-        numbers = pa.ListArray.from_arrays(parts.offsets, distinct.indices).take(numbered.indices)
-        numbers = pa.ListArray.from_arrays(numbers.offsets.take(offsets_of(n_words)), numbers.values)
-        documents = pa.StructArray.from_arrays([block["doc_id"], numbers], ["doc_id", "word_numbers"])
-        yield pa.record_batch({"words": _as_one_list(distinct.dictionary), "documents": _as_one_list(documents)})
+        row = _as_row(splitter, seams, block)
+        # The JVM works on the row for much longer than it took to make, so the task's spare memory goes back.
+        pa.default_memory_pool().release_unused()
+        yield row
+
+
+def _as_row(splitter: Splitter, seams: Seams, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Small slices are numbered on their own first, so that only their distinct words are ever held together."""
+    slices = [_number_words(splitter, block["text"][part]) for part in bounded_slices(block["text"])]
+    in_block = pa.concat_arrays([words.values.dictionary for words in slices]).dictionary_encode()
+    cuts = [seams.cut(in_block.dictionary[some]) for some in bounded_slices(in_block.dictionary)]
+    parts = pa.chunked_array(cuts, pa.list_(pa.binary())).combine_chunks()
+    numbered = parts.values.dictionary_encode()
+    parts_of = pa.ListArray.from_arrays(parts.offsets, numbered.indices).take(in_block.indices)
+
+    def part_numbers(words: pa.ListArray, first: int) -> pa.ListArray:
+        numbers = parts_of[first:].take(words.values.indices)
+        return pa.ListArray.from_arrays(numbers.offsets.take(words.offsets), numbers.values)
+
+    firsts = offsets_of([len(words.values.dictionary) for words in slices])
+    numbers = pa.concat_arrays(list(map(part_numbers, slices, firsts)))
+    documents = pa.StructArray.from_arrays([block["doc_id"], numbers], ["doc_id", "word_numbers"])
+    return pa.record_batch({"words": _as_one_list(numbered.dictionary), "documents": _as_one_list(documents)})
+
+
+def _number_words(splitter: Splitter, texts: pa.Array) -> pa.ListArray:
+    data, offsets = text_bytes(texts)
+    words = _split_at(splitter.word_starts(data, offsets), data, offsets)
+    return pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
 
 
 def _split_at(starts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

@@ -61,7 +61,15 @@ def test_spans_and_ids_are_reported_as_text_and_digests(spark, tmp_path):
 def test_work_on_single_documents_needs_no_shuffle(spark, small_data, capsys, query):
     query(spark, small_data).explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and len(re.findall("ArrowEvalPython|MapInArrow", plan)) == 1
+    assert "- Exchange" not in plan and len(re.findall("ArrowEvalPython|MapInArrow", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [queries.sequence_packing, queries.personal_data, queries.line_dedup, queries.jaccard_join]
+)
+def test_a_corpus_of_nothing_but_nulls_keeps_its_rows(spark, tmp_path, query):
+    documents(spark, [(None, None), (1, None), (1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert in_order((row.doc_id,) for row in query(spark, str(tmp_path)).collect()) == [(1,), (1,), (None,)]
 
 
 def test_each_decision_of_the_pipeline_takes_effect(spark, tmp_path):
