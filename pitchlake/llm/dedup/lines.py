@@ -1,19 +1,21 @@
 """Removing lines that repeat or nearly repeat across a corpus, with DataFrame operations alone.
 
-1. A line is normalised to its runs of letters and digits in lower case, and gets a SimHash of these words.
-2. Lines that differ in fewer bits than the SimHash has blocks agree on a whole block, so distinct lines are
-   joined on each block. Many lines that differ in more bits meet there too.
+1. A line is normalised to its runs of letters and digits in lower case, its words.
+2. Distinct lines are dealt into buckets by segments of their words, such that any two similar lines meet.
 3. Lines that meet are linked if the edit distance between their sequences of words is small.
 4. Of each connected group, only the first occurrence stays.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.binding import let
 from pitchlake.llm.corpus.documents import precedence, with_results
-from pitchlake.llm.dedup.components import smallest_reachable, unsettled
-from pitchlake.llm.dedup.simhash import BLOCK_BITS, hamming_distance, simhashes
+from pitchlake.llm.dedup.components import smallest_reachable, unsettled, with_component
+from pitchlake.llm.dedup.segments import allowed_edits, candidate_buckets
 from pitchlake.operators.keyed import attach
 from pitchlake.runtime import materialize, stores_its_result
 
@@ -27,21 +29,25 @@ _WORD = r"[a-z\p{L}\p{N}\p{M}]+"
 # How many words of two long lines are aligned at a time.
 _STRETCH = 1024
 
+# The longs of a bitmap in which each word of a line sets one bit.
+_BITMAP = [f"bits_{n}" for n in range(4)]
+
 
-def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """The documents with only the first occurrence, by ``doc_id`` and line, of each group of similar lines.
 
-    Two lines are linked if their SimHashes agree on one of their ``blocks`` of 32 bits and on three quarters of
-    all bits, and 1 - edit distance / greater length is at least ``min_similarity``, counted in words. Lines that
-    are equal after normalisation always are. Lines without a letter or digit always stay.
+    Two lines are linked whenever 1 - edit distance / greater length, counted in words, is at least
+    ``min_similarity``, which must be above 0 and at most 1. Lines without a letter or digit always stay.
 
     ``text`` is rewritten, and ``n_lines`` and ``removed_lines`` (numbers from 0) describe the input; they replace
     columns of the same names. A null text stays null and has no lines. A null id comes after all others,
     different texts under one id are ordered by their hash, and repeated rows are one document with one result.
     """
+    if not 0 < round(min_similarity, 6) <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     keys = {"doc": precedence(), "version": F.xxhash64("text")}
     texts = docs.select(*(value.alias(name) for name, value in keys.items()), "text")
-    removed = _removed_lines(texts, min_similarity, blocks)
+    removed = _removed_lines(texts, min_similarity)
 
     def rest(own: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed_lines")
@@ -57,12 +63,12 @@ def remove_similar_lines(docs: DataFrame, min_similarity: float = 0.8, blocks: i
 
 
 @stores_its_result
-def _removed_lines(texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
+def _removed_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
     occurrences = _occurrences(texts)
-    lines = materialize(_distinct_lines(occurrences, blocks))
+    lines = materialize(_distinct_lines(occurrences)).where("length > 0")
 
-    repeats = attach(occurrences, lines.where("copies > 1"), _IDENTITY).where("place != line").select("place")
-    variants = _similar_lines(lines, texts, min_similarity, blocks).select("src")
+    repeats = attach(occurrences, lines.where("copies > 1"), _IDENTITY).where("place != first_place").select("place")
+    variants = _later_places(lines, _similar_lines(lines, min_similarity))
     removed = repeats.union(variants).select("place.*").groupBy(_DOCUMENT)
     return removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
 
@@ -82,74 +88,107 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return lines.select(F.struct(*_PLACE).alias("place"), "content", *hashes)
 
 
-def _distinct_lines(occurrences: DataFrame, blocks: int) -> DataFrame:
-    """Each distinct ``line`` with a word, named by its first place, with its ``copies`` and ``simhash``.
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """A number for each distinct ``line``, its ``first_place``, ``copies``, hashed ``words`` and their ``digest``.
 
-    Each distinct word votes once, or common words would give all long lines the same SimHash.
+    The numbers are arbitrary, and hold only once the rows are stored.
     """
-    summary = ("min(place) AS place", "count(*) AS copies", "first(content) AS content")
-    distinct = occurrences.groupBy(_IDENTITY).agg(*map(F.expr, summary)).select("*", "place.*")
-    hashed = simhashes(distinct, [*_IDENTITY, *_PLACE, "copies"], F.array_distinct(_words("content")), blocks)
-    return hashed.select(*_IDENTITY, F.struct(*_PLACE).alias("line"), "copies", "simhash")
+    summary = ("min(place) AS first_place", "count(*) AS copies", "first(content) AS content")
+    distinct = occurrences.groupBy(_IDENTITY).agg(*map(F.expr, summary)).withColumn("words", _words("content"))
+    return distinct.drop("content").withColumns(
+        {
+            "line": F.monotonically_increasing_id(),
+            "length": F.size("words"),
+            "digest": F.xxhash64("words"),
+            "words": F.transform("words", lambda word: F.hash(word)),
+        }
+    )
+
+
+def _linked(lines: DataFrame, links: DataFrame) -> DataFrame:
+    return attach(lines, links.selectExpr("explode(array(src, dst)) AS line").distinct(), ["line"], "left_semi")
+
 
+def _later_places(lines: DataFrame, stars: DataFrame) -> DataFrame:
+    """The first place of each distinct line whose group has an earlier one."""
+    places = with_component(_linked(lines.select("line", "first_place"), stars), "line", stars)
+    earliest = places.groupBy("component").agg(F.min("first_place").alias("earliest"))
+    return attach(places, earliest, ["component"]).where("first_place != earliest").select("first_place")
 
-def _similar_lines(lines: DataFrame, texts: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
-    """Each distinct line that is linked to an earlier one, as ``src``, with the first of its group as ``dst``.
+
+def _similar_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """The groups of similar lines, as links from each ``src`` to the lowest number of its group, ``dst``.
 
     The lines of a bucket are first compared with two leaders only: its most copied line and an arbitrary one.
     Whatever that leaves outside the bucket's largest group is then compared with every other group's lines.
     The groups are those that all pairs would give, and a bucket of variants of one line costs linear work.
     """
-    bucket = F.explode(F.array(*(F.col("simhash")[block].cast("long") * blocks + block for block in range(blocks))))
-    listed = lines.select("line", "copies", "simhash", bucket.alias("bucket"))
-    members = materialize(attach(listed, listed.groupBy("bucket").count().where("count > 1"), ["bucket"], "left_semi"))
-    spellings = materialize(_spellings(members, texts))
+    buckets = candidate_buckets(lines, min_similarity)
+    outlines = materialize(_outlines(attach(lines, buckets.select("line").distinct(), ["line"], "left_semi")))
+    members = materialize(attach(buckets, outlines, ["line"]))
+    outline = ["line", "length", *_BITMAP]
 
     def verified(pairs: DataFrame) -> DataFrame:
-        distance = hamming_distance(F.col("simhash"), F.col("other.simhash"), blocks)
-        near = pairs.where((F.col("line") != F.col("other.line")) & (distance <= blocks * BLOCK_BITS // 4))
+        near = pairs.where((F.col("line") != F.col("other.line")) & _could_be_similar(min_similarity))
         near = near.selectExpr("greatest(line, other.line) AS src", "least(line, other.line) AS dst").distinct()
+        near = materialize(near)
+        spellings = materialize(_spellings(_linked(lines, near)))
         for end in ("src", "dst"):
-            near = attach(near, spellings.toDF(end, f"{end}_words"), [end])
-        return near.where(_are_similar(F.col("src_words"), F.col("dst_words"), min_similarity)).select("src", "dst")
+            near = attach(near, spellings.toDF(end, f"{end}_digest", f"{end}_words"), [end])
+        similar = _are_similar(F.col("src_words"), F.col("dst_words"), min_similarity)
+        return near.where((F.col("src_digest") == F.col("dst_digest")) | similar).select("src", "dst")
 
     def leader(*order: Column | str) -> Column:
-        return F.max(F.struct(*order, F.xxhash64("line"), F.struct("line", "simhash").alias("other")))["other"]
+        return F.max(F.struct(*order, F.xxhash64("line"), F.struct(*outline).alias("other")))["other"]
 
     leaders = members.groupBy("bucket").agg(F.explode(F.array_distinct(F.array(leader(), leader("copies")))))
     stars = smallest_reachable(verified(attach(members, leaders.toDF("bucket", "other"), ["bucket"])))
 
     rest = unsettled(members, "bucket", "line", stars)
-    outsiders = rest.where("NOT is_main").select("bucket", F.struct("line", "simhash", "component").alias("other"))
-    further = materialize(verified(attach(rest, outsiders, ["bucket"]).where("component != other.component")))
+    outsiders = rest.where("NOT is_main").select("bucket", F.struct(*outline, "component").alias("other"))
+    further = materialize(verified(attach(rest, outsiders, ["bucket"]).where("is_main OR component < other.component")))
     return smallest_reachable(stars.union(further)) if further.count() else stars
 
 
-def _spellings(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``line`` among the members with its ``words`` as one character each, so that edits count words.
+def _outlines(lines: DataFrame) -> DataFrame:
+    """Each line with its bitmap, which rules out most pairs before their words are fetched."""
+
+    def bits(part: int) -> Column:
+        bit = f"if(pmod(word >> 6, {len(_BITMAP)}) = {part}, shiftleft(1L, word & 63), 0L)"
+        return F.expr(f"aggregate(words, 0L, (bits, word) -> bits | {bit})")
+
+    return lines.select("line", "copies", "length", *(bits(part).alias(name) for part, name in enumerate(_BITMAP)))
+
+
+def _spellings(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``digest`` and its ``words`` as one character each, so that edits count words.
 
     The characters are 20-bit hashes, which take two different words for the same once in a million times.
     """
+    codes = F.transform("words", lambda word: F.lpad(F.hex(F.pmod(word, 2**20) + 2**16), 8, "0"))
+    return lines.select("line", "digest", F.decode(F.unhex(F.array_join(codes, "")), "UTF-32").alias("words"))
 
-    def spelled(line: Column) -> Column:
-        codes = F.transform(_words(line), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + 2**16), 8, "0"))
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
-
-    def chosen(own: Column) -> Column:
-        return F.transform("wanted", lambda line: F.struct(line.alias("line"), own[line["line_no"]].alias("content")))
 
-    wanted = members.groupBy("line.doc", "line.version").agg(F.collect_set("line").alias("wanted"))
-    fetched = attach(texts, wanted, _DOCUMENT).select(F.inline(let(_lines(), chosen)))
-    return fetched.select("line", spelled(F.col("content")).alias("words")).distinct()
+def _could_be_similar(min_similarity: float) -> Column:
+    """It takes an edit for each word that a line has more than the ``other``, and for each bit that it alone sets."""
+    bitmaps = [(F.col(name), F.col("other")[name]) for name in _BITMAP]
+    only_own = reduce(add, (F.bit_count(own.bitwiseAND(F.bitwise_not(other))) for own, other in bitmaps))
+    only_other = reduce(add, (F.bit_count(other.bitwiseAND(F.bitwise_not(own))) for own, other in bitmaps))
+    fewest_edits = F.greatest(F.abs(F.col("length") - F.col("other.length")), only_own, only_other)
+    return fewest_edits <= allowed_edits(F.greatest("length", "other.length"), min_similarity)
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    """Edit distance takes quadratic time, so for long lines an upper bound is tried first: the sum over stretches."""
+    """Edit distance takes quadratic time, so for long lines an upper bound is tried first: the sum over stretches.
+
+    Lines that are too short for any edit are left to their digests, which tell them apart more surely.
+    """
     longer = F.greatest(F.length(a), F.length(b))
-    allowed = F.floor(longer * (1 - F.lit(min_similarity).cast("decimal(7, 6)"))).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
 
     def add_stretch(edits: Column, start: Column) -> Column:
         return edits + F.levenshtein(F.substring(a, start, _STRETCH), F.substring(b, start, _STRETCH))
 
     bound = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_STRETCH)), F.lit(0), add_stretch)
-    return (longer > _STRETCH) & (bound <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
+    within = (longer > _STRETCH) & (bound <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
+    return (allowed > 0) & within

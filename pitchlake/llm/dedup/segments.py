@@ -1,0 +1,90 @@
+"""Buckets in which every two lines within a given edit similarity meet, with DataFrame operations alone.
+
+If a line may take k edits, one of any k + 1 disjoint segments of it survives them (Li et al., 2011). So each
+line's segments are looked up among all runs of words of the other lines. A segment that very many lines have says
+little, so these lines meet by their rarest words instead. Neither step loses a pair.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchlake.operators.keyed import attach
+from pitchlake.runtime import materialize, stores_its_result
+
+# Similarities count in millionths, so that a pair exactly at the threshold is not lost to rounding.
+_WHOLE = 10**6
+
+_SEGMENT_WORDS = 4
+
+# There is a run for every word, which outweighs the text. So the runs are shuffled in several passes.
+_PASSES = 4
+
+# From how many occurrences on a segment's lines are dealt anew by their rarest words.
+_CROWD = 500
+
+
+def allowed_edits(length: Column, min_similarity: float) -> Column:
+    """By how many edits two similar lines can differ, if the longer has ``length`` words."""
+    return _quotient(length.cast("long") * (_WHOLE - round(min_similarity * _WHOLE)), F.lit(_WHOLE))
+
+
+@stores_its_result
+def candidate_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Rows of ``bucket`` and ``line`` such that any two similar lines share a bucket.
+
+    Each ``line`` is a unique number and comes with the hashes of its ``words`` and their number, its ``length``.
+    """
+    matches = reduce(DataFrame.union, (materialize(_matches(lines, min_similarity, part)) for part in range(_PASSES)))
+    crowds = materialize(matches.groupBy("bucket").count().where(F.col("count") >= _CROWD))
+
+    # Near copies share many segments, and one bucket of the same lines is enough.
+    together = F.sort_array(F.array_union(F.collect_set("line"), F.array(F.min("owner")))).alias("lines")
+    small = attach(matches, crowds, ["bucket"], "left_anti").groupBy("bucket").agg(together)
+    members = small.groupBy("lines").agg(F.min("bucket").alias("bucket")).selectExpr("bucket", "explode(lines) AS line")
+    if crowds.isEmpty():
+        return members
+    crowded = attach(matches, crowds, ["bucket"], "left_semi").selectExpr("explode(array(line, owner)) AS line")
+    crowded = materialize(attach(lines.select("line", "length", "words"), crowded.distinct(), ["line"], "left_semi"))
+    return members.union(_by_rarest_words(crowded, min_similarity))
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor).cast("int")
+
+
+def _matches(lines: DataFrame, min_similarity: float, part: int) -> DataFrame:
+    """For a part of all segments, each ``line`` that has one of another line, and the segment's first ``owner``."""
+    length = F.col("length").cast("long")
+
+    def segment_words(of_length: Column) -> Column:
+        return F.least(_quotient(of_length, allowed_edits(of_length, min_similarity) + 1), F.lit(_SEGMENT_WORDS))
+
+    def hashed(runs: DataFrame) -> DataFrame:
+        words = (F.when(F.col("width") > n, F.col("words")[F.col("start") + n]) for n in range(_SEGMENT_WORDS))
+        return runs.select(F.xxhash64(*words).alias("bucket"), "line").where(F.pmod("bucket", _PASSES) == part)
+
+    edits = allowed_edits(length, min_similarity)
+    segments = lines.withColumn("width", segment_words(length)).withColumn("n", F.explode(F.sequence(F.lit(0), edits)))
+    segments = hashed(segments.withColumn("start", _quotient(F.col("n") * length, edits + 1)))
+    owners = segments.groupBy("bucket").agg(F.min("line").alias("owner"), F.max("line").alias("last_owner"))
+
+    # A similar line can be more than twice as long only where all segments are single words.
+    longest = _quotient(length * _WHOLE, F.lit(round(max(min_similarity, 0.5) * _WHOLE)))
+    widths = F.array_distinct(F.transform(F.sequence(length, longest), segment_words))
+    runs = lines.withColumn("width", F.explode(widths)).where("width <= length")
+    runs = hashed(runs.withColumn("start", F.expr("explode(sequence(0, length - width))")))
+    return attach(runs, owners, ["bucket"]).where("line != owner OR line != last_owner").drop("last_owner")
+
+
+def _by_rarest_words(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """A line that may take k edits has at most k words that a similar line lacks, be that longer or shorter.
+
+    The rarest word that the two share is therefore among the k + 1 rarest of both.
+    """
+    words = lines.select("line", "length", F.explode(F.array_distinct("words")).alias("word"))
+    counted = attach(words, words.groupBy("word").count(), ["word"])
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("line").orderBy("count", "word")))
+    rarest = ranked.where(F.col("rank") <= allowed_edits(F.col("length"), min_similarity) + 1).where("count > 1")
+    return rarest.select(F.xxhash64(F.lit("word"), "word").alias("bucket"), "line")

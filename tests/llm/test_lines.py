@@ -4,9 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.llm.dedup.lines import _distinct_lines, _occurrences, remove_similar_lines
+from pitchlake.llm.dedup.lines import remove_similar_lines
 from pitchlake.llm.dedup.simhash import simhashes
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, in_order, prose, rows_of, with_clashes
 
@@ -42,20 +43,17 @@ def test_the_first_occurrence_of_a_normalised_line_stays(spark):
     ]
 
 
-def test_groups_equal_those_of_all_pairs_that_share_a_block(spark):
+def test_groups_equal_those_of_all_pairs(spark):
     generator = random.Random(12)
     lines = [prose(generator, 41) for _ in range(6)]
     while len(lines) < 400:
         words, turn = generator.choice(lines).split(), generator.choice([0, 0, 2, 4, 15])
         lines.append(edited(generator, " ".join(words[turn:] + words[:turn]), generator.randrange(2)))
     docs = documents(spark, enumerate(lines))
-    hashed = _distinct_lines(_occurrences(docs.selectExpr("doc_id AS doc", "0 AS version", "text")), blocks=4)
-    of_line = list(map({lines[row.line.doc]: row.simhash for row in hashed.collect()}.get, lines))
 
     def are_linked(m: int, n: int) -> bool:
-        differing = [((a ^ b) % 2**32).bit_count() for a, b in zip(of_line[m], of_line[n], strict=True)]
         a, b = lines[m].split(), lines[n].split()
-        return 0 in differing and sum(differing) <= 32 and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        return 5 * edit_distance(a, b) <= max(len(a), len(b))
 
     first = components(len(lines), (pair for pair in combinations(range(len(lines)), 2) if are_linked(*pair)))
     assert len(set(first)) < 0.8 * len(set(lines))
@@ -63,6 +61,33 @@ def test_groups_equal_those_of_all_pairs_that_share_a_block(spark):
     assert rows_of(remove_similar_lines(docs), "doc_id", "text") == expected
 
 
+@pytest.mark.parametrize("percent", [40, 80, 90])
+def test_lines_of_any_length_go_exactly_up_to_the_threshold(spark, percent):
+    generator, pairs = random.Random(14), []
+    for length in [*range(1, 27), 50, 99, 200]:
+        allowed = length * (100 - percent) // 100
+        for edits in {max(allowed, 1), allowed + 1}:
+            for removed, inserted in [(1, 1), (0, 1), (1, 0)]:
+                for places in (generator.sample(range(length), edits), [n * length // edits for n in range(edits)]):
+                    original = [f"p{len(pairs)}w{n}" for n in range(length)]
+                    variant = list(original)
+                    for place in sorted(places, reverse=True):
+                        variant[place : place + removed] = [f"p{len(pairs)}x{place}"] * inserted
+                    pairs.append(generator.sample([original, variant], 2))
+    docs = documents(spark, enumerate("\n".join(map(" ".join, pair)) for pair in pairs))
+    assert rows_of(remove_similar_lines(docs, percent / 100), "doc_id", "removed_lines") == in_order(
+        (n, [1] if 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b)) else [])
+        for n, (a, b) in enumerate(pairs)
+    )
+
+
+def test_lines_that_share_only_very_common_segments_are_found(spark):
+    originals = [f"read more about a{n} b{n} c{n} d{n} e{n} f{n} g{n}" for n in range(600)]
+    variants = [f"read more about a{n} x{n} c{n} d{n} y{n} f{n} g{n}" for n in range(0, 600, 7)]
+    cleaned = remove_similar_lines(documents(spark, enumerate(originals + variants)))
+    assert rows_of(cleaned.where("text != ''"), "doc_id", "text") == in_order(enumerate(originals))
+
+
 def test_long_lines_with_one_edit_are_found_and_unrelated_lines_stay(spark):
     generator = random.Random(13)
     originals = [prose(generator, 300) for _ in range(99)] + [prose(generator, 200_000)]
@@ -70,7 +95,7 @@ def test_long_lines_with_one_edit_are_found_and_unrelated_lines_stay(spark):
     odd = [(-1, text) for text in ODD_TEXTS[:-1]]
     cleaned = remove_similar_lines(documents(spark, rows + odd))
     assert rows_of(cleaned.where("doc_id < 100"), "doc_id", "text") == in_order(rows[:100] + odd)
-    assert cleaned.where("doc_id >= 100 AND text = ''").count() >= 85
+    assert cleaned.where("doc_id >= 100 AND text = ''").count() == 100
 
 
 def test_a_table_without_rows(spark):
