@@ -93,6 +93,14 @@ def test_each_decision_of_the_pipeline_takes_effect(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "sequence_id", "ids", "ids_crc32") == expected
 
 
+def test_a_copy_with_a_word_changed_in_several_lines_is_not_packed(spark, tmp_path):
+    original = [[word(12 * line + n) for n in range(12)] for line in range(30)]
+    copy = [[*line[:6], word(1000 + n), *line[7:]] if n % 5 == 0 else line for n, line in enumerate(original)]
+    texts = ("\n".join(map(" ".join, lines)) for lines in (original, copy))
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [(0,)]
+
+
 @pytest.mark.parametrize("rows", [repetitive_corpus(16, size=20), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_returns_the_columns_that_it_was_given(spark, name, rows):
