@@ -28,7 +28,8 @@ class QualityRules:
     The coverage rules limit the share of word characters inside lines, and inside n-grams of each length in
     ``max_ngram_coverage``, that occurred earlier in the document. These and the limit on symbols per word follow
     Rae et al. (2021). The n-gram limits are five points wider than theirs, because a sound short document with
-    one repeated line would break those, and line deduplication mends it.
+    one repeated line would break those, and line deduplication mends it. The limits for 2 to 4 words catch
+    stuttered words. They are wider still, because long prose repeats many short phrases by nature.
     """
 
     min_words: int = 20
@@ -36,7 +37,7 @@ class QualityRules:
     max_repeat_percent: int = 30
     max_line_coverage: float = 0.2
     max_ngram_coverage: Mapping[int, float] = field(
-        default_factory=lambda: {5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
+        default_factory=lambda: {2: 0.60, 3: 0.40, 4: 0.30, 5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
     )
     max_symbols_per_word: float = 0.1
 

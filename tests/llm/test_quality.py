@@ -8,6 +8,7 @@ from pitchlake.llm.quality import QualityRules, assess_quality, drop_low_quality
 from tests.llm.corpora import documents, in_order, prose, repetitive_corpus, rows_of, with_clashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "dup_line_chars")
+NGRAMS = (2, 3, 4, 5, 10)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -29,7 +30,7 @@ def measured_by_hand(text: str) -> tuple:
         len(repeated_lines),
         repeats,
         len("".join(WORD.findall(" ".join(repeated_lines)))),
-        *(sum(len(words[place]) for place in covered(n, with_first=False)) for n in (5, 10)),
+        *(sum(len(words[place]) for place in covered(n, with_first=False)) for n in NGRAMS),
         len(words) < 20 or 100 * repeats > 30 * len(words),
     )
 
@@ -38,7 +39,7 @@ def test_measures_equal_a_count_by_hand(spark):
     long_text = prose(random.Random(0), 200_000, vocabulary=12)
     rows = [*repetitive_corpus(1), (1, "a|b #c\n \n \na|b #c\n$ <é>\na|b #c"), (2, long_text), (3, "x" * 2_000_000)]
     result = assess_quality(documents(spark, rows))
-    actual = rows_of(result, "doc_id", *MEASURES, "dup_5gram_chars", "dup_10gram_chars", "base_failed")
+    actual = rows_of(result, "doc_id", *MEASURES, *(f"dup_{n}gram_chars" for n in NGRAMS), "base_failed")
     assert actual == in_order((doc_id, *measured_by_hand(text or "")) for doc_id, text in rows)
     assert result.where("base_failed AND kept").isEmpty()
 
@@ -57,11 +58,23 @@ def test_each_rule_names_itself(spark):
         (1, [], False, True),
         (2, ["few_words"], True, False),
         (3, ["symbols"], False, False),
-        (4, ["repeated_5grams"], False, False),
+        (4, ["repeated_3grams", "repeated_4grams", "repeated_5grams"], False, False),
         (5, ["repeated_lines"], False, False),
     ]
 
 
+def test_repetition_in_units_of_fewer_than_five_words_is_rejected(spark):
+    # The stuttered texts are made up for the test.
+    words = prose(random.Random(3), 20).split()
+    rows = [(times, " ".join(word for word in words for _ in range(times))) for times in (1, 3, 4, 5)]
+    assert rows_of(assess_quality(documents(spark, rows)), "doc_id", "broken_rules", "kept") == [
+        (1, [], True),
+        (3, ["repeated_2grams"], False),
+        (4, ["repeated_2grams", "repeated_3grams"], False),
+        (5, ["repeated_2grams", "repeated_3grams", "repeated_4grams"], False),
+    ]
+
+
 def test_the_filter_leaves_other_columns_alone(spark):
     docs = with_clashes(documents(spark, [(1, "a b c"), (2, "a"), (3, None)]), ["kept", "n_words", "document"])
     kept = drop_low_quality(docs, QualityRules(min_words=2))
