@@ -1,6 +1,7 @@
 """Personal data by bootstrapping: known identifiers vouch for their contexts, and these reveal further ones."""
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,11 +26,13 @@ class Bootstrapping:
     A pattern's confidence for a kind is the total score of its distinct values of that kind, divided by the
     number of all its distinct values plus ``prior``. With the defaults, it takes seven seeds and no other
     value for a pattern to be trusted, so chance neighbours and copied documents prove nothing.
+
+    Trust spreads as far as it can, unless ``max_iterations`` is given.
     """
 
     min_confidence: float = 0.7
     prior: float = 3.0
-    max_iterations: int = 5
+    max_iterations: int | None = None
 
 
 def find_personal_data(
@@ -80,24 +83,24 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping = Boot
     """Score the graph of each ``pattern`` and the ``value`` seen in it; gives ``value``, ``kind``, ``confidence``.
 
     ``seeds`` have the confidence 1. In turn, patterns are scored by their values, and every other value takes
-    the kind and confidence of its best trusted pattern. New values can make further patterns trustworthy, so
-    this goes on until no value is added. A pattern or value with a large share of the edges only meets partial
-    aggregates and joins that Spark can split.
+    the kind and confidence of its best trusted pattern. New values and higher scores can make further patterns
+    trustworthy, so this goes on until no score changes. That must happen, because scores only rise and are summed
+    in millionths. A pattern or value with a large share of the edges only meets partial aggregates and joins that
+    Spark can split.
     """
     edges = edges.distinct()
     sizes = edges.groupBy("pattern").agg((F.count("*") + settings.prior).alias("size"))
     could_be_trusted = sizes.where((F.col("size") - settings.prior) / F.col("size") >= settings.min_confidence)
     edges = materialize(attach(edges, could_be_trusted, ["pattern"]))
     scores = materialize(_best_per_value(seeds.withColumn("confidence", F.lit(1.0))))
-    known = scores.count()
-    for _ in range(settings.max_iterations):
+    for _ in islice(count(), settings.max_iterations):
         # Decimal sums do not depend on the order of the rows, which could tip a pattern over the threshold.
         support = F.sum(F.col("confidence").cast("decimal(7, 6)")).cast("double")
         scored = attach(edges, scores, ["value"]).groupBy("pattern", "kind", "size")
         patterns = scored.agg((support / F.col("size")).alias("confidence")).drop("size")
         vouched = attach(edges, patterns.where(F.col("confidence") >= settings.min_confidence), ["pattern"])
-        scores = materialize(_best_per_value(scores.union(vouched.select(scores.columns))))
-        if known == (known := scores.count()):
+        before, scores = scores, materialize(_best_per_value(scores.union(vouched.select(scores.columns))))
+        if not scores.subtract(before).count():
             break
     return scores
 

@@ -5,7 +5,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchlake.llm.privacy.extraction import Bootstrapping, find_personal_data, redact_personal_data
+from pitchlake.llm.privacy.extraction import Bootstrapping, bootstrap, find_personal_data, redact_personal_data
 from pitchlake.llm.privacy.mentions import mentions
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, rows_of, with_clashes
 
@@ -67,6 +67,27 @@ def test_trust_spreads_from_seeds_over_patterns_to_unseen_identifiers(spark):
     ]
 
 
+def scored_values(spark, patterns: list[list[str]], seeds: list[str]) -> set[str]:
+    edges = [(str(n), value) for n, values in enumerate(patterns) for value in values]
+    known = spark.createDataFrame([(value, "phone") for value in seeds], "value string, kind string")
+    scores = bootstrap(spark.createDataFrame(edges, "pattern string, value string"), known)
+    return {row.value for row in scores.collect()}
+
+
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    # Eleven seeds leave each pattern just short of trust, until the pattern before it adds a value.
+    seeds, chain = [f"seed {n}" for n in range(11)], [f"link {n}" for n in range(9)]
+    patterns = [seeds + chain[n : n + 2] for n in range(8)]
+    assert scored_values(spark, patterns, seeds + chain[:1]) == {*seeds, *chain}
+
+
+def test_scores_that_rise_without_a_new_value_can_still_earn_a_pattern_trust(spark):
+    # The shared values start at 0.71 and rise towards 0.91. The second pattern needs them at 0.89.
+    seeds, shared = [f"seed {n}" for n in range(30)], [f"shared {n}" for n in range(9)]
+    patterns = [seeds + shared, [*seeds[:6], *shared, "late 1", "late 2"]]
+    assert scored_values(spark, patterns, seeds) == {*seeds, *shared, "late 1", "late 2"}
+
+
 def test_the_callers_seeds_teach_a_new_kind(spark):
     docs = documents(spark, ((n, f"Passport number: X{n:07}.") for n in range(20)))
     seeds = spark.createDataFrame([("passport", f"X{n:07}") for n in range(18)], "kind string, value string")
