@@ -1,14 +1,18 @@
 """Operators on keyed rows that stay balanced when one key holds a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import quoted
 
-# What a value takes in a broadcast hash table, at most, beyond its own text.
-_BYTES_PER_VALUE = 32
+# A Bloom filter in words of 64 bits, which takes about one foreign key in sixty for one of its own.
+_KEYS_PER_WORD, _BITS_PER_KEY = 6, 4
+
+# What such a word takes in a broadcast hash table.
+_BYTES_PER_WORD = 48
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -46,10 +50,23 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def total_bytes(columns: Sequence[str]) -> Column:
-    """Aggregate: a bound on the memory that a broadcast of these columns takes."""
-    lengths = " + ".join(f"coalesce(octet_length(string({quoted(name)})), 0)" for name in columns)
-    return F.expr(f"sum({lengths} + {_BYTES_PER_VALUE * len(columns)})")
+def sieve_bytes(key_count: int) -> int:
+    """About how much ``sieve`` sends to every executor for so many keys, however long they are."""
+    return (key_count // _KEYS_PER_WORD + 1) * _BYTES_PER_WORD
+
+
+def sieve(rows: DataFrame, named: DataFrame, keys: Sequence[str], key_count: int) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle: those that may have one of the keys of ``named``, and those that have none.
+
+    The first part also holds a few rows of other keys. ``keys`` must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*map(quoted, keys))
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), key_count // _KEYS_PER_WORD + 1)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = F.broadcast(named.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_be_named = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, may_be_named, "left_semi"), rows.join(words, may_be_named, "left_anti")
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ writer at a time, and a reader can meet a moment in which only some partitions h
 
 from collections.abc import Iterable, Mapping, Sequence, Set
 from itertools import islice
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pitchlake.functions.text import quoted
 from pitchlake.limits import MAX_BROADCAST_BYTES, tasks_for
-from pitchlake.operators.keyed import attach, require_unique, total_bytes
+from pitchlake.operators.keyed import attach, require_unique, sieve, sieve_bytes
 from pitchlake.operators.merge import merge_rows
 from pitchlake.operators.schema import nullable, widen
 from pitchlake.runtime import default_settings, materialize, working_tables
@@ -26,8 +27,8 @@ from pitchlake.sources.overwrite import finish_interrupted_swap, overwrite_parti
 
 _STREAM_LOG = "_spark_metadata"
 
-# Broadcasting a delivery's keys costs a second scan, which pays if the files are this many times larger.
-_BROADCAST_PAYOFF = 8
+# Sieving out a delivery's keys costs a second scan, which pays if this many times more rows are stored.
+_SIEVE_PAYOFF = 4
 
 # Such an upsert adds a small file to each partition. Once there are too many, a shuffle gathers them again.
 _SPARE_FILES_PER_PARTITION = 8
@@ -40,6 +41,8 @@ _WRITE_SETTINGS = {
     # Otherwise the shuffle files of a write stay on disk until the JVM happens to collect its plan.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A task that copies rows from file to file sorts them, at many times their size in Parquet.
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 
@@ -215,9 +218,8 @@ class Table:
     def _merge(self, rows: DataFrame, keys: Sequence[str], keep: Sequence[str], version: Sequence[str]) -> None:
         """Rewrite the partitions that the keys of ``rows`` enter, and any others that they leave."""
         columns, fixed = self.layout.columns, self.layout.fixed_by(keys)
-        per_partition = rows.groupBy(*columns).agg(F.count("*"), total_bytes(keys)).collect()
-        entered, key_bytes = {row[:-2] for row in per_partition}, sum(row[-1] for row in per_partition)
-        delivered = sum(row[-2] for row in per_partition)
+        per_partition = rows.groupBy(*columns).count().collect()
+        entered, delivered = {row[:-1] for row in per_partition}, sum(row[-1] for row in per_partition)
         reachable = {tuple(row[column] for column in fixed) for row in per_partition}
         stored, rows = self._aligned(self._scan(fixed, reachable), rows)
 
@@ -227,13 +229,13 @@ class Table:
         touched = entered | left
 
         neighbours = stored.where(in_partitions(columns, touched))
-        if key_bytes <= MAX_BROADCAST_BYTES.get(self.spark) and self._is_worth_copying(touched, key_bytes):
+        present = neighbours.count()
+        if self._is_worth_copying(touched, present, delivered):
             # The rows that the delivery does not name go from file to file without a shuffle.
-            named = F.broadcast(rows.select(*keys))
-            merged = merge_rows(attach(neighbours, named, keys, "left_semi"), rows, keys, keep, version)
-            result = attach(neighbours, named, keys, "left_anti").unionByName(self.layout.balanced(merged))
+            named, others = sieve(neighbours, rows, keys, delivered)
+            result = others.unionByName(self._merged(named, rows, keys, keep, version, 2 * delivered + present // 50))
         else:
-            result = self._merged(neighbours, rows, keys, keep, version, neighbours.count() + delivered)
+            result = self._merged(neighbours, rows, keys, keep, version, present + delivered)
         self._overwrite(result, touched, may_empty=left)
 
     def _merged(
@@ -255,12 +257,14 @@ class Table:
         in_file_order = list(dict.fromkeys([*self.layout.fixed_by(keys), self.layout.block_by, *keys]))
         return merge_rows(stored, rows, in_file_order, keep, version, tasks)
 
-    def _is_worth_copying(self, partitions: Set[Partition], key_bytes: int) -> bool:
+    def _is_worth_copying(self, partitions: Set[Partition], present: int, delivered: int) -> bool:
         """Whether these partitions are large beside a delivery, and not yet split into too many small files."""
+        if delivered > ceil(present / _SIEVE_PAYOFF) or sieve_bytes(delivered) > MAX_BROADCAST_BYTES.get(self.spark):
+            return False
         folders = [partition_folder(self.layout.columns, values) for values in islice(partitions, _MAX_NAMED_FOLDERS)]
         files, size_bytes = self._folder.usage(folders)
         tolerated_files = _SPARE_FILES_PER_PARTITION * len(folders) + size_bytes / _SMALL_FILE_BYTES
-        return size_bytes > _BROADCAST_PAYOFF * key_bytes and files < tolerated_files
+        return files < tolerated_files
 
     def _overwrite(
         self, rows: DataFrame, partitions: Set[Partition] | None = None, may_empty: Set[Partition] = frozenset()

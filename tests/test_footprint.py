@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.limits import MAX_TASK_ROWS
+from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.runtime import shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
 from pitchlake.sources.overwrite import overwrite_partitions
@@ -44,3 +44,12 @@ def test_a_whole_redelivery_takes_one_shuffle_and_leaves_no_working_files(spark,
     assert len(re.findall(r"\bExchange ", plan)) == 1 and most_rows <= 200
     assert {*shared.glob("rows-*"), *shared.glob("rdd-*"), *shared.glob("*/rdd-*")} <= before
     assert stored.read().groupBy("v").count().collect() == [("new", 500)]
+
+
+def test_untouched_rows_skip_the_shuffle_even_if_the_keys_are_too_large_to_send(spark, configure, warehouse, written):
+    configure(MAX_BROADCAST_BYTES.setting, 2000)
+    stored = warehouse.table("t", BY_COMPETITION_AND_MATCH)
+    stored.replace_partitions(records(spark, 1000, "old"))
+    stored.upsert(records(spark, 1100, "new", step=10), ["match_id", "id"])
+    assert re.search("BroadcastHashJoin .* LeftAnti", written[-1][0])
+    assert sorted(stored.read().groupBy("v").count().collect()) == [("new", 110), ("old", 900)]
