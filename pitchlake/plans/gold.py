@@ -90,7 +90,8 @@ def refresh_gold(
         used = {source for name in filled for feed in GOLD_TABLES[name].feeds for source in SOURCES[feed]}
         writes = stack(*(silver[source].select("match_id", UPDATED_AT) for source in used & set(silver)))
         recent = writes.where(F.col(UPDATED_AT) >= changed_since) if changed_since else writes
-        matches = checkpoint(recent.select("match_id").distinct())
+        # Stored with a size that Spark knows, so that it picks these matches out of silver without a shuffle.
+        matches = materialize(recent.select("match_id").distinct())
         _build(warehouse, filled, stored_silver(warehouse, matches) if changed_since else silver, fields, matches)
     if unfilled := [name for name in due if name not in filled]:
         _build(warehouse, unfilled, silver, fields)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
+from pitchlake.plans import gold
+from pitchlake.plans.silver import refresh_silver
 from pitchlake.runtime import shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
 from pitchlake.sources.overwrite import overwrite_partitions
@@ -17,6 +19,11 @@ def records(spark, count, value, step=1):
     return spark.range(0, count, step).selectExpr(*columns)
 
 
+def events(spark, matches, each):
+    listing = ("1 AS competition_id", "1 AS season_id", f"string(id % {matches} * 1000) AS match_id")
+    return spark.range(matches * each).selectExpr(*listing, "md5(string(id)) AS id", "id AS index")
+
+
 def largest_task(rows):
     return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
 
@@ -53,3 +60,13 @@ def test_untouched_rows_skip_the_shuffle_even_if_the_keys_are_too_large_to_send(
     stored.upsert(records(spark, 1100, "new", step=10), ["match_id", "id"])
     assert re.search("BroadcastHashJoin .* LeftAnti", written[-1][0])
     assert sorted(stored.read().groupBy("v").count().collect()) == [("new", 110), ("old", 900)]
+
+
+def test_changed_matches_are_picked_out_of_silver_without_a_shuffle(spark, configure, warehouse, monkeypatch, capsys):
+    loaded_at = refresh_silver(warehouse, {"events": events(spark, 2, 20_000)}, ["silver_base_events"]).loaded_at
+    warehouse.table("gold_match_kpis").replace_partitions(records(spark, 1, "old"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    monkeypatch.setattr(gold, "_build", lambda _, __, silver, *___: silver["silver_base_events"].explain())
+    gold.refresh_gold(warehouse, ["gold_match_kpis"], changed_since=loaded_at)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange ", plan)
