@@ -44,7 +44,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """A session with the library's defaults. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("pitchlake").config(map={**_LAUNCH_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _fill_in(spark, _SQL_DEFAULTS)
+    fill_in_settings(spark, _SQL_DEFAULTS)
     return spark
 
 
@@ -55,7 +55,7 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     Where blocks run side by side, a setting stays until the last of them ends.
     """
     with _settings_lock:
-        filled = _fill_in(spark, defaults)
+        filled = fill_in_settings(spark, defaults)
         used = [setting for setting in defaults if setting in filled or _setting_users[spark, setting]]
         _setting_users.update((spark, setting) for setting in used)
     try:
@@ -69,7 +69,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                     spark.conf.unset(setting)
 
 
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """From now on, use ``defaults`` for the settings that the session leaves open. Returns those settings."""
     left_open = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     for setting in left_open:
         spark.conf.set(setting, defaults[setting])

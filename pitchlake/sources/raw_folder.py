@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.text import json_record_count
-from pitchlake.runtime import checkpoint
+from pitchlake.runtime import checkpoint, fill_in_settings
 from pitchlake.sources.filesystem import Folder, task_filesystem
 from pitchlake.sources.schemas import FEEDS
 
@@ -126,7 +126,13 @@ class RawFolder:
         return self.texts(self.spread(self._listing(self.season_folders(competitions))))
 
     def text_stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
-        """Each JSON file of a feed as it lands, with its ``content`` and lineage."""
+        """Each JSON file of a feed as it lands, with its ``content`` and lineage.
+
+        Spark looks up the files of each batch with one task a file, and takes the limit on these tasks from the
+        session while the stream runs. So a session that leaves it open is given one task per core, for good.
+        """
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        fill_in_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -53,7 +53,8 @@ def start_bronze_feeds(
     def set_aside(target: Warehouse, entries: DataFrame) -> None:
         quarantine.set_aside(target, entries, datetime.now(UTC))
 
-    rejected = for_each_batch(quarantine.rejected_files(stack(*files.values())), warehouse, set_aside)
+    unreadable = quarantine.rejected_files(stack(*files.values()))
+    rejected = for_each_batch(unreadable.coalesce(raw.spark.sparkContext.defaultParallelism), warehouse, set_aside)
     return [*streams, start(rejected, warehouse, f"{quarantine.QUARANTINE}_{'_'.join(files)}", every)]
 
 

@@ -12,6 +12,9 @@ from pitchlake.plans.silver import refresh_silver
 from pitchlake.runtime import shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
 from pitchlake.sources.overwrite import overwrite_partitions
+from pitchlake.sources.raw_folder import RawFolder
+from pitchlake.streaming.runner import drain, start
+from tests.builders import write_files
 
 
 def records(spark, count, value, step=1):
@@ -70,3 +73,13 @@ def test_changed_matches_are_picked_out_of_silver_without_a_shuffle(spark, confi
     gold.refresh_gold(warehouse, ["gold_match_kpis"], changed_since=loaded_at)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange ", plan)
+
+
+def test_a_stream_does_not_spend_a_task_on_every_file(spark, warehouse, tmp_path):
+    count, tracker = 40 + 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    raw = RawFolder(spark, write_files(tmp_path / "raw", {f"events/{n}.json": [{"id": "a"}] for n in range(count)}))
+    stream = start(raw.text_stream("events").writeStream.format("noop"), warehouse, "texts")
+    drain(stream)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < count
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == count
