@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.limits import MAX_GROUP_ROWS
+from pitchlake.limits import MAX_GROUP_ROWS, tasks_for
 from pitchlake.operators.keyed import attach
 from pitchlake.runtime import materialize
 
@@ -32,6 +32,18 @@ def groups_above(groups: DataFrame, size: str, limit: int) -> DataFrame | None:
     return None if above.isEmpty() else materialize(above)
 
 
+def gather(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """``rows`` shuffled by ``keys``, to so many tasks that a task's share does not grow with the table.
+
+    The rows are counted at once, unless ``row_count`` says how many the tasks will have to hold in all.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, rows.count() if row_count is None else row_count)
+    if tasks == 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def by_group_size(rows: DataFrame, crowded: DataFrame | None, whole: Step, spread: Step) -> DataFrame:
     """Apply ``spread`` to the rows of the ``crowded`` groups and ``whole`` to all others."""
     if crowded is None:

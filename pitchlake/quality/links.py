@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.operators.crowding import by_group_size, crowded_groups
+from pitchlake.operators.crowding import by_group_size, crowded_groups, gather
 from pitchlake.operators.graphs.components import connected_components, smallest_connected
 from pitchlake.operators.grouped import map_groups
 from pitchlake.operators.keyed import attach
@@ -54,7 +54,7 @@ def _linkable(events: DataFrame) -> DataFrame:
 def _resolve_by_match(events: DataFrame) -> DataFrame:
     """Each distinct mention with its target. Every event also mentions itself, to meet those that name it."""
     mentions = (
-        events.repartition("match_id")
+        gather(events, ["match_id"])
         .distinct()
         .withColumn("lists_itself", F.expr("array_contains(related_events, event_id)"))
         .withColumn("related_id", F.expr("explode(array_union(array(event_id), coalesce(related_events, array())))"))

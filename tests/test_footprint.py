@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.plans import gold
 from pitchlake.plans.silver import refresh_silver
+from pitchlake.plans.silver_tables import conform_events
+from pitchlake.quality.links import related_event_links
 from pitchlake.runtime import shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
 from pitchlake.sources.overwrite import overwrite_partitions
@@ -83,3 +85,9 @@ def test_a_stream_does_not_spend_a_task_on_every_file(spark, warehouse, tmp_path
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(stream.runId)))
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) < count
     assert sum(progress.numInputRows for progress in stream.recentProgress) == count
+
+
+def test_links_are_resolved_in_tasks_of_bounded_size(spark, configure):
+    configure(MAX_TASK_ROWS.setting, 100)
+    links = related_event_links(conform_events(events(spark, 1000, 3).withColumn("related_events", F.array("id"))))
+    assert links.count() == 3000 and largest_task(links) <= 200
