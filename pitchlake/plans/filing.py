@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.limits import MAX_GROUP_ROWS
-from pitchlake.operators.crowding import by_group_size, groups_above
+from pitchlake.operators.crowding import by_group_size, gather, groups_above
 from pitchlake.operators.keyed import first_per_key
 from pitchlake.sources.layout import Layout
 
@@ -20,18 +20,23 @@ def irregular_matches(feed: DataFrame) -> DataFrame | None:
 
 
 def file_once(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], layout: Layout, irregular: DataFrame | None
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    layout: Layout,
+    irregular: DataFrame | None,
+    row_count: int,
 ) -> DataFrame:
     """``first_per_key`` for a key within a match, with the result arranged for writing in ``layout``.
 
     All versions of a regular match's record lie in one block of bounded size, so a single shuffle by block does
     both. An ``irregular`` match is shuffled by key, with copies combined beforehand, and then rebalanced, which
-    spreads it over many tasks both times.
+    spreads it over many tasks both times. ``row_count`` is about how many rows the tasks will write in all.
     """
 
     def by_block(regular: DataFrame) -> DataFrame:
         # As one value, because Spark drops a constant column from a window's keys and then shuffles again.
-        gathered = regular.withColumn("_folder", F.xxhash64(*layout.columns)).repartition("_folder")
+        gathered = gather(regular.withColumn("_folder", F.xxhash64(*layout.columns)), ["_folder"], row_count)
         return first_per_key(gathered, ["_folder", *key], order).drop("_folder")
 
     def by_key(others: DataFrame) -> DataFrame:

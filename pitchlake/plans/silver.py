@@ -60,10 +60,12 @@ def refresh_silver(
     used = list({SILVER_TABLES[name].feed for name in due})
     counted = run_jobs(warehouse.spark, [partial(irregular_matches, feeds[feed]) for feed in used])
     irregular = dict(zip(used, counted, strict=True))
+    records = dict(zip(used, run_jobs(warehouse.spark, [feeds[feed].count for feed in used]), strict=True))
 
     def refresh(name: str) -> None:
         definition, table = SILVER_TABLES[name], warehouse.table(name, layout)
-        once = partial(file_once, layout=table.stored_layout(), irregular=irregular[definition.feed])
+        size = records[definition.feed] * definition.rows_per_record
+        once = partial(file_once, layout=table.stored_layout(), irregular=irregular[definition.feed], row_count=size)
         rows = with_audit_columns(definition.rows(feeds[definition.feed], bounds, once), name, loaded_at)
         table.upsert(rows, definition.key, keep=[INSERTED_AT], known_unique=True, is_arranged=True)
         if check_keys:

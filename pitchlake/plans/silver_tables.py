@@ -238,12 +238,16 @@ def tracking_frames(frames: DataFrame, bounds: Bounds = BOUNDS, once: Once = fir
 
 @dataclass(frozen=True)
 class SilverTable:
-    """The bronze ``feed`` that a table comes from, its ``key``, and how its rows are built."""
+    """The bronze ``feed`` that a table comes from, its ``key``, and how its rows are built.
+
+    ``rows_per_record`` is about how many rows a record of the feed gives. It only decides the number of tasks.
+    """
 
     feed: str
     key: Sequence[str]
     build: Callable[..., DataFrame]
     takes_bounds: bool = False
+    rows_per_record: int = 1
 
     def rows(self, feed: DataFrame, bounds: Bounds = BOUNDS, once: Once = first_per_key) -> DataFrame:
         """The table's rows for some rows of its bronze feed."""
@@ -262,9 +266,11 @@ EVENT_TABLES = {
 SILVER_TABLES = {
     **{name: SilverTable("events", EVENT_KEY, build, takes_bounds=True) for name, build in EVENT_TABLES.items()},
     "silver_shot_freeze_frame": SilverTable("events", FREEZE_FRAME_KEY, shot_freeze_frames),
-    "silver_match_lineups": SilverTable("lineups", LINEUP_KEY, match_lineups),
-    "silver_match_player_positions": SilverTable("lineups", SPELL_KEY, position_spells),
-    "silver_360_frames": SilverTable("three_sixty", TRACKING_KEY, tracking_frames, takes_bounds=True),
+    "silver_match_lineups": SilverTable("lineups", LINEUP_KEY, match_lineups, rows_per_record=20),
+    "silver_match_player_positions": SilverTable("lineups", SPELL_KEY, position_spells, rows_per_record=20),
+    "silver_360_frames": SilverTable(
+        "three_sixty", TRACKING_KEY, tracking_frames, takes_bounds=True, rows_per_record=22
+    ),
 }
 
 

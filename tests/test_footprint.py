@@ -91,3 +91,11 @@ def test_links_are_resolved_in_tasks_of_bounded_size(spark, configure):
     configure(MAX_TASK_ROWS.setting, 100)
     links = related_event_links(conform_events(events(spark, 1000, 3).withColumn("related_events", F.array("id"))))
     assert links.count() == 3000 and largest_task(links) <= 200
+
+
+def test_tracked_players_are_written_by_tasks_of_bounded_size(spark, configure, warehouse, written):
+    configure(MAX_TASK_ROWS.setting, 44)
+    players = "array_repeat(named_struct('location', array(1D, 2D)), 22) AS freeze_frame"
+    frames = events(spark, 24, 1).selectExpr("competition_id", "match_id", "id AS event_uuid", players)
+    refresh_silver(warehouse, {"three_sixty": frames}, ["silver_360_frames"])
+    assert warehouse.read("silver_360_frames").count() == 24 * 22 and written[-1][1] <= 8 * 22
