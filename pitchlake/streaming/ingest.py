@@ -10,9 +10,10 @@ from pyspark.sql.types import ArrayType
 
 from pitchlake.functions.text import STRICT_JSON
 from pitchlake.operators.cleaning import INSERTED_AT, clean, with_audit_columns
-from pitchlake.operators.keyed import attach, by_content, first_per_key, stack
+from pitchlake.operators.keyed import attach, by_content, stack
 from pitchlake.plans import quarantine
 from pitchlake.plans.bronze_tables import FILE_COLUMNS, MATCHES_TABLE, TABLE_OF_FEED, with_load_time
+from pitchlake.plans.filing import file_once, irregular_matches
 from pitchlake.plans.silver_tables import EVENT_KEY, EVENT_SPINE
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
 from pitchlake.sources.raw_folder import RawFolder, expected_files, with_file_status
@@ -81,8 +82,8 @@ def start_silver_events(
         return with_audit_columns(rows, SILVER_EVENTS, datetime.now(UTC))
 
     def upsert(target: Warehouse, batch: DataFrame) -> None:
-        newest = first_per_key(batch, EVENT_KEY, [*map(F.desc_nulls_last, version), by_content(batch)])
-        table = target.table(SILVER_EVENTS)
+        table, order = target.table(SILVER_EVENTS), [*map(F.desc_nulls_last, version), by_content(batch)]
+        newest = file_once(batch, EVENT_KEY, order, table.stored_layout(), irregular_matches(batch), batch.count())
         table.upsert(audited(newest), EVENT_KEY, keep=[INSERTED_AT], version=version, known_unique=True)
 
     warehouse.table(SILVER_EVENTS, BY_COMPETITION_AND_MATCH).declare(audited(flat))

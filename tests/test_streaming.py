@@ -93,6 +93,18 @@ def test_the_last_correction_wins_in_any_order_of_arrival(spark, deliver, wareho
     assert stored == [("e1", "Shot", 5), ("e2", "Carry", 1), ("e3", "Pass", None)]
 
 
+def test_a_large_batch_loses_its_copies_in_as_many_tasks_as_it_needs(spark, configure, deliver, monkeypatch):
+    configure("spark.pitchlake.maxTaskRows", 1)
+    tasks = []
+    monkeypatch.setattr(
+        "pitchlake.sources.table.Table.upsert", lambda _, rows, *__, **___: tasks.append(rows.rdd.getNumPartitions())
+    )
+    listings = table(spark, "match_id string, competition_id int, season_id int", [("1", None, 1)])
+    start = partial(ingest.start_silver_events, listings=listings)
+    deliver(start, raw_events=[event(n) for n in range(12)], event_corrections=[event(1, correction_id=1)])
+    assert tasks and min(tasks) >= 12
+
+
 def test_each_landing_file_is_loaded_once_or_set_aside(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "landing_test")
     raw = write_files(tmp_path / "raw", {"matches/43/1.json": [match(1), match(2)], "events/1.json": [{"id": "a"}] * 2})
