@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitchlake.limits import MAX_GROUP_ROWS
-from pitchlake.operators.crowding import by_group_size
+from pitchlake.operators.crowding import by_group_size, gather
 from pitchlake.operators.keyed import stack
 from pitchlake.runtime import materialize
 
@@ -33,7 +33,7 @@ class Ordering:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled by group if none is crowded, so that one shuffle serves all steps within groups."""
-        return rows.repartition(*self.keys) if self.crowded is None else rows
+        return gather(rows, self.keys) if self.crowded is None else rows
 
 
 @dataclass(frozen=True)

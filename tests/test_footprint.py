@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pitchlake.analytics.facts import in_match_order
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.plans import gold
 from pitchlake.plans.silver import refresh_silver
@@ -99,3 +100,9 @@ def test_tracked_players_are_written_by_tasks_of_bounded_size(spark, configure,
     frames = events(spark, 24, 1).selectExpr("competition_id", "match_id", "id AS event_uuid", players)
     refresh_silver(warehouse, {"three_sixty": frames}, ["silver_360_frames"])
     assert warehouse.read("silver_360_frames").count() == 24 * 22 and written[-1][1] <= 8 * 22
+
+
+def test_matches_are_put_in_order_by_tasks_of_bounded_size(spark, configure):
+    configure(MAX_TASK_ROWS.setting, 100)
+    rows = events(spark, 1000, 3)
+    assert largest_task(in_match_order(rows).gathered(rows)) <= 200
