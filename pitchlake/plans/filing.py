@@ -39,10 +39,13 @@ def file_once(
         gathered = gather(regular.withColumn("_folder", F.xxhash64(*layout.columns)), ["_folder"], row_count)
         return first_per_key(gathered, ["_folder", *key], order).drop("_folder")
 
+    def by_match(regular: DataFrame) -> DataFrame:
+        return by_key(gather(regular, ["match_id"], row_count))
+
     def by_key(others: DataFrame) -> DataFrame:
         return layout.balanced(first_per_key(others, key, order))
 
     has_match_blocks = layout.block_by == "match_id" and set(layout.partition_by) <= {"competition_id"}
     placed = layout.place(rows)
-    filed = by_group_size(placed, irregular, by_block, by_key) if has_match_blocks else by_key(placed)
+    filed = by_group_size(placed, irregular, by_block if has_match_blocks else by_match, by_key)
     return filed.drop(*layout.block_columns)

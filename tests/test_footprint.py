@@ -13,7 +13,7 @@ from pitchlake.plans.silver import refresh_silver
 from pitchlake.plans.silver_tables import conform_events
 from pitchlake.quality.links import related_event_links
 from pitchlake.runtime import shared_folder
-from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH
+from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
 from pitchlake.sources.overwrite import overwrite_partitions
 from pitchlake.sources.raw_folder import RawFolder
 from pitchlake.streaming.runner import drain, start
@@ -106,3 +106,10 @@ def test_matches_are_put_in_order_by_tasks_of_bounded_size(spark, configure):
     configure(MAX_TASK_ROWS.setting, 100)
     rows = events(spark, 1000, 3)
     assert largest_task(in_match_order(rows).gathered(rows)) <= 200
+
+
+def test_a_table_by_season_is_built_without_sorting_whole_input_files(spark, warehouse, written):
+    by_season = Layout(["competition_id", "season_id"])
+    refresh_silver(warehouse, {"events": events(spark, 4, 5)}, ["silver_base_events"], layout=by_season)
+    assert "Sort" not in written[-1][0].rpartition("Exchange")[2]
+    assert warehouse.read("silver_base_events").count() == 20
