@@ -14,8 +14,9 @@ from pitchlake.analytics.facts import FieldNames, event_facts
 from pitchlake.analytics.features import action_features
 from pitchlake.operators.cleaning import UPDATED_AT
 from pitchlake.operators.keyed import stack
-from pitchlake.plans.silver_views import SOURCES, current_feeds, missing_fields, stored_silver
-from pitchlake.runtime import checkpoint, materialize, run_jobs
+from pitchlake.plans.silver_tables import EVENT_KEY
+from pitchlake.plans.silver_views import BASE_EVENTS, SOURCES, current_feeds, missing_fields, stored_silver
+from pitchlake.runtime import bounded_tasks, checkpoint, materialize, run_jobs
 from pitchlake.sources.layout import BY_MATCH
 from pitchlake.sources.schemas import FEED_TABLES
 from pitchlake.sources.versions import without_listing
@@ -28,10 +29,16 @@ FEATURES_TABLE = "gold_action_features"
 
 @dataclass(frozen=True)
 class GoldTable:
-    """``build`` takes the ``feeds``, with events as facts. Its rows for a match depend on that match alone."""
+    """``build`` takes the ``feeds``, with events as facts. Its rows for a match depend on that match alone.
+
+    ``payloads`` are the typed silver tables whose own fields it reads, and ``facts`` the columns that it reads
+    beside an event's key; all of them if none is named. Only these are shuffled and stored for it.
+    """
 
     build: Callable[..., DataFrame]
     feeds: tuple[str, ...] = ("events",)
+    payloads: tuple[str, ...] = ("silver_pass", "silver_ball_receipt", "silver_shot", "silver_carry")
+    facts: tuple[str, ...] = ()
 
 
 def _listed_match_kpis(facts: DataFrame) -> DataFrame:
@@ -39,10 +46,18 @@ def _listed_match_kpis(facts: DataFrame) -> DataFrame:
     return teams.match_kpis(facts).join(listings, "match_id")
 
 
+_MEASURED = ("is_pass", "is_completed_pass", "is_shot", "is_goal", "xg", "is_defensive")
+_LINK = ("is_completed_pass", "team_id", "player_id", "recipient_id")
+_START = ("start_x", "start_y")
+
 GOLD_TABLES = {
-    "gold_match_kpis": GoldTable(_listed_match_kpis),
-    "gold_passing_edges": GoldTable(passing.network_edges),
-    "gold_passing_nodes": GoldTable(passing.network_nodes),
+    "gold_match_kpis": GoldTable(
+        _listed_match_kpis,
+        payloads=("silver_pass", "silver_shot"),
+        facts=("competition_id", "team_id", "possession_team_id", "duration", *_MEASURED),
+    ),
+    "gold_passing_edges": GoldTable(passing.network_edges, payloads=("silver_pass",), facts=_LINK),
+    "gold_passing_nodes": GoldTable(passing.network_nodes, payloads=("silver_pass",), facts=(*_LINK, *_START)),
     "gold_possessions": GoldTable(possessions.possession_sequences),
     "gold_player_kpis": GoldTable(players.player_kpis, ("events", "lineups")),
     "gold_tracked_events": GoldTable(space.tracked_events, ("events", "three_sixty")),
@@ -134,6 +149,17 @@ def match_overview(warehouse: Warehouse, *figures: str) -> DataFrame:
     return overview.select(*key, *figures)
 
 
+def _feeds_for(tables: list[GoldTable], silver: dict[str, DataFrame], fields: FieldNames) -> dict[str, DataFrame]:
+    """What these tables read of the current feeds, with every event as a row of facts."""
+    unread = set(SOURCES["events"]) - {BASE_EVENTS, *(name for table in tables for name in table.payloads)}
+    feeds = current_feeds({name: rows for name, rows in silver.items() if name not in unread}, fields)
+    feeds["events"] = event_facts(feeds["events"], "competition_id").drop("shot_frame")
+    if all(table.facts for table in tables):
+        columns = {column for table in tables for column in table.facts}
+        feeds["events"] = feeds["events"].select(*EVENT_KEY, *sorted(columns))
+    return {feed: feeds[feed] for table in tables for feed in table.feeds}
+
+
 def _build(
     warehouse: Warehouse,
     tables: list[str],
@@ -142,13 +168,9 @@ def _build(
     replacing: DataFrame | None = None,
 ) -> None:
     """Each feed is put together once and stored, so that every table reads just the columns it needs."""
-    feeds = current_feeds(silver, fields)
-    feeds["events"] = event_facts(feeds["events"], "competition_id").drop("shot_frame")
-    used = list({feed for name in tables for feed in GOLD_TABLES[name].feeds})
-    stored = run_jobs(warehouse.spark, [partial(materialize, feeds[feed]) for feed in used])
-    feeds = dict(zip(used, stored, strict=True))
+    spark, needed = warehouse.spark, _feeds_for([GOLD_TABLES[name] for name in tables], silver, fields)
 
-    def store(name: str) -> None:
+    def store(name: str, feeds: dict[str, DataFrame]) -> None:
         gold, table = GOLD_TABLES[name], warehouse.table(name, BY_MATCH)
         rows = gold.build(*(feeds[feed] for feed in gold.feeds))
         if replacing is None:
@@ -157,4 +179,6 @@ def _build(
             table.replace_groups(rows, replacing)
         log.info("Refreshed %s", name)
 
-    run_jobs(warehouse.spark, [partial(store, name) for name in tables])
+    with bounded_tasks(spark, silver[BASE_EVENTS].count()):
+        stored = run_jobs(spark, [partial(materialize, rows) for rows in needed.values()])
+        run_jobs(spark, [partial(store, name, dict(zip(needed, stored, strict=True))) for name in tables])

@@ -13,6 +13,8 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.limits import tasks_for
+
 _LAUNCH_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Iterative jobs write a checkpoint at every step and need only the last.
@@ -69,6 +71,22 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                     spark.conf.unset(setting)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Within the block, jobs over ``row_count`` rows get more tasks as that number grows, instead of larger ones.
+
+    No plan changes, so Spark still broadcasts small tables and splits hot keys. A session's own settings stay.
+    """
+    tasks = max(tasks_for(spark, row_count), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        "spark.sql.files.maxPartitionBytes": "16m",
+    }
+    with default_settings(spark, sizes):
+        yield
+
+
 def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """From now on, use ``defaults`` for the settings that the session leaves open. Returns those settings."""
     left_open = [setting for setting in defaults if spark.conf.get(setting, None) is None]

@@ -12,12 +12,12 @@ from pitchlake.plans import gold
 from pitchlake.plans.silver import refresh_silver
 from pitchlake.plans.silver_tables import conform_events
 from pitchlake.quality.links import related_event_links
-from pitchlake.runtime import shared_folder
+from pitchlake.runtime import materialize, shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
 from pitchlake.sources.overwrite import overwrite_partitions
 from pitchlake.sources.raw_folder import RawFolder
 from pitchlake.streaming.runner import drain, start
-from tests.builders import write_files
+from tests.builders import bronze, event, write_files
 
 
 def records(spark, count, value, step=1):
@@ -113,3 +113,38 @@ def test_a_table_by_season_is_built_without_sorting_whole_input_files(spark, war
     refresh_silver(warehouse, {"events": events(spark, 4, 5)}, ["silver_base_events"], layout=by_season)
     assert "Sort" not in written[-1][0].rpartition("Exchange")[2]
     assert warehouse.read("silver_base_events").count() == 20
+
+
+def shuffle_widths(plan):
+    return {int(tasks) for tasks in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)}
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The rows that gold builds store as their input."""
+    inputs = []
+
+    def watched(rows):
+        inputs.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(gold, "materialize", watched)
+    return inputs
+
+
+def test_a_passing_network_is_built_from_no_more_than_it_reads(spark, warehouse, staged):
+    played = bronze(spark, "raw_events", event(1, "Pass", {"recipient": {"id": 2}}), event(2, "Carry"))
+    refresh_silver(warehouse, {"events": played}, ["silver_base_events", "silver_pass", "silver_carry"])
+    gold.refresh_gold(warehouse, ["gold_passing_edges"])
+    (facts,) = staged
+    assert facts.count() == 2 and len(facts.columns) == 6
+    assert not any("silver_carry" in path for path in facts.inputFiles())
+    assert warehouse.read("gold_passing_edges").select("recipient_id", "pass_count").collect() == [(2, 1)]
+
+
+def test_the_shuffles_of_a_gold_build_widen_with_the_events(spark, configure, warehouse, written):
+    refresh_silver(warehouse, {"events": events(spark, 2, 100)}, ["silver_base_events"])
+    configure(MAX_TASK_ROWS.setting, 10)
+    gold.refresh_gold(warehouse, ["gold_match_kpis"])
+    assert shuffle_widths(written[-1][0]) == {21}
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
