@@ -148,3 +148,12 @@ def test_the_shuffles_of_a_gold_build_widen_with_the_events(spark, configure, wa
     gold.refresh_gold(warehouse, ["gold_match_kpis"])
     assert shuffle_widths(written[-1][0]) == {21}
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_corrected_events_are_merged_without_shuffling_the_others(spark, configure, warehouse, written):
+    configure(MAX_BROADCAST_BYTES.setting, 2000)
+    name, delivered = "silver_base_events", events(spark, 4, 250)
+    refresh_silver(warehouse, {"events": delivered}, [name])
+    refresh_silver(warehouse, {"events": delivered.where("index < 100").withColumn("duration", F.lit(1.0))}, [name])
+    assert re.search("BroadcastHashJoin .* LeftAnti", written[-1][0])
+    assert sorted(warehouse.read(name).groupBy("event_duration").count().collect()) == [(0.0, 900), (1.0, 100)]
