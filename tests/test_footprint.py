@@ -157,3 +157,11 @@ def test_corrected_events_are_merged_without_shuffling_the_others(spark, configu
     refresh_silver(warehouse, {"events": delivered.where("index < 100").withColumn("duration", F.lit(1.0))}, [name])
     assert re.search("BroadcastHashJoin .* LeftAnti", written[-1][0])
     assert sorted(warehouse.read(name).groupBy("event_duration").count().collect()) == [(0.0, 900), (1.0, 100)]
+
+
+def test_more_frames_get_more_tasks(spark, configure, warehouse, written):
+    configure(MAX_TASK_ROWS.setting, 220)
+    players = "array_repeat(named_struct('location', array(1D, 2D)), 22) AS freeze_frame"
+    frames = events(spark, 2, 500).selectExpr("competition_id", "match_id", "id AS event_uuid", players)
+    refresh_silver(warehouse, {"three_sixty": frames}, ["silver_360_frames"])
+    assert min(shuffle_widths(written[-1][0])) >= 100 and warehouse.read("silver_360_frames").count() == 22_000
