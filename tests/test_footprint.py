@@ -11,6 +11,7 @@ from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.plans import gold
 from pitchlake.plans.silver import refresh_silver
 from pitchlake.plans.silver_tables import conform_events
+from pitchlake.quality.feeds import sequence_audit
 from pitchlake.quality.links import related_event_links
 from pitchlake.runtime import materialize, shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
@@ -165,3 +166,10 @@ def test_more_frames_get_more_tasks(spark, configure, warehouse, written):
     frames = events(spark, 2, 500).selectExpr("competition_id", "match_id", "id AS event_uuid", players)
     refresh_silver(warehouse, {"three_sixty": frames}, ["silver_360_frames"])
     assert min(shuffle_widths(written[-1][0])) >= 100 and warehouse.read("silver_360_frames").count() == 22_000
+
+
+def test_sequences_are_audited_by_tasks_of_a_bounded_number_of_matches(spark, configure):
+    configure(MAX_TASK_ROWS.setting, 100)
+    received = events(spark, 1000, 3).withColumn("received_at", F.timestamp_seconds("index"))
+    audit = sequence_audit(conform_events(received))
+    assert audit.where("event_count = 3").count() == 1000 and largest_task(audit) * 3 <= 200
