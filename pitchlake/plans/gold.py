@@ -59,7 +59,11 @@ GOLD_TABLES = {
     "gold_passing_edges": GoldTable(passing.network_edges, payloads=("silver_pass",), facts=_LINK),
     "gold_passing_nodes": GoldTable(passing.network_nodes, payloads=("silver_pass",), facts=(*_LINK, *_START)),
     "gold_possessions": GoldTable(possessions.possession_sequences),
-    "gold_player_kpis": GoldTable(players.player_kpis, ("events", "lineups")),
+    "gold_player_kpis": GoldTable(
+        players.player_kpis,
+        ("events", "lineups"),
+        facts=("player_id", "clock", "is_completed_receipt", "is_carry", *_MEASURED, *_START, "end_x", "end_y"),
+    ),
     "gold_tracked_events": GoldTable(space.tracked_events, ("events", "three_sixty")),
     "gold_line_breaks": GoldTable(defence.line_breaking_passes, ("events", "three_sixty")),
     "gold_gap_vectors": GoldTable(defence.gap_vector_index, ("events", "three_sixty")),

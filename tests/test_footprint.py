@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchlake.analytics.facts import in_match_order
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.plans import gold
-from pitchlake.plans.silver import refresh_silver
+from pitchlake.plans.silver import refresh_silver, store_team_sheets
 from pitchlake.plans.silver_tables import conform_events
 from pitchlake.quality.feeds import sequence_audit
 from pitchlake.quality.links import related_event_links
@@ -18,7 +18,7 @@ from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
 from pitchlake.sources.overwrite import overwrite_partitions
 from pitchlake.sources.raw_folder import RawFolder
 from pitchlake.streaming.runner import drain, start
-from tests.builders import bronze, event, write_files
+from tests.builders import bronze, event, feed, write_files
 
 
 def records(spark, count, value, step=1):
@@ -173,3 +173,14 @@ def test_sequences_are_audited_by_tasks_of_a_bounded_number_of_matches(spark, co
     received = events(spark, 1000, 3).withColumn("received_at", F.timestamp_seconds("index"))
     audit = sequence_audit(conform_events(received))
     assert audit.where("event_count = 3").count() == 1000 and largest_task(audit) * 3 <= 200
+
+
+def test_player_figures_are_built_without_the_descriptions_of_events(spark, warehouse, staged):
+    played = bronze(spark, "raw_events", event(1, "Pass", player=7))
+    refresh_silver(warehouse, {"events": played}, ["silver_base_events", "silver_pass"])
+    sheet = {"match_id": 1, "team_id": 1, "lineup": [{"player_id": 7}]}
+    store_team_sheets(warehouse, feed(spark, "raw_lineups", sheet))
+    gold.refresh_gold(warehouse, ["gold_player_kpis"])
+    (facts,) = (rows for rows in staged if "event_id" in rows.columns)
+    assert [name for name, kind in facts.dtypes if kind == "string"] == ["match_id", "event_id"]
+    assert warehouse.read("gold_player_kpis").select("player_id", "passes").collect() == [(7, 1)]
