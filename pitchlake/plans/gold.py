@@ -123,12 +123,13 @@ def store_action_features(warehouse: Warehouse, facts: DataFrame, frames: DataFr
     A correction changes a player's record in all their later matches, so the table is always built whole.
     """
     table = warehouse.table(FEATURES_TABLE, BY_MATCH)
-    features = action_features(facts, frames, matches)
-    if table.exists():
-        every_match = table.read().select("match_id").union(facts.select("match_id")).distinct()
-        table.replace_groups(features, checkpoint(every_match))
-    else:
-        table.replace_partitions(features)
+    with bounded_tasks(warehouse.spark, max(facts.count(), frames.count())):
+        features = action_features(facts, frames, matches)
+        if table.exists():
+            every_match = table.read().select("match_id").union(facts.select("match_id")).distinct()
+            table.replace_groups(features, checkpoint(every_match))
+        else:
+            table.replace_partitions(features)
 
 
 def match_overview(warehouse: Warehouse, *figures: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.analytics.facts import in_match_order
+from pitchlake.analytics.facts import event_facts, in_match_order
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.plans import gold
 from pitchlake.plans.silver import refresh_silver, store_team_sheets
@@ -17,6 +17,7 @@ from pitchlake.runtime import materialize, shared_folder
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
 from pitchlake.sources.overwrite import overwrite_partitions
 from pitchlake.sources.raw_folder import RawFolder
+from pitchlake.sources.versions import latest_matches
 from pitchlake.streaming.runner import drain, start
 from tests.builders import bronze, event, feed, write_files
 
@@ -184,3 +185,10 @@ def test_player_figures_are_built_without_the_descriptions_of_events(spark, ware
     (facts,) = (rows for rows in staged if "event_id" in rows.columns)
     assert [name for name, kind in facts.dtypes if kind == "string"] == ["match_id", "event_id"]
     assert warehouse.read("gold_player_kpis").select("player_id", "passes").collect() == [(7, 1)]
+
+
+def test_the_shuffles_of_action_features_widen_with_the_events(spark, configure, warehouse, written):
+    configure(MAX_TASK_ROWS.setting, 2)
+    facts = event_facts(feed(spark, "raw_events", *(event(index, "Pass") for index in range(40))))
+    gold.store_action_features(warehouse, facts, feed(spark, "raw_frames"), latest_matches(feed(spark, "raw_matches")))
+    assert shuffle_widths(written[-1][0]) == {21} and warehouse.read(gold.FEATURES_TABLE).count() == 40
