@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.facts import event_facts, in_match_order
+from pitchlake.analytics.possessions import possession_sequences
 from pitchlake.limits import MAX_BROADCAST_BYTES, MAX_TASK_ROWS
 from pitchlake.plans import gold
 from pitchlake.plans.silver import refresh_silver, store_team_sheets
@@ -192,3 +193,10 @@ def test_the_shuffles_of_action_features_widen_with_the_events(spark, configure,
     facts = event_facts(feed(spark, "raw_events", *(event(index, "Pass") for index in range(40))))
     gold.store_action_features(warehouse, facts, feed(spark, "raw_frames"), latest_matches(feed(spark, "raw_matches")))
     assert shuffle_widths(written[-1][0]) == {21} and warehouse.read(gold.FEATURES_TABLE).count() == 40
+
+
+def test_possessions_are_summarised_by_tasks_of_bounded_size(spark, configure):
+    configure(MAX_TASK_ROWS.setting, 100)
+    played = conform_events(events(spark, 1000, 3).withColumn("possession", F.col("index")))
+    sequences = possession_sequences(event_facts(played))
+    assert sequences.count() == 3000 and largest_task(sequences) <= 200
