@@ -6,12 +6,14 @@ them fall together (after Wang et al., 2016). Unrelated lines hardly ever share
 pair that very many have meet by the words that are rarest among them instead. No step loses a pair of similar lines.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.keyed import attach
+from pitchlake.limits import MAX_BROADCAST_BYTES
+from pitchlake.operators.keyed import attach, sieve, sieve_bytes
 from pitchlake.runtime import materialize, stores_its_result
 
 # Similarities count in millionths, so that a pair exactly at the threshold is not lost to rounding.
@@ -44,8 +46,7 @@ def candidate_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
     prefixes = materialize(_prefixes(lines, min_similarity))
     matches = reduce(DataFrame.union, (materialize(_shared(_word_pairs(prefixes, part))) for part in range(_PASSES)))
 
-    few = matches.where(F.col("holders") <= _FEW).select("bucket", "line")
-    couples = few.join(few.toDF("bucket", "other"), "bucket").where("line < other").groupBy("line", "other").count()
+    couples = matches.where("line < other").groupBy("line", "other").count()
     couples = couples.where("count > 1").selectExpr("array(line, other) AS lines")
 
     # Near copies share many pairs of words, and one bucket of the same lines is enough.
@@ -55,14 +56,28 @@ def candidate_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
     crowded = matches.where(F.col("holders") >= _CROWD).select("line")
     if crowded.isEmpty():
         return members
-    crowded = materialize(attach(lines.select("line", "length", "words"), crowded.distinct(), ["line"], "left_semi"))
+    crowded = materialize(named_lines(lines.select("line", "length", "words"), crowded))
     return members.union(_by_rarest_words(crowded, min_similarity))
 
 
+def named_lines(lines: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is ``named``. While a sieve of those fits a broadcast, most others skip the shuffle."""
+    named = materialize(named.select("line").distinct())
+    count = named.count()
+    if sieve_bytes(count) <= MAX_BROADCAST_BYTES.get(lines.sparkSession):
+        lines, _ = sieve(lines, named, ["line"], count)
+    return attach(lines, named, ["line"], "left_semi")
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor).cast("int")
 
 
+def _sorted_by(words: Column, number: Callable[[Column], Column]) -> Column:
+    """The ``number`` of each word, in order. Spark sorts numbers unboxed only if it knows that none is null."""
+    return F.sort_array(F.transform(words, lambda word: F.coalesce(number(word), F.lit(0))))
+
+
 def _by_rarity(lines: DataFrame) -> Column:
     """A line's ``words``, renumbered one to one so that rarer ones are smaller, and sorted."""
     slots = 2**_SLOT_BITS
@@ -76,7 +91,7 @@ def _by_rarity(lines: DataFrame) -> Column:
     def renumbered(word: Column) -> Column:
         return firsts[word.bitwiseAND(slots - 1)].bitwiseOR(F.shiftrightunsigned(word, _SLOT_BITS))
 
-    return F.sort_array(F.transform("words", renumbered))
+    return _sorted_by(F.col("words"), renumbered)
 
 
 def _prefixes(lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -99,8 +114,8 @@ def _prefixes(lines: DataFrame, min_similarity: float) -> DataFrame:
     ranked = F.concat(_by_rarity(lines), F.lit([2**31 - 1] * 2)).alias("ranked")
     levels = lines.select("line", edits, ranked, F.sequence(level(length), level(longest)).alias("levels"))
     dealt = levels.withColumn("level", F.explode("levels")).withColumn("groups", F.expr("int(pow(3, level))"))
-    rarest = F.transform(F.expr("slice(ranked, 1, edits + groups + 2)"), with_group)
-    return dealt.select("line", "groups", F.sort_array(rarest).alias("rarest"))
+    rarest = _sorted_by(F.expr("slice(ranked, 1, edits + groups + 2)"), with_group)
+    return dealt.select("line", "groups", rarest.alias("rarest"))
 
 
 def _word_pairs(prefixes: DataFrame, part: int) -> DataFrame:
@@ -119,10 +134,17 @@ def _word_pairs(prefixes: DataFrame, part: int) -> DataFrame:
 
 
 def _shared(pairs: DataFrame) -> DataFrame:
-    """The rows of the buckets with several ``holders``. One shuffle serves both the count and the join."""
-    gathered = pairs.repartition("bucket")
-    repeated = gathered.groupBy("bucket").agg(F.count("line").alias("holders")).where("holders > 1")
-    return gathered.join(repeated.hint("shuffle_hash"), "bucket")
+    """What the buckets with several ``holders`` say, from a single shuffle.
+
+    A bucket of few gives each ``line`` with every later one, its ``other``. A larger ``bucket`` gives each line once,
+    as its own ``other``.
+    """
+    bucket, is_few = Window.partitionBy("bucket"), F.col("holders") <= _FEW
+    shared = pairs.withColumn("holders", F.count("*").over(bucket)).where("holders > 1")
+    later = F.array(*(F.lead("line", step).over(bucket.orderBy("line")) for step in range(1, _FEW)))
+    others = F.explode(F.when(is_few, F.col("later")).otherwise(F.array("line"))).alias("other")
+    large_bucket = F.when(~is_few, F.col("bucket")).alias("bucket")
+    return shared.withColumn("later", later).select(large_bucket, "holders", "line", others).dropna(subset="other")
 
 
 def _by_rarest_words(lines: DataFrame, min_similarity: float) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitchlake.llm.dedup.lines import remove_similar_lines
 from pitchlake.llm.dedup.simhash import simhashes
 from pitchlake.llm.dedup.word_pairs import candidate_buckets
+from pitchlake.operators.keyed import attach
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, in_order, prose, rows_of, with_clashes
 
 
@@ -94,6 +95,30 @@ def test_unrelated_lines_with_a_common_phrase_are_not_even_candidates(spark):
     assert candidate_buckets(spark.range(300).selectExpr("id AS line", "40 AS length", words), 0.8).count() == 0
 
 
+def test_every_two_lines_of_a_family_of_any_size_share_a_bucket(spark):
+    words = "transform(sequence(1, 20), n -> hash(id, n)) AS words"
+    lines = spark.range(2, 12).selectExpr("explode(sequence(100 * id, 101 * id - 1)) AS line", "20 AS length", words)
+    buckets = candidate_buckets(lines, 0.8).groupBy("bucket").agg(F.sort_array(F.collect_list("line")))
+    met = {pair for _, members in buckets.collect() for pair in combinations(members, 2)}
+    assert met == {pair for size in range(2, 12) for pair in combinations(range(100 * size, 101 * size), 2)}
+
+
+def test_the_words_of_unrelated_lines_stay_out_of_the_joins(spark, monkeypatch):
+    joined = []
+
+    def watched(rows, *arguments):
+        if "words" in rows.columns:
+            joined.append(rows.count())
+        return attach(rows, *arguments)
+
+    for module in ("lines", "word_pairs"):
+        monkeypatch.setattr(f"pitchlake.llm.dedup.{module}.attach", watched)
+    texts = [" ".join(f"l{n}w{place}" for place in range(20)) for n in range(500)]
+    cleaned = remove_similar_lines(documents(spark, enumerate([*texts, f"{texts[0]} more"])))
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == [(500,)]
+    assert 2 <= max(joined) < 50
+
+
 def test_lines_of_a_few_repeated_words_are_grouped_as_by_all_pairs(spark):
     generator = random.Random(15)
     lines = [[f"f{n // 4}{word}" for word in generator.choices("aaab", k=generator.randint(4, 9))] for n in range(160)]
