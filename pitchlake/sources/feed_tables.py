@@ -4,12 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.limits import MAX_BROADCAST_BYTES
 from pitchlake.sources.schemas import FEED_TABLES
 from pitchlake.sources.versions import latest_matches, with_listing
 
 # Such a folder, or DataFrames of the same shape by name.
 FeedTables = str | Mapping[str, DataFrame]
 
+# About what a match's listing takes in a broadcast hash table.
+_LISTING_BYTES = 100
+
 
 def read_table(spark: SparkSession, tables: FeedTables, name: str) -> DataFrame:
     """The declared fields of a feed table. No file is opened until the query runs."""
@@ -28,5 +32,9 @@ def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def listed_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A feed table in the shape of bronze: each row under the latest listing of its match."""
-    listings = latest_matches(read_table(spark, data_dir, "raw_matches"))
+    matches = read_table(spark, data_dir, "raw_matches")
+    listings = latest_matches(matches)
+    # Beyond its own threshold, Spark would shuffle and sort the whole feed for this join.
+    if matches.count() * _LISTING_BYTES <= MAX_BROADCAST_BYTES.get(spark):
+        listings = listings.hint("broadcast")
     return with_listing(read_delivery(spark, data_dir, name), listings)

@@ -15,6 +15,7 @@ from pitchlake.plans.silver_tables import conform_events
 from pitchlake.quality.feeds import sequence_audit
 from pitchlake.quality.links import related_event_links
 from pitchlake.runtime import materialize, shared_folder
+from pitchlake.sources.feed_tables import listed_delivery
 from pitchlake.sources.layout import BY_COMPETITION_AND_MATCH, Layout
 from pitchlake.sources.overwrite import overwrite_partitions
 from pitchlake.sources.raw_folder import RawFolder
@@ -200,3 +201,11 @@ def test_possessions_are_summarised_by_tasks_of_bounded_size(spark, configure):
     played = conform_events(events(spark, 1000, 3).withColumn("possession", F.col("index")))
     sequences = possession_sequences(event_facts(played))
     assert sequences.count() == 3000 and largest_task(sequences) <= 200
+
+
+def test_frames_get_their_listing_without_being_sorted(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    for name in ("raw_matches", "raw_frames"):
+        spark.range(3).toDF("match_id").write.parquet(str(tmp_path / f"{name}.parquet"))
+    listed = listed_delivery(spark, str(tmp_path), "raw_frames")
+    assert "BroadcastHashJoin" in listed._jdf.queryExecution().executedPlan().toString() and listed.count() == 3
