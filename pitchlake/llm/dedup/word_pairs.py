@@ -6,7 +6,7 @@ them fall together (after Wang et al., 2016). Unrelated lines hardly ever share
 pair that very many have meet by the words that are rarest among them instead. No step loses a pair of similar lines.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +23,10 @@ _WHOLE = 10**6
 _SLOT_BITS = 16
 
 # The pairs of words outweigh the text. So they are shuffled in several passes.
-_PASSES = 4
+_PASSES = 3
+
+# Shorter numbers shuffle and sort faster. Two pairs that get the same number only make more lines meet.
+_BUCKET_BITS = 48
 
 # Up to how many lines with the same pair of words are paired off, to see which of them share a second one.
 _FEW = 8
@@ -44,9 +47,10 @@ def candidate_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
     Each ``line`` is a unique number and comes with the hashes of its ``words`` and their number, its ``length``.
     """
     prefixes = materialize(_prefixes(lines, min_similarity))
-    matches = reduce(DataFrame.union, (materialize(_shared(_word_pairs(prefixes, part))) for part in range(_PASSES)))
+    passes = (_shared(_word_pairs(prefixes, part), min_similarity) for part in range(_PASSES))
+    matches = reduce(DataFrame.union, map(materialize, passes))
 
-    couples = matches.where("line < other").groupBy("line", "other").count()
+    couples = matches.where("line != other").groupBy("line", "other").count()
     couples = couples.where("count > 1").selectExpr("array(line, other) AS lines")
 
     # Near copies share many pairs of words, and one bucket of the same lines is enough.
@@ -63,10 +67,15 @@ def candidate_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
 def named_lines(lines: DataFrame, named: DataFrame) -> DataFrame:
     """The rows whose ``line`` is ``named``. While a sieve of those fits a broadcast, most others skip the shuffle."""
     named = materialize(named.select("line").distinct())
+    return attach(narrowed(lines, named, ["line"]), named, ["line"], "left_semi")
+
+
+def narrowed(rows: DataFrame, named: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows with the ``keys`` of ``named``, and few others while a sieve of those fits a broadcast."""
     count = named.count()
-    if sieve_bytes(count) <= MAX_BROADCAST_BYTES.get(lines.sparkSession):
-        lines, _ = sieve(lines, named, ["line"], count)
-    return attach(lines, named, ["line"], "left_semi")
+    if sieve_bytes(count) > MAX_BROADCAST_BYTES.get(rows.sparkSession):
+        return rows
+    return sieve(rows, named, keys, count)[0]
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
@@ -95,7 +104,7 @@ def _by_rarity(lines: DataFrame) -> Column:
 
 
 def _prefixes(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Each ``line`` with its ``rarest`` words, which are sorted by their group and carry it in the upper 32 bits.
+    """Each ``line`` with its ``rarest`` words, hashed anew and sorted. A group is a range of these hashes.
 
     The longer of two lines decides the number of ``groups``, so a line has a row for each number that it may need.
     """
@@ -105,17 +114,14 @@ def _prefixes(lines: DataFrame, min_similarity: float) -> DataFrame:
         edits = allowed_edits(of_length, min_similarity)
         return F.floor(F.log(3.0, F.greatest(F.least(edits, of_length - edits) * 2 / 3, F.lit(1))))
 
-    def with_group(word: Column) -> Column:
-        return F.shiftleft(F.pmod(word, F.col("groups")).cast("long"), 32).bitwiseOR(word.bitwiseAND(2**32 - 1))
-
     longest = F.least(F.floor(length * _WHOLE / round(min_similarity * _WHOLE)), F.lit(2**31 - 1))
     edits = allowed_edits(length, min_similarity).alias("edits")
     # Two fillers rank last in every line, so that even lines of a single word have pairs.
     ranked = F.concat(_by_rarity(lines), F.lit([2**31 - 1] * 2)).alias("ranked")
-    levels = lines.select("line", edits, ranked, F.sequence(level(length), level(longest)).alias("levels"))
+    levels = lines.select("line", "length", edits, ranked, F.sequence(level(length), level(longest)).alias("levels"))
     dealt = levels.withColumn("level", F.explode("levels")).withColumn("groups", F.expr("int(pow(3, level))"))
-    rarest = _sorted_by(F.expr("slice(ranked, 1, edits + groups + 2)"), with_group)
-    return dealt.select("line", "groups", rarest.alias("rarest"))
+    rarest = _sorted_by(F.expr("slice(ranked, 1, edits + groups + 2)"), lambda word: F.hash(word))
+    return dealt.select("line", "length", "groups", rarest.alias("rarest"))
 
 
 def _word_pairs(prefixes: DataFrame, part: int) -> DataFrame:
@@ -123,28 +129,37 @@ def _word_pairs(prefixes: DataFrame, part: int) -> DataFrame:
 
     A repeated word also makes a pair with its second and with its third copy.
     """
+
+    def is_in_group(other: str) -> str:
+        return f"({other} + {2**31}) * groups >> 32 = (word + {2**31}) * groups >> 32"
+
     firsts = prefixes.selectExpr("*", "posexplode(rarest) AS (place, word)")
     firsts = firsts.where(f"pmod(word, {_PASSES}) = {part} AND word IS DISTINCT FROM get(rarest, place - 1)")
-    steps = (f"WHEN get(rarest, place + {step}) >> 32 != word >> 32 THEN {step - 1}" for step in (4, 16, 256, 4096))
+    steps = (f"WHEN NOT {is_in_group(f'get(rarest, place + {n})')} THEN {n - 1}" for n in (3, 6, 16, 256, 4096))
     following = f"slice(rarest, place + 2, CASE {' '.join(steps)} ELSE size(rarest) END)"
-    pairs = firsts.selectExpr("line", "groups", "word", f"{following} AS following")
-    pairs = pairs.selectExpr("*", "posexplode(following) AS (gap, other)").where("other >> 32 = word >> 32")
+    pairs = firsts.selectExpr("line", "length", "groups", "word", f"{following} AS following")
+    # Before a plain explode, Spark would cut each slice twice more to see that it is neither null nor empty.
+    pairs = pairs.selectExpr("*", "posexplode_outer(following) AS (gap, other)").where(is_in_group("other"))
     distinct = pairs.where("if(other = word, gap < 2, other IS DISTINCT FROM get(following, gap - 1))")
-    return distinct.selectExpr("xxhash64(groups, word, other, if(other = word, gap, 0)) AS bucket", "line")
+    bucket = f"xxhash64(groups, word, other, if(other = word, gap, 0)) >>> {64 - _BUCKET_BITS} AS bucket"
+    return distinct.selectExpr(bucket, "line", "length")
 
 
-def _shared(pairs: DataFrame) -> DataFrame:
+def _shared(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """What the buckets with several ``holders`` say, from a single shuffle.
 
-    A bucket of few gives each ``line`` with every later one, its ``other``. A larger ``bucket`` gives each line once,
-    as its own ``other``.
+    A bucket of few gives each ``line`` with every later one that is not too long to be similar, its ``other``; lines
+    are ordered by length. A larger ``bucket`` gives each line once, as its own ``other``.
     """
     bucket, is_few = Window.partitionBy("bucket"), F.col("holders") <= _FEW
     shared = pairs.withColumn("holders", F.count("*").over(bucket)).where("holders > 1")
-    later = F.array(*(F.lead("line", step).over(bucket.orderBy("line")) for step in range(1, _FEW)))
-    others = F.explode(F.when(is_few, F.col("later")).otherwise(F.array("line"))).alias("other")
+    own, longer = F.struct("length", "line"), F.col("other.length")
+    shared = shared.withColumn("few", F.collect_list(F.when(is_few, own)).over(bucket))
+    met = shared.withColumn("other", F.explode(F.when(is_few, F.col("few")).otherwise(F.array(own))))
+    is_near = longer - F.col("length") <= allowed_edits(longer, min_similarity)
+    met = met.where(~is_few | (own < F.col("other")) & is_near)
     large_bucket = F.when(~is_few, F.col("bucket")).alias("bucket")
-    return shared.withColumn("later", later).select(large_bucket, "holders", "line", others).dropna(subset="other")
+    return met.select(large_bucket, "holders", "line", F.col("other.line").alias("other"))
 
 
 def _by_rarest_words(lines: DataFrame, min_similarity: float) -> DataFrame:

@@ -95,6 +95,28 @@ def test_unrelated_lines_with_a_common_phrase_are_not_even_candidates(spark):
     assert candidate_buckets(spark.range(300).selectExpr("id AS line", "40 AS length", words), 0.8).count() == 0
 
 
+def test_lines_of_the_same_words_are_candidates_only_if_their_lengths_are_near(spark):
+    words = "transform(sequence(1, length), n -> hash(n % 32)) AS words"
+    lines = spark.createDataFrame([(0, 40), (1, 32), (2, 51)], "line long, length int").selectExpr("*", words)
+    buckets = candidate_buckets(lines, 0.8).groupBy("bucket").agg(F.sort_array(F.collect_list("line")))
+    assert [members for _, members in buckets.collect()] == [[0, 1]]
+
+
+def test_lines_with_replaced_words_are_settled_without_aligning_them(spark, monkeypatch):
+    call_function = F.call_function
+
+    def without_alignment(name, *arguments):
+        return F.raise_error("aligned").cast("int") if name == "levenshtein" else call_function(name, *arguments)
+
+    def line(family: str, replaced: int) -> str:
+        return " ".join("other" if place < replaced else f"{family}{place}" for place in range(100))
+
+    monkeypatch.setattr(F, "call_function", without_alignment)
+    texts = [line("a", 0), line("a", 20), line("b", 0), line("b", 21)]
+    cleaned = remove_similar_lines(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned.where("text = ''"), "doc_id") == [(1,)]
+
+
 def test_every_two_lines_of_a_family_of_any_size_share_a_bucket(spark):
     words = "transform(sequence(1, 20), n -> hash(id, n)) AS words"
     lines = spark.range(2, 12).selectExpr("explode(sequence(100 * id, 101 * id - 1)) AS line", "20 AS length", words)
