@@ -7,26 +7,27 @@ pair that very many have meet by the words that are rarest among them instead. N
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.limits import MAX_BROADCAST_BYTES
-from pitchlake.operators.keyed import attach, sieve, sieve_bytes
-from pitchlake.runtime import materialize, stores_its_result
+from pitchlake.llm.dedup.packed_buckets import parcel_settings, shared_buckets
+from pitchlake.operators.keyed import attach, sieve, sieve_bytes, stack
+from pitchlake.runtime import default_settings, materialize, stores_its_result
 
 # Similarities count in millionths, so that a pair exactly at the threshold is not lost to rounding.
 _WHOLE = 10**6
 
-# Words are counted by the low bits of their hashes, so that the counts take the same room for any vocabulary.
+# Words are counted by the high bits of their hashes, so that the counts take the same room for any vocabulary.
 _SLOT_BITS = 16
 
-# The pairs of words outweigh the text. So they are shuffled in several passes.
-_PASSES = 3
+# ``monotonically_increasing_id`` counts the rows of a task in so many bits, and the tasks above them.
+_ROW_BITS = 33
 
-# Shorter numbers shuffle and sort faster. Two pairs that get the same number only make more lines meet.
-_BUCKET_BITS = 48
+# A line's length travels with its pairs in so many bits. Longer lines pass for equally long, so more of them meet.
+_LENGTH_BITS = 8
 
 # Up to how many lines with the same pair of words are paired off, to see which of them share a second one.
 _FEW = 8
@@ -34,6 +35,9 @@ _FEW = 8
 # From how many occurrences on a pair's lines are dealt anew by their rarest words.
 _CROWD = 500
 
+# From how many occurrences on a pair would weigh on one task, and is set aside before the shuffle.
+_HUGE = 2**17
+
 
 def allowed_edits(length: Column, min_similarity: float) -> Column:
     """By how many edits two similar lines can differ, if the longer has ``length`` words."""
@@ -44,24 +48,25 @@ def allowed_edits(length: Column, min_similarity: float) -> Column:
 def candidate_buckets(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Rows of ``bucket`` and ``line`` such that any two similar lines share a bucket.
 
-    Each ``line`` is a unique number and comes with the hashes of its ``words`` and their number, its ``length``.
+    Each ``line`` comes with the hashes of its ``words`` and their number, its ``length``. Lines are numbered from
+    0 or by ``monotonically_increasing_id``. Two lines that were paired off name each other as their ``partner``.
     """
     prefixes = materialize(_prefixes(lines, min_similarity))
-    passes = (_shared(_word_pairs(prefixes, part), min_similarity) for part in range(_PASSES))
-    matches = reduce(DataFrame.union, map(materialize, passes))
-
-    couples = matches.where("line != other").groupBy("line", "other").count()
-    couples = couples.where("count > 1").selectExpr("array(line, other) AS lines")
-
-    # Near copies share many pairs of words, and one bucket of the same lines is enough.
-    several = matches.where((F.col("holders") > _FEW) & (F.col("holders") < _CROWD)).groupBy("bucket")
-    families = several.agg(F.sort_array(F.collect_set("line")).alias("lines")).select("lines").distinct()
-    members = couples.union(families).selectExpr("xxhash64(lines) AS bucket", "explode(lines) AS line")
-    crowded = matches.where(F.col("holders") >= _CROWD).select("line")
+    common = _word_pairs(prefixes.where("has_common_pair"))
+    huge = materialize(common.groupBy("bucket").count().where(F.col("count") >= _HUGE).select("bucket"))
+    huge = None if huge.isEmpty() else F.broadcast(huge)
+    groups = _meetings(prefixes, huge, min_similarity)
+
+    small, partner = F.size("lines") < _CROWD, "if(size(lines) = 2, lines[int(line = lines[0])], NULL) AS partner"
+    members = groups.where(small).selectExpr("xxhash64(lines) AS bucket", "array_distinct(lines) AS lines")
+    members = members.withColumn("line", F.explode_outer("lines")).selectExpr("bucket", "line", partner)
+    crowded = groups.where(~small).select(F.explode("lines").alias("line"))
+    if huge is not None:
+        crowded = crowded.union(common.join(huge, "bucket", "left_semi").select("line"))
     if crowded.isEmpty():
         return members
     crowded = materialize(named_lines(lines.select("line", "length", "words"), crowded))
-    return members.union(_by_rarest_words(crowded, min_similarity))
+    return stack(members, _by_rarest_words(crowded, min_similarity))
 
 
 def named_lines(lines: DataFrame, named: DataFrame) -> DataFrame:
@@ -87,26 +92,28 @@ def _sorted_by(words: Column, number: Callable[[Column], Column]) -> Column:
     return F.sort_array(F.transform(words, lambda word: F.coalesce(number(word), F.lit(0))))
 
 
-def _by_rarity(lines: DataFrame) -> Column:
-    """A line's ``words``, renumbered one to one so that rarer ones are smaller, and sorted."""
-    slots = 2**_SLOT_BITS
+def _by_rarity(lines: DataFrame) -> tuple[Column, int]:
+    """A line's ``words``, renumbered one to one so that rarer ones are smaller, and sorted.
+
+    With them comes the number from which on words are common enough to make a huge bucket.
+    """
+    slots, shift = 2**_SLOT_BITS, 32 - _SLOT_BITS
     words = lines.select(F.explode("words").alias("word"))
-    counts = dict(words.groupBy(F.col("word").bitwiseAND(slots - 1)).count().collect())
+    counts = dict(words.groupBy(F.shiftrightunsigned("word", shift)).count().collect())
     rarest_first = sorted(range(slots), key=lambda slot: counts.get(slot, 0))
-    first_numbers = {slot: (rank << 32 - _SLOT_BITS) - 2**31 for rank, slot in enumerate(rarest_first)}
+    masks = {slot: ((rank ^ slot) << shift) - 2**31 for rank, slot in enumerate(rarest_first)}
     # As one text, because a list would reach the JVM element by element.
-    firsts = F.split(F.lit(",".join(str(first_numbers[slot]) for slot in range(slots))), ",").cast("array<int>")
-
-    def renumbered(word: Column) -> Column:
-        return firsts[word.bitwiseAND(slots - 1)].bitwiseOR(F.shiftrightunsigned(word, _SLOT_BITS))
-
-    return _sorted_by(F.col("words"), renumbered)
+    slot_to_rank = F.split(F.lit(",".join(str(masks[slot]) for slot in range(slots))), ",").cast("array<int>")
+    ranked = _sorted_by(F.col("words"), lambda word: word.bitwiseXOR(slot_to_rank[F.shiftrightunsigned(word, shift)]))
+    common_slots = sum(count >= _HUGE for count in counts.values())
+    return ranked, 2**31 - max(common_slots << shift, 1)
 
 
 def _prefixes(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``line`` with its ``rarest`` words, hashed anew and sorted. A group is a range of these hashes.
 
     The longer of two lines decides the number of ``groups``, so a line has a row for each number that it may need.
+    A line that calls for several groups may take 3 / 2 as many edits, and so shares a known number of words at least.
     """
     length = F.col("length").cast("long")
 
@@ -116,16 +123,22 @@ def _prefixes(lines: DataFrame, min_similarity: float) -> DataFrame:
 
     longest = F.least(F.floor(length * _WHOLE / round(min_similarity * _WHOLE)), F.lit(2**31 - 1))
     edits = allowed_edits(length, min_similarity).alias("edits")
+    by_rarity, first_common = _by_rarity(lines)
     # Two fillers rank last in every line, so that even lines of a single word have pairs.
-    ranked = F.concat(_by_rarity(lines), F.lit([2**31 - 1] * 2)).alias("ranked")
+    ranked = F.concat(by_rarity, F.lit([2**31 - 1] * 2)).alias("ranked")
     levels = lines.select("line", "length", edits, ranked, F.sequence(level(length), level(longest)).alias("levels"))
-    dealt = levels.withColumn("level", F.explode("levels")).withColumn("groups", F.expr("int(pow(3, level))"))
-    rarest = _sorted_by(F.expr("slice(ranked, 1, edits + groups + 2)"), lambda word: F.hash(word))
-    return dealt.select("line", "length", "groups", rarest.alias("rarest"))
+    dealt = levels.withColumn("level", F.explode_outer("levels")).withColumn("groups", F.expr("int(pow(3, level))"))
+
+    similar = round(min_similarity * _WHOLE)
+    shared = f"if(groups > 1, (3L * groups + 1) div 2 * {similar} div {max(_WHOLE - similar, 1)}, 0)"
+    dealt = dealt.withColumn("prefix", F.expr(f"slice(ranked, 1, int(least(edits, length - {shared})) + groups + 2)"))
+    rarest = _sorted_by(F.col("prefix"), lambda word: F.hash(word))
+    has_common_pair = F.element_at("prefix", -2) >= first_common
+    return dealt.select("line", "length", "groups", rarest.alias("rarest"), has_common_pair.alias("has_common_pair"))
 
 
-def _word_pairs(prefixes: DataFrame, part: int) -> DataFrame:
-    """For a part of all first words, a ``bucket`` for each distinct pair of words that a ``line`` has in one group.
+def _word_pairs(prefixes: DataFrame) -> DataFrame:
+    """The rows with a ``bucket`` for each distinct pair of words that their line has in one group.
 
     A repeated word also makes a pair with its second and with its third copy.
     """
@@ -134,32 +147,47 @@ def _word_pairs(prefixes: DataFrame, part: int) -> DataFrame:
         return f"({other} + {2**31}) * groups >> 32 = (word + {2**31}) * groups >> 32"
 
     firsts = prefixes.selectExpr("*", "posexplode(rarest) AS (place, word)")
-    firsts = firsts.where(f"pmod(word, {_PASSES}) = {part} AND word IS DISTINCT FROM get(rarest, place - 1)")
+    firsts = firsts.where("word IS DISTINCT FROM get(rarest, place - 1)")
     steps = (f"WHEN NOT {is_in_group(f'get(rarest, place + {n})')} THEN {n - 1}" for n in (3, 6, 16, 256, 4096))
     following = f"slice(rarest, place + 2, CASE {' '.join(steps)} ELSE size(rarest) END)"
-    pairs = firsts.selectExpr("line", "length", "groups", "word", f"{following} AS following")
+    pairs = firsts.selectExpr("*", f"{following} AS following")
     # Before a plain explode, Spark would cut each slice twice more to see that it is neither null nor empty.
     pairs = pairs.selectExpr("*", "posexplode_outer(following) AS (gap, other)").where(is_in_group("other"))
     distinct = pairs.where("if(other = word, gap < 2, other IS DISTINCT FROM get(following, gap - 1))")
-    bucket = f"xxhash64(groups, word, other, if(other = word, gap, 0)) >>> {64 - _BUCKET_BITS} AS bucket"
-    return distinct.selectExpr(bucket, "line", "length")
+    return distinct.selectExpr(*prefixes.columns, "xxhash64(groups, word, other, if(other = word, gap, 0)) AS bucket")
 
 
-def _shared(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """What the buckets with several ``holders`` say, from a single shuffle.
+def _meetings(prefixes: DataFrame, huge: DataFrame | None, min_similarity: float) -> DataFrame:
+    """Stored lists of the ``lines`` that share a pair of words, except for the ``huge`` buckets.
 
-    A bucket of few gives each ``line`` with every later one that is not too long to be similar, its ``other``; lines
-    are ordered by length. A larger ``bucket`` gives each line once, as its own ``other``.
+    The lines of a bucket of few are paired off, and stay if their lengths are near and they share a second bucket.
+    Larger buckets are listed as ``shared_buckets`` gives them. Near copies share many, and one list is enough.
     """
-    bucket, is_few = Window.partitionBy("bucket"), F.col("holders") <= _FEW
-    shared = pairs.withColumn("holders", F.count("*").over(bucket)).where("holders > 1")
-    own, longer = F.struct("length", "line"), F.col("other.length")
-    shared = shared.withColumn("few", F.collect_list(F.when(is_few, own)).over(bucket))
-    met = shared.withColumn("other", F.explode(F.when(is_few, F.col("few")).otherwise(F.array(own))))
-    is_near = longer - F.col("length") <= allowed_edits(longer, min_similarity)
-    met = met.where(~is_few | (own < F.col("other")) & is_near)
-    large_bucket = F.when(~is_few, F.col("bucket")).alias("bucket")
-    return met.select(large_bucket, "holders", "line", F.col("other.line").alias("other"))
+    task, row = f"shiftrightunsigned(line, {_ROW_BITS})", f"(line & {2**_ROW_BITS - 1})"
+    extent = prefixes.selectExpr(f"max({task}) + 1", f"max({row}) + 1", "sum(length)").first()
+    tasks, rows, words = (figure or 1 for figure in extent)
+    line_bits = (tasks * rows).bit_length()
+    member = f"shiftleft(least(length, {2**_LENGTH_BITS - 1}L), {line_bits}) + {task} * {rows} + {row}"
+    number = f"(member & {2**line_bits - 1})"
+    lines = f"transform(members, member -> shiftleft({number} div {rows}, {_ROW_BITS}) + {number} % {rows}) AS lines"
+
+    pairs = _word_pairs(prefixes.withColumn("member", F.expr(member)))
+    if huge is not None:
+        pairs = pairs.join(huge, "bucket", "left_anti")
+    # A line has about three pairs for each edit that it may take, and a few in any case.
+    pair_count = int(words * 3 * max(1 - min_similarity, 0.1))
+    buckets = shared_buckets(pairs, pair_count, line_bits + _LENGTH_BITS, _CROWD)
+
+    places = F.lit([list(couple) for couple in sorted(combinations(range(_FEW), 2), key=max)])
+    holders = F.size("members")
+    couples = F.when(holders <= _FEW, F.slice(places, 1, F.shiftright(holders * (holders - 1), 1)))
+    ends = [F.col("members")[F.col("couple")[end]] for end in range(2)]
+    shorter, longer = (F.shiftright(end, line_bits) for end in ends)
+    is_whole, is_near = F.col("couple").isNull(), longer - shorter <= allowed_edits(longer, min_similarity)
+    met = buckets.withColumn("couple", F.explode_outer(couples)).where(is_whole | (ends[0] != ends[1]) & is_near)
+    counted = met.groupBy(F.when(is_whole, F.col("members")).otherwise(F.array(*ends)).alias("members")).count()
+    with default_settings(prefixes.sparkSession, parcel_settings(prefixes.sparkSession, pair_count)):
+        return materialize(counted.where((holders > _FEW) | (F.col("count") > 1)).selectExpr(lines))
 
 
 def _by_rarest_words(lines: DataFrame, min_similarity: float) -> DataFrame:

@@ -1,16 +1,19 @@
 """Fuzzy line deduplication by hand and against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.llm.dedup.lines import remove_similar_lines
+from pitchlake.llm.dedup.lines import _across_groups, remove_similar_lines
+from pitchlake.llm.dedup.packed_buckets import shared_buckets
 from pitchlake.llm.dedup.simhash import simhashes
 from pitchlake.llm.dedup.word_pairs import candidate_buckets
 from pitchlake.operators.keyed import attach
+from pitchlake.runtime import materialize
 from tests.llm.corpora import ODD_TEXTS, components, documents, edited, in_order, prose, rows_of, with_clashes
 
 
@@ -163,6 +166,72 @@ def test_long_lines_with_one_edit_are_found_and_unrelated_lines_stay(spark):
     assert cleaned.where("doc_id >= 100 AND text = ''").count() == 100
 
 
+def test_pairs_of_words_are_not_shuffled_row_by_row(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr("pitchlake.llm.dedup.word_pairs.materialize", explained)
+    words = "transform(sequence(1, 60), n -> hash(id % 1999, n)) AS words"
+    buckets = candidate_buckets(spark.range(2000).selectExpr("id AS line", "60 AS length", words), 0.8)
+    assert rows_of(buckets, "line") == [(0,), (1999,)]
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 2000
+
+
+def test_packed_buckets_of_any_size_keep_all_their_members(spark):
+    member = "explode(sequence(100 * id, 101 * id - 1)) AS member"
+    entries = spark.range(1, 41).selectExpr("xxhash64(id) AS bucket", member)
+    lists = [members for (members,) in shared_buckets(entries, 10**6, member_bits=12, most=7).collect()]
+    assert all(len(members) == min(members[0] // 100, 7) == members[-1] - members[0] + 1 for members in lists)
+    assert sorted(len(members) for members in lists if len(members) < 7) == [2, 3, 4, 5, 6]
+    assert set().union(*lists) == {member for size in range(2, 41) for member in range(100 * size, 101 * size)}
+
+
+def test_lines_of_a_huge_bucket_meet_without_being_collected_in_one_list(spark, monkeypatch):
+    largest = []
+
+    def watched(entries, *arguments):
+        largest.append(entries.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return shared_buckets(entries, *arguments)
+
+    monkeypatch.setattr("pitchlake.llm.dedup.word_pairs._HUGE", 50)
+    monkeypatch.setattr("pitchlake.llm.dedup.word_pairs.shared_buckets", watched)
+    words = "transform(sequence(1, length), n -> hash(line div 60, n)) AS words"
+    lines = spark.range(122).selectExpr("id AS line", "if(id < 60, 1, 20) AS length").selectExpr("*", words)
+    buckets = candidate_buckets(lines, 0.8).groupBy("bucket").agg(F.sort_array(F.collect_list("line")))
+    assert {tuple(members) for _, members in buckets.collect()} == {(*range(60),), (*range(60, 120),), (120, 121)}
+    assert largest == [2]
+
+
+@pytest.mark.parametrize("percent", [40, 80, 100])
+def test_lines_of_any_two_lengths_meet_if_they_share_just_enough_words(spark, percent):
+    rows = []
+    for longer in [*range(1, 90), *range(200, 215)]:
+        shared = longer - longer * (100 - percent) // 100
+        for shorter in range(shared, longer + 1):
+            rows += [(len(rows), longer, shared), (len(rows) + 1, shorter, shared)]
+    words = "transform(sequence(1, length), n -> if(n <= shared, hash(line div 2, n), hash(line, -n))) AS words"
+    lines = spark.createDataFrame(rows, "line long, length int, shared int").selectExpr("line", "length", words)
+    buckets = candidate_buckets(lines, percent / 100).groupBy("bucket").agg(F.sort_array(F.collect_list("line")))
+    met = {pair for _, members in buckets.collect() for pair in combinations(members, 2)}
+    assert met >= {(line, line + 1) for line in range(0, len(rows), 2)}
+
+
+def test_words_of_any_script_are_told_apart_from_whatever_stands_between_them(spark):
+    lines = ["Ünï 東京 x² 𝐀e\u0301", "  ünï\t— 東京、X²   ×𝐀E\u0301 ! ", " ÷ 😀 ", " ÷ 😀 "]
+    lines += ["ünï東京 x² 𝐀e\u0301", "ünï 東京 x 𝐀e"]
+    assert rows_of(remove_similar_lines(documents(spark, [(0, "\n".join(lines))])), "removed_lines") == [([1],)]
+
+
+def test_lines_of_nested_buckets_are_compared_once(spark):
+    rows = [(bucket, line, min(line, 2), line >= 2) for bucket in range(4, 9) for line in range(bucket)]
+    rest = spark.createDataFrame(rows, "bucket long, line long, component long, is_main boolean")
+    pairs = _across_groups(rest, ["line"]).selectExpr("line", "other.line AS outsider").collect()
+    assert sorted(map(tuple, pairs)) == [(0, 1), *((line, outsider) for line in range(2, 8) for outsider in (0, 1))]
+
+
 def test_a_table_without_rows(spark):
     cleaned = remove_similar_lines(spark.range(0).selectExpr("id AS doc_id", "string(id) AS text"))
     assert cleaned.collect() == []
